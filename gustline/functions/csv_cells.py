@@ -20,16 +20,15 @@ def split_lines(text: Column) -> Column:
 
 
 def split_cells(line: Column) -> Column:
-    """The cells of a line, still in their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    """The cells of a line, without their quoting."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
 def has_open_quote(line: Column) -> Column:
     return line.contains('"') & line.rlike(_OPEN_QUOTE)
 
 
-def cell_text(cell: Column) -> Column:
-    """A cell without its quoting; null if nothing is left."""
+def _unquote(cell: Column) -> Column:
     unquoted = F.replace(F.regexp_replace(cell, f'^"({_QUOTED_TEXT})"', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), unquoted).otherwise(cell)
+    return F.when(cell.startswith('"'), unquoted).otherwise(cell)

@@ -13,8 +13,12 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def folder_path(path: Column) -> Column:
+    return F.regexp_replace(path, r"/?[^/]*\z", "")
+
+
 def folder_name(path: Column) -> Column:
-    return F.regexp_extract(path, r"([^/]*)/[^/]*\z", 1)
+    return file_name(folder_path(path))
 
 
 def landing_group_name(path: Column) -> Column:

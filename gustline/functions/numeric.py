@@ -54,6 +54,11 @@ def without_noise(deviation: Column, mean: Column) -> Column:
     return F.when(deviation <= F.abs(mean) * _RELATIVE_NOISE, 0.0).otherwise(deviation)
 
 
+def uniform_draw(*identity: Column | str) -> Column:
+    """A number spread evenly over 0 to 1. Unlike ``rand``, a row draws the same on every run and retry."""
+    return F.xxhash64(*identity) / 2.0**64 + 0.5
+
+
 def circular_mean(degrees: Column | str) -> Column:
     """Aggregate: the direction of the mean unit vector, in [0, 360); null if the vectors cancel out."""
     east, north = F.avg(F.sin(F.radians(degrees))), F.avg(F.cos(F.radians(degrees)))

@@ -4,6 +4,8 @@
 daylight-saving gap. These expressions do not.
 """
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ MICROS_PER_MINUTE = 60_000_000
 _CLOSING_HOUR = 25
 
 
+def date_literal(date: datetime.date) -> Column:
+    """Unlike ``lit``, this also takes the years before 1000 that a broken clock may show."""
+    return F.lit(date.isoformat()).cast("date")
+
+
 def minutes(count: Column | int) -> Column:
     return F.make_dt_interval(mins=F.lit(count))
 
@@ -31,6 +38,11 @@ def last_closed_date(now: Column) -> Column:
     return F.to_date(now - minutes(60 * _CLOSING_HOUR))
 
 
+def utc_time(instant: Column) -> Column:
+    """What a clock in UTC shows at an instant, such as a file's modification time."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=instant.cast("decimal(18, 6)"))
+
+
 def micros_between(start: Column, end: Column) -> Column:
     return ((end - start).cast("decimal(20, 6)") * 1_000_000).cast("bigint")
 

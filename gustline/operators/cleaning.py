@@ -14,7 +14,8 @@ from gustline.functions.numeric import nan_to_null
 from gustline.functions.times import minutes
 from gustline.operators.limits import within_limits
 from gustline.operators.outliers import DeviationTest, OutlierTest, mark_outliers
-from gustline.operators.series import Series, number_rows, per_series, repeats
+from gustline.operators.series import Series, per_series, repeats
+from gustline.operators.slices import number_rows
 from gustline.schema import (
     DEFAULT_LIMITS,
     FILL_MINUTES,

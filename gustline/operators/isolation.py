@@ -11,7 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.operators.series import number_rows
+from gustline.functions.numeric import uniform_draw
+from gustline.operators.slices import number_rows
 from gustline.operators.summaries import SUMMARY_COLUMNS, extended_daily_summary
 from gustline.schema import TURBINE_DAY
 from gustline.sources.folders import Scratch
@@ -60,15 +61,11 @@ def score_rows(rows: DataFrame, features: Sequence[str], key: Sequence[str], n_r
 
 def _samples(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
     """About twice ``SAMPLE_SIZE`` rows for each ``tree``, in a random order given by ``draw``."""
-
-    def draw(salt):
-        return F.xxhash64(*key, salt) / 2.0**64 + 0.5
-
     pool_size = min(max(n_rows, 1), N_TREES * SAMPLE_SIZE)
     return (
-        rows.where(draw(F.lit(-1)) * n_rows <= pool_size)
+        rows.where(uniform_draw(*key) * n_rows <= pool_size)
         .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(N_TREES - 1))))
-        .withColumn("draw", draw(F.col("tree")))
+        .withColumn("draw", uniform_draw(*key, "tree"))
         .where(F.col("draw") * pool_size <= 2 * SAMPLE_SIZE)
     )
 

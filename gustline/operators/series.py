@@ -14,18 +14,17 @@ only to choose the path and the cuts, never to compute a result.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gustline.operators.slices import SLICE, Cuts, shuffle_partitions
+
 # Below this many rows a series is never worth cutting, whatever its share of the input.
 MIN_HOT_ROWS_SETTING = "spark.gustline.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 150_000
 
 _SAMPLES_PER_HOT_SERIES = 500
-_SAMPLES_PER_SLICE = 16
-_SLICE = "_slice"
 _IS_OWN = "_is_own"
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
@@ -81,8 +80,8 @@ class Series(ABC):
         """Every row, with the statistics of its series."""
 
     @abstractmethod
-    def look_up(self, rows: DataFrame, table: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
-        """Left-join a table that has a small, fixed number of rows per series."""
+    def look_up(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """Left-join a table that has at most one row per series."""
 
 
 class WholeSeries(Series):
@@ -109,8 +108,8 @@ class WholeSeries(Series):
         whole = Window.partitionBy(*self.keys)
         return rows.withColumns({name: s.over(whole) for name, s in self._as_aggregates(statistics).items()})
 
-    def look_up(self, rows, table, also_on=()):
-        return rows.join(table, [*self.keys, *also_on], "left")
+    def look_up(self, rows, table):
+        return rows.join(table, self.keys, "left")
 
     @staticmethod
     def _as_aggregates(statistics: Statistics) -> dict[str, Column]:
@@ -131,7 +130,7 @@ class SlicedSeries(Series):
         super().__init__(keys)
         self._is_member = is_member
         self._slice_rows = slice_rows
-        self._slice_numbers: dict[tuple[str, ...], Column] = {}
+        self._cuts: dict[tuple[str, ...], Cuts] = {}
 
     def gather(self, rows):
         return rows
@@ -144,15 +143,15 @@ class SlicedSeries(Series):
 
     def look_back(self, rows, order, depth, columns):
         sliced = self._sliced(rows, order)
-        backwards = Window.partitionBy(*self.keys, _SLICE).orderBy(*map(F.desc, order))
+        backwards = Window.partitionBy(*self.keys, SLICE).orderBy(*map(F.desc, order))
         tails = sliced.withColumn("_from_end", F.row_number().over(backwards))
         tails = tails.where(F.col("_from_end") <= depth).drop("_from_end")
         # A row is lent to every later slice that holds one of the `depth` rows after it.
         ahead = Window.partitionBy(*self.keys).orderBy(*order).rowsBetween(0, depth)
         lent = (
-            tails.withColumn("_reach", F.max(_SLICE).over(ahead))
-            .where(F.col("_reach") > F.col(_SLICE))
-            .withColumn(_SLICE, F.explode(F.sequence(F.col(_SLICE) + 1, "_reach")))
+            tails.withColumn("_reach", F.max(SLICE).over(ahead))
+            .where(F.col("_reach") > F.col(SLICE))
+            .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, "_reach")))
             .drop("_reach")
         )
         return self._after_context(sliced, lent, order, columns)
@@ -162,8 +161,8 @@ class SlicedSeries(Series):
             return {name: combine(F.col(name)).over(_earlier(window)) for name in values}
 
         sliced = self._sliced(rows, order).withColumns(dict(values))
-        per_slice = sliced.groupBy(*self.keys, _SLICE).agg(*[combine(F.col(n)).alias(n) for n in values])
-        carried = per_slice.withColumns(over_earlier(Window.partitionBy(*self.keys).orderBy(_SLICE)))
+        per_slice = sliced.groupBy(*self.keys, SLICE).agg(*[combine(F.col(n)).alias(n) for n in values])
+        carried = per_slice.withColumns(over_earlier(Window.partitionBy(*self.keys).orderBy(SLICE)))
         return self._after_context(sliced, carried, order, over_earlier)
 
     def aggregate(self, rows, statistics):
@@ -177,9 +176,11 @@ class SlicedSeries(Series):
     def annotate(self, rows, statistics):
         return self.look_up(rows, self.aggregate(rows, statistics))
 
-    def look_up(self, rows, table, also_on=()):
-        aliases = {name: f"_their_{name}" for name in [*self.keys, *also_on]}
-        theirs = F.broadcast(table.where(self._is_member).withColumnsRenamed(aliases))
+    def look_up(self, rows, table):
+        aliases = {name: f"_their_{name}" for name in self.keys}
+        alike = table.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in self.keys})
+        # One row per hot series is left, however large the table.
+        theirs = F.broadcast(alike.where(self._is_member).withColumnsRenamed(aliases))
         matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
         return rows.join(theirs, matches, "left").drop(*aliases.values())
 
@@ -203,19 +204,19 @@ class SlicedSeries(Series):
 
     def _sliced(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         place = (*self.keys, *order)
-        if place not in self._slice_numbers:
-            self._slice_numbers[place] = _slice_number(rows, place, self._slice_rows)
-        return rows.withColumn(_SLICE, self._slice_numbers[place])
+        if place not in self._cuts:
+            self._cuts[place] = Cuts.every(self._slice_rows, rows, place)
+        return self._cuts[place].slice(rows)
 
     def _after_context(
         self, sliced: DataFrame, context: DataFrame, order: Sequence[str], columns: WindowColumns
     ) -> DataFrame:
         """Run a window over each slice with its ``context`` rows in front, then take those out again."""
-        window = Window.partitionBy(*self.keys, _SLICE).orderBy(_IS_OWN, *order)
+        window = Window.partitionBy(*self.keys, SLICE).orderBy(_IS_OWN, *order)
         together = sliced.withColumn(_IS_OWN, F.lit(True)).unionByName(
             context.withColumn(_IS_OWN, F.lit(False)), allowMissingColumns=True
         )
-        return together.withColumns(dict(columns(window))).where(_IS_OWN).drop(_IS_OWN, _SLICE)
+        return together.withColumns(dict(columns(window))).where(_IS_OWN).drop(_IS_OWN, SLICE)
 
 
 def per_series(
@@ -242,22 +243,10 @@ def repeats(place: Sequence[str], window: WindowSpec) -> Column:
     return same
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Number all rows from 1 by ascending ``order``, which must leave no ties, sorting in parallel."""
-    place = {f"_order_{index}": column for index, column in enumerate(order)}
-    keyed = rows.withColumns(place)
-    slice_rows = max(rows.count() / (4 * _shuffle_partitions(rows)), 1)
-    sliced = keyed.withColumn(_SLICE, _slice_number(keyed, list(place), slice_rows))
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
-    before = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    within = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*place)).cast("bigint")
-    return sliced.withColumn(name, F.get(F.lit(list(before)), _SLICE) + within).drop(_SLICE, *place)
-
-
 def _find_hot(rows: DataFrame, fingerprint: Column) -> tuple[list[int], float]:
     """The fingerprints of the series that would fill over half a shuffle partition, and that row count."""
     min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    most = 2 * _shuffle_partitions(rows)
+    most = 2 * shuffle_partitions(rows)
     fraction = min(1.0, _SAMPLES_PER_HOT_SERIES / min_rows)
     sizes = (
         rows.sample(fraction, seed=0)
@@ -271,33 +260,6 @@ def _find_hot(rows: DataFrame, fingerprint: Column) -> tuple[list[int], float]:
     return [series for series, size in largest.items() if size > hot_rows], hot_rows
 
 
-def _slice_number(rows: DataFrame, place: Sequence[str], slice_rows: float) -> Column:
-    """A number that rises with ``place`` about every ``slice_rows`` rows.
-
-    The cuts are fixed here, once. Unlike the partitions of ``repartitionByRange``, a row's slice is thus the
-    same in every branch of a plan and after every retry, without the rows being written out in between.
-    """
-    fraction = _SAMPLES_PER_SLICE / slice_rows
-    position = F.struct(*place)
-    # Drawing by hash lets Spark push the draw below an aggregation on the same columns.
-    drawn = rows.where(F.xxhash64(position) / 2.0**64 + 0.5 <= fraction)
-    spaced = F.filter(F.sort_array(F.collect_set(position)), lambda _, i: (i + 1) % _SAMPLES_PER_SLICE == 0)
-    found = drawn.agg(spaced.alias("cuts"))
-    precise = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    text, count = found.select(F.to_json("cuts", precise), F.size("cuts")).first()
-    cuts = F.from_json(F.lit(text), found.schema["cuts"].dataType, precise)
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    halving_steps = [2**power for power in reversed(range(max(count, 1).bit_length()))]
-    return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

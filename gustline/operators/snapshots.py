@@ -6,24 +6,17 @@ Only a snapshot's own day is loaded from it. The reports here show what that rul
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.file_names import folder_name, snapshot_date
+from gustline.functions.file_names import file_name, folder_name, folder_path, snapshot_date
 from gustline.operators.validation import ACCEPTED, ValidatedFiles, lines_of, validate
 from gustline.schema import READING_KEY, SENSORS
 from gustline.sources.delivery import Delivery
 from gustline.sources.folders import Scratch
 
 
-def only_snapshots(delivery: Delivery) -> Delivery:
-    return delivery.where(_own_date().isNotNull())
-
-
 def validate_snapshots(delivery: Delivery, groups: DataFrame, scratch: Scratch) -> ValidatedFiles:
     """Validate, whole, the files that are named by a date; each belongs to the group of its folder."""
-    return validate(only_snapshots(delivery), groups, scratch, folder_name(F.col("file_path")))
-
-
-def with_folder_and_date(files: DataFrame) -> DataFrame:
-    return files.withColumns({"folder": folder_name(F.col("file_path")), "snapshot_date": _own_date()})
+    path = F.col("file_path")
+    return validate(delivery.where(snapshot_date(path).isNotNull()), groups, scratch, folder_name(path))
 
 
 def own_day_rows(snapshots: ValidatedFiles) -> DataFrame:
@@ -37,7 +30,7 @@ def catalog(snapshots: ValidatedFiles) -> DataFrame:
     """Every day from a folder's first snapshot to its last: whether one came, was valid and was in order."""
     later_days = Window.partitionBy("folder").orderBy(F.desc("snapshot_date"))
     day_rows = own_day_rows(snapshots).groupBy("file_path").agg(F.count("*").alias("n_day_rows"))
-    sent = with_folder_and_date(snapshots.verdicts.join(day_rows, "file_path", "left")).select(
+    sent = _with_folder_and_date(snapshots.verdicts.join(day_rows, "file_path", "left")).select(
         "folder",
         "verdict",
         F.col("snapshot_date").alias("sent_date"),
@@ -48,7 +41,7 @@ def catalog(snapshots: ValidatedFiles) -> DataFrame:
     days_after = F.explode(F.sequence(F.lit(0), F.datediff("quiet_until", "sent_date")))
     was_sent = F.col("days_after") == 0
     return sent.withColumn("days_after", days_after).select(
-        "folder",
+        file_name(F.col("folder")).alias("folder"),
         F.date_add("sent_date", "days_after").alias("snapshot_date"),
         F.when(was_sent, F.col("verdict")).otherwise("not_sent").alias("status"),
         F.when(was_sent, F.col("n_day_rows")).alias("n_day_rows"),
@@ -64,7 +57,7 @@ def ignored_changes(snapshots: ValidatedFiles) -> DataFrame:
     """
     by_date = Window.partitionBy("folder").orderBy("snapshot_date")
     this_file = F.struct(F.col("file_path").alias("newer_path"), F.col("snapshot_date").alias("newer_date"))
-    neighbours = with_folder_and_date(snapshots.with_verdict(ACCEPTED)).select(
+    neighbours = _with_folder_and_date(snapshots.with_verdict(ACCEPTED)).select(
         "file_path",
         F.array(
             F.lead(this_file).over(by_date), F.when(F.row_number().over(by_date) > 1, this_file)
@@ -96,5 +89,6 @@ def ignored_changes(snapshots: ValidatedFiles) -> DataFrame:
     )
 
 
-def _own_date() -> Column:
-    return snapshot_date(F.col("file_path"))
+def _with_folder_and_date(files: DataFrame) -> DataFrame:
+    path = F.col("file_path")
+    return files.withColumns({"folder": folder_path(path), "snapshot_date": snapshot_date(path)})

@@ -70,10 +70,10 @@ def _fit(power: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray
     weights, weekly = present, np.zeros_like(power)
     trend = _local_line(power, weights, TREND_REACH)
     for robust_pass in range(_ROBUST_PASSES + 1):
-        daily = _pattern(power - trend - weekly, weights, present, DAY)
+        daily = _pattern(power - trend - weekly, weights, DAY)
         # The weekly pattern has the fewest samples, so it waits until spikes have lost their weight.
         if robust_pass > 0:
-            weekly = is_habit * _pattern(power - trend - daily, weights, present * is_habit, WEEK)
+            weekly = is_habit * _pattern(power - trend - daily, weights * is_habit, WEEK)
         trend = _local_line(power - daily - weekly, weights, TREND_REACH)
         misfit = np.abs(power - trend - daily - weekly)
         scaled = misfit / (6 * np.median(misfit[present > 0]) + TOLERANCE)
@@ -81,12 +81,13 @@ def _fit(power: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return trend, daily, weekly
 
 
-def _pattern(values: np.ndarray, weights: np.ndarray, present: np.ndarray, period: int) -> np.ndarray:
+def _pattern(values: np.ndarray, weights: np.ndarray, period: int) -> np.ndarray:
     """Smooth each phase of the period across neighbouring cycles, and hand any slow drift to the trend."""
     cycles = np.arange(values.size // period)
     kernel = _tricube((cycles[:, None] - cycles) / PATTERN_REACH)
-    smooth = _ratio(kernel @ (values * weights).reshape(-1, period), kernel @ weights.reshape(-1, period)).ravel()
-    return smooth - _ratio(_cycle_sums(smooth * present, period), _cycle_sums(present, period))
+    mass = (kernel @ weights.reshape(-1, period)).ravel()
+    smooth = _ratio((kernel @ (values * weights).reshape(-1, period)).ravel(), mass)
+    return smooth - _ratio(_cycle_sums(smooth, period), _cycle_sums(mass > 0, period))
 
 
 def _cycle_sums(values: np.ndarray, period: int) -> np.ndarray:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.numeric import TOLERANCE, circular_mean, nan_to_null, without_noise
-from gustline.functions.times import at_hour
+from gustline.functions.times import at_hour, date_literal
 from gustline.schema import TURBINE_DAY
 
 SUMMARY_COLUMNS = ("min_power_output", "max_power_output", "mean_power_output")
@@ -24,9 +24,9 @@ def between_dates(
     """Rows from ``start`` up to but excluding ``end``, in a form that reaches the scan."""
     column, kind = (F.col("ts"), "timestamp_ntz") if "date" not in rows.columns else (F.col("date"), "date")
     if start is not None:
-        rows = rows.where(column >= F.lit(start).cast(kind))
+        rows = rows.where(column >= date_literal(start).cast(kind))
     if end is not None:
-        rows = rows.where(column < F.lit(end).cast(kind))
+        rows = rows.where(column < date_literal(end).cast(kind))
     return rows
 
 

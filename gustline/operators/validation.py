@@ -157,10 +157,10 @@ class ValidatedFiles:
         return _notices(rejected, F.col("verdict"), is_rejected=True).unionByName(warnings)
 
 
-def contentless_notices(delivery: Delivery) -> DataFrame:
-    """The rejections that need no reading: files that are absent or have no bytes."""
-    files = delivery.files.where(F.coalesce("n_bytes", F.lit(0)) == 0)
-    return _notices(files, F.when(F.isnull("n_bytes"), "missing").otherwise("empty"), is_rejected=True)
+def contentless_notices(files: DataFrame) -> DataFrame:
+    """The rejections that need no reading: those of a delivery's files that are absent or have no bytes."""
+    hollow = files.where(F.coalesce("n_bytes", F.lit(0)) == 0)
+    return _notices(hollow, F.when(F.isnull("n_bytes"), "missing").otherwise("empty"), is_rejected=True)
 
 
 def with_group(files: DataFrame, groups: DataFrame, group_name: Column | None = None) -> DataFrame:

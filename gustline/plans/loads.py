@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.file_names import file_name
+from gustline.functions.times import date_literal
 from gustline.operators.anomalies import TOTAL, check_window, compare_days
 from gustline.operators.cleaning import CleaningRules, clean
 from gustline.operators.snapshots import own_day_rows, validate_snapshots
@@ -80,7 +81,7 @@ def load_files(
         if target_date is None:
             cleaned = _clean_each_file(validated.readings(), TURBINE, options)
             return _store(store, cleaned, _BY_ARRIVAL, None, options, scratch)
-        day = validated.readings(F.to_date("ts") == target_date)
+        day = validated.readings(F.to_date("ts") == date_literal(target_date))
         cleaned = _clean_each_file(day, TURBINE_DAY, options)
         return _store(store, cleaned, _BY_ARRIVAL, _stored_baselines, options, scratch)
 
@@ -196,7 +197,7 @@ def _baselines_on_arrival(
     age = F.datediff("date", "past")
     askers = (
         days.select(*TURBINE_DAY, *_BY_ARRIVAL, TOTAL.value)
-        .withColumn("past", F.explode(F.lit(sorted(past_dates)).cast("array<date>")))
+        .withColumn("past", F.explode(F.array(*map(date_literal, past_dates)).cast("array<date>")))
         .where(age > 0 if window_days is None else age.between(1, window_days))
     )
     so_far = Window.partitionBy("turbine_id", "past").orderBy(*_BY_ARRIVAL)

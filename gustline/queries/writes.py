@@ -1,18 +1,20 @@
 """Keyed writes, each to a store of its own, returning the table as read back."""
 
 import datetime
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.operators.cleaning import FEED_ORDER, clean
-from gustline.operators.summaries import daily_summary, outdated_summaries
+from gustline.operators.summaries import daily_summary, outdated_summaries, with_date
 from gustline.queries import TARGET_DATE
 from gustline.queries.anomalies import daily_anomalies_from_raw, totals_with_baseline
 from gustline.schema import READING_KEY, SENSORS, TURBINE_DAY, WINDOW_DAYS
 from gustline.sources.dataset import read_table, restore_store
-from gustline.sources.keyed_table import KeyedTable, WriteCounts
+from gustline.sources.keyed_table import Dates, KeyedTable, WriteCounts, dates_of
 from gustline.sources.store import Store, read_history
 
 _Written = tuple[KeyedTable, WriteCounts]
@@ -45,11 +47,16 @@ def insert_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each of the four keyed writes inserts, updates and skips, and how many its table has."""
     writes = {
-        "insert_readings": _write_readings(spark, data_dir, update_existing=False),
-        "upsert_readings": _write_readings(spark, data_dir, update_existing=True),
-        "insert_daily_summary": _write_summaries(spark, data_dir),
-        "insert_daily_anomalies": _write_anomalies(spark, data_dir),
+        "insert_readings": partial(_write_readings, update_existing=False),
+        "upsert_readings": partial(_write_readings, update_existing=True),
+        "insert_daily_summary": _write_summaries,
+        "insert_daily_anomalies": _write_anomalies,
     }
+    # The writes share no table, so they run side by side.
+    with ThreadPoolExecutor(len(writes)) as pool:
+        in_this_job = inheritable_thread_target(spark)
+        running = [pool.submit(in_this_job(write), spark, data_dir) for write in writes.values()]
+    outcomes = [write.result() for write in running]
     figures = ("n_offered", "n_inserted", "n_updated", "n_skipped")
     lines = [
         table.read().agg(
@@ -57,7 +64,7 @@ def write_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             *[F.lit(getattr(counts, figure)).cast("bigint").alias(figure) for figure in figures],
             F.count("*").alias("n_after"),
         )
-        for name, (table, counts) in writes.items()
+        for name, (table, counts) in zip(writes, outcomes)
     ]
     return reduce(DataFrame.unionByName, lines)
 
@@ -89,10 +96,16 @@ def _write_summaries(spark: SparkSession, data_dir: str) -> _Written:
     table = Store.temporary(spark).summaries
     table.insert(daily_summary(read_table(spark, data_dir, "stored_readings")), unique=True)
     cleaned = clean(read_table(spark, data_dir, "raw_readings"), TURBINE_DAY)
-    return table, table.insert(daily_summary(cleaned), unique=True)
+    return table, table.insert(daily_summary(cleaned), unique=True, dates=_feed_dates(spark, data_dir))
 
 
 def _write_anomalies(spark: SparkSession, data_dir: str) -> _Written:
     table = Store.temporary(spark).anomalies
     table.insert(totals_with_baseline(spark, data_dir).where("is_anomaly"), unique=True)
-    return table, table.insert(daily_anomalies_from_raw(spark, data_dir), unique=True)
+    from_feed = daily_anomalies_from_raw(spark, data_dir)
+    return table, table.insert(from_feed, unique=True, dates=_feed_dates(spark, data_dir))
+
+
+def _feed_dates(spark: SparkSession, data_dir: str) -> Dates:
+    """Taken from the raw feed, so that a write need not clean it an extra time to learn them."""
+    return dates_of(with_date(read_table(spark, data_dir, "raw_readings")))

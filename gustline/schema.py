@@ -44,6 +44,9 @@ FENCE_FACTOR = 1.5
 WINDOW_DAYS = 7
 ANOMALY_SIGMAS = 2.0
 
+# The first and last turbine id of each group, for a fleet that keeps no table of groups.
+DEFAULT_GROUPS = {1: (1, 5), 2: (6, 10), 3: (11, 15)}
+
 # The reporting interval of a turbine whose own is not on record.
 DEFAULT_REPORT_MINUTES = 60
 

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.csv_cells import cell_text, has_open_quote, split_cells, split_lines
+from gustline.functions.csv_cells import has_open_quote, split_cells, split_lines
 from gustline.schema import CSV_HEADERS
 from gustline.sources.delivery import Delivery, open_root, relative_path
 from gustline.sources.folders import Scratch, escape_glob
@@ -46,7 +46,7 @@ def read_lines(delivery: Delivery, scratch: Scratch) -> DataFrame:
         .select(
             "file_path",
             F.col("row_no").cast("bigint"),
-            *[cell_text(F.get(cells, f"layout.{name}")).alias(name) for name in CSV_HEADERS],
+            *[F.nullif(F.get(cells, f"layout.{name}"), F.lit("")).alias(name) for name in CSV_HEADERS],
             (has_open_quote(line) | (F.array_size(cells) > F.col("layout.width"))).alias("is_malformed"),
         )
     )
@@ -61,7 +61,7 @@ def read_rows(delivery: Delivery, scratch: Scratch) -> DataFrame:
 
 def _layout(header: Column) -> Column:
     """How many cells a header has, and where each reading column first stands in it (-1 if nowhere)."""
-    names = F.transform(split_cells(header), cell_text)
+    names = split_cells(header)
     places = [(F.array_position(names, title) - 1).cast("int").alias(n) for n, title in CSV_HEADERS.items()]
     return F.struct(F.array_size(names).alias("width"), *places).alias("layout")
 

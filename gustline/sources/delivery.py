@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gustline.sources.folders import Scratch, exists, make_folder, qualified
 
-_FILES_SCHEMA = "file_path string, arrived_at timestamp_ntz, n_bytes bigint"
+FILES_SCHEMA = "file_path string, arrived_at timestamp_ntz, n_bytes bigint"
 _LISTING_SCHEMA = pa.schema(
     {"file_path": pa.string(), "arrived_at": pa.timestamp("us"), "n_bytes": pa.int64(), "is_folder": pa.bool_()}
 )
@@ -47,7 +47,7 @@ def find_files(spark: SparkSession, paths: Sequence[str], scratch: Scratch) -> D
     full_paths = sorted({qualified(spark, path) for path in paths})
     root = posixpath.commonprefix([f"{posixpath.dirname(path)}/" for path in full_paths]).rpartition("/")[0]
     named = spark.createDataFrame([(path[len(root) + 1 :],) for path in full_paths], "file_path string")
-    schema = f"{_FILES_SCHEMA}, is_folder boolean"
+    schema = f"{FILES_SCHEMA}, is_folder boolean"
     # One level is opened first, so that the subfolders of a single large folder are listed in parallel.
     entries = (
         named.mapInArrow(partial(_open_folders, root=root, recursive=False), schema)
@@ -67,7 +67,7 @@ def unpack_archive(archive: DataFrame, folder: str, scratch: Scratch) -> Deliver
     root = qualified(spark, folder)
     make_folder(spark, root)
     contents = archive.select("file_path", "arrived_at", F.col("csv_text").cast("binary").alias("content"))
-    files = scratch.stage(contents.mapInArrow(partial(_write_files, root=root), _FILES_SCHEMA))
+    files = scratch.stage(contents.mapInArrow(partial(_write_files, root=root), FILES_SCHEMA))
     return Delivery(root, files, (root,))
 
 

@@ -79,7 +79,8 @@ class KeyedTable:
     ) -> WriteCounts:
         """Add the rows whose key is new. Stored rows win, and among repeats the first in ``order``.
 
-        A caller that knows the keys to be ``unique``, or knows all the rows' ``dates``, saves a pass each.
+        A caller saves a pass by vouching that the keys are ``unique``, and one by naming ``dates`` that
+        include those of all the rows.
         """
         return self._write(rows, order, unique, dates, overwrite=False)
 
@@ -136,7 +137,7 @@ class KeyedTable:
     def _one_per_key(self, rows: DataFrame, order: Sequence[str], pick) -> DataFrame:
         """Values break ties in ``order``, so that the choice is the same on every run."""
         chosen = pick(F.struct(*order, F.struct(*self.value_columns).alias("values")))["values"]
-        return rows.groupBy(*self.key).agg(chosen.alias("values")).select(*self.key, "values.*")
+        return rows.groupBy(*reversed(self.key)).agg(chosen.alias("values")).select(*self.key, "values.*")
 
     def _current(self, dates: Dates | None) -> DataFrame:
         first = self._layer(_FIRST, dates)

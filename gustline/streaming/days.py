@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gustline.functions.times import closing_time, last_closed_date
+from gustline.functions.times import closing_time, date_literal, last_closed_date
 from gustline.operators.anomalies import TOTAL, compare_days, flagged
 from gustline.operators.cleaning import FEED_ORDER, clean
 from gustline.operators.limits import has_usable_power
-from gustline.operators.summaries import SUMMARY_COLUMNS, daily_totals, spread_of, total_power
+from gustline.operators.summaries import SUMMARY_COLUMNS, between_dates, daily_totals, spread_of, total_power
 from gustline.plans.loads import LoadOptions
 from gustline.schema import TURBINE_DAY
 from gustline.sources.editions import Editions
@@ -93,8 +93,8 @@ class DayClosing(StreamJob):
         self._totals.insert(daily_totals(cleaned), unique=True, dates=due)
         totals = self._totals.read(history_dates(self._totals, due, self.options.window_days) | due)
         anomalies = flagged(compare_days(totals, self.options.window_days, self.options.sigmas))
-        self.table.insert(anomalies.where(F.col("date") >= min(due)), unique=True, dates=due)
-        closed = self.spark.range(1, numPartitions=1).select(F.lit(last_date).alias("closed_through"))
+        self.table.insert(between_dates(anomalies, start=min(due)), unique=True, dates=due)
+        closed = self.spark.range(1, numPartitions=1).select(date_literal(last_date).alias("closed_through"))
         self._progress.publish(closed, last_date.toordinal())
 
     def read(self) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.operators.series import number_rows
+from gustline.operators.slices import number_rows
 from gustline.sources.delivery import unpack_archive
 from gustline.sources.folders import Scratch, make_folder
 from gustline.streaming.job import StreamJob, read_feed

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.operators.snapshots import only_snapshots
+from gustline.functions.file_names import folder_path, snapshot_date
+from gustline.functions.times import utc_time
 from gustline.operators.validation import contentless_notices
 from gustline.plans.loads import LoadOptions, day_overview, load_snapshots, report_notices
-from gustline.sources.delivery import Delivery, find_files, relative_path
+from gustline.sources.delivery import FILES_SCHEMA, Delivery, find_files, relative_path
 from gustline.sources.folders import Scratch, escape_glob, qualified
 from gustline.sources.store import Store
 from gustline.streaming.job import StreamJob
@@ -47,36 +48,35 @@ class SnapshotIngest(StreamJob):
             .option("maxFileAge", "36500d")
             .load(escape_glob(self.landing))
         )
-        modified = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
-        file_path = relative_path(self.landing, F.col("path")).alias("file_path")
-        return files.select(file_path, modified.alias("arrived_at"), F.col("length").alias("n_bytes"))
+        return files.select(
+            relative_path(self.landing, F.col("path")).alias("file_path"),
+            utc_time(F.col("modificationTime")).alias("arrived_at"),
+            F.col("length").alias("n_bytes"),
+        )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        files = batch.where(F.col("file_path").rlike(r"^[^/]+/[^/]+\z"))
-        if self.arrival_log is not None:
-            logged = self.arrival_log.select("file_path", F.col("arrived_at").alias("logged_at"))
-            files = files.join(logged, "file_path", "left").select(
-                "file_path", F.coalesce("logged_at", "arrived_at").alias("arrived_at"), "n_bytes"
-            )
-        with Scratch(self.spark) as scratch:
-            files = scratch.stage(files)
-            # Only names are collected, and no more of them than `files_per_batch`.
-            paths = tuple(f"{self.landing}/{row.file_path}" for row in files.select("file_path").collect())
-            if paths:
-                delivery = Delivery(self.landing, files, paths)
-                load_snapshots(self.store, delivery, self.groups, self.options, in_arrival_order=True)
+        # Only names are collected, and no more of them than `files_per_batch`.
+        files = self._snapshots_among(batch, "left").toArrow()
+        if files.num_rows:
+            paths = tuple(f"{self.landing}/{path}" for path in files["file_path"].to_pylist())
+            delivery = Delivery(self.landing, self.spark.createDataFrame(files, FILES_SCHEMA), paths)
+            load_snapshots(self.store, delivery, self.groups, self.options, in_arrival_order=True)
 
     def report_unseen(self) -> None:
-        """Report the snapshots that no batch will ever hold: zero-byte ones, and logged ones that are absent."""
+        """Report the snapshots that no batch ever holds: zero-byte ones, and logged ones that are absent."""
         with Scratch(self.spark) as scratch:
-            found = find_files(self.spark, [self.landing], scratch)
-            files = found.files.withColumn("file_path", F.regexp_replace("file_path", "^[^/]*/", ""))
-            if self.arrival_log is not None:
-                logged = self.arrival_log.select("file_path", F.col("arrived_at").alias("logged_at"))
-                files = files.join(logged, "file_path", "full")
-                files = files.withColumn("arrived_at", F.coalesce("logged_at", "arrived_at"))
-            snapshots = only_snapshots(Delivery(self.landing, files, ()))
-            report_notices(self.store, contentless_notices(snapshots), scratch)
+            found = find_files(self.spark, [self.landing], scratch).files
+            within = found.withColumn("file_path", F.regexp_replace("file_path", "^[^/]*/", ""))
+            report_notices(self.store, contentless_notices(self._snapshots_among(within, "full")), scratch)
 
     def read(self) -> DataFrame:
         return day_overview(self.store)
+
+    def _snapshots_among(self, files: DataFrame, join_with_log: str) -> DataFrame:
+        if self.arrival_log is not None:
+            logged = self.arrival_log.select("file_path", F.col("arrived_at").alias("logged_at"))
+            files = files.join(logged, "file_path", join_with_log).select(
+                "file_path", F.coalesce("logged_at", "arrived_at").alias("arrived_at"), "n_bytes"
+            )
+        path = F.col("file_path")
+        return files.where(snapshot_date(path).isNotNull() & ~folder_path(path).contains("/"))

@@ -6,7 +6,8 @@ from gustline.operators.series import MIN_HOT_ROWS_SETTING
 from gustline.session import local_session
 from gustline.sources.csv_files import WHOLE_FILE_BYTES_SETTING
 from gustline.sources.folders import Scratch
-from tests.support import settings
+from gustline.sources.store import Store
+from tests.support import frame, settings
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +36,16 @@ def scratch(spark):
         yield space
 
 
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store.open(spark, str(tmp_path / "store [1]"))
+
+
+@pytest.fixture
+def groups(spark):
+    return frame(spark, [(1, 1, 5), (2, 6, 10), (3, 11, 15)], "turbine_groups")
+
+
 @pytest.fixture(params=["whole", "sliced"])
 def either_path(request, spark):
     """Runs a test twice: as it is, and with thresholds so low that its series and files are cut up."""

@@ -5,13 +5,16 @@ import importlib
 import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.queries.catalog import QUERIES
+from gustline.schema import CSV_HEADERS
 from gustline.sources.dataset import TABLE_SCHEMAS
 
 START = datetime.datetime(2022, 3, 30)
@@ -46,6 +49,12 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(rows, TABLE_SCHEMAS[name]), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def feed(spark: SparkSession, **columns: list) -> DataFrame:
     """A raw feed. Columns left out describe one healthy turbine that reports every five minutes."""
     count = len(next(iter(columns.values())))
@@ -118,3 +127,26 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(spark: SparkSession, name: str, data_dir: str) -> None:
     assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), run_sql(sql_of(name), data_dir))
+
+
+def assert_near_quantile(estimate: float, values: Iterable[float], fraction: float) -> None:
+    """The estimate is within one percent of the ranks, and one value, of the true quantile."""
+    values = np.array(values)
+    assert values.min() <= estimate <= values.max()
+    assert (values < estimate).sum() <= (fraction + 0.01) * values.size + 1
+    assert (values <= estimate).sum() >= (fraction - 0.01) * values.size - 1
+
+
+def csv_text(rows: Iterable[tuple]) -> str:
+    """A file with the usual header and the given (ts, turbine, speed, direction, power) rows."""
+    lines = [CSV_HEADERS.values(), *rows]
+    return "".join(",".join("" if cell is None else str(cell) for cell in line) + "\n" for line in lines)
+
+
+def write_files(folder: Path, texts: Mapping[str, str], first_minute: int = 0) -> list[str]:
+    """Write the files as if they had arrived a minute apart, in the order given, and return their paths."""
+    for minute, (name, text) in enumerate(texts.items(), first_minute):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+        os.utime(folder / name, (at(minute).replace(tzinfo=datetime.UTC).timestamp(),) * 2)
+    return [str(folder / name) for name in texts]
