@@ -101,7 +101,8 @@ def _groups(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _options(args: argparse.Namespace) -> LoadOptions:
     rules = CleaningRules(args.limits, outlier_test=_OUTLIER_TESTS[args.outliers])
-    return LoadOptions(args.window_days, args.sigmas, rules, getattr(args, "update_existing", False))
+    given = {name: value for name, value in vars(args).items() if name in ("update_existing", "time_format")}
+    return LoadOptions(args.window_days, args.sigmas, rules, **given)
 
 
 def _print(report: LoadReport) -> None:
@@ -124,12 +125,13 @@ def _limits(text: str) -> Limits:
 
 
 def _parser() -> argparse.ArgumentParser:
-    rules, grouped, loading, following = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    rules, csv_input, loading, following = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     rules.add_argument("--window-days", type=_window, default=WINDOW_DAYS, help="days of history, or 'all'")
     rules.add_argument("--sigmas", type=float, default=ANOMALY_SIGMAS, help="deviations that make an anomaly")
     rules.add_argument("--limits", type=_limits, default=DEFAULT_LIMITS, help="JSON that replaces the limits")
     rules.add_argument("--outliers", choices=_OUTLIER_TESTS, default="std", help="test for single readings")
-    grouped.add_argument("--groups", help="Parquet table of group_id, min_id, max_id (default: 3 groups of 5)")
+    csv_input.add_argument("--groups", help="Parquet table of group_id, min_id, max_id (default: 3 groups of 5)")
+    csv_input.add_argument("--time-format", help="Spark pattern such as 'MM/dd/yyyy HH:mm' (default: ISO)")
     loading.add_argument("paths", nargs="+", help="files or folders to load")
     loading.add_argument("--store", required=True, help="folder of the tables to write")
     loading.add_argument("--update-existing", action="store_true", help="let new readings replace stored ones")
@@ -145,12 +147,12 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    ingest = command("ingest", _ingest, loading, grouped, rules)
+    ingest = command("ingest", _ingest, loading, csv_input, rules)
     ingest.add_argument("--date", type=datetime.date.fromisoformat, help="the day to load, as YYYY-MM-DD")
     ingest.add_argument("--group-name", help="data_group_N, if the file names do not say it")
-    command("backfill", _backfill, loading, grouped, rules)
+    command("backfill", _backfill, loading, csv_input, rules)
     command("load-feed", _load_feed, loading, rules)
-    watch = command("watch", _watch, following, grouped, rules)
+    watch = command("watch", _watch, following, csv_input, rules)
     watch.add_argument("--store", required=True, help="folder of the tables to write")
     stream = command("stream", _stream, following, rules)
     stream.add_argument("job", choices=("dedup", "clean", "upsert", "summaries", "anomalies", "status"))

@@ -6,6 +6,8 @@ A bare cast is too generous: it takes ``1.5f`` and ``Infinity`` for numbers and
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gustline.functions.times import utc_time
+
 # The ways in which senders write "no value".
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
@@ -19,8 +21,10 @@ def is_missing(text: Column) -> Column:
     return text.isNull() | text.isin(*MISSING_TOKENS)
 
 
-def to_time(text: Column) -> Column:
-    """An ISO date, with or without a time of day and never with a zone."""
+def to_time(text: Column, time_format: str | None = None) -> Column:
+    """A time in a Spark ``time_format``, or else an ISO date with or without a time of day. Never with a zone."""
+    if time_format:
+        return utc_time(F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{time_format} X")))
     return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
 
 

@@ -21,7 +21,7 @@ from gustline.functions.numeric import (
     sigma_bounds,
     without_noise,
 )
-from gustline.operators.summaries import between_dates, daily_totals, on_date
+from gustline.operators.summaries import between_dates, daily_totals
 from gustline.schema import ANOMALY_SIGMAS, FENCE_FACTOR, TURBINE_DAY, WINDOW_DAYS
 
 
@@ -88,9 +88,8 @@ def compare_day(
     window_days: int | None = WINDOW_DAYS,
     sigmas: float = ANOMALY_SIGMAS,
 ) -> DataFrame:
-    """The totals of ``readings`` on one date beside their baseline from the ``history`` readings."""
-    totals = daily_totals(on_date(readings, target_date))
-    compared = totals.join(totals_baseline(history, target_date, window_days), "turbine_id", "left")
+    """The daily totals of ``readings`` beside the one baseline that ``history`` gives for ``target_date``."""
+    compared = daily_totals(readings).join(totals_baseline(history, target_date, window_days), "turbine_id", "left")
     return compared.select(*TURBINE_DAY, *TOTAL.columns, TOTAL.is_anomaly(sigmas).alias("is_anomaly"))
 
 

@@ -14,7 +14,7 @@ from gustline.functions.numeric import nan_to_null
 from gustline.functions.times import minutes
 from gustline.operators.limits import within_limits
 from gustline.operators.outliers import DeviationTest, OutlierTest, mark_outliers
-from gustline.operators.series import Series, per_series, repeats
+from gustline.operators.series import Series, Work, per_series, repeats
 from gustline.operators.slices import number_rows
 from gustline.schema import (
     DEFAULT_LIMITS,
@@ -30,9 +30,6 @@ from gustline.schema import (
 
 FEED_ORDER = ("ingest_seq",)
 
-# Why a row is removed, in the order in which cleaning looks.
-REASONS = ("duplicate", "null_key", "missing_sensor", "out_of_limits", "outlier")
-
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -127,14 +124,15 @@ def clean(
     A ``date`` in the scope is derived from ``ts`` and stays in the result, so that grouping the result by
     day needs no further shuffle.
     """
+    placed = drop_null_keys(_prepared(readings, scope, received))
+    is_valid = (count_missing() == 0) & within_limits(placed, rules.limits)
 
     def work(rows: DataFrame, series: Series) -> DataFrame:
-        filled = _filled_first_rows(rows, series, rules, received)
-        possible = filled.where((count_missing() == 0) & within_limits(filled, rules.limits))
+        possible = series.hold(_filled_first_rows(rows, series, rules, received).where(is_valid))
         marked = mark_outliers(possible, series, F.col(rules.outlier_sensor), {"_outlier": rules.outlier_test})
         return marked.where(~F.col("_outlier")).drop("_outlier")
 
-    return per_series(drop_null_keys(_prepared(readings, scope, received)), scope, work)
+    return per_series(placed, scope, work)
 
 
 def screen(
@@ -142,31 +140,38 @@ def screen(
     scope: Sequence[str] = TURBINE,
     rules: CleaningRules = CleaningRules(),
     received: Sequence[str] = FEED_ORDER,
+    list_duplicates: bool = True,
 ) -> DataFrame:
     """Every row once, with the ``reason`` for which :func:`clean` removes it, or null if it stays.
 
+    The reason is the first that applies of duplicate, null_key, missing_sensor, out_of_limits and outlier.
     Rows that stay have their filled values. Removed rows have their original ones, for audit and repair.
+    Listing the duplicates takes a second sort, which a caller that only counts them can do without.
     """
     prepared = _prepared(readings, scope, received)
+    columns = [*prepared.columns, "reason"]
+    stays = F.isnull("reason")
+    originals = {f"_sent_{sensor}": F.col(sensor) for sensor in SENSORS}
+    shown = {sensor: F.when(stays, F.col(sensor)).otherwise(F.col(f"_sent_{sensor}")) for sensor in SENSORS}
+    fault = (
+        F.when(~has_key(), "null_key")
+        .when(count_missing() > 0, "missing_sensor")
+        .when(~within_limits(prepared, rules.limits), "out_of_limits")
+    )
 
     def work(rows: DataFrame, series: Series) -> DataFrame:
-        copies = series.look_back(rows, ["ts", *received], 1, lambda w: {"_repeat": repeats(["ts"], w)})
-        copies = copies.where("_repeat").select(*prepared.columns, F.lit("duplicate").alias("reason"))
-
-        originals = {f"_sent_{sensor}": F.col(sensor) for sensor in SENSORS}
-        filled = _filled_first_rows(rows, series, rules, received, originals)
-        fault = (
-            F.when(~F.col("_has_key"), "null_key")
-            .when(count_missing() > 0, "missing_sensor")
-            .when(~within_limits(filled, rules.limits), "out_of_limits")
+        checked = series.hold(_filled_first_rows(rows, series, rules, received, originals).withColumn("reason", fault))
+        candidate = F.when(stays, F.col(rules.outlier_sensor))
+        firsts = (
+            mark_outliers(checked, series, candidate, {"_outlier": rules.outlier_test})
+            .withColumn("reason", F.coalesce("reason", F.when(F.col("_outlier"), "outlier")))
+            .withColumns(shown)
+            .select(columns)
         )
-        candidate = F.when(F.col("reason").isNull(), F.col(rules.outlier_sensor))
-        marked = mark_outliers(
-            filled.withColumn("reason", fault), series, candidate, {"_outlier": rules.outlier_test}
-        ).withColumn("reason", F.coalesce("reason", F.when(F.col("_outlier"), "outlier")))
-        stays = F.col("reason").isNull()
-        shown = {name: F.when(stays, F.col(name)).otherwise(F.col(f"_sent_{name}")) for name in SENSORS}
-        return marked.withColumns(shown).select(*copies.columns).unionByName(copies)
+        if not list_duplicates:
+            return firsts
+        marked = series.look_back(rows, ["ts", *received], 1, lambda window: {"_repeat": repeats(["ts"], window)})
+        return firsts.unionByName(marked.where("_repeat").withColumn("reason", F.lit("duplicate")).select(columns))
 
     # Rows without a key form series of their own, where they cannot lend their values to real readings.
     return per_series(prepared.withColumn("_has_key", has_key()), [*scope, "_has_key"], work)
@@ -197,6 +202,6 @@ def _filled_first_rows(
     )
 
 
-def _counting_repairs(readings: DataFrame, fill) -> DataFrame:
+def _counting_repairs(readings: DataFrame, fill: Work) -> DataFrame:
     rows = drop_null_keys(nulls_for_nans(readings)).withColumn("n_filled", count_missing())
     return per_series(rows, TURBINE, fill).withColumn("n_filled", F.col("n_filled") - count_missing())

@@ -48,7 +48,7 @@ def enforce_model_limits(readings: DataFrame, turbines: DataFrame, model_limits:
     _warn_of_absent([row.sensor for row in unknown.orderBy("sensor").take(_NAMES_PER_WARNING)])
 
     def bound(sensor: str, end: str) -> Column:
-        return F.max(F.when(F.col("sensor") == sensor, F.col(f"{end}_value"))).alias(f"{sensor}_{end}")
+        return F.max(F.when(F.col("sensor") == sensor, nan_to_null(f"{end}_value"))).alias(f"{sensor}_{end}")
 
     own_limits = F.struct(*[bound(sensor, end) for sensor in SENSORS for end in ("min", "max")])
     per_model = model_limits.groupBy("model_name").agg(own_limits.alias("own"))

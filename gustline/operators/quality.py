@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from gustline.functions.numeric import finite_or_null
 from gustline.functions.times import MICROS_PER_MINUTE, closing_time, micros_between, minutes
 from gustline.operators.cleaning import (
-    REASONS,
     CleaningRules,
     count_missing,
     drop_null_keys,
@@ -32,8 +31,8 @@ from gustline.schema import (
     Limits,
 )
 
-# The cleaning stages, in the order of the reasons for which they remove rows.
-STAGES = ("duplicates", "null_keys", "missing", "limits", "outliers")
+# The cleaning stages after the removal of duplicates, each with the reason that it gives to a row.
+_LATER_STAGES = {"null_keys": "null_key", "missing": "missing_sensor", "limits": "out_of_limits", "outliers": "outlier"}
 
 # 2**15 registers give distinct counts a standard error of 0.6%.
 _SKETCH_BITS = 15
@@ -80,15 +79,19 @@ def stage_counts(
     readings: DataFrame, scopes: Mapping[str, Sequence[str]], rules: CleaningRules = CleaningRules()
 ) -> DataFrame:
     """The rows that each cleaning stage removes and leaves, from one pass per named scope."""
-    removed = [F.lit(0).cast("bigint"), *[F.count_if(F.col("reason") == reason) for reason in REASONS]]
+    n_input = readings.agg(F.count("*")).scalar()
+    later_stages = [F.count_if(F.col("reason") == reason).alias(stage) for stage, reason in _LATER_STAGES.items()]
+    removed = {"input": F.lit(0).cast("bigint"), "duplicates": F.col("n_input") - F.col("n_distinct")}
+    removed |= {stage: F.col(stage) for stage in _LATER_STAGES}
     lines = [
-        F.struct(F.lit(stage).alias("stage"), (F.count("*") - so_far).alias("n_rows"), own.alias("n_removed"))
-        for stage, own, so_far in zip(("input", *STAGES), removed, itertools.accumulate(removed))
+        F.struct(F.lit(stage).alias("stage"), (F.col("n_input") - so_far).alias("n_rows"), own.alias("n_removed"))
+        for (stage, own), so_far in zip(removed.items(), itertools.accumulate(removed.values()))
     ]
     per_scope = [
-        screen(readings, scope, rules)
-        .agg(F.array(*lines).alias("lines"))
-        .select(F.lit(name).alias("scope"), F.inline("lines"))
+        screen(readings, scope, rules, list_duplicates=False)
+        .agg(F.count("*").alias("n_distinct"), *later_stages)
+        .withColumn("n_input", n_input)
+        .select(F.lit(name).alias("scope"), F.inline(F.array(*lines)))
         for name, scope in scopes.items()
     ]
     return reduce(DataFrame.unionByName, per_scope)
@@ -168,7 +171,7 @@ def stuck_runs(readings: DataFrame, min_readings: int = 6) -> DataFrame:
 
     def runs(rows: DataFrame, series: Series) -> DataFrame:
         marked = series.look_back(rows, ["ts"], 2, neighbours)
-        repeating = marked.where(F.greatest(*[f"repeats_{sensor}" for sensor in SENSORS]))
+        repeating = series.hold(marked.where(F.greatest(*[f"repeats_{sensor}" for sensor in SENSORS])))
         beginnings = {f"last_began_{sensor}": F.col(f"began_{sensor}") for sensor in SENSORS}
         is_idle = (F.col("sensor") == "power_output") & (F.col("value") == 0)
         return (

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gustline.operators.slices import SLICE, Cuts, shuffle_partitions
+from gustline.sources.folders import checkpointed
 
 # Below this many rows a series is never worth cutting, whatever its share of the input.
 MIN_HOT_ROWS_SETTING = "spark.gustline.minHotRows"
@@ -55,6 +56,10 @@ class Series(ABC):
     def gather(self, rows: DataFrame) -> DataFrame:
         """Partition the rows so that further grouping within a series is as cheap as it safely can be."""
 
+    @abstractmethod
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Make sure that the steps which follow do not compute ``rows`` more than once."""
+
     @abstractmethod
     def first_rows(self, rows: DataFrame, place: Sequence[str], order: Sequence[str]) -> DataFrame:
         """Of the rows that a series has at one ``place``, keep the first in ``order``."""
@@ -90,6 +95,9 @@ class WholeSeries(Series):
     def gather(self, rows):
         return rows.repartition(*self.keys)
 
+    def hold(self, rows):
+        return rows
+
     def first_rows(self, rows, place, order):
         marked = self.look_back(rows, [*place, *order], 1, lambda w: {"_repeat": repeats(place, w)})
         return marked.where(~F.col("_repeat")).drop("_repeat")
@@ -135,6 +143,9 @@ class SlicedSeries(Series):
     def gather(self, rows):
         return rows
 
+    def hold(self, rows):
+        return checkpointed(rows)
+
     def first_rows(self, rows, place, order):
         identity = [*self.keys, *place]
         rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
@@ -219,9 +230,10 @@ class SlicedSeries(Series):
         return together.withColumns(dict(columns(window))).where(_IS_OWN).drop(_IS_OWN, SLICE)
 
 
-def per_series(
-    rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Series], DataFrame]
-) -> DataFrame:
+Work = Callable[[DataFrame, Series], DataFrame]
+
+
+def per_series(rows: DataFrame, keys: Sequence[str], work: Work) -> DataFrame:
     """Apply ``work`` to ordinary and to hot series, each on the path that suits it.
 
     One short job over the key columns looks for hot series. Without any, the plan is the plain one.

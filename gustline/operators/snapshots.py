@@ -13,10 +13,12 @@ from gustline.sources.delivery import Delivery
 from gustline.sources.folders import Scratch
 
 
-def validate_snapshots(delivery: Delivery, groups: DataFrame, scratch: Scratch) -> ValidatedFiles:
+def validate_snapshots(
+    delivery: Delivery, groups: DataFrame, scratch: Scratch, time_format: str | None = None
+) -> ValidatedFiles:
     """Validate, whole, the files that are named by a date; each belongs to the group of its folder."""
     path = F.col("file_path")
-    return validate(delivery.where(snapshot_date(path).isNotNull()), groups, scratch, folder_name(path))
+    return validate(delivery.where(snapshot_date(path).isNotNull()), groups, scratch, folder_name(path), time_format)
 
 
 def own_day_rows(snapshots: ValidatedFiles) -> DataFrame:

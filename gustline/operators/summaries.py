@@ -1,7 +1,7 @@
 """Readings reduced to hours and days. All are partial aggregations, so a busy turbine is no bottleneck."""
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,10 @@ def on_date(rows: DataFrame, date: datetime.date) -> DataFrame:
     return between_dates(rows, date, date + datetime.timedelta(days=1))
 
 
+def on_dates(readings: DataFrame, dates: Collection[datetime.date]) -> DataFrame:
+    return with_date(readings).where(F.col("date").isin(*map(date_literal, dates)))
+
+
 def spread_of(sensor: str) -> list[Column]:
     """Aggregates: ``min_``, ``max_`` and ``mean_`` of one sensor."""
     value = nan_to_null(sensor)

@@ -6,7 +6,7 @@ come from that table, so what is loaded is what was checked even if a file chang
 
 import operator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,16 +25,17 @@ ID_OUT_OF_RANGE = "id_out_of_range"
 # The verdicts on files that yield no rows at all.
 READ_FAILURES = ("missing", "unreadable", "empty", "malformed")
 
-_CONVERSIONS = {"ts": to_time, "turbine_id": to_id} | dict.fromkeys(SENSORS, to_number)
 _IDS_PER_ARRAY = 10_000
 
 
-def typed_lines(delivery: Delivery, scratch: Scratch) -> DataFrame:
+def typed_lines(delivery: Delivery, scratch: Scratch, time_format: str | None = None) -> DataFrame:
     """The lines of :func:`read_lines` with typed columns and their ``faults``, which is null if none.
 
     A fault is a ``column_name`` with its ``raw_value``: on a header a column that is absent, on any other
     line a cell that cannot take its type. Every cell may be missing but the turbine's id.
     """
+    conversions = {"ts": partial(to_time, time_format=time_format), "turbine_id": to_id}
+    conversions |= dict.fromkeys(SENSORS, to_number)
     is_header = F.col("row_no") == 0
 
     def is_faulty(name: str) -> Column:
@@ -50,7 +51,7 @@ def typed_lines(delivery: Delivery, scratch: Scratch) -> DataFrame:
     return scratch.stage(
         read_lines(delivery, scratch)
         .withColumns({f"trimmed_{name}": F.trim(name) for name in READING_COLUMNS})
-        .withColumns({f"typed_{name}": to(F.col(f"trimmed_{name}")) for name, to in _CONVERSIONS.items()})
+        .withColumns({f"typed_{name}": to(F.col(f"trimmed_{name}")) for name, to in conversions.items()})
         .withColumns({f"faulty_{name}": is_faulty(name) for name in READING_COLUMNS})
         .select(
             "file_path",
@@ -170,14 +171,18 @@ def with_group(files: DataFrame, groups: DataFrame, group_name: Column | None =
 
 
 def validate(
-    delivery: Delivery, groups: DataFrame, scratch: Scratch, group_name: Column | None = None
+    delivery: Delivery,
+    groups: DataFrame,
+    scratch: Scratch,
+    group_name: Column | None = None,
+    time_format: str | None = None,
 ) -> ValidatedFiles:
     """Check every file's structure, values and turbine ids.
 
     ``groups`` has ``group_id, min_id, max_id``. ``group_name`` is an expression over ``file_path``; by
     default the name comes from the file's place in a landing folder.
     """
-    lines = typed_lines(delivery, scratch)
+    lines = typed_lines(delivery, scratch, time_format)
     is_foreign = (F.col("lowest_id") < F.col("min_id")) | (F.col("highest_id") > F.col("max_id"))
     by_group = (
         F.when(F.isnull("group_id"), "bad_group_name")

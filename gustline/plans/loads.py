@@ -39,12 +39,13 @@ _NOTICES_LOGGED = 10
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """How to clean, how to test a day, and whether new readings replace stored ones."""
+    """How to test a day, how to clean, whether new readings replace stored ones, and how files write times."""
 
     window_days: int | None = WINDOW_DAYS
     sigmas: float = ANOMALY_SIGMAS
     rules: CleaningRules = CleaningRules()
     update_existing: bool = False
+    time_format: str | None = None
 
     def __post_init__(self) -> None:
         check_window(self.window_days)
@@ -76,7 +77,7 @@ def load_files(
     """
     with Scratch(store.spark) as scratch:
         name = F.lit(group_name) if group_name else file_name(F.col("file_path"))
-        validated = validate(_as_delivery(files, scratch), groups, scratch, name)
+        validated = validate(_as_delivery(files, scratch), groups, scratch, name, options.time_format)
         report_notices(store, validated.notices(), scratch)
         if target_date is None:
             cleaned = _clean_each_file(validated.readings(), TURBINE, options)
@@ -100,7 +101,7 @@ def load_snapshots(
     if in_arrival_order and options.update_existing:
         raise ValueError("snapshots loaded in arrival order cannot replace readings that days were tested on")
     with Scratch(store.spark) as scratch:
-        validated = validate_snapshots(_as_delivery(folders, scratch), groups, scratch)
+        validated = validate_snapshots(_as_delivery(folders, scratch), groups, scratch, options.time_format)
         report_notices(store, validated.notices(), scratch)
         cleaned = _clean_each_file(own_day_rows(validated), TURBINE_DAY, options)
         if not in_arrival_order:

@@ -51,7 +51,7 @@ PHYSICAL_LIMITS = f"SELECT {FEED_COLUMNS} FROM ({FEED}) WHERE {IS_POSSIBLE}"
 
 PHYSICAL_LIMITS_BY_MODEL = f"""
 WITH own_limits AS (
-    SELECT ingest_seq, min_value, max_value,
+    SELECT ingest_seq, nullif(min_value, 'NaN') AS min_value, max_value,
         CASE sensor {" ".join(f"WHEN '{sensor}' THEN {sensor}" for sensor in SENSORS)} END AS value
     FROM ({FEED}) JOIN turbine_metadata USING (turbine_id) JOIN sensor_limits USING (model_name)
 ), own_verdicts AS (

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.operators.cleaning import FEED_ORDER, clean
-from gustline.operators.summaries import daily_summary, outdated_summaries, with_date
+from gustline.operators.summaries import daily_summary, on_dates, outdated_summaries, with_date
 from gustline.queries import TARGET_DATE
 from gustline.queries.anomalies import daily_anomalies_from_raw, totals_with_baseline
 from gustline.schema import READING_KEY, SENSORS, TURBINE_DAY, WINDOW_DAYS
 from gustline.sources.dataset import read_table, restore_store
-from gustline.sources.keyed_table import Dates, KeyedTable, WriteCounts, dates_of
+from gustline.sources.keyed_table import KeyedTable, WriteCounts, dates_of
 from gustline.sources.store import Store, read_history
 
 _Written = tuple[KeyedTable, WriteCounts]
@@ -83,7 +83,10 @@ def history_scan(
 def stale_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored days whose summary no longer matches their readings once the cleaned feed is upserted."""
     stored = read_table(spark, data_dir, "stored_readings")
-    return outdated_summaries(stored, clean(read_table(spark, data_dir, "raw_readings"), TURBINE_DAY))
+    # Days are cleaned apart from each other, and only a day that both sides have can go stale.
+    shared = dates_of(with_date(stored)) & _feed_dates(spark, data_dir)
+    updates = clean(on_dates(read_table(spark, data_dir, "raw_readings"), shared), TURBINE_DAY)
+    return outdated_summaries(on_dates(stored, shared), updates)
 
 
 def _write_readings(spark: SparkSession, data_dir: str, update_existing: bool) -> _Written:
@@ -106,6 +109,6 @@ def _write_anomalies(spark: SparkSession, data_dir: str) -> _Written:
     return table, table.insert(from_feed, unique=True, dates=_feed_dates(spark, data_dir))
 
 
-def _feed_dates(spark: SparkSession, data_dir: str) -> Dates:
-    """Taken from the raw feed, so that a write need not clean it an extra time to learn them."""
+def _feed_dates(spark: SparkSession, data_dir: str) -> set[datetime.date]:
+    """The dates of the raw feed, which include those of the cleaned feed and are far cheaper to find."""
     return dates_of(with_date(read_table(spark, data_dir, "raw_readings")))

@@ -61,7 +61,8 @@ def find_files(spark: SparkSession, paths: Sequence[str], scratch: Scratch) -> D
 def unpack_archive(archive: DataFrame, folder: str, scratch: Scratch) -> Delivery:
     """Restore a landing folder from its archive table of ``file_path, arrived_at, csv_text``.
 
-    Executors write the files, each text unchanged. A null text is a file that was announced but never came.
+    Executors write the files, each text unchanged, and never over a file that is already there. A null text
+    is a file that was announced but never came.
     """
     spark = archive.sparkSession
     root = qualified(spark, folder)
@@ -123,7 +124,7 @@ def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.Re
         if ".." in file_path.split("/"):
             raise ValueError(f"archived path leads out of the landing folder: {file_path}")
         target = f"{base}/{file_path}"
-        if content.is_valid:
+        if content.is_valid and file_system.get_file_info(target).type == fs.FileType.NotFound:
             # The file appears whole or not at all, also when a task is lost or runs twice.
             draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
             file_system.create_dir(posixpath.dirname(target))

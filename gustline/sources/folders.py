@@ -59,6 +59,14 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once into the shared folder, from which Spark's own cleaner may later clear them."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(rows.sparkSession))
+    return rows.checkpoint()
+
+
 class FreshFolder:
     """A folder under a name that nothing had before. It is the only kind that the library ever removes."""
 

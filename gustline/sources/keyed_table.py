@@ -8,6 +8,7 @@ write again adds what is still lacking. A table takes one writer at a time.
 
 import datetime
 import logging
+import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -24,6 +25,10 @@ Dates = Collection[datetime.date]
 
 _FIRST, _CORRECTED = "first", "corrected"
 
+# A write commits all finished task output that it finds under its attempt number. With the default, which is
+# always 0, that would include the leftovers of a killed write, and so store their rows a second time.
+_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
+
 
 @dataclass(frozen=True)
 class WriteCounts:
@@ -108,7 +113,7 @@ class KeyedTable:
             offered = self._one_per_key(offered, order, F.max if overwrite else F.min)
 
         values = F.struct(*self.value_columns)
-        stored = self._current(dates) if overwrite else self._layer(_FIRST, dates)
+        stored = self._current(dates) if overwrite else self._layer(_FIRST, self._dates_in(_FIRST, dates))
         is_new = F.col("revision").isNull()
         differs = values != F.col("stored_values") if overwrite else F.lit(False)
         compared = offered.join(
@@ -125,8 +130,8 @@ class KeyedTable:
             compared.hint("rebalance", "date")
             .observe(seen, F.count("*").alias("n_keys"), F.count_if(F.col("revision") == 0).alias("n_new"))
             .where(F.col("layer").isNotNull())
-            .sortWithinPartitions("layer", *self.key)
             .write.partitionBy("layer", "date")
+            .option(_ATTEMPT_SETTING, secrets.randbits(31))
             .parquet(self.path, mode="append")
         )
         n_new, n_known = seen.get["n_new"], seen.get["n_keys"] - seen.get["n_new"]
@@ -140,23 +145,27 @@ class KeyedTable:
         return rows.groupBy(*reversed(self.key)).agg(chosen.alias("values")).select(*self.key, "values.*")
 
     def _current(self, dates: Dates | None) -> DataFrame:
-        first = self._layer(_FIRST, dates)
-        if not self._dates_in(_CORRECTED, dates):
-            return first
+        """Only dates with corrections go through a join; all others are a plain scan."""
+        corrected_dates = self._dates_in(_CORRECTED, dates)
+        untouched = self._layer(_FIRST, self._dates_in(_FIRST, dates) - corrected_dates)
+        if not corrected_dates:
+            return untouched
+        corrections = self._layer(_CORRECTED, corrected_dates)
         newest = F.max(F.struct("revision", *self.value_columns)).alias("newest")
-        corrections = self._layer(_CORRECTED, dates)
         corrected = corrections.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
-        return first.join(corrections, list(self.key), "left_anti").unionByName(corrected).select(first.columns)
+        standing = self._layer(_FIRST, corrected_dates).join(corrections, list(self.key), "left_anti")
+        return untouched.unionByName(standing).unionByName(corrected)
 
     def _dates_in(self, layer: str, among: Dates | None = None) -> set[datetime.date]:
         names = child_names(self.spark, f"{self.path}/layer={layer}")
         found = {datetime.date.fromisoformat(n.removeprefix("date=")) for n in names if n.startswith("date=")}
         return found if among is None else found.intersection(among)
 
-    def _layer(self, layer: str, dates: Dates | None) -> DataFrame:
+    def _layer(self, layer: str, dates: Dates) -> DataFrame:
+        """The rows of ``dates``, all of which the layer must have."""
         schema = StructType([*self.schema, StructField("revision", IntegerType())])
         base = f"{self.path}/layer={layer}"
-        folders = [escape_glob(f"{base}/date={date}") for date in sorted(self._dates_in(layer, dates))]
+        folders = [escape_glob(f"{base}/date={date}") for date in sorted(dates)]
         if not folders:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", base).parquet(*folders).select(schema.names)

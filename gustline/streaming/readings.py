@@ -104,7 +104,7 @@ class LiveCleaning(StreamJob):
         timed = series.running(rows, order, F.max, {"latest_before": F.col("ts")})
         admitted = timed.where(F.isnull("latest_before") | (F.col("ts") > F.col("latest_before")))
         return series.look_back(
-            admitted.drop("latest_before"),
+            series.hold(admitted.drop("latest_before")),
             order,
             depth,
             lambda window: {f"filled_{name}": value for name, value in filled_sensors(window, depth).items()},

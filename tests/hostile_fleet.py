@@ -26,7 +26,7 @@ METADATA = [
 LIMITS = [
     ("Alpha", "wind_speed", 2.0, None),
     ("Alpha", "power_output", -1.0, 2.5),
-    ("Beta", "wind_direction", None, None),
+    ("Beta", "wind_direction", NAN, None),
     ("Gamma", "rotor_speed", 0.0, 1.0),
 ]
 

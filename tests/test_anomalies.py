@@ -3,7 +3,7 @@ import pytest
 from gustline.operators import anomalies
 from gustline.operators.anomalies import TOTAL
 from gustline.operators.fleet import group_events
-from gustline.operators.summaries import daily_totals
+from gustline.operators.summaries import daily_totals, on_date
 from tests.support import at, column, day, feed, tuples
 
 
@@ -35,8 +35,8 @@ def test_one_day_and_all_days_reach_the_same_verdicts(spark):
         ([100, 100, None, None, None, None, None, None, 5], False),
     ]
     readings = _readings(spark, *[powers for powers, _ in cases], [90, 100, 110, None])
-    one_day = anomalies.compare_day(readings, readings, day())
-    all_days = anomalies.compare_days(daily_totals(readings)).where(f"date = '{day()}'")
+    one_day = anomalies.compare_day(on_date(readings, day()), readings, day())
+    all_days = on_date(anomalies.compare_days(daily_totals(readings)), day())
     for compared in (one_day, all_days):
         assert column(compared, "is_anomaly", "turbine_id") == [verdict for _, verdict in cases]
 

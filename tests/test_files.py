@@ -85,6 +85,11 @@ def test_only_a_quote_that_starts_a_cell_can_stay_open(spark):
             },
             ["2022-02-30", "2022-03", "2022-3-1", "2022-03-30 24:00", "2022-03-30 00:00Z", "0000-01-01"],
         ),
+        (
+            lambda text: coercion.to_time(text, "MM/dd/yyyy HH:mm"),
+            {"03/30/2022 00:05": at(5), "03/27/2022 02:30": at(150, days=-3)},
+            ["02/30/2022 00:00", "2022-03-30 00:00", "03/30/2022", ""],
+        ),
         (
             coercion.to_number,
             {"5.": 5.0, "-.5": -0.5, "+1E-2": 0.01, "1e999": INF},

@@ -28,7 +28,8 @@ def test_each_stage_starts_from_what_the_last_one_left(spark):
         wind_speed=[None, 1.0, 1.0, 150.0, 1.0, 1.0, 1.0],
     )
     counts = {row.stage: (row.n_rows, row.n_removed) for row in quality.stage_counts(rows, {"": TURBINE}).collect()}
-    assert counts == {"input": (7, 0)} | {stage: (6 - step, 1) for step, stage in enumerate(quality.STAGES)}
+    stages = ("duplicates", "null_keys", "missing", "limits", "outliers")
+    assert counts == {"input": (7, 0)} | {stage: (6 - step, 1) for step, stage in enumerate(stages)}
 
 
 def test_repeats_are_told_from_conflicts(spark, either_path):

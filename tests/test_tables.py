@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -83,6 +84,15 @@ def test_an_upsert_whose_files_only_partly_arrive_is_completed_by_a_rerun(spark,
     assert _powers(store.readings) == [(1, 0, 9.0), (1, 1, 9.0), (2, 1, 2.0), (3, 1, 9.0)]
 
 
+def test_what_a_killed_write_left_behind_is_not_stored_by_the_next(spark, store):
+    batch = _rows(spark, (1, 0, 1.0))
+    # Finished tasks wait in this folder for the end of their job, which never came.
+    abandoned = replace(store.readings, path=f"{store.readings.path}/_temporary/0/task_0000_m_000000")
+    replace(store, readings=abandoned).save_readings(batch)
+    store.save_readings(batch)
+    assert _powers(store.readings) == [(1, 0, 1.0)]
+
+
 def test_an_empty_write_succeeds_and_adds_nothing(spark, store):
     assert store.anomalies.insert(store.anomalies.read()) == WriteCounts()
     assert store.save_readings(_rows(spark, (1, 0, None)), update_existing=True) == WriteCounts()
