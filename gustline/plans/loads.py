@@ -161,15 +161,15 @@ def _store(
         logger.warning("No readings to load")
         return LoadReport(WriteCounts(), WriteCounts(), WriteCounts())
 
-    known = {"unique": not file_order, "dates": dates}
+    unique = not file_order
     days = cleaned.groupBy(*TURBINE_DAY, *file_order).agg(*spread_of("power_output"), total_power())
-    readings = store.save_readings(cleaned, file_order, update_existing=options.update_existing, **known)
-    summaries = store.summaries.insert(days, file_order, **known)
+    readings = store.save_readings(cleaned, file_order, update_existing=options.update_existing, unique=unique)
+    summaries = store.summaries.insert(days, file_order, unique=unique, dates=dates)
     anomalies = WriteCounts()
     if baselines is not None:
         tested = baselines(store, days, dates, options.window_days)
         tested = tested.withColumn("is_anomaly", TOTAL.is_anomaly(options.sigmas))
-        anomalies = store.anomalies.insert(tested.where("is_anomaly"), file_order, **known)
+        anomalies = store.anomalies.insert(tested.where("is_anomaly"), file_order, unique=unique, dates=dates)
     return LoadReport(readings, summaries, anomalies)
 
 

@@ -9,14 +9,15 @@ write again adds what is still lacking. A table takes one writer at a time.
 import datetime
 import logging
 import secrets
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from gustline.schema import require_columns
 from gustline.sources.folders import child_names, escape_glob, make_folder
 
 logger = logging.getLogger(__name__)
@@ -29,6 +30,9 @@ _FIRST, _CORRECTED = "first", "corrected"
 # always 0, that would include the leftovers of a killed write, and so store their rows a second time.
 _ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 
+# The keys of a write with at most this many rows are broadcast, which comes to a few megabytes.
+_SMALL_WRITE_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class WriteCounts:
@@ -50,14 +54,15 @@ def dates_of(rows: DataFrame) -> set[datetime.date]:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimiser knows to be empty, so that joins with it cost nothing."""
-    return spark.range(1).limit(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.range(1).limit(0).selectExpr(*nulls)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Rows of ``schema`` under ``path``, partitioned by ``date``, which is part of ``key``.
 
-    A row with a null or NaN in a column that the schema declares ``not null`` is never stored.
+    A row with a null or NaN in its key, or in a column that the schema declares ``not null``, is never stored.
     """
 
     spark: SparkSession
@@ -105,41 +110,61 @@ class KeyedTable:
         self, rows: DataFrame, order: Sequence[str], unique: bool, dates: Dates | None, overwrite: bool
     ) -> WriteCounts:
         self.create()
-        offered = rows.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in self.schema})
-        offered = offered.dropna(subset=[field.name for field in self.schema if not field.nullable])
-        if dates is None and self.dates():
-            dates = dates_of(offered)
+        offered = self._storable(rows)
+        stored = self._stored_near(offered, dates, with_corrections=overwrite)
         if not unique:
             offered = self._one_per_key(offered, order, F.max if overwrite else F.min)
 
         values = F.struct(*self.value_columns)
-        stored = self._current(dates) if overwrite else self._layer(_FIRST, self._dates_in(_FIRST, dates))
-        is_new = F.col("revision").isNull()
+        is_new = F.isnull("revision")
         differs = values != F.col("stored_values") if overwrite else F.lit(False)
-        compared = offered.join(
-            stored.select(*self.key, "revision", values.alias("stored_values")), list(self.key), "left"
-        ).select(
-            *self.schema.names,
-            F.when(is_new, _FIRST).when(differs, _CORRECTED).alias("layer"),
-            F.when(is_new, 0).otherwise(F.col("revision") + 1).alias("revision"),
+        matched = offered.join(stored.select(*self.key, "revision", values.alias("stored_values")), [*self.key], "left")
+        n_keys, n_new = self._append(
+            matched.select(
+                *self.schema.names,
+                F.when(is_new, _FIRST).when(differs, _CORRECTED).alias("layer"),
+                F.when(is_new, 0).otherwise(F.col("revision") + 1).alias("revision"),
+            )
         )
+        n_known = n_keys - n_new
+        counts = WriteCounts(n_new, n_updated=n_known) if overwrite else WriteCounts(n_new, n_skipped=n_known)
+        logger.info("Wrote to %s: %s", self.path, counts)
+        return counts
 
-        # Rebalancing splits a heavy date over many writers. Counting after it stays exact under retries.
+    def _storable(self, rows: DataFrame) -> DataFrame:
+        require_columns(rows, self.schema.names)
+        mistyped = [field for field in self.schema if rows.schema[field.name].dataType != field.dataType]
+        typed = rows.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in mistyped})
+        required = [field.name for field in self.schema if field.name in self.key or not field.nullable]
+        return typed.dropna(subset=required)
+
+    def _stored_near(self, offered: DataFrame, dates: Dates | None, with_corrections: bool) -> DataFrame:
+        """The stored rows that ``offered`` could meet. A small write picks them out during the scan, unshuffled."""
+        held, is_small = self.dates(), False
+        if held and dates is None:
+            dates, is_small = offered.agg(F.collect_set("date"), F.count("*") <= _SMALL_WRITE_ROWS).first()
+        touched = held.intersection(dates or ())
+        stored = self._current(touched) if with_corrections else self._layer(_FIRST, touched)
+        return stored.join(F.broadcast(offered.select(*self.key)), [*self.key], "left_semi") if is_small else stored
+
+    def _append(self, rows: DataFrame) -> tuple[int, int]:
+        """Write the rows that have a ``layer``, and count all rows and the new ones.
+
+        Rebalancing spreads a heavy date over many writers. Counting after that last shuffle stays exact
+        when tasks are run again.
+        """
         seen = Observation()
         (
-            compared.hint("rebalance", "date")
+            rows.hint("rebalance", "date")
             .observe(seen, F.count("*").alias("n_keys"), F.count_if(F.col("revision") == 0).alias("n_new"))
-            .where(F.col("layer").isNotNull())
+            .where(F.isnotnull("layer"))
             .write.partitionBy("layer", "date")
             .option(_ATTEMPT_SETTING, secrets.randbits(31))
             .parquet(self.path, mode="append")
         )
-        n_new, n_known = seen.get["n_new"], seen.get["n_keys"] - seen.get["n_new"]
-        counts = WriteCounts(n_new, n_updated=n_known) if overwrite else WriteCounts(n_new, n_skipped=n_known)
-        logger.info("Wrote to %s: %s", self.path, counts)
-        return counts
+        return seen.get["n_keys"], seen.get["n_new"]
 
-    def _one_per_key(self, rows: DataFrame, order: Sequence[str], pick) -> DataFrame:
+    def _one_per_key(self, rows: DataFrame, order: Sequence[str], pick: Callable[[Column], Column]) -> DataFrame:
         """Values break ties in ``order``, so that the choice is the same on every run."""
         chosen = pick(F.struct(*order, F.struct(*self.value_columns).alias("values")))["values"]
         return rows.groupBy(*reversed(self.key)).agg(chosen.alias("values")).select(*self.key, "values.*")

@@ -36,7 +36,7 @@ class RunningSummaries(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = placed(batch)
         dates = dates_of(rows)
-        self._first_copies.insert(rows, FEED_ORDER, dates=dates)
+        self._first_copies.insert(rows, FEED_ORDER)
         summaries = (
             self._first_copies.read(dates)
             .where(has_usable_power())
@@ -67,11 +67,8 @@ class DayClosing(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         is_on_time = F.col("received_at") < closing_time(F.to_date("ts"))
-        due, dates = batch.agg(
-            last_closed_date(F.max("received_at")), F.collect_set(F.when(is_on_time, F.to_date("ts")))
-        ).first()
-        self._on_time.insert(placed(batch.where(is_on_time)), unique=True, dates=dates)
-        if due is not None:
+        self._on_time.insert(placed(batch.where(is_on_time)), unique=True)
+        if due := batch.agg(last_closed_date(F.max("received_at"))).first()[0]:
             self.close_through(due)
 
     def close_open_days(self) -> None:

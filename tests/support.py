@@ -125,10 +125,6 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             assert actual.slice(index, 1).to_pylist() == expected.slice(index, 1).to_pylist()
 
 
-def assert_matches_sql(spark: SparkSession, name: str, data_dir: str) -> None:
-    assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), run_sql(sql_of(name), data_dir))
-
-
 def assert_near_quantile(estimate: float, values: Iterable[float], fraction: float) -> None:
     """The estimate is within one percent of the ranks, and one value, of the true quantile."""
     values = np.array(values)

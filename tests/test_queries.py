@@ -1,5 +1,7 @@
 """Every query that SQL can restate is held against that SQL, on ordinary, hostile and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gustline.operators.series import MIN_HOT_ROWS_SETTING
@@ -7,40 +9,36 @@ from gustline.queries.catalog import QUERIES
 from gustline.sources.csv_files import WHOLE_FILE_BYTES_SETTING
 from gustline.sources.dataset import TABLE_SCHEMAS
 from tests.hostile_fleet import hostile_tables
-from tests.support import assert_matches_sql, settings, sql_of, write_tables
-
-RESTATED = [name for name in QUERIES if sql_of(name)]
-ESTIMATED = [name for name in QUERIES if not sql_of(name)]
-
-
-@pytest.fixture(scope="module")
-def hostile_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("hostile"), hostile_tables(seed=1))
-
+from tests.support import assert_same_rows, run_sql, settings, sql_of, write_tables
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(TABLE_SCHEMAS, ()))
+FLEETS = ["sample", *[pytest.param(fleet, marks=pytest.mark.thorough) for fleet in ("hostile", "cut up", "empty")]]
+CUT_UP = {MIN_HOT_ROWS_SETTING: 20, WHOLE_FILE_BYTES_SETTING: 5000}
+NO_ROWS = dict.fromkeys(TABLE_SCHEMAS, ())
 
 
-@pytest.mark.parametrize("name", RESTATED)
-def test_on_the_sample_fleet(spark, data_root, name):
-    assert_matches_sql(spark, name, f"{data_root}/sf0.01")
+@pytest.fixture(scope="module", params=FLEETS)
+def results(request, spark, data_root, tmp_path_factory):
+    """A fleet's folder and the results of the selected queries on it, computed a few at a time for speed."""
+    if request.param == "sample":
+        data_dir = f"{data_root}/sf0.01"
+    else:
+        tables = NO_ROWS if request.param == "empty" else hostile_tables(seed=1)
+        data_dir = write_tables(tmp_path_factory.mktemp("fleet"), tables)
+    selected = {item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames}
 
+    def compute(name: str):
+        return QUERIES[name](spark, data_dir).toArrow()
 
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", RESTATED)
-def test_on_a_hostile_fleet_with_its_series_and_files_cut_up(spark, hostile_dir, name):
-    with settings(spark, {MIN_HOT_ROWS_SETTING: 20, WHOLE_FILE_BYTES_SETTING: 5000}):
-        assert_matches_sql(spark, name, hostile_dir)
+    with settings(spark, CUT_UP if request.param == "cut up" else {}), ThreadPoolExecutor(4) as pool:
+        return data_dir, {name: pool.submit(compute, name) for name in reversed(QUERIES) if name in selected}
 
 
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", RESTATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(spark, name, empty_dir)
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+def test_a_query_equals_its_sql(results, name):
+    data_dir, computed = results
+    assert_same_rows(computed[name].result(), run_sql(sql_of(name), data_dir))
 
 
-@pytest.mark.parametrize("name", ESTIMATED)
-def test_estimates_of_empty_tables_are_empty(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", [name for name in QUERIES if not sql_of(name)])
+def test_estimates_of_empty_tables_are_empty(spark, tmp_path, name):
+    assert QUERIES[name](spark, write_tables(tmp_path, NO_ROWS)).collect() == []
