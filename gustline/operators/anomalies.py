@@ -17,6 +17,7 @@ from gustline.functions.numeric import (
     is_above,
     is_below,
     is_outside,
+    nan_to_null,
     quartile_fences,
     sigma_bounds,
     without_noise,
@@ -43,7 +44,7 @@ class Measure:
         mean, std = F.avg(value), F.stddev_samp(value)
         if over is not None:
             mean, std = mean.over(over), std.over(over)
-        return [mean.alias(self.mean), without_noise(std, mean).alias(self.std)]
+        return [mean.alias(self.mean), without_noise(nan_to_null(std), mean).alias(self.std)]
 
     def is_anomaly(self, sigmas: float = ANOMALY_SIGMAS) -> Column:
         bounds = sigma_bounds(F.col(self.mean), F.col(self.std), sigmas)

@@ -6,30 +6,38 @@ from pyspark.sql import functions as F
 from gustline.functions.numeric import is_finite
 from gustline.operators.anomalies import TOTAL
 
+# A block of more ids than this is dealt out over several join keys, but over no more than so many.
+_IDS_PER_KEY = 256
+_MOST_KEYS_PER_BLOCK = 4096
+
 
 def join_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Each row once for every group whose ``min_id`` to ``max_id`` holds its turbine, with ``group_id``.
 
     A range condition alone would compare every row with every group. Instead each range is filed under the
     one or two blocks of ids that it touches, in the smallest power-of-two block size that is as wide as the
-    range. Rows then meet their ranges by an equi-join, once per block size in use (at most 64).
+    range. Rows then meet their ranges by an equi-join, once per block size in use (at most 64). Large blocks
+    are salted, so that a group that holds much of the fleet does not end up in one task.
     """
 
     def block(turbine_id: str) -> Column:
         return F.call_function("shiftright", F.col(turbine_id), F.col("_level"))
 
     width = F.col("max_id").cast("decimal(20)") - F.col("min_id") + 1
-    ranges = groups.where(F.col("min_id") <= F.col("max_id")).withColumn(
-        "_level", F.least(F.ceil(F.log2(width)), F.lit(63)).cast("int")
+    n_salts = F.ceil(F.least(F.pow(2, "_level") / _IDS_PER_KEY, F.lit(_MOST_KEYS_PER_BLOCK)))
+    ranges = groups.where(width > 0).withColumn("_level", F.least(F.ceil(F.log2(width)), F.lit(63)).cast("int"))
+    filed = (
+        ranges.withColumn("_block", F.explode(F.sequence(block("min_id"), block("max_id"))))
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        .select("_level", "_block", "_salt", "group_id", "min_id", "max_id")
     )
-    filed = ranges.withColumn("_block", F.explode(F.sequence(block("min_id"), block("max_id"))))
     probes = (
         rows.withColumn("_level", ranges.agg(F.collect_set("_level")).scalar())
         .withColumn("_level", F.explode("_level"))
-        .withColumn("_block", block("turbine_id"))
+        .withColumns({"_block": block("turbine_id"), "_salt": F.pmod(F.xxhash64("turbine_id"), n_salts)})
     )
     holds = F.col("turbine_id").between(F.col("min_id"), F.col("max_id"))
-    return probes.join(filed, ["_level", "_block"]).where(holds).select(*rows.columns, "group_id")
+    return probes.join(filed, ["_level", "_block", "_salt"]).where(holds).select(*rows.columns, "group_id")
 
 
 def group_output(energy: DataFrame, groups: DataFrame) -> DataFrame:

@@ -134,7 +134,7 @@ class ValidatedFiles:
             self.with_verdict(ACCEPTED, ID_OUT_OF_RANGE)
             .where(F.col("min_id") <= last)
             .withColumn("first_id", F.explode(F.sequence("min_id", last, F.lit(_IDS_PER_ARRAY))))
-            .select("file_path", "group_id", F.explode(ids).alias("turbine_id"))
+            .select("file_path", "arrived_at", "group_id", F.explode(ids).alias("turbine_id"))
         )
         present = self.lines.select("file_path", "turbine_id").distinct()
         return expected.join(present, present.columns, "left_anti").select(expected.columns)
@@ -153,8 +153,8 @@ class ValidatedFiles:
     def notices(self) -> DataFrame:
         """What senders should hear: why each file was rejected, and each turbine that a file lacks."""
         rejected = self.verdicts.where(F.col("verdict") != ACCEPTED)
-        incomplete = self.missing_turbines().join(self.verdicts, "file_path")
-        warnings = _notices(incomplete, F.format_string("missing_turbine %d", "turbine_id"), is_rejected=False)
+        absence = F.format_string("missing_turbine %d", "turbine_id")
+        warnings = _notices(self.missing_turbines(), absence, is_rejected=False)
         return _notices(rejected, F.col("verdict"), is_rejected=True).unionByName(warnings)
 
 

@@ -58,7 +58,7 @@ def validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_turbines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turbines that a group's file should hold but does not."""
-    return _validated(spark, data_dir).missing_turbines()
+    return _validated(spark, data_dir).missing_turbines().drop("arrived_at")
 
 
 def out_of_range_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import logging
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 from typing import Self
 
 from py4j.protocol import Py4JError
@@ -107,8 +108,8 @@ class Scratch(FreshFolder):
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def stage(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``rows`` once and hand them back as a table that survives the loss of any executor."""
         path = self.path(f"stage-{uuid.uuid4().hex}")
-        rows.write.parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(escape_glob(path))

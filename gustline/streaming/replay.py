@@ -30,14 +30,13 @@ def replay_feed(job: StreamJob, feed: DataFrame, order: str = "ingest_seq", part
 def replay_snapshots(job: SnapshotIngest, archive: DataFrame, parts: int = PARTS) -> None:
     """Land archived files for ``job`` in their order of arrival, no more at a time than make one batch."""
     make_folder(job.spark, job.landing)
+    n_files = archive.count()
+    size = min(max(math.ceil(n_files / parts), 1), FILES_PER_BATCH)
+    queue = number_rows(archive, [F.col("arrived_at"), F.col("file_path")], "place")
     with Scratch(job.spark) as scratch:
-        names = archive.select("file_path", "arrived_at")
-        places = scratch.stage(number_rows(names, [F.col("arrived_at"), F.col("file_path")], "place"))
-        n_files = places.count()
-        size = min(max(math.ceil(n_files / parts), 1), FILES_PER_BATCH)
-        for first in range(1, n_files + 1, size):
-            due = places.where(F.col("place").between(first, first + size - 1))
-            unpack_archive(archive.join(due, "file_path", "left_semi"), job.landing, scratch)
+        waiting = scratch.stage(queue.withColumn("part", F.floor((F.col("place") - 1) / size)), ["part"])
+        for part in range(math.ceil(n_files / size)):
+            unpack_archive(waiting.where(F.col("part") == part), job.landing, scratch)
             job.catch_up(job.watch())
     job.report_unseen()
 

@@ -4,7 +4,7 @@ from gustline.operators import anomalies
 from gustline.operators.anomalies import TOTAL
 from gustline.operators.fleet import group_events
 from gustline.operators.summaries import daily_totals, on_date
-from tests.support import at, column, day, feed, tuples
+from tests.support import INF, at, column, day, feed, tuples
 
 
 def _readings(spark, *turbines: list):
@@ -31,6 +31,7 @@ def test_one_day_and_all_days_reach_the_same_verdicts(spark):
         ([0.1, 0.1, 0.1, 0.1], False),
         ([0.1, 0.1, 0.1, 0.2], True),
         ([100, 5], False),
+        ([100, INF, 5], False),
         ([5], False),
         ([100, 100, None, None, None, None, None, None, 5], False),
     ]

@@ -136,7 +136,7 @@ def test_senders_are_told_what_to_repair(scratch, groups):
         ("data_group_2.csv", "turbine_id"),
     ]
     assert tuples(validated.foreign_ids()) == [("data_group_3.csv", 3, 16, 2, 3)]
-    assert tuples(validated.missing_turbines()) == [("data_group_3.csv", 3, 15)]
+    assert tuples(validated.missing_turbines()) == [("data_group_3.csv", at(2), 3, 15)]
     assert validated.readings().isEmpty()
 
 
