@@ -25,7 +25,7 @@ from gustline.operators.validation import validate
 from gustline.schema import ANOMALY_SIGMAS, READING_COLUMNS, TURBINE, TURBINE_DAY, WINDOW_DAYS
 from gustline.sources.delivery import Delivery, find_files
 from gustline.sources.folders import Scratch
-from gustline.sources.keyed_table import Dates, WriteCounts, dates_of
+from gustline.sources.keyed_table import Dates, WriteCounts
 from gustline.sources.store import Store, history_dates
 
 logger = logging.getLogger(__name__)
@@ -156,13 +156,13 @@ def _store(
 ) -> LoadReport:
     """Write the three tables. ``file_order`` ranks the files, and is empty for rows from a single source."""
     cleaned = scratch.stage(with_date(cleaned).select("date", *READING_COLUMNS, *file_order))
-    dates = dates_of(cleaned)
+    days = scratch.stage(cleaned.groupBy(*TURBINE_DAY, *file_order).agg(*spread_of("power_output"), total_power()))
+    # Unless two files share a turbine-day, the keys are unique as they are, which saves a shuffle of all readings.
+    dates, unique = days.groupBy(*TURBINE_DAY).count().agg(F.collect_set("date"), F.max("count") == 1).first()
     if not dates:
         logger.warning("No readings to load")
         return LoadReport(WriteCounts(), WriteCounts(), WriteCounts())
 
-    unique = not file_order
-    days = cleaned.groupBy(*TURBINE_DAY, *file_order).agg(*spread_of("power_output"), total_power())
     readings = store.save_readings(cleaned, file_order, update_existing=options.update_existing, unique=unique)
     summaries = store.summaries.insert(days, file_order, unique=unique, dates=dates)
     anomalies = WriteCounts()
