@@ -14,7 +14,7 @@ from gustline.functions.numeric import nan_to_null
 from gustline.functions.times import minutes
 from gustline.operators.limits import within_limits
 from gustline.operators.outliers import DeviationTest, OutlierTest, mark_outliers
-from gustline.operators.series import Series, Work, per_series, repeats
+from gustline.operators.series import Series, Work, first_per_key, per_series, repeats
 from gustline.operators.slices import number_rows
 from gustline.schema import (
     DEFAULT_LIMITS,
@@ -58,13 +58,8 @@ def drop_null_keys(readings: DataFrame) -> DataFrame:
 
 
 def drop_repeats(readings: DataFrame, received: Sequence[str] = FEED_ORDER) -> DataFrame:
-    """Keep the first row received for each turbine and time, even if a later one is more complete.
-
-    This is an aggregation rather than a window, so a flood of copies collapses before the shuffle.
-    """
-    rank = F.col(received[0]) if len(received) == 1 else F.struct(*received)
-    firsts = [F.min_by(name, rank).alias(name) for name in readings.columns if name not in READING_KEY]
-    return nulls_for_nans(readings).groupBy(*READING_KEY).agg(*firsts).select(*readings.columns)
+    """Keep the first row received for each turbine and time, even if a later one is more complete."""
+    return first_per_key(nulls_for_nans(readings), READING_KEY, received)
 
 
 def filled_sensors(window: WindowSpec, max_rows: int = FILL_ROWS) -> dict[str, Column]:

@@ -1,18 +1,21 @@
 """Outlier removal repeated until nothing more goes, since large spikes hide smaller ones from one pass."""
 
-import itertools
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gustline.functions.numeric import TOLERANCE, is_finite, is_outside, sigma_bounds
-from gustline.operators.series import Series, WholeSeries, per_series
+from gustline.functions.numeric import TOLERANCE, is_above, is_below, is_finite, is_outside, sigma_bounds
+from gustline.operators.series import Series, per_series
 from gustline.schema import OUTLIER_SIGMAS, TURBINE
 from gustline.sources.folders import Scratch
 
+# A task clips a turbine on its own if it has no more values than this, which is 80 MB of them.
+_VALUES_IN_MEMORY = 10_000_000
+
 _RESULT_SCHEMA = (
     "turbine_id bigint, n_values bigint, n_kept bigint, n_rounds int,"
     " min_kept double, max_kept double, mean_kept double"
@@ -41,7 +44,7 @@ def clip_until_stable(
         )
 
     def work(rows: DataFrame, series: Series) -> DataFrame:
-        if isinstance(series, WholeSeries):
+        if series.most_rows <= _VALUES_IN_MEMORY:
             return rows.groupBy("turbine_id").applyInArrow(clip_in_task, _RESULT_SCHEMA)
         return _clip_across_tasks(rows, series, sigmas)
 
@@ -60,39 +63,35 @@ def _clip(values: np.ndarray, sigmas: float) -> tuple[np.ndarray, int]:
 
 
 def _clip_across_tasks(values: DataFrame, series: Series, sigmas: float) -> DataFrame:
-    """The same for turbines too large for a task: each pass aggregates a histogram of their values.
+    """The same for turbines too large for a task's memory: each pass aggregates a histogram of their values.
 
     What a pass keeps is always a range, so the only state between passes is one row per turbine.
     """
     scratch = Scratch(values.sparkSession)
     histogram = scratch.stage(values.groupBy("turbine_id", "value").agg(F.count("*").alias("n")))
-    value, n = F.col("value"), F.col("n")
     unsettled = histogram.groupBy("turbine_id").agg(
-        F.sum(n).alias("n_values"), F.min(value).alias("low"), F.max(value).alias("high")
+        F.sum("n").alias("n_values"), F.min("value").alias("low"), F.max("value").alias("high")
     )
+    least, greatest = F.col("min_kept"), F.col("max_kept")
     lower, upper = sigma_bounds(F.col("mean_kept"), F.col("std_kept"), sigmas)
-    loses_values = (F.col("min_kept") < F.col("max_kept")) & (
-        is_outside(F.col("min_kept"), lower, upper) | is_outside(F.col("max_kept"), lower, upper)
-    )
+    goes_on = (least < greatest) & is_finite("std_kept") & (is_below(least, lower) | is_above(greatest, upper))
+    narrowed = F.greatest("low", lower).alias("low"), F.least("high", upper).alias("high")
     settled = []
-    for n_passes in itertools.count():
-        kept = series.look_up(histogram, unsettled).where(~is_outside(value, F.col("low"), F.col("high")))
-        state = scratch.stage(
-            series.annotate(kept, {"mean_kept": F.sum(value * n) / F.sum(n)})
-            .groupBy("turbine_id", "n_values", "low", "high", "mean_kept")
-            .agg(
-                F.sum(n).alias("n_kept"),
-                F.min(value).alias("min_kept"),
-                F.max(value).alias("max_kept"),
-                F.sqrt(F.try_divide(F.sum(n * (value - F.col("mean_kept")) ** 2), F.sum(n) - 1)).alias("std_kept"),
-            )
-            .withColumns({"n_rounds": F.lit(n_passes), "goes_on": is_finite("std_kept") & loses_values})
-        )
-        settled.append(state.where(~F.col("goes_on")))
-        unsettled = state.where("goes_on").select(
-            "turbine_id", "n_values", F.greatest("low", lower).alias("low"), F.least("high", upper).alias("high")
-        )
-        if unsettled.isEmpty():
-            break
-    columns = [field.split()[0] for field in _RESULT_SCHEMA.split(",")]
-    return reduce(DataFrame.unionByName, settled).select(*columns)
+    while not settled or not unsettled.isEmpty():
+        kept = series.look_up(histogram, unsettled).where(~is_outside(F.col("value"), F.col("low"), F.col("high")))
+        state = scratch.stage(_describe(kept, series).withColumn("n_rounds", F.lit(len(settled))))
+        settled.append(state.where(~goes_on))
+        unsettled = state.where(goes_on).select("turbine_id", "n_values", *narrowed)
+    return reduce(DataFrame.unionByName, settled).select(StructType.fromDDL(_RESULT_SCHEMA).names)
+
+
+def _describe(histogram: DataFrame, series: Series) -> DataFrame:
+    """The mean comes first and the deviations from it second, which stays exact beside huge spikes."""
+    value, n = F.col("value"), F.col("n")
+    variance = F.try_divide(F.sum(n * (value - F.col("mean_kept")) ** 2), F.col("n_kept") - 1)
+    return (
+        series.annotate(histogram, {"n_kept": F.sum(n), "total": F.sum(value * n)})
+        .withColumn("mean_kept", F.col("total") / F.col("n_kept"))
+        .groupBy("turbine_id", "n_values", "low", "high", "n_kept", "mean_kept")
+        .agg(F.min(value).alias("min_kept"), F.max(value).alias("max_kept"), F.sqrt(variance).alias("std_kept"))
+    )

@@ -11,6 +11,7 @@ An operator is written once against :class:`Series` and gives the same rows on b
 only to choose the path and the cuts, never to compute a result.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gustline.operators.slices import SLICE, Cuts, shuffle_partitions
+from gustline.operators.slices import SLICE, Cuts, parallel_tasks
 from gustline.sources.folders import checkpointed
 
 # Below this many rows a series is never worth cutting, whatever its share of the input.
@@ -34,11 +35,28 @@ Combine = Callable[[Column], Column]
 
 @dataclass(frozen=True)
 class Quantiles:
-    """Exact, linearly interpolated quantiles of the non-null values, as an array."""
+    """Exact, linearly interpolated quantiles of the non-null values, as an array.
+
+    They are read off sorted ranks, which can spill to disk; ``percentile`` holds a whole group in memory.
+    """
 
     value: Column
     fractions: tuple[float, ...]
 
+    def from_ranks(self, name: str, greatest: Combine) -> Column:
+        """The quantiles of column ``name``, given the counts of values ``{name}_below`` it and ``{name}_size``."""
+        size = F.col(f"{name}_size")
+
+        def value_at(rank: Column) -> Column:
+            return greatest(F.when(F.col(f"{name}_below") <= rank, F.col(name)))
+
+        def quantile(fraction: float) -> Column:
+            position = (size - 1) * fraction
+            lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
+            return lower + (upper - lower) * greatest(position - F.floor(position))
+
+        return F.when(greatest(size) > 0, F.array(*map(quantile, self.fractions)))
+
 
 Statistics = Mapping[str, Column | Quantiles]
 
@@ -46,11 +64,13 @@ Statistics = Mapping[str, Column | Quantiles]
 class Series(ABC):
     """What an operator may do within the rows that share ``keys``.
 
-    An ``order`` names columns that together tell the rows of one series apart.
+    An ``order`` names columns that together tell the rows of one series apart. ``most_rows`` is about as
+    many rows as any one series has.
     """
 
-    def __init__(self, keys: Sequence[str]) -> None:
+    def __init__(self, keys: Sequence[str], most_rows: float = math.inf) -> None:
         self.keys = list(keys)
+        self.most_rows = most_rows
 
     @abstractmethod
     def gather(self, rows: DataFrame) -> DataFrame:
@@ -82,7 +102,7 @@ class Series(ABC):
 
     @abstractmethod
     def annotate(self, rows: DataFrame, statistics: Statistics) -> DataFrame:
-        """Every row, with the statistics of its series."""
+        """Every row, with the statistics of its series. Each is a single aggregate function, or quantiles."""
 
     @abstractmethod
     def look_up(self, rows: DataFrame, table: DataFrame) -> DataFrame:
@@ -110,28 +130,36 @@ class WholeSeries(Series):
         return rows.withColumns({name: combine(value).over(earlier) for name, value in values.items()})
 
     def aggregate(self, rows, statistics):
-        return self.gather(rows).groupBy(*self.keys).agg(*_aliased(self._as_aggregates(statistics)))
+        aggregates = {n: s.from_ranks(n, F.max) if isinstance(s, Quantiles) else s for n, s in statistics.items()}
+        return self._ranked(rows, statistics).groupBy(*self.keys).agg(*_aliased(aggregates))
 
     def annotate(self, rows, statistics):
         whole = Window.partitionBy(*self.keys)
-        return rows.withColumns({name: s.over(whole) for name, s in self._as_aggregates(statistics).items()})
+        columns = {
+            name: s.from_ranks(name, lambda v: F.max(v).over(whole)) if isinstance(s, Quantiles) else s.over(whole)
+            for name, s in statistics.items()
+        }
+        return self._ranked(rows, statistics).select(*rows.columns, *_aliased(columns))
 
     def look_up(self, rows, table):
         return rows.join(table, self.keys, "left")
 
-    @staticmethod
-    def _as_aggregates(statistics: Statistics) -> dict[str, Column]:
-        return {
-            name: F.percentile(s.value, list(s.fractions)) if isinstance(s, Quantiles) else s
-            for name, s in statistics.items()
-        }
+    def _ranked(self, rows: DataFrame, statistics: Statistics) -> DataFrame:
+        for name, wanted in statistics.items():
+            if isinstance(wanted, Quantiles):
+                ascending = Window.partitionBy(*self.keys).orderBy(F.asc_nulls_last(name))
+                whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+                rows = rows.withColumn(name, wanted.value).withColumns(
+                    {f"{name}_below": F.row_number().over(ascending) - 1, f"{name}_size": F.count(name).over(whole)}
+                )
+        return rows
 
 
 class SlicedSeries(Series):
     """Series too large for one task.
 
-    There are at most two of them, and about four slices, per shuffle partition. That bounds everything that
-    is broadcast or gathered here, whatever the number of rows.
+    There are at most two of them, and about four slices, for each of :func:`parallel_tasks`. That bounds
+    everything that is broadcast or gathered here by a constant, whatever the number of rows.
     """
 
     def __init__(self, keys: Sequence[str], is_member: Column, slice_rows: float) -> None:
@@ -147,10 +175,7 @@ class SlicedSeries(Series):
         return checkpointed(rows)
 
     def first_rows(self, rows, place, order):
-        identity = [*self.keys, *place]
-        rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-        firsts = {name: F.min_by(name, rank) for name in rows.columns if name not in identity}
-        return rows.groupBy(*identity).agg(*_aliased(firsts)).select(*rows.columns)
+        return first_per_key(rows, [*self.keys, *place], order)
 
     def look_back(self, rows, order, depth, columns):
         sliced = self._sliced(rows, order)
@@ -198,20 +223,9 @@ class SlicedSeries(Series):
     def _quantiles(self, rows: DataFrame, name: str, wanted: Quantiles) -> DataFrame:
         """Count each distinct value, sum the counts in value order, and read off the wanted ranks."""
         histogram = rows.groupBy(*self.keys, wanted.value.alias(name)).agg(F.count(wanted.value).alias("_n"))
-        sizes = histogram.groupBy(*self.keys).agg(F.sum("_n").alias("_size"))
-        ranked = self.look_up(self.running(histogram, [name], F.sum, {"_below": F.col("_n")}), sizes)
-
-        def value_at(rank: Column) -> Column:
-            return F.max(F.when(F.coalesce("_below", F.lit(0)) <= rank, F.col(name)))
-
-        def quantile(fraction: float) -> Column:
-            position = (F.col("_size") - 1) * fraction
-            lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-            between = lower + (upper - lower) * F.max(position - F.floor(position))
-            return F.when(lower == upper, lower).otherwise(between)
-
-        quantiles = F.when(F.max("_size") > 0, F.array(*map(quantile, wanted.fractions)))
-        return ranked.groupBy(*self.keys).agg(quantiles.alias(name))
+        sizes = histogram.groupBy(*self.keys).agg(F.sum("_n").alias(f"{name}_size"))
+        ranked = self.running(histogram, [name], F.sum, {f"{name}_below": F.col("_n")}).fillna(0, f"{name}_below")
+        return self.look_up(ranked, sizes).groupBy(*self.keys).agg(wanted.from_ranks(name, F.max).alias(name))
 
     def _sliced(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         place = (*self.keys, *order)
@@ -239,12 +253,25 @@ def per_series(rows: DataFrame, keys: Sequence[str], work: Work) -> DataFrame:
     One short job over the key columns looks for hot series. Without any, the plan is the plain one.
     """
     fingerprint = F.xxhash64(*keys)
-    hot, hot_rows = _find_hot(rows, fingerprint)
+    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    n_shares = 2 * parallel_tasks(rows)
+    total, sizes = _largest_series(rows, fingerprint, min_rows, n_shares)
+    # Fewer than `n_shares` series can exceed one such share, so all that do are among `sizes`.
+    hot_rows = max(min_rows, total / n_shares)
+    hot = [series for series, size in sizes.items() if size > hot_rows]
+    whole = WholeSeries(keys, max((size for size in sizes.values() if size <= hot_rows), default=min_rows))
     if not hot:
-        return work(rows, WholeSeries(keys))
+        return work(rows, whole)
     is_hot = fingerprint.isin(hot)
-    ordinary = work(rows.where(~is_hot), WholeSeries(keys))
-    return ordinary.unionByName(work(rows.where(is_hot), SlicedSeries(keys, is_hot, hot_rows / 2)))
+    sliced = SlicedSeries(keys, is_hot, slice_rows=hot_rows / 2)
+    return work(rows.where(~is_hot), whole).unionByName(work(rows.where(is_hot), sliced))
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row in ``order`` of each ``key``. Being an aggregation, it collapses copies before the shuffle."""
+    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    firsts = {name: F.min_by(name, rank) for name in rows.columns if name not in key}
+    return rows.groupBy(*key).agg(*_aliased(firsts)).select(*rows.columns)
 
 
 def repeats(place: Sequence[str], window: WindowSpec) -> Column:
@@ -255,10 +282,8 @@ def repeats(place: Sequence[str], window: WindowSpec) -> Column:
     return same
 
 
-def _find_hot(rows: DataFrame, fingerprint: Column) -> tuple[list[int], float]:
-    """The fingerprints of the series that would fill over half a shuffle partition, and that row count."""
-    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    most = 2 * shuffle_partitions(rows)
+def _largest_series(rows: DataFrame, fingerprint: Column, min_rows: int, count: int) -> tuple[float, dict[int, float]]:
+    """Estimated row counts: of all rows, and by fingerprint of the ``count`` largest series above ``min_rows``."""
     fraction = min(1.0, _SAMPLES_PER_HOT_SERIES / min_rows)
     sizes = (
         rows.sample(fraction, seed=0)
@@ -266,10 +291,8 @@ def _find_hot(rows: DataFrame, fingerprint: Column) -> tuple[list[int], float]:
         .rollup("series")
         .agg((F.count("*") / fraction).alias("size"))
     )
-    # No more than `most` series can exceed one part in `most`; the extra row is the grand total.
-    largest = dict(sizes.where(F.col("size") > min_rows).orderBy(F.desc("size")).take(most + 1))
-    hot_rows = max(min_rows, largest.pop(None, 0) / most)
-    return [series for series, size in largest.items() if size > hot_rows], hot_rows
+    largest = dict(sizes.where(F.col("size") > min_rows).orderBy(F.desc("size")).take(count + 1))
+    return largest.pop(None, 0), largest
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

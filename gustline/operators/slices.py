@@ -12,6 +12,7 @@ from gustline.functions.numeric import uniform_draw
 
 SLICE = "_slice"
 
+_MOST_TASKS = 4096
 _SAMPLES_PER_SLICE = 16
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -52,7 +53,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     """Number all rows from 1 by ascending ``order``, which must leave no ties, sorting in parallel."""
     place = {f"_order_{index}": column for index, column in enumerate(order)}
     keyed = rows.withColumns(place)
-    slice_rows = max(rows.count() / (4 * shuffle_partitions(rows)), 1)
+    slice_rows = max(rows.count() / (4 * parallel_tasks(rows)), 1)
     sliced = Cuts.every(slice_rows, keyed, list(place)).slice(keyed)
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     before = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
@@ -61,7 +62,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     return sliced.withColumn(name, F.get(offsets, SLICE) + within).drop(SLICE, *place)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
+def parallel_tasks(rows: DataFrame) -> int:
+    """How many tasks share the work after a shuffle. Beyond a few thousand, cutting finer gains nothing."""
     conf = rows.sparkSession.conf
     initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or conf.get("spark.sql.shuffle.partitions"))
+    return min(int(initial or conf.get("spark.sql.shuffle.partitions")), _MOST_TASKS)

@@ -175,11 +175,14 @@ class KeyedTable:
         untouched = self._layer(_FIRST, self._dates_in(_FIRST, dates) - corrected_dates)
         if not corrected_dates:
             return untouched
-        corrections = self._layer(_CORRECTED, corrected_dates)
-        newest = F.max(F.struct("revision", *self.value_columns)).alias("newest")
-        corrected = corrections.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
-        standing = self._layer(_FIRST, corrected_dates).join(corrections, list(self.key), "left_anti")
-        return untouched.unionByName(standing).unionByName(corrected)
+        version = F.struct("revision", *self.value_columns)
+        newest = self._layer(_CORRECTED, corrected_dates).groupBy(*self.key).agg(F.max(version).alias("newest"))
+        corrected = (
+            self._layer(_FIRST, corrected_dates)
+            .join(newest, [*self.key], "left")
+            .withColumn("newest", F.coalesce("newest", version))
+        )
+        return untouched.unionByName(corrected.select(*self.key, "newest.*"))
 
     def _dates_in(self, layer: str, among: Dates | None = None) -> set[datetime.date]:
         names = child_names(self.spark, f"{self.path}/layer={layer}")

@@ -103,8 +103,8 @@ def sql_of(name: str) -> str | None:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in TABLE_SCHEMAS:
-            path = f"{data_dir}/{table}.parquet"
-            database.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(table)
+            # Parquet statistics leave out NaN. Reading the file itself, DuckDB may conclude that there is none.
+            database.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
         return database.sql(sql).to_arrow_table()
 
 

@@ -62,7 +62,9 @@ def test_counts_add_up_to_their_total(spark):
     assert tuples(counts) == [(0, 11, 1, 2, 1), (1, 1, 1, 0, 0), (None, 12, 2, 2, 1)]
 
 
-def test_clipping_goes_on_until_the_hidden_spikes_are_gone(spark, either_path):
+@pytest.mark.parametrize("values_in_memory", [10**7, 0])
+def test_clipping_goes_on_until_the_hidden_spikes_are_gone(spark, either_path, monkeypatch, values_in_memory):
+    monkeypatch.setattr("gustline.operators.clipping._VALUES_IN_MEMORY", values_in_memory)
     rows = _powers(spark, [[1.0, 2.0] * 20 + [30.0, 1e3, 1e12, INF, None], [5.0], [0.1] * 3])
     assert tuples(clip_until_stable(rows)) == [
         (0, 43, 40, 3, 1.0, 2.0, 1.5),

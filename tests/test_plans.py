@@ -33,7 +33,8 @@ def plan_of(spark, data_root, capsys):
         ("daily_summary", 1, 0),
         ("clean_readings", 1, 1),
         ("clean_readings_daily", 1, 1),
-        ("outliers_iqr_drop", 1, 1),
+        ("outliers_iqr_flag", 1, 1),
+        ("outliers_iqr_drop", 1, 2),
         ("stuck_sensor_runs", 1, 1),
         ("late_arrival_report", 1, 1),
         ("duplicate_conflicts", 1, 0),
