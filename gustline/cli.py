@@ -76,6 +76,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     _follow(job, read_feed(spark, args.path), args)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a store to a new folder, in few files and with all corrections applied."""
+    Store.open(spark, args.store).compact_into(args.into)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     result = QUERIES[args.name](spark, args.data_dir)
@@ -158,6 +163,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=("dedup", "clean", "upsert", "summaries", "anomalies", "status"))
     stream.add_argument("--store", help="for upsert: folder of the tables to write (default: --state)")
     stream.add_argument("--turbines", help="for status: Parquet table of the turbine_id values to expect")
+    compact = command("compact", _compact)
+    compact.add_argument("store", help="folder of the tables to copy")
+    compact.add_argument("into", help="folder for the copy")
     query = command("query", _query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("data_dir", help="folder of the input tables")

@@ -101,7 +101,7 @@ def compare_days(
     measure: Measure = TOTAL,
 ) -> DataFrame:
     """Every turbine-day beside the baseline of the days before it, all dates in one pass."""
-    history = _history(window_days)
+    history = earlier_days(window_days)
     compared = days.select(
         *TURBINE_DAY,
         measure.value,
@@ -120,7 +120,7 @@ def compare_by_quartiles(
     totals: DataFrame, window_days: int | None = WINDOW_DAYS, factor: float = FENCE_FACTOR
 ) -> DataFrame:
     """Test each day that has two or more of history against fences that one extreme day barely moves."""
-    history = _history(window_days)
+    history = earlier_days(window_days)
     q1, q3 = F.get("quartiles", 0), F.get("quartiles", 1)
     quartiles = F.percentile(TOTAL.value, [0.25, 0.75]).over(history)
     return (
@@ -165,7 +165,7 @@ def compare_with_normal_days(
         .select("turbine_id", "faulty", F.inline("days"))
         .withColumn("is_anomaly", F.array_contains("faulty", F.col("date")))
     )
-    normal, history = F.when(~F.col("is_anomaly"), F.col(TOTAL.value)), _history(None)
+    normal, history = F.when(~F.col("is_anomaly"), F.col(TOTAL.value)), earlier_days(None)
     return verdicts.select(
         *TURBINE_DAY,
         TOTAL.value,
@@ -207,7 +207,7 @@ def sweep_parameters(totals: DataFrame, windows: Sequence[int], thresholds: Sequ
         return F.struct(*setting(window_days, sigmas), F.col(f"history_{window_days}").alias("history"))
 
     grid = list(itertools.product(windows, thresholds))
-    histories = {f"history_{days}": F.struct(*TOTAL.baseline(over=_history(days))) for days in windows}
+    histories = {f"history_{days}": F.struct(*TOTAL.baseline(over=earlier_days(days))) for days in windows}
     trials = totals.withColumns(histories).select(
         "turbine_id", total, F.inline(F.array(*itertools.starmap(trial, grid)))
     )
@@ -227,7 +227,8 @@ def sweep_parameters(totals: DataFrame, windows: Sequence[int], thresholds: Sequ
     )
 
 
-def _history(window_days: int | None) -> WindowSpec:
+def earlier_days(window_days: int | None) -> WindowSpec:
+    """The history of each row of a frame with one row per turbine-day."""
     check_window(window_days)
     start = Window.unboundedPreceding if window_days is None else -window_days
     return Window.partitionBy("turbine_id").orderBy(F.unix_date("date")).rangeBetween(start, -1)

@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.numeric import TOLERANCE, circular_mean, nan_to_null, without_noise
+from gustline.functions.numeric import circular_mean, nan_to_null, without_noise
 from gustline.functions.times import at_hour, date_literal
 from gustline.schema import TURBINE_DAY
 
@@ -91,19 +91,3 @@ def daily_energy(readings: DataFrame) -> DataFrame:
     """MWh per turbine-day as a sum of hourly means, which does not depend on the reporting rate."""
     days = hourly_power(readings).groupBy(F.to_date("hour_start").alias("date"), "turbine_id")
     return days.agg(F.sum("mean_power").alias("energy_mwh"), F.count("*").alias("n_hours"))
-
-
-def outdated_summaries(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The days of ``stored`` whose summary an upsert of ``updates`` makes wrong, with old and new figures."""
-
-    def power_as(readings: DataFrame, name: str) -> DataFrame:
-        return with_date(readings).select(*TURBINE_DAY, "ts", F.col("power_output").alias(name))
-
-    merged = power_as(stored, "old").join(power_as(updates, "update"), [*TURBINE_DAY, "ts"], "full")
-    figures = {"min": F.min, "max": F.max, "mean": F.avg}
-    days = (
-        merged.withColumn("new", F.coalesce("update", "old"))
-        .groupBy(*TURBINE_DAY)
-        .agg(*[of(side).alias(f"{side}_{name}") for side in ("old", "new") for name, of in figures.items()])
-    )
-    return days.where(F.greatest(*[F.abs(F.col(f"new_{f}") - F.col(f"old_{f}")) for f in figures]) > TOLERANCE)

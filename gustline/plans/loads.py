@@ -22,6 +22,7 @@ from gustline.operators.cleaning import CleaningRules, clean
 from gustline.operators.snapshots import own_day_rows, validate_snapshots
 from gustline.operators.summaries import daily_totals, spread_of, total_power, with_date
 from gustline.operators.validation import validate
+from gustline.plans.notices import report_notices
 from gustline.schema import ANOMALY_SIGMAS, READING_COLUMNS, TURBINE, TURBINE_DAY, WINDOW_DAYS
 from gustline.sources.delivery import Delivery, find_files
 from gustline.sources.folders import Scratch
@@ -34,7 +35,6 @@ Files = Delivery | Sequence[str]
 
 _BY_ARRIVAL = ("arrived_at", "source")
 _BY_PATH = ("source",)
-_NOTICES_LOGGED = 10
 
 
 @dataclass(frozen=True)
@@ -117,16 +117,6 @@ def load_feed(store: Store, feed: DataFrame, options: LoadOptions = LoadOptions(
         return _store(store, cleaned, (), _stored_baselines, options, scratch)
 
 
-def report_notices(store: Store, notices: DataFrame, scratch: Scratch) -> None:
-    """Record every rejected file and every absent turbine in the store, and log the first few."""
-    notices = scratch.stage(notices)
-    shown = notices.orderBy(F.desc("is_rejected"), "file_path", "notice").take(_NOTICES_LOGGED)
-    if shown:
-        n_notices = store.notices.insert(notices, unique=True).n_offered
-        listed = "; ".join(f"{row.file_path}: {row.notice}" for row in shown)
-        logger.warning("%d file notices are in %s, among them %s", n_notices, store.notices.path, listed)
-
-
 def day_overview(store: Store) -> DataFrame:
     """Every stored summary with the count and sum of its day's readings, and its anomaly if there is one."""
     stored = daily_totals(store.readings.read(store.summaries.dates())).select(

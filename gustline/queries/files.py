@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gustline.operators import snapshots, validation
 from gustline.operators.validation import ValidatedFiles
-from gustline.plans.loads import report_notices
+from gustline.plans.notices import report_notices
 from gustline.schema import READING_COLUMNS
 from gustline.sources.csv_files import read_rows
 from gustline.sources.dataset import SNAPSHOTS, read_table, restore_landing

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.operators.cleaning import FEED_ORDER, clean
-from gustline.operators.summaries import daily_summary, on_dates, outdated_summaries, with_date
+from gustline.operators.corrections import outdated_summaries, overturned_verdicts
+from gustline.operators.summaries import daily_summary, on_dates, with_date
 from gustline.queries import TARGET_DATE
 from gustline.queries.anomalies import daily_anomalies_from_raw, totals_with_baseline
 from gustline.schema import READING_KEY, SENSORS, TURBINE_DAY, WINDOW_DAYS
@@ -89,6 +90,16 @@ def stale_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return outdated_summaries(on_dates(stored, shared), updates)
 
 
+def stale_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored days whose anomaly verdict turns once the cleaned feed is upserted."""
+    stored = read_table(spark, data_dir, "stored_readings")
+    # Days after the last stored one are in no stored day's history.
+    last_stored = max(dates_of(with_date(stored)), default=datetime.date.min)
+    relevant = [date for date in _feed_dates(spark, data_dir) if date <= last_stored]
+    updates = clean(on_dates(read_table(spark, data_dir, "raw_readings"), relevant), TURBINE_DAY)
+    return overturned_verdicts(stored, updates)
+
+
 def _write_readings(spark: SparkSession, data_dir: str, update_existing: bool) -> _Written:
     store = restore_store(spark, data_dir)
     feed = read_table(spark, data_dir, "raw_readings")

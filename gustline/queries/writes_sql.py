@@ -8,6 +8,7 @@ from gustline.queries.common_sql import (
     STORED,
     STORED_DAYS,
     VALUES,
+    against_history,
     anomalies_of,
     days_of,
     first_per,
@@ -58,3 +59,11 @@ SELECT date, turbine_id,
     now.min_power_output AS new_min, now.max_power_output AS new_max, now.mean_power_output AS new_mean
 FROM ({STORED_DAYS}) was JOIN ({days_of(preferring(CLEAN_DAYS, STORED))}) now USING ({_DAY_KEY})
 WHERE abs(new_min - old_min) > 1e-9 OR abs(new_max - old_max) > 1e-9 OR abs(new_mean - old_mean) > 1e-9"""
+
+STALE_ANOMALIES = f"""
+SELECT date, turbine_id, was.value AS old_total, was.mean AS old_hist_mean, was.std AS old_hist_std,
+    now.value AS new_total, now.mean AS new_hist_mean, now.std AS new_hist_std,
+    CASE WHEN now.is_anomaly THEN 'raised' ELSE 'withdrawn' END AS change
+FROM ({against_history(STORED_DAYS)}) was
+JOIN ({against_history(days_of(preferring(CLEAN_DAYS, STORED)))}) now USING ({_DAY_KEY})
+WHERE was.is_anomaly <> now.is_anomaly"""

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gustline.schema import FEED_SCHEMA, SENSOR_SCHEMA
+from gustline.schema import FEED_SCHEMA, SENSOR_SCHEMA, require_columns
 from gustline.sources.delivery import Delivery, unpack_archive
 from gustline.sources.folders import Scratch, escape_glob
 from gustline.sources.store import Store
@@ -26,8 +27,11 @@ SNAPSHOTS = r"^snapshots/[^/]+/[^/]+\z"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema, which saves the job that would infer it."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(escape_glob(f"{data_dir}/{name}.parquet"))
+    """One table in its declared schema. A table that lacks a column is refused rather than read as nulls."""
+    schema = StructType.fromDDL(TABLE_SCHEMAS[name])
+    rows = spark.read.parquet(escape_glob(f"{data_dir}/{name}.parquet"))
+    require_columns(rows, schema.names)
+    return rows.to(schema)
 
 
 def restore_landing(data_dir: str, scratch: Scratch, paths: str = "") -> Delivery:

@@ -80,6 +80,13 @@ class Store:
         write = self.readings.upsert if update_existing else self.readings.insert
         return write(rows, order, unique=unique, dates=dates)
 
+    def compact_into(self, root: str) -> Self:
+        """Copy the current rows to a new store, which has few files and no corrections to merge."""
+        copy = self.open(self.spark, root)
+        for name, table in vars(self).items():
+            getattr(copy, name).insert(table.read(), unique=True)
+        return copy
+
 
 def history_dates(table: KeyedTable, targets: Dates, window_days: int | None) -> set[datetime.date]:
     """The table's dates within ``window_days`` before any of ``targets``; with ``None``, all earlier ones."""

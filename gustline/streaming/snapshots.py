@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from gustline.functions.file_names import folder_path, snapshot_date
 from gustline.functions.times import utc_time
 from gustline.operators.validation import contentless_notices
-from gustline.plans.loads import LoadOptions, day_overview, load_snapshots, report_notices
+from gustline.plans.loads import LoadOptions, day_overview, load_snapshots
+from gustline.plans.notices import report_notices
 from gustline.sources.delivery import FILES_SCHEMA, Delivery, find_files, relative_path
 from gustline.sources.folders import Scratch, escape_glob, qualified
 from gustline.sources.store import Store

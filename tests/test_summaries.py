@@ -28,12 +28,6 @@ def test_wind_direction_is_averaged_on_the_circle(spark):
     assert bearings == [pytest.approx(10), 0.0, None, pytest.approx(350)]
 
 
-def test_only_days_whose_figures_move_are_outdated(spark):
-    stored = feed(spark, turbine_id=[1, 1, 2], power_output=[1.0, 3.0, 5.0])
-    updates = feed(spark, turbine_id=[1, 3, 2], power_output=[2.0, 7.0, 5.0])
-    assert tuples(summaries.outdated_summaries(stored, updates)) == [(day(), 1, 1.0, 3.0, 2.0, 2.0, 3.0, 2.5)]
-
-
 def test_the_group_join_equals_comparing_every_pair(spark):
     dice = random.Random(0)
     ids = [-(2**63), 2**63 - 1, *range(-40, 40), *[dice.randrange(-(2**40), 2**40) for _ in range(40)]]

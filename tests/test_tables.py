@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gustline.plans.quarantine import split_feed
+from gustline.sources.dataset import read_table
 from gustline.sources.editions import Editions
 from gustline.sources.folders import Scratch, exists, shared_root
 from gustline.sources.keyed_table import WriteCounts
@@ -28,6 +29,12 @@ def _files(table) -> set[Path]:
     return set(Path(table.path).rglob("*.parquet"))
 
 
+def test_an_input_table_that_lacks_a_column_is_refused(spark, tmp_path):
+    _rows(spark, (1, 0, 1.0)).drop("wind_speed").write.parquet(str(tmp_path / "raw_readings.parquet"))
+    with pytest.raises(ValueError, match="wind_speed"):
+        read_table(spark, str(tmp_path), "raw_readings")
+
+
 def test_a_new_store_has_empty_typed_tables(store):
     for table in vars(store).values():
         assert Path(table.path).is_dir()
@@ -58,7 +65,7 @@ def test_the_latest_of_several_corrections_counts_and_survives_compaction(spark,
     for power in (1.0, 7.0, 3.0, 1.0):
         store.save_readings(_rows(spark, (1, 0, power), (2, 0, 5.0)), update_existing=True)
         assert _powers(store.readings) == [(1, 0, power), (2, 0, 5.0)]
-    compact = store.readings.compact_into(str(tmp_path / "compact"))
+    compact = store.compact_into(str(tmp_path / "compact")).readings
     assert _powers(compact) == _powers(store.readings)
     assert len(_files(compact)) == 1
 
