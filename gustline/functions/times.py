@@ -5,6 +5,8 @@ daylight-saving gap. These expressions do not.
 """
 
 import datetime
+import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +22,11 @@ def date_literal(date: datetime.date) -> Column:
     return F.lit(date.isoformat()).cast("date")
 
 
+def date_array(dates: Iterable[datetime.date]) -> Column:
+    """A constant array of dates, handed to Spark in one piece however many they are."""
+    return F.from_json(F.lit(json.dumps([date.isoformat() for date in sorted(dates)])), "array<date>")
+
+
 def minutes(count: Column | int) -> Column:
     return F.make_dt_interval(mins=F.lit(count))
 

@@ -31,21 +31,25 @@ def join_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         .select("_level", "_block", "_salt", "group_id", "min_id", "max_id")
     )
-    probes = (
-        rows.withColumn("_level", ranges.agg(F.collect_set("_level")).scalar())
-        .withColumn("_level", F.explode("_level"))
-        .withColumns({"_block": block("turbine_id"), "_salt": F.pmod(F.xxhash64("turbine_id"), n_salts)})
+    levels = F.lit(ranges.agg(F.collect_set("_level")).first()[0]).cast("array<int>")
+    probes = rows.withColumn("_level", F.explode(levels)).withColumns(
+        {"_block": block("turbine_id"), "_salt": F.pmod(F.xxhash64("turbine_id"), n_salts)}
     )
     holds = F.col("turbine_id").between(F.col("min_id"), F.col("max_id"))
     return probes.join(filed, ["_level", "_block", "_salt"]).where(holds).select(*rows.columns, "group_id")
 
 
+def with_whole_fleet(groups: DataFrame) -> DataFrame:
+    """The groups, and one more that holds every id and whose ``group_id`` is null."""
+    every_id = F.lit(-(2**63)).alias("min_id"), F.lit(2**63 - 1).alias("max_id")
+    fleet = groups.sparkSession.range(1, numPartitions=1).select(*every_id)
+    return groups.unionByName(fleet, allowMissingColumns=True)
+
+
 def group_output(energy: DataFrame, groups: DataFrame) -> DataFrame:
     """Daily energy per group, and under a null ``group_id`` that of the fleet with each turbine once."""
-    whole_fleet = energy.withColumn("group_id", F.lit(None).cast("bigint"))
     return (
-        join_groups(energy, groups)
-        .unionByName(whole_fleet)
+        join_groups(energy, with_whole_fleet(groups))
         .groupBy("date", "group_id")
         .agg(F.count("*").alias("n_turbines"), F.sum("energy_mwh").alias("energy_mwh"))
     )

@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from gustline.functions.numeric import finite_or_null
-from gustline.functions.times import MICROS_PER_MINUTE, closing_time, micros_between, minutes
+from gustline.functions.times import MICROS_PER_MINUTE, closing_time, date_array, micros_between, minutes
 from gustline.operators.cleaning import (
+    FEED_ORDER,
     CleaningRules,
     count_missing,
     drop_null_keys,
     nulls_for_nans,
     screen,
 )
-from gustline.operators.fleet import join_groups
+from gustline.operators.fleet import join_groups, with_whole_fleet
 from gustline.operators.limits import breaches, within_limits
 from gustline.operators.outliers import SKETCH_ACCURACY
 from gustline.operators.series import Series, per_series
@@ -30,6 +31,8 @@ from gustline.schema import (
     TURBINE_DAY,
     Limits,
 )
+from gustline.sources.folders import checkpointed
+from gustline.sources.keyed_table import dates_of
 
 # The cleaning stages after the removal of duplicates, each with the reason that it gives to a row.
 _LATER_STAGES = {"null_keys": "null_key", "missing": "missing_sensor", "limits": "out_of_limits", "outliers": "outlier"}
@@ -76,7 +79,10 @@ def limit_violations(readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Da
 
 
 def stage_counts(
-    readings: DataFrame, scopes: Mapping[str, Sequence[str]], rules: CleaningRules = CleaningRules()
+    readings: DataFrame,
+    scopes: Mapping[str, Sequence[str]],
+    rules: CleaningRules = CleaningRules(),
+    received: Sequence[str] = FEED_ORDER,
 ) -> DataFrame:
     """The rows that each cleaning stage removes and leaves, from one pass per named scope."""
     n_input = readings.agg(F.count("*")).scalar()
@@ -88,7 +94,7 @@ def stage_counts(
         for (stage, own), so_far in zip(removed.items(), itertools.accumulate(removed.values()))
     ]
     per_scope = [
-        screen(readings, scope, rules, list_duplicates=False)
+        screen(readings, scope, rules, received, list_duplicates=False)
         .agg(F.count("*").alias("n_distinct"), *later_stages)
         .withColumn("n_input", n_input)
         .select(F.lit(name).alias("scope"), F.inline(F.array(*lines)))
@@ -134,11 +140,9 @@ def reporting_gaps(readings: DataFrame, turbines: DataFrame) -> DataFrame:
 
 def completeness(readings: DataFrame, turbines: DataFrame) -> DataFrame:
     """How complete each registered turbine is on each day on which the fleet reported, silent ones too."""
-    counts = daily_totals(readings).select(*TURBINE_DAY, "n_readings")
-    calendar = counts.agg(F.collect_set("date")).scalar()
-    expected = turbines.withColumn("calendar", calendar).select(
-        F.explode("calendar").alias("date"), "turbine_id", F.floor(1440 / _report_minutes()).alias("n_expected")
-    )
+    counts = checkpointed(daily_totals(readings).select(*TURBINE_DAY, "n_readings"))
+    each_date = F.explode(date_array(dates_of(counts))).alias("date")
+    expected = turbines.select(each_date, "turbine_id", F.floor(1440 / _report_minutes()).alias("n_expected"))
     n_readings = F.coalesce("n_readings", F.lit(0))
     status = (
         F.when(n_readings == 0, "silent").when(n_readings < F.col("n_expected"), "partial").otherwise("complete")
@@ -214,8 +218,7 @@ def integrity_problems(readings: DataFrame, turbines: DataFrame, groups: DataFra
     """Where the feed's ids, the turbine register and the group ranges disagree, and over how many rows."""
     days = with_date(readings).where(F.col("turbine_id").isNotNull()).groupBy(*TURBINE_DAY).count()
     register = turbines.select("turbine_id", "commissioned_on", F.lit(True).alias("is_registered"))
-    grouped = join_groups(days.select("turbine_id").distinct(), groups)
-    known = (
+    per_turbine = (
         days.join(register, "turbine_id", "full")
         .groupBy("turbine_id")
         .agg(
@@ -223,11 +226,12 @@ def integrity_problems(readings: DataFrame, turbines: DataFrame, groups: DataFra
             F.sum("count").alias("n_sent"),
             F.sum(F.when(F.col("date") < F.col("commissioned_on"), F.col("count"))).alias("n_early"),
         )
-        .join(grouped.groupBy("turbine_id").agg(F.count("*").alias("n_groups")), "turbine_id", "left")
     )
+    memberships = join_groups(per_turbine, with_whole_fleet(groups))
+    known = memberships.groupBy(per_turbine.columns).agg(F.count("group_id").alias("n_groups"))
     problems = {
         "unregistered": F.when(F.isnull("is_registered"), F.col("n_sent")),
-        "no_group": F.when(F.isnull("n_groups"), F.col("n_sent")),
+        "no_group": F.when(F.col("n_groups") == 0, F.col("n_sent")),
         "before_commissioning": F.col("n_early"),
         "never_reported": F.when(F.isnull("n_sent"), F.lit(0).cast("bigint")),
     }

@@ -22,19 +22,14 @@ def by_weekday(totals: DataFrame, sigmas: float = ANOMALY_SIGMAS) -> DataFrame:
     return _decompose(totals, "total_power_output", F.unix_date("date"), F.weekday("date"), 3, sigmas)
 
 
-def is_large(residual: Column, sigmas: float) -> Column:
-    """Whether a residual exceeds ``sigmas`` deviations of all its turbine's residuals."""
-    spread = F.stddev_samp(residual).over(Window.partitionBy("turbine_id"))
-    return F.coalesce(is_above(F.abs(residual), spread * sigmas), F.lit(False))
-
-
 def _decompose(rows: DataFrame, value: str, time: Column, phase: Column, reach: int, sigmas: float) -> DataFrame:
     around = Window.partitionBy("turbine_id").orderBy(time).rangeBetween(-reach, reach)
     detrended = F.col(value) - F.col("trend")
+    spread = F.stddev_samp("residual").over(Window.partitionBy("turbine_id"))
     return (
         rows.withColumn("trend", F.avg(value).over(around))
         .withColumn("seasonal", F.avg(detrended).over(Window.partitionBy("turbine_id", phase)))
         .withColumn("residual", detrended - F.col("seasonal"))
         .withColumns({part: snap_to_zero(F.col(part)) for part in ("trend", "seasonal", "residual")})
-        .withColumn("is_anomaly", is_large(F.col("residual"), sigmas))
+        .withColumn("is_anomaly", F.coalesce(is_above(F.abs("residual"), spread * sigmas), F.lit(False)))
     )

@@ -12,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.numeric import TOLERANCE, is_finite
+from gustline.functions.numeric import TOLERANCE, is_above, is_finite
 from gustline.functions.times import hour_number
-from gustline.operators.seasonal import is_large
 from gustline.schema import OUTLIER_SIGMAS
 
 DAY, WEEK = 24, 168
@@ -34,7 +33,7 @@ _PARTS = ("trend", "daily_seasonal", "weekly_seasonal")
 def decompose(hourly: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
     """Add ``trend``, ``daily_seasonal``, ``weekly_seasonal`` and ``remainder``, which sum to ``mean_power``.
 
-    ``is_anomaly`` marks remainders beyond ``sigmas`` deviations of the turbine's remainders.
+    ``is_anomaly`` marks remainders beyond ``sigmas`` deviations of all remainders in their block.
     """
     hour = F.col("hour")
     blocks = F.sequence(F.floor((hour - MARGIN_HOURS) / BLOCK_HOURS), F.floor((hour + MARGIN_HOURS) / BLOCK_HOURS))
@@ -43,12 +42,13 @@ def decompose(hourly: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
         .withColumn("hour", hour_number(F.col("hour_start")))
         .withColumn("block", F.explode(blocks))
     )
-    schema = hourly.withColumns({part: F.lit(None).cast("double") for part in _PARTS}).schema
+    schema = hourly.withColumns({part: F.lit(None).cast("double") for part in (*_PARTS, "spread")}).schema
     return (
         blocked.groupBy("turbine_id", "block")
         .applyInArrow(_fit_block, schema)
         .withColumn("remainder", F.col("mean_power") - sum(map(F.col, _PARTS)))
-        .withColumn("is_anomaly", is_large(F.col("remainder"), sigmas))
+        .withColumn("is_anomaly", is_above(F.abs("remainder"), F.col("spread") * sigmas))
+        .drop("spread")
     )
 
 
@@ -58,9 +58,11 @@ def _fit_block(block: pa.Table) -> pa.Table:
     slots = hours - hours.min()
     power, present = np.zeros((2, (slots.max() // WEEK + 1) * WEEK))
     power[slots], present[slots] = block["mean_power"].to_numpy(), 1.0
+    parts = [part[slots] for part in _fit(power, present)]
+    spread = np.full(slots.size, np.std(power[slots] - sum(parts)))
     fitted = block.drop_columns(["hour", "block"])
-    for name, part in zip(_PARTS, _fit(power, present)):
-        fitted = fitted.append_column(name, pa.array(part[slots]))
+    for name, values in zip((*_PARTS, "spread"), (*parts, spread)):
+        fitted = fitted.append_column(name, pa.array(values))
     return fitted.filter(hours // BLOCK_HOURS == block["block"].to_numpy())
 
 

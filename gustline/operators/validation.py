@@ -28,6 +28,14 @@ READ_FAILURES = ("missing", "unreadable", "empty", "malformed")
 _IDS_PER_ARRAY = 10_000
 
 
+def text_rows(delivery: Delivery, scratch: Scratch) -> DataFrame:
+    """The data rows, as text, of every file that is well-formed throughout."""
+    lines = scratch.stage(read_lines(delivery, scratch))
+    malformed = lines.where("is_malformed").select("file_path").distinct()
+    well_formed = delivery.files.select("file_path").join(malformed, "file_path", "left_anti")
+    return lines_of(well_formed, lines.where(F.col("row_no") > 0)).drop("is_malformed")
+
+
 def typed_lines(delivery: Delivery, scratch: Scratch, time_format: str | None = None) -> DataFrame:
     """The lines of :func:`read_lines` with typed columns and their ``faults``, which is null if none.
 

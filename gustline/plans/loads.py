@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.file_names import file_name
-from gustline.functions.times import date_literal
+from gustline.functions.times import date_array, date_literal
 from gustline.operators.anomalies import TOTAL, check_window, compare_days
 from gustline.operators.cleaning import CleaningRules, clean
 from gustline.operators.snapshots import own_day_rows, validate_snapshots
@@ -188,7 +188,7 @@ def _baselines_on_arrival(
     age = F.datediff("date", "past")
     askers = (
         days.select(*TURBINE_DAY, *_BY_ARRIVAL, TOTAL.value)
-        .withColumn("past", F.explode(F.array(*map(date_literal, past_dates)).cast("array<date>")))
+        .withColumn("past", F.explode(date_array(past_dates)))
         .where(age > 0 if window_days is None else age.between(1, window_days))
     )
     so_far = Window.partitionBy("turbine_id", "past").orderBy(*_BY_ARRIVAL)

@@ -7,7 +7,6 @@ from gustline.operators import snapshots, validation
 from gustline.operators.validation import ValidatedFiles
 from gustline.plans.notices import report_notices
 from gustline.schema import READING_COLUMNS
-from gustline.sources.csv_files import read_rows
 from gustline.sources.dataset import SNAPSHOTS, read_table, restore_landing
 from gustline.sources.delivery import Delivery
 from gustline.sources.folders import Scratch
@@ -17,7 +16,7 @@ from gustline.sources.store import Store
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five reading columns of every well-formed file as text, with each row's file and place."""
     scratch = Scratch(spark)
-    return read_rows(restore_landing(data_dir, scratch), scratch)
+    return validation.text_rows(restore_landing(data_dir, scratch), scratch)
 
 
 def csv_read_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,13 +52,6 @@ def read_lines(delivery: Delivery, scratch: Scratch) -> DataFrame:
     )
 
 
-def read_rows(delivery: Delivery, scratch: Scratch) -> DataFrame:
-    """The data rows, as text, of every file that is well-formed throughout."""
-    lines = scratch.stage(read_lines(delivery, scratch))
-    malformed = lines.where("is_malformed").select("file_path").distinct()
-    return lines.where(F.col("row_no") > 0).join(malformed, "file_path", "left_anti").drop("is_malformed")
-
-
 def _layout(header: Column) -> Column:
     """How many cells a header has, and where each reading column first stands in it (-1 if nowhere)."""
     names = split_cells(header)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from gustline.functions import coercion
 from gustline.functions.csv_cells import has_open_quote, split_cells
 from gustline.operators import snapshots, validation
-from gustline.sources.csv_files import read_rows
 from gustline.sources.delivery import find_files, unpack_archive
 from tests.support import INF, at, csv_text, day, frame, tuples, write_files
 
@@ -111,7 +110,7 @@ def test_columns_are_found_by_name_and_rows_keep_their_place(scratch, either_pat
         "long.csv": "power_output,turbine_id,turbine_id\n" + "".join(f"{n},7,8\r\n\n" for n in range(1, 2001)),
         "short.csv": '"turbine_id",power_output\n" 9 "\n',
     }
-    rows = read_rows(_landed(scratch, texts), scratch)
+    rows = validation.text_rows(_landed(scratch, texts), scratch)
     assert tuples(rows, "file_path", "row_no", "ts", "turbine_id", "power_output") == [
         *[("long.csv", n, None, "7", str(n)) for n in range(1, 2001)],
         ("short.csv", 1, None, " 9 ", None),
@@ -157,7 +156,7 @@ def test_files_are_found_once_with_absent_and_zero_byte_ones(spark, scratch, tmp
         ("in/a.csv", len(HEADER) + 1 + len(ROW)),
         ("in/deep/er/b.csv", 0),
     ]
-    assert tuples(read_rows(delivery, scratch), "file_path", "row_no") == [("in/a.csv", 1)]
+    assert tuples(validation.text_rows(delivery, scratch), "file_path", "row_no") == [("in/a.csv", 1)]
 
 
 def test_an_archive_cannot_write_outside_its_folder(scratch):

@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from gustline.operators.cleaning import forward_fill
+from gustline.operators.series import MIN_HOT_ROWS_SETTING
 from gustline.operators.validation import typed_lines
 from gustline.queries.catalog import QUERIES
+from gustline.schema import SENSORS
 from gustline.sources.dataset import restore_landing
 from gustline.sources.folders import Scratch
 from tests.support import settings
@@ -54,6 +58,20 @@ def test_ranges_and_calendars_are_joined_by_equality(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoop|Broadcast", plan_of(name))
 
 
+def test_a_turbine_that_sends_half_the_feed_in_one_second_is_filled_by_many_tasks(spark):
+    readings = spark.range(60_000).selectExpr(
+        "id AS ingest_seq",
+        "if(id < 30000, -1, id % 1000) AS turbine_id",
+        "timestamp_ntz '2022-03-30' + make_dt_interval(0, 0, 0, id / 1e6) AS ts",
+        *[f"nullif(double(id % 7), 0) AS {sensor}" for sensor in SENSORS],
+    )
+    with settings(spark, {MIN_HOT_ROWS_SETTING: 1000, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        busy = forward_fill(readings).withColumn("task", F.spark_partition_id()).where("turbine_id = -1")
+        tasks = busy.groupBy("task").agg(F.count("*").alias("n_rows"), F.sum("n_filled")).collect()
+    assert sum(task.n_rows for task in tasks) == 30_000
+    assert max(task.n_rows for task in tasks) < 12_000
+
+
 def test_numbering_all_rows_needs_no_single_partition(plan_of):
     assert "SinglePartition" not in plan_of("sort_readings")
 
