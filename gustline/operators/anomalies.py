@@ -153,7 +153,7 @@ def compare_with_normal_days(
         bounds = sigma_bounds(mean, F.sqrt(F.try_divide(squares, n - 1)), sigmas)
         new_mean = mean + (total - mean) / (n + 1)
         return F.when(
-            (n >= min_history_days) & is_outside(total, *bounds),
+            (n >= max(min_history_days, 2)) & is_outside(total, *bounds),
             state(n, mean, squares, F.array_append(seen["faulty"], day["date"])),
         ).otherwise(state(n + 1, new_mean, squares + (total - mean) * (total - new_mean), seen["faulty"]))
 

@@ -4,6 +4,7 @@ A file of ordinary size is one input row, which is split into lines where it is
 file is read in blocks by many tasks, and its header and line numbers are joined in afterwards.
 """
 
+import re
 from functools import reduce
 
 import pandas as pd
@@ -18,8 +19,11 @@ from gustline.sources.folders import Scratch, escape_glob
 WHOLE_FILE_BYTES_SETTING = "spark.gustline.maxWholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
-# Paths that Spark's file sources pass over or cannot open.
-_UNSCANNABLE = r"(^|/)[._/]|:|\._COPYING_(/|\z)"
+# Paths that Spark's file sources pass over or cannot open. Files of ordinary size are opened by name instead.
+_UNSCANNABLE = r"(^|/)[._/]|:|\._COPYING_(/|$)"
+
+# Names that make Spark's text source unpack a file rather than read it in blocks.
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 
 
 def read_lines(delivery: Delivery, scratch: Scratch) -> DataFrame:
@@ -35,9 +39,10 @@ def read_lines(delivery: Delivery, scratch: Scratch) -> DataFrame:
 
     parts = [_split_files(_small_files(delivery, whole_bytes).where(~is_unscannable))]
     if any_large:
-        parts.append(_large_file_lines(delivery, whole_bytes, scratch).where(~is_unscannable))
+        parts.append(_large_file_lines(delivery, whole_bytes, scratch))
     if any_unscannable:
-        parts.append(_split_files(_fetch(delivery.where(is_unscannable))))
+        fits_a_task = F.col("n_bytes") <= max(whole_bytes, DEFAULT_WHOLE_FILE_BYTES)
+        parts.append(_split_files(_fetch(delivery.where(is_unscannable & fits_a_task))))
 
     line, cells = F.col("line"), F.col("cells")
     return (
@@ -60,7 +65,8 @@ def _layout(header: Column) -> Column:
 
 
 def _scan(reader: DataFrameReader, delivery: Delivery) -> DataFrame:
-    paths = [escape_glob(path) for path in delivery.scan_paths]
+    start = len(delivery.root) + 1
+    paths = [escape_glob(path) for path in delivery.scan_paths if not re.search(_UNSCANNABLE, path[start:])]
     return reader.options(recursiveFileLookup=True, ignoreMissingFiles=True).load(paths)
 
 
@@ -103,16 +109,17 @@ def _large_file_lines(delivery: Delivery, whole_bytes: int, scratch: Scratch) ->
     """A read error fails the job here: passing over one block would accept part of a file as all of it."""
     reader = delivery.files.sparkSession.read.format("text").option("lineSep", "\n")
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    has_blocks = (F.col("n_bytes") > whole_bytes) & ~F.col("file_path").rlike(f"{_UNSCANNABLE}|{_COMPRESSED}")
     # Serial numbers rise by one from line to line of a block. Staging fixes them for both readers below.
     lines = scratch.stage(
         _scan(reader, delivery)
-        .where(F.col("_metadata.file_size") > whole_bytes)
         .select(
             relative_path(delivery.root, path).alias("file_path"),
+            F.col("_metadata.file_size").alias("n_bytes"),
             F.col("_metadata.file_block_start").alias("block"),
             F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
-        .where(F.col("line") != "")
+        .where(has_blocks & (F.col("line") != ""))
         .withColumn("serial", F.monotonically_increasing_id())
     )
     so_far = Window.partitionBy("file_path").orderBy("block")
@@ -130,5 +137,5 @@ def _large_file_lines(delivery: Delivery, whole_bytes: int, scratch: Scratch) ->
     numbered = lines.join(blocks, ["file_path", "block"]).select(
         "file_path", "layout", (F.col("serial") + F.col("shift")).alias("row_no"), "line"
     )
-    blank = delivery.files.where(F.col("n_bytes") > whole_bytes).join(blocks, "file_path", "left_anti")
+    blank = delivery.files.where(has_blocks).join(blocks, "file_path", "left_anti")
     return numbered.unionByName(blank.select("file_path"), allowMissingColumns=True)

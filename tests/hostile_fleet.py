@@ -123,6 +123,7 @@ def _files(dice: random.Random) -> list[tuple]:
         "exports/.late/data_group_1.csv",
         "exports/data_group_1 at 10:30.csv",
         "exports/site=a/data_group_1.csv.gz",
+        "exports/data_group_1 Böe #2?*\\.csv",
         "exports/data_group_2.csv",
         "exports/data_group_6.csv",
         "exports/data_group_77.csv",
@@ -131,6 +132,9 @@ def _files(dice: random.Random) -> list[tuple]:
         "snapshots/data_group_1/latest.csv",
         "snapshots/old/data_group_1/2022-03-30.csv",
         "snapshots/_data_group_1/2022-03-30.csv",
+        "snapshots/data_group_1 at 10:30/2022-03-30.csv",
+        "snapshots/data_group_1 [10:30]/2022-03-30.csv",
+        "snapshots/data_group_001 点検 #2?*\\,%41/2022-03-30.csv",
     )
     texts |= {name: _text(dice, rows((1, 2), range(1))) for name in odd_names}
     texts |= {

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from gustline.functions import coercion
 from gustline.functions.csv_cells import has_open_quote, split_cells
 from gustline.operators import snapshots, validation
+from gustline.sources.csv_files import WHOLE_FILE_BYTES_SETTING
 from gustline.sources.delivery import find_files, unpack_archive
-from tests.support import INF, at, csv_text, day, frame, tuples, write_files
+from tests.support import INF, at, csv_text, day, frame, settings, tuples, write_files
 
 HEADER = "timestamp,turbine_id,wind_speed,wind_direction,power_output"
 ROW = "2022-03-30 00:00:00,1,5,90,1.5"
@@ -148,6 +149,13 @@ def test_a_file_that_cannot_be_read_does_not_fail_the_job(spark, scratch, groups
     assert tuples(validated.verdicts, "group_id", "verdict") == [(1, "unreadable"), (2, "accepted")]
 
 
+def test_a_large_file_that_cannot_be_read_in_blocks_is_rejected_alone(spark, scratch, groups):
+    texts = {name: f"{HEADER}\n{ROW}" for name in ("data_group_1.csv", "data_group_1.csv.gz", "data_group_1 1:2.csv")}
+    with settings(spark, {WHOLE_FILE_BYTES_SETTING: 1}):
+        verdicts = validation.validate(_landed(scratch, texts), groups, scratch).verdicts
+    assert dict(tuples(verdicts, "file_path", "verdict")) == dict(zip(texts, ("accepted", "unreadable", "accepted")))
+
+
 def test_files_are_found_once_with_absent_and_zero_byte_ones(spark, scratch, tmp_path):
     write_files(tmp_path, {"in/a.csv": f"{HEADER}\n{ROW}", "in/deep/er/b.csv": "", "in/_SUCCESS": "", "c.csv": "x"})
     delivery = find_files(spark, [str(tmp_path / name) for name in ("in", "in/a.csv", "gone.csv")], scratch)
