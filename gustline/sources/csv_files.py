@@ -7,13 +7,12 @@ file is read in blocks by many tasks, and its header and line numbers are joined
 import re
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.csv_cells import has_open_quote, split_cells, split_lines
 from gustline.schema import CSV_HEADERS
-from gustline.sources.delivery import Delivery, open_root, relative_path
+from gustline.sources.delivery import Delivery, fetch_contents, relative_path
 from gustline.sources.folders import Scratch, escape_glob
 
 WHOLE_FILE_BYTES_SETTING = "spark.gustline.maxWholeFileBytes"
@@ -42,7 +41,7 @@ def read_lines(delivery: Delivery, scratch: Scratch) -> DataFrame:
         parts.append(_large_file_lines(delivery, whole_bytes, scratch))
     if any_unscannable:
         fits_a_task = F.col("n_bytes") <= max(whole_bytes, DEFAULT_WHOLE_FILE_BYTES)
-        parts.append(_split_files(_fetch(delivery.where(is_unscannable & fits_a_task))))
+        parts.append(_split_files(fetch_contents(delivery.where(is_unscannable & fits_a_task))))
 
     line, cells = F.col("line"), F.col("cells")
     return (
@@ -76,27 +75,6 @@ def _small_files(delivery: Delivery, whole_bytes: int) -> DataFrame:
     return files.select(relative_path(delivery.root, F.col("path")).alias("file_path"), "content")
 
 
-def _fetch(delivery: Delivery) -> DataFrame:
-    """The contents of files that have to be opened by name."""
-    root = delivery.root
-
-    @F.pandas_udf("binary")
-    def content(paths: pd.Series) -> pd.Series:
-        file_system, base = open_root(root)
-
-        def read(path: str) -> bytes | None:
-            try:
-                with file_system.open_input_file(f"{base}/{path}") as file:
-                    return file.read()
-            except OSError:
-                return None
-
-        return paths.map(read)
-
-    fetched = delivery.files.select("file_path", content.asNondeterministic()("file_path").alias("content"))
-    return fetched.where(F.col("content").isNotNull())
-
-
 def _split_files(files: DataFrame) -> DataFrame:
     return (
         files.select("file_path", split_lines(F.col("content").cast("string")).alias("lines"))
@@ -123,7 +101,7 @@ def _large_file_lines(delivery: Delivery, whole_bytes: int, scratch: Scratch) ->
         .withColumn("serial", F.monotonically_increasing_id())
     )
     so_far = Window.partitionBy("file_path").orderBy("block")
-    blocks = (
+    blocks = scratch.stage(
         lines.groupBy("file_path", "block")
         .agg(F.count("*").alias("n"), F.min("serial").alias("start"), F.min_by("line", "serial").alias("top"))
         .select(

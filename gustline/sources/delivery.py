@@ -72,11 +72,18 @@ def unpack_archive(archive: DataFrame, folder: str, scratch: Scratch) -> Deliver
     return Delivery(root, files, (root,))
 
 
+def fetch_contents(delivery: Delivery) -> DataFrame:
+    """``file_path`` and ``content`` of the files that can be read, each opened by name inside a task."""
+    paths = delivery.files.select("file_path")
+    spread = paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "file_path")
+    return spread.mapInArrow(partial(_read_files, root=delivery.root), "file_path string, content binary")
+
+
 def relative_path(root: str, path: Column) -> Column:
     return F.substr(path, F.lit(len(root) + 2))
 
 
-def open_root(root: str) -> tuple[fs.FileSystem, str]:
+def _open_root(root: str) -> tuple[fs.FileSystem, str]:
     """The file system of a qualified folder, for use inside tasks, and the folder's path within it."""
     scheme, _, location = root.partition(":")
     if scheme == "file":
@@ -95,7 +102,7 @@ def _outermost(paths: Sequence[str]) -> list[str]:
 
 def _open_folders(batches: Iterator[pa.RecordBatch], root: str, recursive: bool) -> Iterator[pa.RecordBatch]:
     """Replace each folder by what is in it, save markers and unfinished uploads (``_*`` and ``.*``)."""
-    file_system, base = open_root(root)
+    file_system, base = _open_root(root)
 
     def entry(info: fs.FileInfo) -> dict:
         return {
@@ -117,8 +124,20 @@ def _open_folders(batches: Iterator[pa.RecordBatch], root: str, recursive: bool)
         yield pa.RecordBatch.from_pylist([e for row in batch.to_pylist() for e in opened(row)], _LISTING_SCHEMA)
 
 
+def _read_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    file_system, base = _open_root(root)
+    for batch in batches:
+        for file_path in batch["file_path"].to_pylist():
+            try:
+                with file_system.open_input_file(f"{base}/{file_path}") as file:
+                    content = file.read()
+            except OSError:
+                continue
+            yield pa.record_batch({"file_path": [file_path], "content": [content]})
+
+
 def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    file_system, base = open_root(root)
+    file_system, base = _open_root(root)
 
     def write(file_path: str, content: pa.BinaryScalar) -> int | None:
         if ".." in file_path.split("/"):
