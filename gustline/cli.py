@@ -27,6 +27,7 @@ _OUTLIER_TESTS = {"std": DeviationTest(), "iqr": QuartileTest()}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, by default the one on the command line and in a session of its own."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gustline").setLevel(logging.INFO)

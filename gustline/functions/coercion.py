@@ -29,6 +29,7 @@ def to_time(text: Column, time_format: str | None = None) -> Column:
 
 
 def to_number(text: Column) -> Column:
+    """A decimal number in ASCII digits, with optional sign, point and exponent."""
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 

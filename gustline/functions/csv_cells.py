@@ -26,6 +26,7 @@ def split_cells(line: Column) -> Column:
 
 
 def has_open_quote(line: Column) -> Column:
+    """Whether a cell starts with a quote that the line never closes, as in a file that was cut off."""
     return line.contains('"') & line.rlike(_OPEN_QUOTE)
 
 

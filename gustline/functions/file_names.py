@@ -27,6 +27,7 @@ def landing_group_name(path: Column) -> Column:
 
 
 def group_number(group_name: Column) -> Column:
+    """The number in a group's name, whatever follows it; null if the name is not a group's."""
     return F.nullif(F.regexp_extract(group_name, GROUP_PATTERN, 1), F.lit("")).try_cast("bigint")
 
 

@@ -42,6 +42,7 @@ def closing_time(date: Column) -> Column:
 
 
 def last_closed_date(now: Column) -> Column:
+    """The latest day whose :func:`closing_time` has come."""
     return F.to_date(now - minutes(60 * _CLOSING_HOUR))
 
 

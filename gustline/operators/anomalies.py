@@ -74,9 +74,7 @@ def baseline_before(
     return history.groupBy("turbine_id").agg(F.count("*").alias("n_days"), *measure.baseline())
 
 
-def totals_baseline(
-    readings: DataFrame, before_date: datetime.date, window_days: int | None = None
-) -> DataFrame:
+def totals_baseline(readings: DataFrame, before_date: datetime.date, window_days: int | None = None) -> DataFrame:
     """:func:`baseline_before` straight from readings, of which only the window is scanned."""
     history = between_dates(readings, history_start(before_date, window_days), before_date)
     return baseline_before(daily_totals(history), before_date, window_days)
@@ -177,9 +175,7 @@ def compare_with_normal_days(
 
 def episodes(compared: DataFrame) -> DataFrame:
     """Merge a turbine's anomalies on consecutive days, and on the same side, into incidents."""
-    anomalies = compared.where("is_anomaly").withColumn(
-        "side", F.when(TOTAL.deviation() < 0, "low").otherwise("high")
-    )
+    anomalies = compared.where("is_anomaly").withColumn("side", F.when(TOTAL.deviation() < 0, "low").otherwise("high"))
     # Along consecutive days the date and the row number rise together, so their difference names the stretch.
     rank = F.row_number().over(Window.partitionBy("turbine_id", "side").orderBy("date"))
     return (

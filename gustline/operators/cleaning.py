@@ -33,6 +33,8 @@ FEED_ORDER = ("ingest_seq",)
 
 @dataclass(frozen=True)
 class CleaningRules:
+    """What is possible, over how many rows a value is carried, and which sensor is tested for outliers and how."""
+
     limits: Limits = field(default_factory=lambda: DEFAULT_LIMITS)
     fill_rows: int = FILL_ROWS
     outlier_test: OutlierTest = DeviationTest()
@@ -70,9 +72,7 @@ def filled_sensors(window: WindowSpec, max_rows: int = FILL_ROWS) -> dict[str, C
     }
 
 
-def forward_fill(
-    readings: DataFrame, max_rows: int = FILL_ROWS, received: Sequence[str] = FEED_ORDER
-) -> DataFrame:
+def forward_fill(readings: DataFrame, max_rows: int = FILL_ROWS, received: Sequence[str] = FEED_ORDER) -> DataFrame:
     """Carry each turbine's values forward over at most ``max_rows`` rows; ``n_filled`` counts the repairs."""
 
     def fill(rows: DataFrame, series: Series) -> DataFrame:
@@ -101,9 +101,7 @@ def forward_fill_timed(
     return _counting_repairs(readings, fill)
 
 
-def handle_missing(
-    readings: DataFrame, max_rows: int = FILL_ROWS, received: Sequence[str] = FEED_ORDER
-) -> DataFrame:
+def handle_missing(readings: DataFrame, max_rows: int = FILL_ROWS, received: Sequence[str] = FEED_ORDER) -> DataFrame:
     """Leave only complete readings: drop those without a key, fill short gaps, drop what stays incomplete."""
     return forward_fill(readings, max_rows, received).drop("n_filled").where(count_missing() == 0)
 

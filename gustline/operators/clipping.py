@@ -22,9 +22,7 @@ _RESULT_SCHEMA = (
 )
 
 
-def clip_until_stable(
-    readings: DataFrame, sensor: str = "power_output", sigmas: float = OUTLIER_SIGMAS
-) -> DataFrame:
+def clip_until_stable(readings: DataFrame, sensor: str = "power_output", sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
     """Per turbine: its finite values, the passes that removed any, and the count and range of those kept."""
     if sigmas < 1:
         raise ValueError("below one deviation, clipping can remove every value")

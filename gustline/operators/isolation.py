@@ -1,7 +1,7 @@
 """Isolation forest (Liu, Ting and Zhou, 2008): rows that few random splits set apart are unusual.
 
-Each tree is grown by a task of its own on a small sample, as the method prescribes. The forest has a fixed
-size, whatever the data, and every row is scored against it where it lies.
+The trees are grown side by side in tasks, each on a small sample as the method prescribes. The forest has a
+fixed size, whatever the data, and every row is scored against it where it lies.
 """
 
 from collections.abc import Sequence

@@ -30,6 +30,7 @@ def within_limits(readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Colum
 
 
 def has_usable_power() -> Column:
+    """For jobs that look at power alone: it is finite and not negative."""
     return is_finite("power_output") & (F.col("power_output") >= 0)
 
 
@@ -52,6 +53,7 @@ def enforce_model_limits(readings: DataFrame, turbines: DataFrame, model_limits:
 
     own_limits = F.struct(*[bound(sensor, end) for sensor in SENSORS for end in ("min", "max")])
     per_model = model_limits.groupBy("model_name").agg(own_limits.alias("own"))
+    # There is a row per model, not per turbine, so Spark finds this side small enough to broadcast.
     per_turbine = turbines.join(per_model, "model_name").select("turbine_id", "own")
 
     own = F.col("own")

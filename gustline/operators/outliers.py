@@ -55,9 +55,7 @@ class QuartileTest:
 OutlierTest = DeviationTest | QuartileTest
 
 
-def mark_outliers(
-    rows: DataFrame, series: Series, value: Column, tests: Mapping[str, OutlierTest]
-) -> DataFrame:
+def mark_outliers(rows: DataFrame, series: Series, value: Column, tests: Mapping[str, OutlierTest]) -> DataFrame:
     """Add one flag per test. A value that cannot be shown to be normal counts as an outlier."""
     statistics = {name: s for test in tests.values() for name, s in test.statistics(value).items()}
     flags = {name: F.coalesce(is_outside(value, *test.bounds()), F.lit(True)) for name, test in tests.items()}
@@ -114,9 +112,7 @@ def normal_ranges(readings: DataFrame, sensors: Sequence[str] = ("wind_speed", "
     by_std, by_iqr, value = DeviationTest(), QuartileTest(), F.col("value")
     statistics = {"n_values": F.count(value), **by_std.statistics(value), **by_iqr.statistics(value)}
     values = readings.unpivot("turbine_id", list(sensors), "sensor", "value").where(is_finite(value))
-    ranges = per_series(
-        values, ["turbine_id", "sensor"], lambda rows, series: series.aggregate(rows, statistics)
-    )
+    ranges = per_series(values, ["turbine_id", "sensor"], lambda rows, series: series.aggregate(rows, statistics))
     bounds = zip(("std_lower", "std_upper", "iqr_lower", "iqr_upper"), by_std.bounds() + by_iqr.bounds())
     return ranges.select(
         "turbine_id", "sensor", "n_values", *[snap_to_zero(bound).alias(name) for name, bound in bounds]
@@ -135,6 +131,4 @@ def estimated_fences(readings: DataFrame, sensor: str = "power_output") -> DataF
     )
     q1, q3 = F.get("quartiles", 0), F.get("quartiles", 1)
     lower, upper = quartile_fences(q1, q3, FENCE_FACTOR)
-    return sketched.withColumns({"q1": q1, "q3": q3, "lower_fence": lower, "upper_fence": upper}).drop(
-        "quartiles"
-    )
+    return sketched.withColumns({"q1": q1, "q3": q3, "lower_fence": lower, "upper_fence": upper}).drop("quartiles")

@@ -19,6 +19,7 @@ _CURVE_POINTS = 161
 
 
 def speed_bin() -> Column:
+    """Bin 15, for one, runs from 7.5 m/s up to but excluding 8 m/s."""
     return F.floor(nan_to_null("wind_speed") * BINS_PER_METRE).alias("speed_bin")
 
 

@@ -85,9 +85,7 @@ class Series(ABC):
         """Of the rows that a series has at one ``place``, keep the first in ``order``."""
 
     @abstractmethod
-    def look_back(
-        self, rows: DataFrame, order: Sequence[str], depth: int, columns: WindowColumns
-    ) -> DataFrame:
+    def look_back(self, rows: DataFrame, order: Sequence[str], depth: int, columns: WindowColumns) -> DataFrame:
         """Add window ``columns`` that see no further back than ``depth`` rows."""
 
     @abstractmethod

@@ -18,9 +18,7 @@ def with_date(readings: DataFrame) -> DataFrame:
     return readings if "date" in readings.columns else readings.withColumn("date", F.to_date("ts"))
 
 
-def between_dates(
-    rows: DataFrame, start: datetime.date | None = None, end: datetime.date | None = None
-) -> DataFrame:
+def between_dates(rows: DataFrame, start: datetime.date | None = None, end: datetime.date | None = None) -> DataFrame:
     """Rows from ``start`` up to but excluding ``end``, in a form that reaches the scan."""
     column, kind = (F.col("ts"), "timestamp_ntz") if "date" not in rows.columns else (F.col("date"), "date")
     if start is not None:

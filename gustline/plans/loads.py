@@ -53,6 +53,8 @@ class LoadOptions:
 
 @dataclass(frozen=True)
 class LoadReport:
+    """What a load wrote to each of the three tables."""
+
     readings: WriteCounts
     summaries: WriteCounts
     anomalies: WriteCounts

@@ -8,9 +8,7 @@ from gustline.schema import FEED_COLUMNS, TURBINE_DAY
 from gustline.sources.folders import escape_glob, make_folder
 
 
-def split_feed(
-    feed: DataFrame, folder: str, rules: CleaningRules = CleaningRules()
-) -> tuple[DataFrame, DataFrame]:
+def split_feed(feed: DataFrame, folder: str, rules: CleaningRules = CleaningRules()) -> tuple[DataFrame, DataFrame]:
     """Clean each turbine-day, and write every row to one of two tables in ``folder``, which must be new.
 
     Returns both as read back: the clean table, and the quarantine table with each row's ``reason``.

@@ -20,9 +20,7 @@ def ingest_day(spark: SparkSession, data_dir: str, target_date: datetime.date =
     return day_overview(store)
 
 
-def ingest_day_corrections(
-    spark: SparkSession, data_dir: str, target_date: datetime.date = TARGET_DATE
-) -> DataFrame:
+def ingest_day_corrections(spark: SparkSession, data_dir: str, target_date: datetime.date = TARGET_DATE) -> DataFrame:
     """The daily load and then its corrections, which overwrite readings but no summary or anomaly."""
     store = restore_store(spark, data_dir)
     _load_archived(store, data_dir, EXPORTS, target_date)

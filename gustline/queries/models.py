@@ -40,9 +40,7 @@ def power_curve_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return power_curves.measured_curves(_stored(spark, data_dir))
 
 
-def expected_power_model(
-    spark: SparkSession, data_dir: str, split_date: datetime.date = SPLIT_DATE
-) -> DataFrame:
+def expected_power_model(spark: SparkSession, data_dir: str, split_date: datetime.date = SPLIT_DATE) -> DataFrame:
     """The readings from a date on, each with the power that earlier readings lead one to expect of it."""
     readings = _stored(spark, data_dir).select(*READING_KEY, "wind_speed", "power_output")
     return power_curves.predict_power(
@@ -52,9 +50,7 @@ def expected_power_model(
     )
 
 
-def wind_adjusted_shortfall(
-    spark: SparkSession, data_dir: str, split_date: datetime.date = TARGET_DATE
-) -> DataFrame:
+def wind_adjusted_shortfall(spark: SparkSession, data_dir: str, split_date: datetime.date = TARGET_DATE) -> DataFrame:
     """Days on which a turbine gave clearly less than its own curve promises for that day's wind."""
     recent = between_dates(read_table(spark, data_dir, "raw_readings"), start=split_date)
     history = between_dates(_stored(spark, data_dir), end=split_date)

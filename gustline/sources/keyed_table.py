@@ -160,6 +160,7 @@ class KeyedTable:
     def _one_per_key(self, rows: DataFrame, order: Sequence[str], pick: Callable[[Column], Column]) -> DataFrame:
         """Values break ties in ``order``, so that the choice is the same on every run."""
         chosen = pick(F.struct(*order, F.struct(*self.value_columns).alias("values")))["values"]
+        # This aggregation sorts, which goes fastest with the most varied column of the key in front.
         return rows.groupBy(*reversed(self.key)).agg(chosen.alias("values")).select(*self.key, "values.*")
 
     def _current(self, dates: Dates | None) -> DataFrame:

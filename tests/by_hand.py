@@ -34,9 +34,7 @@ class StoreByHand:
     summaries: dict = field(default_factory=dict)
     anomalies: dict = field(default_factory=dict)
 
-    def run(
-        self, rows: list[tuple], date: datetime.date | None, update: bool = False, window: float = 7
-    ) -> None:
+    def run(self, rows: list[tuple], date: datetime.date | None, update: bool = False, window: float = 7) -> None:
         """Load one file."""
         cleaned = clean_by_hand([row for row in rows if date in (None, row[0].date())], per_day=False)
         self.readings = self.readings | cleaned if update else cleaned | self.readings

@@ -102,9 +102,7 @@ def test_a_load_that_fails_between_any_writes_needs_only_a_restart(store, groups
 
 
 @pytest.mark.parametrize("window_days", [3, None])
-def test_streamed_snapshots_see_only_earlier_files_even_when_a_batch_is_repeated(
-    store, groups, tmp_path, window_days
-):
+def test_streamed_snapshots_see_only_earlier_files_even_when_a_batch_is_repeated(store, groups, tmp_path, window_days):
     files = list(_competing_snapshots().items())
     arguments = (str(tmp_path / "job"), str(tmp_path / "in"), groups, LoadOptions(window_days))
 
