@@ -178,14 +178,18 @@ def score_texts(docs: DataFrame, model: LanguageModel, max_common_words: int = 2
         .groupBy("row")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("rare_log_counts"))
     )
-    n_tokens = F.col("n_words") + 1
-    n_known = F.col("n_words") - F.col("n_rare") + F.coalesce("rare_known", F.lit(0)) + int(model.train_texts > 0)
-    log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0)) + math.log10(model.train_texts + SMOOTHING)
+    n_tokens, n_unknown = F.col("n_words") + 1, F.col("n_rare") - F.coalesce("rare_known", F.lit(0))
+    log_counts = (
+        F.col("log_counts")
+        + F.coalesce("rare_log_counts", F.lit(0))
+        + n_unknown * math.log10(SMOOTHING)
+        + math.log10(model.train_texts + SMOOTHING)
+    )
     log_total = math.log10(model.train_tokens + SMOOTHING * (model.distinct_tokens + 1))
     return rows.join(looked_up, "row", "left").select(
         "doc_id",
         n_tokens.alias("n_tokens"),
-        n_known.alias("n_known"),
+        (n_tokens - n_unknown - int(model.train_texts == 0)).alias("n_known"),
         (log_counts - n_tokens * log_total).alias("base_score"),
         "n_subwords",
         "score",

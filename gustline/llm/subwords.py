@@ -35,7 +35,7 @@ class Speller:
 class Alphabet(NamedTuple):
     """The model's symbol for each subword id, the id's log share of that symbol, and each symbol's frequency.
 
-    Frequent subwords have a symbol of their own. The others share a few, and split their probability by count.
+    The end and the frequent subwords have a symbol each. The others share a few, and split them by their counts.
     """
 
     symbol_of: np.ndarray
@@ -44,7 +44,7 @@ class Alphabet(NamedTuple):
 
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> "Alphabet":
-        place = np.argsort(np.argsort(-counts, kind="stable"))
+        place = np.argsort(np.argsort(-np.append(counts[:-1], np.inf), kind="stable"))
         private = SYMBOLS - _SHARED_SYMBOLS
         symbol_of = np.where(place < private, place, private + place % _SHARED_SYMBOLS).astype(np.int16)
         smoothed = counts + 0.01

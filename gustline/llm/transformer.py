@@ -1,7 +1,8 @@
-"""A small causal self-attention model in NumPy: one block of attention and feed-forward, with its gradients.
+"""A small causal self-attention model in NumPy: embeddings, one residual attention layer, and their gradients.
 
 It is sized to read a whole corpus on CPUs. With one head, the query and key matrices merge into one, as do the
-value and output matrices. The softmax is factored into a band and a symbol within the band.
+value and output matrices. Position enters as a learnt bias on the distance from query to key. The softmax over
+symbols is factored into a band and a symbol within the band.
 
 A window holds ``CONTEXT + 1`` symbols. Each of its last ``STRIDE`` is predicted from all those before it, and
 windows advance by ``STRIDE``, so every symbol is predicted once and after more than ``OVERLAP`` others.
@@ -15,26 +16,24 @@ import numpy as np
 
 from gustline.llm.arrays import offsets
 
-CONTEXT = 32
-OVERLAP = 8
+CONTEXT = 24
+OVERLAP = 4
 STRIDE = CONTEXT - OVERLAP
 WIDTH = 16
-HIDDEN = 32
-BAND = 32
+BAND = 24
 SYMBOLS = BAND * BAND
-BATCH = 64
+BATCH = 96
 
 _SHAPES = {
     "embedding": (SYMBOLS, WIDTH),
-    "position": (CONTEXT, WIDTH),
+    "distance": (CONTEXT,),
     "query_key": (WIDTH, WIDTH),
     "value": (WIDTH, WIDTH),
-    "expand": (WIDTH, HIDDEN),
-    "contract": (HIDDEN, WIDTH),
     "output": (WIDTH, 2 * BAND),
 }
 _EDGES = offsets(np.array([math.prod(shape) for shape in _SHAPES.values()]))
-_CAUSAL_MASK = np.tril(np.ones((CONTEXT, CONTEXT), np.float32))[OVERLAP:]
+_DISTANCES = np.arange(OVERLAP, CONTEXT)[:, None] - np.arange(CONTEXT)
+_CAUSAL_MASK = _DISTANCES >= 0
 _LARGEST_LOGIT = 30
 
 
@@ -72,8 +71,6 @@ class _Activations(NamedTuple):
     attention: np.ndarray
     attention_sums: np.ndarray
     context: np.ndarray
-    mixed: np.ndarray
-    hidden: np.ndarray
     final: np.ndarray
     odds: np.ndarray
     odds_sums: np.ndarray
@@ -91,25 +88,20 @@ class Transformer:
     def _forward(self, windows: np.ndarray) -> _Activations:
         layers = self.layers
         inputs = layers["embedding"].take(windows[:, :-1], axis=0)
-        inputs += layers["position"]
         own = inputs[:, OVERLAP:].reshape(-1, WIDTH)
-        queries = _by_window(own @ layers["query_key"])
+        queries = _by_window(own @ (layers["query_key"] / WIDTH))
         attention = _exp_in_place(queries @ inputs.swapaxes(1, 2))
-        attention *= _CAUSAL_MASK
+        attention *= _exp_in_place(layers["distance"][_DISTANCES]) * _CAUSAL_MASK
         attention_sums = _row_sums(attention)[:, None]
         context = (attention @ inputs).reshape(-1, WIDTH) / attention_sums
-        mixed = own + context @ layers["value"]
-        hidden = (mixed @ layers["expand"]).clip(0, np.inf)
-        final = mixed + hidden @ layers["contract"]
+        final = own + context @ layers["value"]
 
         bands, members = np.divmod(windows[:, OVERLAP + 1 :].ravel(), BAND)
         logits = final @ layers["output"]
         logits += self.prior.take(bands, axis=0)
         odds = _exp_in_place(logits).reshape(-1, BAND)
         picks = np.column_stack([bands, members]).ravel() + np.arange(0, odds.size, BAND)
-        return _Activations(
-            inputs, own, queries, attention, attention_sums, context, mixed, hidden, final, odds, _row_sums(odds), picks
-        )
+        return _Activations(inputs, own, queries, attention, attention_sums, context, final, odds, _row_sums(odds), picks)
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural log probability of each of the last ``STRIDE`` symbols of each window."""
@@ -126,22 +118,18 @@ class Transformer:
         slopes["output"] = seen.final.T @ d_logits
 
         d_final = d_logits @ layers["output"].T
-        d_hidden = (d_final @ layers["contract"].T) * (seen.hidden > 0)
-        d_mixed = d_final + d_hidden @ layers["expand"].T
-        slopes["contract"], slopes["expand"] = seen.hidden.T @ d_final, seen.mixed.T @ d_hidden
-
-        d_context = d_mixed @ layers["value"].T / seen.attention_sums
+        d_context = d_final @ layers["value"].T / seen.attention_sums
         d_scores = _by_window(d_context) @ seen.inputs.swapaxes(1, 2)
         d_scores -= _row_sums(d_context * seen.context).reshape(-1, STRIDE, 1)
         d_scores *= seen.attention
         d_queries = (d_scores @ seen.inputs).reshape(-1, WIDTH)
-        slopes["value"], slopes["query_key"] = seen.context.T @ d_mixed, seen.own.T @ d_queries
+        slopes["value"], slopes["query_key"] = seen.context.T @ d_final, seen.own.T @ d_queries / WIDTH
 
         d_inputs = seen.attention.swapaxes(1, 2) @ _by_window(d_context) + d_scores.swapaxes(1, 2) @ seen.queries
-        d_inputs[:, OVERLAP:] += _by_window(d_mixed + d_queries @ layers["query_key"].T)
+        d_inputs[:, OVERLAP:] += _by_window(d_final + d_queries @ (layers["query_key"].T / WIDTH))
         cells = np.arange(SYMBOLS * WIDTH).reshape(SYMBOLS, WIDTH).take(windows[:, :-1], axis=0)
         slopes["embedding"] = np.bincount(cells.ravel(), d_inputs.ravel(), SYMBOLS * WIDTH)
-        slopes["position"] = d_inputs.sum(axis=0)
+        slopes["distance"] = np.bincount(_DISTANCES[_CAUSAL_MASK], d_scores.sum(axis=0)[_CAUSAL_MASK])
         return np.concatenate([slopes[name].ravel() for name in _SHAPES], dtype=self.weights.dtype)
 
     def learn(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> int:
