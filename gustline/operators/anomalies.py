@@ -41,9 +41,10 @@ class Measure:
     def baseline(self, value: Column | None = None, over: WindowSpec | None = None) -> list[Column]:
         """Aggregates, or window columns: the mean and sample deviation of the history."""
         value = F.col(self.value) if value is None else value
-        mean, std = F.avg(value), F.stddev_samp(value)
-        if over is not None:
-            mean, std = mean.over(over), std.over(over)
+        figures = F.min(value), F.avg(value), F.max(value), F.stddev_samp(value)
+        least, average, greatest, std = figures if over is None else (figure.over(over) for figure in figures)
+        # The computed mean of equal values can miss them, which would make a steady turbine an anomaly.
+        mean = F.greatest(least, F.least(average, greatest))
         return [mean.alias(self.mean), without_noise(nan_to_null(std), mean).alias(self.std)]
 
     def is_anomaly(self, sigmas: float = ANOMALY_SIGMAS) -> Column:

@@ -88,3 +88,17 @@ def test_an_event_is_group_wide_only_beyond_half(spark, groups):
     low, normal, new = [5, 5, 0], [5, 5, 5], [5]
     compared = anomalies.compare_days(_totals(spark, low, low, normal, new, new, low, normal))
     assert tuples(group_events(compared, groups)) == [(day(), 1, 3, 2, 0, True), (day(), 2, 2, 1, 0, False)]
+
+
+@pytest.mark.parametrize("total", [98_765_432.1, 33_333_333.3])
+def test_a_perfectly_steady_turbine_raises_nothing_in_any_detector(spark, total):
+    readings, totals = _readings(spark, [total] * 9), _totals(spark, [total] * 9)
+    for compared in (
+        anomalies.compare_days(totals),
+        anomalies.compare_days(totals, window_days=None),
+        anomalies.compare_day(on_date(readings, day()), readings, day()),
+        anomalies.compare_by_quartiles(totals),
+        anomalies.compare_with_normal_days(totals, min_history_days=2),
+    ):
+        assert compared.where("is_anomaly").isEmpty()
+    assert set(tuples(anomalies.sweep_parameters(totals, [3, 7], [1, 2]), "n_low", "n_high")) == {(0, 0)}
