@@ -4,6 +4,7 @@ The trees are grown side by side in tasks, each on a small sample as the method
 fixed size, whatever the data, and every row is scored against it where it lies.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -20,30 +21,42 @@ from gustline.sources.folders import Scratch
 DAY_FEATURES = (*SUMMARY_COLUMNS, "mean_wind_speed")
 
 N_TREES = 100
-DEPTH = 8
-SAMPLE_SIZE = 2**DEPTH
+SAMPLE_SIZE = 256
 
 # A tree is laid out as a heap: node 1 is the root, and node i has the children 2i and 2i + 1.
-_N_NODES = 2 ** (DEPTH + 1)
 _TREE_SCHEMA = "tree int, feature array<int>, threshold array<double>, path array<double>"
 
 
-def unusual_days(readings: DataFrame, percent: int = 1) -> DataFrame:
+def unusual_days(
+    readings: DataFrame, percent: int = 1, n_trees: int = N_TREES, sample_size: int = SAMPLE_SIZE
+) -> DataFrame:
     """Score every turbine-day by its power and wind, and flag the highest ``percent``, rounded up."""
     scratch = Scratch(readings.sparkSession)
     days = scratch.stage(extended_daily_summary(readings).select(*TURBINE_DAY, *DAY_FEATURES))
     n_days = days.count()
-    scored = scratch.stage(score_rows(days, DAY_FEATURES, TURBINE_DAY, n_days))
+    scored = scratch.stage(score_rows(days, DAY_FEATURES, TURBINE_DAY, n_days, n_trees, sample_size))
     ranked = number_rows(scored, [-F.col("score"), *map(F.col, TURBINE_DAY)], "rank")
     return ranked.withColumn("is_anomaly", (F.col("rank") - 1) * 100 < n_days * percent).drop("rank")
 
 
-def score_rows(rows: DataFrame, features: Sequence[str], key: Sequence[str], n_rows: int) -> DataFrame:
-    """Add ``score`` in (0, 1], higher if more unusual. Samples are drawn by ``key``, so reruns agree."""
+def score_rows(
+    rows: DataFrame,
+    features: Sequence[str],
+    key: Sequence[str],
+    n_rows: int,
+    n_trees: int = N_TREES,
+    sample_size: int = SAMPLE_SIZE,
+) -> DataFrame:
+    """Add ``score`` in (0, 1], higher if more unusual.
+
+    Each of ``n_trees`` grows on its own ``sample_size`` rows, drawn from all rows by ``key``, so reruns agree.
+    """
+    depth = math.ceil(math.log2(sample_size))
     # Means differ in their last digits from run to run; the trees must not see that.
     points = [F.round(feature, 9).alias(feature) for feature in features]
-    trees = _samples(rows.select(*key, *points), key, n_rows).groupBy("tree")
-    forest = sorted(trees.applyInPandas(lambda sample: _grow(sample, features), _TREE_SCHEMA).collect())
+    trees = draw_samples(rows.select(*key, *points), key, n_trees, 2 * sample_size / max(n_rows, 1)).groupBy("tree")
+    grown = trees.applyInPandas(lambda drawn: _grow(drawn.nsmallest(sample_size, "draw"), features, depth), _TREE_SCHEMA)
+    forest = sorted(grown.collect())
     feature, threshold, path = (np.array([t[part] for t in forest]) for part in ("feature", "threshold", "path"))
 
     @F.pandas_udf("double")
@@ -51,7 +64,7 @@ def score_rows(rows: DataFrame, features: Sequence[str], key: Sequence[str], n_r
         values, every_row, total = batch.to_numpy(), np.arange(len(batch)), np.zeros(len(batch))
         for tree_feature, tree_threshold, tree_path in zip(feature, threshold, path):
             node = np.ones(len(batch), dtype=np.intp)
-            for _ in range(DEPTH):
+            for _ in range(depth):
                 node = 2 * node + (values[every_row, tree_feature[node]] > tree_threshold[node])
             total += tree_path[node]
         return pd.Series(2 ** (-total / len(path)))
@@ -59,30 +72,34 @@ def score_rows(rows: DataFrame, features: Sequence[str], key: Sequence[str], n_r
     return rows.withColumn("score", score(F.struct(*points)))
 
 
-def _samples(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
-    """About twice ``SAMPLE_SIZE`` rows for each ``tree``, in a random order given by ``draw``."""
-    pool_size = min(max(n_rows, 1), N_TREES * SAMPLE_SIZE)
+def draw_samples(rows: DataFrame, key: Sequence[str], n_trees: int, chance: float) -> DataFrame:
+    """Each row for each ``tree`` with that ``chance``, independently, in a random order given by ``draw``.
+
+    A row first draws the earliest tree that picks it. For most rows there is none, so they are never multiplied.
+    """
+    first = F.floor(F.log(uniform_draw(*key)) / math.log1p(-chance)) if chance < 1 else F.lit(0)
     return (
-        rows.where(uniform_draw(*key) * n_rows <= pool_size)
-        .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(N_TREES - 1))))
+        rows.withColumn("first", first)
+        .where(F.col("first") < n_trees)
+        .withColumn("tree", F.explode(F.sequence(F.col("first").cast("int"), F.lit(n_trees - 1))))
+        .where((F.col("tree") == F.col("first")) | (uniform_draw("tree", *key) <= chance))
         .withColumn("draw", uniform_draw(*key, "tree"))
-        .where(F.col("draw") * pool_size <= 2 * SAMPLE_SIZE)
     )
 
 
-def _grow(sample: pd.DataFrame, features: Sequence[str]) -> pd.DataFrame:
+def _grow(sample: pd.DataFrame, features: Sequence[str], deepest: int) -> pd.DataFrame:
     """Grow one tree. Below a leaf every row goes left, so all paths are stored at the deepest level."""
     tree = int(sample["tree"].iloc[0])
     random = np.random.default_rng(tree)
-    points = sample.nsmallest(SAMPLE_SIZE, "draw")[list(features)].to_numpy()
-    feature, threshold, path = np.zeros(_N_NODES, np.int32), np.full(_N_NODES, np.inf), np.zeros(_N_NODES)
+    points, n_nodes = sample[list(features)].to_numpy(), 2 ** (deepest + 1)
+    feature, threshold, path = np.zeros(n_nodes, np.int32), np.full(n_nodes, np.inf), np.zeros(n_nodes)
     pending = [(1, 0, points)]
     while pending:
         node, depth, members = pending.pop()
         low, high = members.min(axis=0, initial=np.inf), members.max(axis=0, initial=-np.inf)
         varying = np.flatnonzero(low < high)
-        if depth == DEPTH or varying.size == 0:
-            path[node << (DEPTH - depth)] = (depth + _usual_path(len(members))) / max(_usual_path(len(points)), 1)
+        if depth == deepest or varying.size == 0:
+            path[node << (deepest - depth)] = (depth + _usual_path(len(members))) / max(_usual_path(len(points)), 1)
             continue
         feature[node] = varying[random.integers(varying.size)]
         threshold[node] = random.uniform(low[feature[node]], high[feature[node]])

@@ -3,22 +3,23 @@
 The method is STL (Cleveland, Cleveland, McRae and Terpenning, 1990), applied to one period after the other
 as in MSTL (Bandara, Hyndman and Bergmeir, 2021). Absent hours have no weight; they are never filled.
 
-Every smoother in it is local, so Spark cuts each turbine's hours into blocks with overlapping margins and
-fits the blocks side by side. A task never holds more than one block, however long the series.
+Spark reduces the readings to hours and hands each turbine to a task. That is at most 8,784 rows for each of its
+years, however often it reports.
 """
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.numeric import TOLERANCE, is_above, is_finite
 from gustline.functions.times import hour_number
-from gustline.schema import OUTLIER_SIGMAS
 
 DAY, WEEK = 24, 168
-BLOCK_HOURS = 52 * WEEK
-MARGIN_HOURS = 8 * WEEK
+
+# Remainders have heavy tails, so one stands out only beyond this many robust deviations.
+REMAINDER_SIGMAS = 6.0
 
 # How far each smoother looks to either side: the patterns in cycles, the trend in hours.
 PATTERN_REACH = 8
@@ -27,49 +28,61 @@ TREND_REACH = 140
 _ROBUST_PASSES = 3
 _MIN_WEEKS = 3
 _LEAST_WEIGHT = 1e-6
+_LEAST_SPREAD = 0.025
+_DEVIATION_PER_MEDIAN = 1.4826
+_LONGEST_GAP = (PATTERN_REACH + 2) * WEEK
 _PARTS = ("trend", "daily_seasonal", "weekly_seasonal")
 
 
-def decompose(hourly: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
+def decompose(hourly: DataFrame, sigmas: float = REMAINDER_SIGMAS) -> DataFrame:
     """Add ``trend``, ``daily_seasonal``, ``weekly_seasonal`` and ``remainder``, which sum to ``mean_power``.
 
-    ``is_anomaly`` marks remainders beyond ``sigmas`` deviations of all remainders in their block.
+    ``is_anomaly`` marks remainders beyond ``sigmas`` robust deviations. That deviation comes from the median size
+    of all the turbine's remainders, so no spike can hide another, and is at least 2.5% of its usual power.
     """
-    hour = F.col("hour")
-    blocks = F.sequence(F.floor((hour - MARGIN_HOURS) / BLOCK_HOURS), F.floor((hour + MARGIN_HOURS) / BLOCK_HOURS))
-    blocked = (
-        hourly.where(is_finite("mean_power") & F.col("hour_start").isNotNull())
-        .withColumn("hour", hour_number(F.col("hour_start")))
-        .withColumn("block", F.explode(blocks))
-    )
+    usable = hourly.where(is_finite("mean_power") & F.col("hour_start").isNotNull())
     schema = hourly.withColumns({part: F.lit(None).cast("double") for part in (*_PARTS, "spread")}).schema
     return (
-        blocked.groupBy("turbine_id", "block")
-        .applyInArrow(_fit_block, schema)
+        usable.withColumn("hour", hour_number(F.col("hour_start")))
+        .groupBy("turbine_id")
+        .applyInArrow(_fit_turbine, schema)
         .withColumn("remainder", F.col("mean_power") - sum(map(F.col, _PARTS)))
         .withColumn("is_anomaly", is_above(F.abs("remainder"), F.col("spread") * sigmas))
         .drop("spread")
     )
 
 
-def _fit_block(block: pa.Table) -> pa.Table:
-    """Fit one block on a grid of whole weeks, and return the rows that are not in its margins."""
-    hours = block["hour"].to_numpy()
-    slots = hours - hours.min()
-    power, present = np.zeros((2, (slots.max() // WEEK + 1) * WEEK))
-    power[slots], present[slots] = block["mean_power"].to_numpy(), 1.0
+def _fit_turbine(turbine: pa.Table) -> pa.Table:
+    """Fit on a grid of whole weeks. Gaps that no smoother can bridge are shortened, also by whole weeks."""
+    turbine = turbine.sort_by("hour")
+    gaps = np.diff(turbine["hour"].to_numpy())
+    slots = np.r_[0, np.cumsum(np.minimum(gaps, _LONGEST_GAP + gaps % WEEK))]
+    power, present = np.zeros((2, (slots[-1] // WEEK + 1) * WEEK))
+    power[slots], present[slots] = turbine["mean_power"].to_numpy(), 1.0
     parts = [part[slots] for part in _fit(power, present)]
-    spread = np.full(slots.size, np.std(power[slots] - sum(parts)))
-    fitted = block.drop_columns(["hour", "block"])
+    deviation = _DEVIATION_PER_MEDIAN * np.median(np.abs(power[slots] - sum(parts)))
+    spread = np.full(slots.size, max(deviation, _LEAST_SPREAD * _usual_size(power)))
+    fitted = turbine.drop_columns("hour")
     for name, values in zip((*_PARTS, "spread"), (*parts, spread)):
         fitted = fitted.append_column(name, pa.array(values))
-    return fitted.filter(hours // BLOCK_HOURS == block["block"].to_numpy())
+    return fitted
+
+
+def _usual_size(power: np.ndarray) -> float:
+    """The median power of the hours in which the turbine ran."""
+    return np.median(np.abs(power[power != 0])) if power.any() else 0.0
+
+
+def _robust_weights(misfit: np.ndarray, usual: float) -> np.ndarray:
+    """Bisquare weights. Those beyond its edge keep falling, so that among bad hours the worst counts least."""
+    scaled = np.abs(misfit) / (6 * usual + TOLERANCE)
+    return np.maximum((1 - np.minimum(scaled, 1) ** 2) ** 2, _LEAST_WEIGHT / np.maximum(scaled, 1) ** 2)
 
 
 def _fit(power: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # An hour of the week seen only once or twice cannot tell a habit from an accident.
     is_habit = np.resize(present.reshape(-1, WEEK).sum(axis=0) >= _MIN_WEEKS, power.size)
-    weights, weekly = present, np.zeros_like(power)
+    weights, weekly = present * _robust_weights(power, _usual_size(power)), np.zeros_like(power)
     trend = _local_line(power, weights, TREND_REACH)
     for robust_pass in range(_ROBUST_PASSES + 1):
         daily = _pattern(power - trend - weekly, weights, DAY)
@@ -77,18 +90,21 @@ def _fit(power: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray
         if robust_pass > 0:
             weekly = is_habit * _pattern(power - trend - daily, weights * is_habit, WEEK)
         trend = _local_line(power - daily - weekly, weights, TREND_REACH)
-        misfit = np.abs(power - trend - daily - weekly)
-        scaled = misfit / (6 * np.median(misfit[present > 0]) + TOLERANCE)
-        weights = present * np.maximum((1 - np.minimum(scaled, 1) ** 2) ** 2, _LEAST_WEIGHT)
+        misfit = power - trend - daily - weekly
+        weights = present * _robust_weights(misfit, np.median(np.abs(misfit[present > 0])))
     return trend, daily, weekly
 
 
 def _pattern(values: np.ndarray, weights: np.ndarray, period: int) -> np.ndarray:
     """Smooth each phase of the period across neighbouring cycles, and hand any slow drift to the trend."""
-    cycles = np.arange(values.size // period)
-    kernel = _tricube((cycles[:, None] - cycles) / PATTERN_REACH)
-    mass = (kernel @ weights.reshape(-1, period)).ravel()
-    smooth = _ratio((kernel @ (values * weights).reshape(-1, period)).ravel(), mass)
+    kernel = _tricube(np.arange(-PATTERN_REACH, PATTERN_REACH + 1) / PATTERN_REACH)
+
+    def across_cycles(series: np.ndarray) -> np.ndarray:
+        cycles = np.pad(series, PATTERN_REACH * period).reshape(-1, period)
+        return (sliding_window_view(cycles, kernel.size, axis=0) @ kernel).ravel()
+
+    mass = across_cycles(weights)
+    smooth = _ratio(across_cycles(values * weights), mass)
     return smooth - _ratio(_cycle_sums(smooth, period), _cycle_sums(mass > 0, period))
 
 

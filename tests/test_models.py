@@ -24,8 +24,7 @@ def _decomposed(spark, series: dict[int, dict[int, float]]) -> pd.DataFrame:
 
 def test_stl_recovers_drifting_patterns_despite_gaps_and_spikes(spark):
     dice = np.random.default_rng(0)
-    # Long enough to cross from one block into the next.
-    hours = np.flatnonzero(dice.random(stl.BLOCK_HOURS + 10 * stl.WEEK) > 0.05)
+    hours = np.flatnonzero(dice.random(62 * stl.WEEK) > 0.05)
     trend = 3 + np.sin(hours / 2000)
     daily = (0.3 + hours / 20_000) * np.sin(2 * np.pi * hours / stl.DAY)
     weekly = -0.7 * ((hours % stl.WEEK < stl.DAY) - 1 / 7)
@@ -42,6 +41,16 @@ def test_stl_recovers_drifting_patterns_despite_gaps_and_spikes(spark):
     assert found["is_anomaly"].tolist() == is_spike.tolist()
 
 
+def test_stl_ignores_the_calendar_and_a_huge_spike_hides_no_smaller_one(spark):
+    hours = np.arange(30 * stl.WEEK)
+    power = 2 + np.sin(2 * np.pi * hours / stl.DAY) + np.random.default_rng(1).normal(0, 0.05, hours.size)
+    power[[500, 2000, 4000]] += 1
+    power[3000] = 999.9
+    found = _decomposed(spark, {weeks: dict(zip(hours + weeks * stl.WEEK, power)) for weeks in (0, 17, 35)})
+    assert (found["remainder"].to_numpy().reshape(3, -1) == found["remainder"].to_numpy()[: hours.size]).all()
+    assert (np.flatnonzero(found["is_anomaly"]) % hours.size).tolist() == [500, 2000, 3000, 4000] * 3
+
+
 def test_stl_copes_with_lone_constant_and_far_flung_hours(spark):
     series = {1: {0: 2.0}, 2: dict.fromkeys(range(600), 0.1), 3: {-200_000: 1.0, 0: 2.0, 1: 3.0, 900: 0.0}}
     found = _decomposed(spark, series)
@@ -75,6 +84,12 @@ def test_the_forest_finds_odd_days_and_gives_the_same_scores_again(spark):
     assert column(isolation.unusual_days(rows.repartition(3)), "score", "turbine_id") == scores
 
 
+def test_each_tree_draws_its_sample_from_all_rows_on_its_own(spark):
+    drawn = isolation.draw_samples(spark.range(50_000), ["id"], n_trees=100, chance=0.01).toArrow().to_pandas()
+    assert drawn["tree"].nunique() == 100 and drawn["tree"].value_counts().between(400, 600).all()
+    assert drawn["id"].nunique() == pytest.approx(50_000 * (1 - 0.99**100), rel=0.02)
+
+
 def test_the_forest_breaks_ties_by_date_and_then_turbine(spark):
     rows = feed(spark, turbine_id=[1, 2, 3], ts=[at(days=1), at(), at()])
     assert column(isolation.unusual_days(rows), "is_anomaly", "turbine_id") == [False, True, False]
