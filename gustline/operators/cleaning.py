@@ -1,11 +1,13 @@
 """Turn a dirty feed into readings fit to store: no repeats, no gaps, nothing impossible, no spikes.
 
 ``scope`` names the columns within which gaps are filled and outliers are measured. ``received`` names the
-columns that say which of two rows came first; together they must be unique and never null.
+columns that say which of two rows came first; together they must be unique and never null. Where it is left
+out and the rows have no ``ingest_seq``, the more complete row counts as the first, and then the one with lower values.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -54,11 +56,26 @@ def nulls_for_nans(readings: DataFrame) -> DataFrame:
     return readings.withColumns({sensor: nan_to_null(sensor) for sensor in SENSORS})
 
 
+def _accepts_unordered(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a step take readings without ``ingest_seq``, by standing their values in for it."""
+
+    @wraps(step)
+    def ordered(readings: DataFrame, *args, **kwargs) -> DataFrame:
+        if "ingest_seq" in readings.columns:
+            return step(readings, *args, **kwargs)
+        require_columns(readings, READING_COLUMNS)
+        by_value = nulls_for_nans(readings).withColumn("ingest_seq", F.struct(count_missing(), *SENSORS))
+        return step(by_value, *args, **kwargs).drop("ingest_seq")
+
+    return ordered
+
+
 def drop_null_keys(readings: DataFrame) -> DataFrame:
     """A reading without a time or a turbine cannot be placed, so it cannot be repaired either."""
     return readings.where(has_key())
 
 
+@_accepts_unordered
 def drop_repeats(readings: DataFrame, received: Sequence[str] = FEED_ORDER) -> DataFrame:
     """Keep the first row received for each turbine and time, even if a later one is more complete."""
     return first_per_key(nulls_for_nans(readings), READING_KEY, received)
@@ -72,6 +89,7 @@ def filled_sensors(window: WindowSpec, max_rows: int = FILL_ROWS) -> dict[str, C
     }
 
 
+@_accepts_unordered
 def forward_fill(readings: DataFrame, max_rows: int = FILL_ROWS, received: Sequence[str] = FEED_ORDER) -> DataFrame:
     """Carry each turbine's values forward over at most ``max_rows`` rows; ``n_filled`` counts the repairs."""
 
@@ -81,6 +99,7 @@ def forward_fill(readings: DataFrame, max_rows: int = FILL_ROWS, received: Seque
     return _counting_repairs(readings, fill)
 
 
+@_accepts_unordered
 def forward_fill_timed(
     readings: DataFrame, max_minutes: int = FILL_MINUTES, received: Sequence[str] = FEED_ORDER
 ) -> DataFrame:
@@ -106,6 +125,7 @@ def handle_missing(readings: DataFrame, max_rows: int = FILL_ROWS, received: Seq
     return forward_fill(readings, max_rows, received).drop("n_filled").where(count_missing() == 0)
 
 
+@_accepts_unordered
 def clean(
     readings: DataFrame,
     scope: Sequence[str] = TURBINE,
@@ -128,6 +148,7 @@ def clean(
     return per_series(placed, scope, work)
 
 
+@_accepts_unordered
 def screen(
     readings: DataFrame,
     scope: Sequence[str] = TURBINE,

@@ -8,13 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.numeric import is_finite, nan_to_null
-from gustline.operators.series import per_series
+from gustline.operators.series import look_up
 from gustline.schema import DEFAULT_LIMITS, SENSORS, TURBINE, Limits
 
 logger = logging.getLogger(__name__)
 
-_NAMES_PER_WARNING = 20
-
 
 def breaches(sensor: str, low: Column | float | None, high: Column | float | None) -> tuple[Column, Column]:
     """Whether a sensor is below ``low`` and whether it is above ``high``; never null."""
@@ -46,7 +44,7 @@ def enforce_model_limits(readings: DataFrame, turbines: DataFrame, model_limits:
     those rows alone; every other turbine is held to the defaults.
     """
     unknown = model_limits.where(~F.col("sensor").isin(*SENSORS)).select("sensor").distinct()
-    _warn_of_absent([row.sensor for row in unknown.orderBy("sensor").take(_NAMES_PER_WARNING)])
+    _warn_of_absent([row.sensor for row in unknown.orderBy("sensor").toLocalIterator()])
 
     def bound(sensor: str, end: str) -> Column:
         return F.max(F.when(F.col("sensor") == sensor, nan_to_null(f"{end}_value"))).alias(f"{sensor}_{end}")
@@ -59,8 +57,7 @@ def enforce_model_limits(readings: DataFrame, turbines: DataFrame, model_limits:
     own = F.col("own")
     broken = [test for name in SENSORS for test in breaches(name, own[f"{name}_min"], own[f"{name}_max"])]
     passes = F.when(own.isNull(), within_limits(readings)).otherwise(~reduce(operator.or_, broken))
-    with_limits = per_series(readings, TURBINE, lambda rows, series: series.look_up(rows, per_turbine))
-    return with_limits.where(passes).select(*readings.columns)
+    return look_up(readings, TURBINE, per_turbine).where(passes).select(*readings.columns)
 
 
 def _warn_of_absent(sensors: list[str]) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.numeric import is_below, is_finite, nan_to_null
-from gustline.operators.series import Quantiles, per_series
+from gustline.operators.series import Quantiles, look_up, per_series
 from gustline.operators.summaries import with_date
 from gustline.schema import TURBINE, TURBINE_DAY
 from gustline.sources.folders import Scratch
@@ -75,7 +75,7 @@ def predict_power(readings: DataFrame, training: DataFrame, turbines: DataFrame)
     below, above = F.get(curve, F.floor(position).cast("int")), F.get(curve, F.ceil(position).cast("int"))
     typical = below + (above - below) * (position - F.floor(position))
     expected = F.greatest(typical * F.coalesce("gain", F.lit(1.0)), F.lit(0.0))
-    with_gain = per_series(readings, TURBINE, lambda rows, series: series.look_up(rows, gains))
+    with_gain = look_up(readings, TURBINE, gains)
     return with_gain.select(*readings.columns, expected.alias("expected_power"))
 
 

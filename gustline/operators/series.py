@@ -15,11 +15,12 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gustline.operators.slices import SLICE, Cuts, parallel_tasks
+from gustline.operators.slices import SLICE, Cuts, parallel_tasks, slice_size
 from gustline.sources.folders import checkpointed
 
 # Below this many rows a series is never worth cutting, whatever its share of the input.
@@ -28,6 +29,7 @@ DEFAULT_MIN_HOT_ROWS = 150_000
 
 _SAMPLES_PER_HOT_SERIES = 500
 _IS_OWN = "_is_own"
+_PUSHABLE_TYPES = ("int", "bigint", "string")
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 Combine = Callable[[Column], Column]
@@ -156,8 +158,8 @@ class WholeSeries(Series):
 class SlicedSeries(Series):
     """Series too large for one task.
 
-    There are at most two of them, and about four slices, for each of :func:`parallel_tasks`. That bounds
-    everything that is broadcast or gathered here by a constant, whatever the number of rows.
+    There are at most two of them, and about four slices, for each of :func:`parallel_tasks` or for every twenty
+    million rows. Nothing but a few rows for each is broadcast or gathered here.
     """
 
     def __init__(self, keys: Sequence[str], is_member: Column, slice_rows: float) -> None:
@@ -248,21 +250,17 @@ Work = Callable[[DataFrame, Series], DataFrame]
 def per_series(rows: DataFrame, keys: Sequence[str], work: Work) -> DataFrame:
     """Apply ``work`` to ordinary and to hot series, each on the path that suits it.
 
-    One short job over the key columns looks for hot series. Without any, the plan is the plain one.
+    One short job over the key columns looks for hot series. Without any, the plan is the plain one. Their rows
+    are picked out by one more scan and held, however often the work goes over them.
     """
-    fingerprint = F.xxhash64(*keys)
-    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    n_shares = 2 * parallel_tasks(rows)
-    total, sizes = _largest_series(rows, fingerprint, min_rows, n_shares)
-    # Fewer than `n_shares` series can exceed one such share, so all that do are among `sizes`.
-    hot_rows = max(min_rows, total / n_shares)
-    hot = [series for series, size in sizes.items() if size > hot_rows]
-    whole = WholeSeries(keys, max((size for size in sizes.values() if size <= hot_rows), default=min_rows))
-    if not hot:
-        return work(rows, whole)
-    is_hot = fingerprint.isin(hot)
-    sliced = SlicedSeries(keys, is_hot, slice_rows=hot_rows / 2)
-    return work(rows.where(~is_hot), whole).unionByName(work(rows.where(is_hot), sliced))
+    (ordinary, whole), *hot = _paths(rows, keys)
+    results = [work(ordinary, whole), *(work(sliced.hold(part), sliced) for part, sliced in hot)]
+    return reduce(DataFrame.unionByName, results)
+
+
+def look_up(rows: DataFrame, keys: Sequence[str], table: DataFrame) -> DataFrame:
+    """Left-join a table that has at most one row for any ``keys``. The rows of hot keys are not shuffled."""
+    return reduce(DataFrame.unionByName, [series.look_up(part, table) for part, series in _paths(rows, keys)])
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -280,17 +278,46 @@ def repeats(place: Sequence[str], window: WindowSpec) -> Column:
     return same
 
 
-def _largest_series(rows: DataFrame, fingerprint: Column, min_rows: int, count: int) -> tuple[float, dict[int, float]]:
-    """Estimated row counts: of all rows, and by fingerprint of the ``count`` largest series above ``min_rows``."""
+def _paths(rows: DataFrame, keys: Sequence[str]) -> list[tuple[DataFrame, Series]]:
+    """The rows of the ordinary series and, if there are any, those of the hot ones, each with their path."""
+    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    pushable = [name for name, kind in rows.dtypes if name in keys and kind in _PUSHABLE_TYPES]
+    total, largest = _largest_series(rows, keys, pushable, min_rows, 2 * parallel_tasks(rows))
+    hot_rows = max(min_rows, 2 * slice_size(rows, total))
+    hot = [series for series in largest if series["_size"] > hot_rows]
+    whole = WholeSeries(keys, largest[len(hot)]["_size"] if len(hot) < len(largest) else min_rows)
+    if not hot:
+        return [(rows, whole)]
+    is_hot = F.xxhash64(*keys).isin([series["_series"] for series in hot])
+    hot_part = rows.where(is_hot)
+    # The fingerprint decides. These filters follow from it, and unlike it they reach the Parquet scan.
+    for name in pushable:
+        hot_part = hot_part.where(F.col(name).isin(list({series[name] for series in hot} - {None})) | F.isnull(name))
+    return [(rows.where(~is_hot), whole), (hot_part, SlicedSeries(keys, is_hot, slice_rows=hot_rows / 2))]
+
+
+def _largest_series(
+    rows: DataFrame, keys: Sequence[str], shown: Sequence[str], min_rows: int, count: int
+) -> tuple[float, list[Row]]:
+    """The estimated number of all rows, and the series above ``min_rows``, largest first, as far as any may be hot.
+
+    Each has its fingerprint ``_series``, its estimated ``_size`` and its ``shown`` keys.
+    """
     fraction = min(1.0, _SAMPLES_PER_HOT_SERIES / min_rows)
     sizes = (
         rows.sample(fraction, seed=0)
-        .select(fingerprint.alias("series"))
+        .select(F.struct(F.xxhash64(*keys).alias("_series"), *shown).alias("series"))
         .rollup("series")
-        .agg((F.count("*") / fraction).alias("size"))
+        .agg((F.count("*") / fraction).alias("_size"))
+        .where(F.col("_size") > min_rows)
+        .select("series.*", "_size")
+        .orderBy(F.desc("_size"), "_series")
     )
-    largest = dict(sizes.where(F.col("size") > min_rows).orderBy(F.desc("size")).take(count + 1))
-    return largest.pop(None, 0), largest
+    found = sizes.take(count + 1)
+    total = found[0]["_size"] if found else 0
+    if len(found) > count and (possible := math.ceil(total / (2 * slice_size(rows, total)))) > count:
+        found = sizes.take(possible + 1)
+    return total, found[1:]
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

@@ -12,7 +12,9 @@ from gustline.functions.numeric import uniform_draw
 
 SLICE = "_slice"
 
-_MOST_TASKS = 4096
+# However few tasks there are, no slice is planned larger than this.
+MAX_SLICE_ROWS = 5_000_000
+
 _SAMPLES_PER_SLICE = 16
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -53,7 +55,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     """Number all rows from 1 by ascending ``order``, which must leave no ties, sorting in parallel."""
     place = {f"_order_{index}": column for index, column in enumerate(order)}
     keyed = rows.withColumns(place)
-    slice_rows = max(rows.count() / (4 * parallel_tasks(rows)), 1)
+    slice_rows = slice_size(rows, rows.count())
     sliced = Cuts.every(slice_rows, keyed, list(place)).slice(keyed)
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     before = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
@@ -63,7 +65,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
 
 
 def parallel_tasks(rows: DataFrame) -> int:
-    """How many tasks share the work after a shuffle. Beyond a few thousand, cutting finer gains nothing."""
+    """How many tasks share the work after a shuffle."""
     conf = rows.sparkSession.conf
     initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return min(int(initial or conf.get("spark.sql.shuffle.partitions")), _MOST_TASKS)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
+
+
+def slice_size(rows: DataFrame, n_rows: float) -> float:
+    """The rows of a slice: a quarter of what a task gets of ``n_rows``, up to ``MAX_SLICE_ROWS``."""
+    return min(max(n_rows / (4 * parallel_tasks(rows)), 1), MAX_SLICE_ROWS)

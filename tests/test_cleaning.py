@@ -141,3 +141,17 @@ def test_cleaning_equals_cleaning_by_hand(spark, rows, per_day):
     cleaned = clean(readings, TURBINE_DAY if per_day else TURBINE)
     found = {row[:2]: row[2:] for row in tuples(cleaned, "turbine_id", "ts", *SENSORS)}
     assert found == clean_by_hand(rows, per_day)
+
+
+def test_five_plain_columns_are_cleaned_with_the_completer_copy_first(spark, either_path):
+    rows = feed(spark, ts=[at(), at(), at(), at(5)], power_output=[NAN, 3.0, 2.0, None]).select(*READING_COLUMNS)
+    assert column(cleaning.drop_repeats(rows), "power_output", "ts") == [2.0, None]
+    cleaned = clean(rows)
+    assert cleaned.columns == rows.columns and column(cleaned, "power_output", "ts") == [2.0, 2.0]
+
+
+def test_every_unknown_sensor_is_named(spark, caplog):
+    names = [f"sensor_{number:02d}" for number in range(30)]
+    limits = frame(spark, [("model", name, 0.0, 1.0) for name in names], "sensor_limits")
+    enforce_model_limits(feed(spark, wind_speed=[1.0]), frame(spark, [], "turbine_metadata"), limits)
+    assert all(name in caplog.text for name in names)
