@@ -1,7 +1,6 @@
 """The jobs as commands, for ``python -m gustline`` and ``spark-submit``."""
 
 import argparse
-import dataclasses
 import datetime
 import json
 import logging
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gustline.operators.cleaning import CleaningRules
 from gustline.operators.outliers import DeviationTest, QuartileTest
 from gustline.plans.loads import LoadOptions, LoadReport, load_feed, load_files, load_snapshots
+from gustline.plans.restatement import restate
 from gustline.queries.catalog import QUERIES
 from gustline.schema import ANOMALY_SIGMAS, DEFAULT_GROUPS, DEFAULT_LIMITS, WINDOW_DAYS, Bounds, Limits
 from gustline.session import build_session
@@ -37,23 +37,22 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV exports: one day with anomaly detection, or without --date all days and none."""
     store = Store.open(spark, args.store)
-    _print(load_files(store, args.paths, _groups(spark, args), args.date, args.group_name, _options(args)))
+    _hand_over(load_files(store, args.paths, _groups(spark, args), args.date, args.group_name, _options(args)), args)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load folders of cumulative daily snapshots, as if in date order."""
-    _print(load_snapshots(Store.open(spark, args.store), args.paths, _groups(spark, args), _options(args)))
+    _hand_over(load_snapshots(Store.open(spark, args.store), args.paths, _groups(spark, args), _options(args)), args)
 
 
 def _load_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load typed readings from Parquet."""
-    _print(load_feed(Store.open(spark, args.store), spark.read.parquet(*args.paths), _options(args)))
+    _hand_over(load_feed(Store.open(spark, args.store), spark.read.parquet(*args.paths), _options(args)), args)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load daily snapshots as they land."""
     job = SnapshotIngest(Store.open(spark, args.store), args.state, args.path, _groups(spark, args), _options(args))
-    job.report_unseen()
     _follow(job, job.watch(), args)
 
 
@@ -79,7 +78,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a store to a new folder, in few files and with all corrections applied."""
-    Store.open(spark, args.store).compact_into(args.into)
+    store = Store.open(spark, args.store)
+    store.compact_into(args.into, store.readings.corrected_dates() if args.corrected_only else None)
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a store's successor, with corrected exports applied and summaries and anomalies repaired."""
+    restate(Store.open(spark, args.store), args.paths, _groups(spark, args), args.into, _options(args))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,11 +113,13 @@ def _groups(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _options(args: argparse.Namespace) -> LoadOptions:
     rules = CleaningRules(args.limits, outlier_test=_OUTLIER_TESTS[args.outliers])
     given = {name: value for name, value in vars(args).items() if name in ("update_existing", "time_format")}
-    return LoadOptions(args.window_days, args.sigmas, rules, **given)
+    return LoadOptions(args.window_days, args.sigmas, rules, audit=bool(vars(args).get("audit")), **given)
 
 
-def _print(report: LoadReport) -> None:
-    print(json.dumps(dataclasses.asdict(report)))
+def _hand_over(report: LoadReport, args: argparse.Namespace) -> None:
+    if report.audit is not None:
+        report.audit.write.parquet(args.audit)
+    print(json.dumps({name: vars(counts) for name, counts in vars(report).items() if name != "audit"}))
 
 
 def _window(text: str) -> int | None:
@@ -156,7 +163,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, loading, csv_input, rules)
     ingest.add_argument("--date", type=datetime.date.fromisoformat, help="the day to load, as YYYY-MM-DD")
     ingest.add_argument("--group-name", help="data_group_N, if the file names do not say it")
-    command("backfill", _backfill, loading, csv_input, rules)
+    for of_files in (ingest, command("backfill", _backfill, loading, csv_input, rules)):
+        of_files.add_argument("--audit", help="new folder for a table of what became of each file")
     command("load-feed", _load_feed, loading, rules)
     watch = command("watch", _watch, following, csv_input, rules)
     watch.add_argument("--store", required=True, help="folder of the tables to write")
@@ -167,6 +175,11 @@ def _parser() -> argparse.ArgumentParser:
     compact = command("compact", _compact)
     compact.add_argument("store", help="folder of the tables to copy")
     compact.add_argument("into", help="folder for the copy")
+    compact.add_argument("--corrected-only", action="store_true", help="copy only the dates that have corrections")
+    repair = command("restate", _restate, csv_input, rules)
+    repair.add_argument("paths", nargs="+", help="corrected exports, or folders of them")
+    repair.add_argument("--store", required=True, help="folder of the tables to repair, which stay as they are")
+    repair.add_argument("--into", required=True, help="folder for the repaired tables")
     query = command("query", _query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("data_dir", help="folder of the input tables")

@@ -13,12 +13,6 @@ _CELL = rf'(?:"{_QUOTED_TEXT}"[^,]*+|(?!")[^,]*+)'
 _OPEN_QUOTE = rf'^(?:{_CELL},)*+"{_QUOTED_TEXT}\z'
 
 
-def split_lines(text: Column) -> Column:
-    """The non-empty lines of a file, without byte-order mark and line ends."""
-    unmarked = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
-    return F.array_remove(F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n"), "")
-
-
 def split_cells(line: Column) -> Column:
     """The cells of a line, without their quoting."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)

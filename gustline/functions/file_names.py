@@ -32,5 +32,5 @@ def group_number(group_name: Column) -> Column:
 
 
 def snapshot_date(path: Column) -> Column:
-    """The day of ``FOLDER/YYYY-MM-DD.csv``; null for any other name and for a day that does not exist."""
-    return F.nullif(F.regexp_extract(path, rf"/({DATE_PATTERN})\.csv\z", 1), F.lit("")).try_cast("date")
+    """The day of a file named ``YYYY-MM-DD.csv``; null for any other name and for a day that does not exist."""
+    return F.nullif(F.regexp_extract(path, rf"(?:^|/)({DATE_PATTERN})\.csv\z", 1), F.lit("")).try_cast("date")

@@ -14,18 +14,20 @@ from gustline.sources.folders import Scratch
 
 
 def validate_snapshots(
-    delivery: Delivery, groups: DataFrame, scratch: Scratch, time_format: str | None = None
+    delivery: Delivery, groups: DataFrame, scratch: Scratch, time_format: str | None = None, all_days: bool = True
 ) -> ValidatedFiles:
-    """Validate, whole, the files that are named by a date; each belongs to the group of its folder."""
-    path = F.col("file_path")
-    return validate(delivery.where(snapshot_date(path).isNotNull()), groups, scratch, folder_name(path), time_format)
+    """Validate, whole, the files that are named by a date; each belongs to the group of its folder.
+
+    Without ``all_days``, only the rows of each file's own day are kept.
+    """
+    path = F.concat(F.lit(f"{delivery.root}/"), "file_path")
+    dated = delivery.where(snapshot_date(path).isNotNull())
+    return validate(dated, groups, scratch, folder_name(path), time_format, None if all_days else _is_own_day())
 
 
 def own_day_rows(snapshots: ValidatedFiles) -> DataFrame:
     """The readings that each accepted snapshot has for its own ``snapshot_date``."""
-    # Comparing the file's name with the row's date spares a pattern match on every line.
-    is_own_day = F.col("file_path").endswith(F.concat(F.to_date("ts").cast("string"), F.lit(".csv")))
-    return snapshots.readings(is_own_day).withColumn("snapshot_date", F.to_date("ts"))
+    return snapshots.readings().where(_is_own_day()).withColumn("snapshot_date", F.to_date("ts"))
 
 
 def catalog(snapshots: ValidatedFiles) -> DataFrame:
@@ -55,7 +57,7 @@ def ignored_changes(snapshots: ValidatedFiles) -> DataFrame:
     """Readings of earlier days that a snapshot adds, removes or changes against the accepted one before it.
 
     Each row takes part in two comparisons, as the newer side of its own file's and as the older side of the
-    next file's, and one aggregation brings the sides together.
+    next file's, and one aggregation brings the sides together. It needs snapshots validated with ``all_days``.
     """
     by_date = Window.partitionBy("folder").orderBy("snapshot_date")
     this_file = F.struct(F.col("file_path").alias("newer_path"), F.col("snapshot_date").alias("newer_date"))
@@ -91,6 +93,11 @@ def ignored_changes(snapshots: ValidatedFiles) -> DataFrame:
     )
 
 
+def _is_own_day() -> Column:
+    """Comparing the file's name with the row's date spares a pattern match on every line."""
+    return F.col("file_path").endswith(F.concat(F.to_date("ts").cast("string"), F.lit(".csv")))
+
+
 def _with_folder_and_date(files: DataFrame) -> DataFrame:
     path = F.col("file_path")
     return files.withColumns({"folder": folder_path(path), "snapshot_date": snapshot_date(path)})

@@ -1,7 +1,8 @@
 """Accept or reject each delivered file whole, and say why.
 
-The files are read and parsed once, into a staged table of typed lines. Verdicts, reports and readings all
-come from that table, so what is loaded is what was checked even if a file changes meanwhile.
+The files are read and parsed once. Of their lines only those that the caller wants are staged, and the others are
+folded into one row per file and turbine. Verdicts, reports and readings all come from that table, so what is loaded
+is what was checked even if a file changes meanwhile.
 """
 
 import operator
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.coercion import is_missing, to_id, to_number, to_time
 from gustline.functions.file_names import group_number, landing_group_name
-from gustline.operators.series import per_series
+from gustline.operators.series import look_up
 from gustline.schema import CSV_HEADERS, READING_COLUMNS, SENSORS
 from gustline.sources.csv_files import read_lines
 from gustline.sources.delivery import Delivery
@@ -21,26 +22,35 @@ from gustline.sources.folders import Scratch
 
 ACCEPTED = "accepted"
 ID_OUT_OF_RANGE = "id_out_of_range"
+NO_DATA = "no_data"
 
 # The verdicts on files that yield no rows at all.
 READ_FAILURES = ("missing", "unreadable", "empty", "malformed")
 
+# What a single line can have wrong, the gravest first. A ``flaw`` is a place in this list.
+_FLAWS = ["unreadable", "malformed", "missing_column", "bad_value"]
+
 _IDS_PER_ARRAY = 10_000
 
 
 def text_rows(delivery: Delivery, scratch: Scratch) -> DataFrame:
-    """The data rows, as text, of every file that is well-formed throughout."""
-    lines = scratch.stage(read_lines(delivery, scratch))
-    malformed = lines.where("is_malformed").select("file_path").distinct()
-    well_formed = delivery.files.select("file_path").join(malformed, "file_path", "left_anti")
+    """The data rows, as text, of every file that is readable and well-formed throughout."""
+    lines = scratch.stage(read_lines(delivery))
+    broken = lines.where(F.col("is_malformed") | F.isnull("row_no")).select("file_path").distinct()
+    well_formed = delivery.files.select("file_path").join(broken, "file_path", "left_anti")
     return lines_of(well_formed, lines.where(F.col("row_no") > 0)).drop("is_malformed")
 
 
-def typed_lines(delivery: Delivery, scratch: Scratch, time_format: str | None = None) -> DataFrame:
+def typed_lines(
+    delivery: Delivery, scratch: Scratch, time_format: str | None = None, keep: Column | None = None
+) -> DataFrame:
     """The lines of :func:`read_lines` with typed columns and their ``faults``, which is null if none.
 
     A fault is a ``column_name`` with its ``raw_value``: on a header a column that is absent, on any other
     line a cell that cannot take its type. Every cell may be missing but the turbine's id.
+
+    All lines are checked, but if ``keep`` is given, only those that meet it stay as they are. The others lose
+    all but their file and turbine, and share a row that gives their ``n_lines``, ``first_row_no`` and worst ``flaw``.
     """
     conversions = {"ts": partial(to_time, time_format=time_format), "turbine_id": to_id}
     conversions |= dict.fromkeys(SENSORS, to_number)
@@ -56,8 +66,9 @@ def typed_lines(delivery: Delivery, scratch: Scratch, time_format: str | None =
         return F.array_repeat(described, F.col(f"faulty_{name}").cast("int"))
 
     any_fault = F.isnotnull("row_no") & reduce(operator.or_, [F.col(f"faulty_{n}") for n in READING_COLUMNS])
-    return scratch.stage(
-        read_lines(delivery, scratch)
+    flaw = F.when(F.isnull("row_no"), 0).when(F.col("is_malformed"), 1).when(any_fault, F.when(is_header, 2).otherwise(3))
+    lines = (
+        read_lines(delivery)
         .withColumns({f"trimmed_{name}": F.trim(name) for name in READING_COLUMNS})
         .withColumns({f"typed_{name}": to(F.col(f"trimmed_{name}")) for name, to in conversions.items()})
         .withColumns({f"faulty_{name}": is_faulty(name) for name in READING_COLUMNS})
@@ -65,35 +76,35 @@ def typed_lines(delivery: Delivery, scratch: Scratch, time_format: str | None =
             "file_path",
             "row_no",
             *[F.col(f"typed_{name}").alias(name) for name in READING_COLUMNS],
-            "is_malformed",
             F.when(any_fault, F.concat(*map(fault, READING_COLUMNS))).alias("faults"),
+            F.lit(1).cast("bigint").alias("n_lines"),
+            F.col("row_no").alias("first_row_no"),
+            flaw.alias("flaw"),
         )
     )
+    if keep is not None:
+        own = [F.when(F.col("is_kept"), F.col(name)).alias(name) for name in ("row_no", "ts", *SENSORS, "faults")]
+        figures = F.count("*").alias("n_lines"), F.min("first_row_no").alias("first_row_no"), F.min("flaw").alias("flaw")
+        lines = lines.withColumn("is_kept", keep).groupBy("file_path", "turbine_id", *own).agg(*figures)
+    return scratch.stage(lines)
 
 
 def content_verdicts(delivery: Delivery, lines: DataFrame) -> DataFrame:
-    """Each file with the first ``verdict`` that its content alone earns (null if sound), and its id range."""
-    is_header, has_faults = F.col("row_no") == 0, F.isnotnull("faults")
+    """Each file with the first ``verdict`` that its content alone earns (null if sound), and its id range.
+
+    ``n_rows`` counts its data lines, and ``n_kept`` those of them that ``lines`` holds in full.
+    """
     seen = lines.groupBy("file_path").agg(
-        F.count("*").alias("n_lines"),
-        F.max("row_no").alias("n_rows"),
-        F.max("is_malformed").alias("is_malformed"),
-        F.max(has_faults & is_header).alias("lacks_column"),
-        F.max(has_faults & ~is_header).alias("has_bad_value"),
+        (F.sum("n_lines") - 1).alias("n_rows"),
+        F.count_if(F.col("row_no") > 0).alias("n_kept"),
+        F.get(F.lit(_FLAWS), F.min("flaw")).alias("flaw"),
         F.min("turbine_id").alias("lowest_id"),
         F.max("turbine_id").alias("highest_id"),
     )
-    verdict = (
-        F.when(F.isnull("n_bytes"), "missing")
-        .when(F.isnull("n_lines") & (F.col("n_bytes") > 0), "unreadable")
-        .when(F.isnull("n_rows"), "empty")
-        .when(F.col("is_malformed"), "malformed")
-        .when(F.col("lacks_column"), "missing_column")
-        .when(F.col("has_bad_value"), "bad_value")
-    )
-    n_rows = F.when(~F.col("is_malformed"), F.col("n_rows")).alias("n_rows")
+    verdict = F.when(F.isnull("n_bytes"), "missing").when(F.isnull("n_rows"), "empty").otherwise(F.col("flaw"))
+    n_rows = F.when(F.col("flaw").isin(*READ_FAILURES), None).otherwise(F.col("n_rows")).alias("n_rows")
     return delivery.files.join(seen, "file_path", "left").select(
-        "file_path", "arrived_at", verdict.alias("verdict"), n_rows, "lowest_id", "highest_id"
+        "file_path", "arrived_at", verdict.alias("verdict"), n_rows, "n_kept", "lowest_id", "highest_id"
     )
 
 
@@ -113,8 +124,7 @@ def bad_cells(delivery: Delivery, lines: DataFrame) -> DataFrame:
 def lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines of some files, with the files' columns. A file that holds most lines is no bottleneck."""
     chosen = files.withColumn("_is_chosen", F.lit(True))
-    matched = per_series(lines, ["file_path"], lambda rows, series: series.look_up(rows, chosen))
-    return matched.where("_is_chosen").drop("_is_chosen")
+    return look_up(lines, ["file_path"], chosen).where("_is_chosen").drop("_is_chosen")
 
 
 @dataclass(frozen=True)
@@ -127,21 +137,21 @@ class ValidatedFiles:
     def with_verdict(self, *verdicts: str) -> DataFrame:
         return self.verdicts.where(F.col("verdict").isin(*verdicts))
 
-    def readings(self, only: Column | None = None) -> DataFrame:
-        """The rows of accepted files, uncleaned. ``only`` narrows them before they are matched to files."""
-        rows = self.lines.where(F.col("row_no") > 0)
-        rows = lines_of(self.with_verdict(ACCEPTED), rows if only is None else rows.where(only))
+    def readings(self) -> DataFrame:
+        """The kept rows of accepted files, uncleaned."""
+        rows = lines_of(self.with_verdict(ACCEPTED), self.lines.where(F.col("row_no") > 0))
         return rows.select("file_path", "row_no", *READING_COLUMNS, "group_id", "arrived_at")
 
     def missing_turbines(self) -> DataFrame:
         """The ids of its group for which a readable file has no row. That alone rejects nothing."""
         first, last = F.col("first_id"), F.col("max_id")
-        # Two steps, so that a very wide range never becomes one very long array.
+        # Two steps, so that a very wide range is spread over tasks and never becomes one very long array.
         ids = F.sequence(first, F.least(last, F.try_add(first, F.lit(_IDS_PER_ARRAY - 1))))
         expected = (
             self.with_verdict(ACCEPTED, ID_OUT_OF_RANGE)
             .where(F.col("min_id") <= last)
             .withColumn("first_id", F.explode(F.sequence("min_id", last, F.lit(_IDS_PER_ARRAY))))
+            .repartition(self.lines.sparkSession.sparkContext.defaultParallelism, "file_path", first)
             .select("file_path", "arrived_at", "group_id", F.explode(ids).alias("turbine_id"))
         )
         present = self.lines.select("file_path", "turbine_id").distinct()
@@ -150,7 +160,7 @@ class ValidatedFiles:
     def foreign_ids(self) -> DataFrame:
         """The ids outside their group's range for which files were rejected, and where they first occur."""
         per_id = self.lines.groupBy("file_path", "turbine_id").agg(
-            F.count("*").alias("n_rows"), F.min("row_no").alias("first_row_no")
+            F.sum("n_lines").alias("n_rows"), F.min("first_row_no").alias("first_row_no")
         )
         return (
             lines_of(self.with_verdict(ID_OUT_OF_RANGE).drop("n_rows"), per_id)
@@ -159,17 +169,12 @@ class ValidatedFiles:
         )
 
     def notices(self) -> DataFrame:
-        """What senders should hear: why each file was rejected, and each turbine that a file lacks."""
-        rejected = self.verdicts.where(F.col("verdict") != ACCEPTED)
+        """What senders should hear: why a file was rejected or gave no rows, and each turbine that a file lacks."""
+        is_rejected = F.col("verdict") != ACCEPTED
+        reason = F.when(is_rejected, F.col("verdict")).otherwise(NO_DATA)
+        fruitless = _notices(self.verdicts.where(is_rejected | (F.col("n_kept") == 0)), reason, is_rejected)
         absence = F.format_string("missing_turbine %d", "turbine_id")
-        warnings = _notices(self.missing_turbines(), absence, is_rejected=False)
-        return _notices(rejected, F.col("verdict"), is_rejected=True).unionByName(warnings)
-
-
-def contentless_notices(files: DataFrame) -> DataFrame:
-    """The rejections that need no reading: those of a delivery's files that are absent or have no bytes."""
-    hollow = files.where(F.coalesce("n_bytes", F.lit(0)) == 0)
-    return _notices(hollow, F.when(F.isnull("n_bytes"), "missing").otherwise("empty"), is_rejected=True)
+        return fruitless.unionByName(_notices(self.missing_turbines(), absence, F.lit(False)))
 
 
 def with_group(files: DataFrame, groups: DataFrame, group_name: Column | None = None) -> DataFrame:
@@ -184,13 +189,14 @@ def validate(
     scratch: Scratch,
     group_name: Column | None = None,
     time_format: str | None = None,
+    keep: Column | None = None,
 ) -> ValidatedFiles:
     """Check every file's structure, values and turbine ids.
 
     ``groups`` has ``group_id, min_id, max_id``. ``group_name`` is an expression over ``file_path``; by
-    default the name comes from the file's place in a landing folder.
+    default the name comes from the file's place in a landing folder. ``keep`` is as for :func:`typed_lines`.
     """
-    lines = typed_lines(delivery, scratch, time_format)
+    lines = typed_lines(delivery, scratch, time_format, keep)
     is_foreign = (F.col("lowest_id") < F.col("min_id")) | (F.col("highest_id") > F.col("max_id"))
     by_group = (
         F.when(F.isnull("group_id"), "bad_group_name")
@@ -201,11 +207,11 @@ def validate(
     verdicts = (
         with_group(content_verdicts(delivery, lines), groups, group_name)
         .withColumn("verdict", F.coalesce("verdict", by_group))
-        .select("file_path", "arrived_at", "group_id", "min_id", "max_id", "verdict", "n_rows")
+        .select("file_path", "arrived_at", "group_id", "min_id", "max_id", "verdict", "n_rows", "n_kept")
     )
     return ValidatedFiles(lines, scratch.stage(verdicts))
 
 
-def _notices(files: DataFrame, notice: Column, is_rejected: bool) -> DataFrame:
-    described = {"date": F.to_date("arrived_at"), "notice": notice, "is_rejected": F.lit(is_rejected)}
+def _notices(files: DataFrame, notice: Column, is_rejected: Column) -> DataFrame:
+    described = {"date": F.to_date("arrived_at"), "notice": notice, "is_rejected": is_rejected}
     return files.withColumns(described).select("file_path", "arrived_at", *described)

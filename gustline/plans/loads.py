@@ -9,43 +9,50 @@ or has already succeeded, can simply be run again.
 import datetime
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.file_names import file_name
 from gustline.functions.times import date_array, date_literal
 from gustline.operators.anomalies import TOTAL, check_window, compare_days
-from gustline.operators.cleaning import CleaningRules, clean
-from gustline.operators.snapshots import own_day_rows, validate_snapshots
+from gustline.operators.cleaning import CleaningRules, screen
+from gustline.operators.snapshots import validate_snapshots
 from gustline.operators.summaries import daily_totals, spread_of, total_power, with_date
-from gustline.operators.validation import validate
+from gustline.operators.validation import ACCEPTED, ValidatedFiles, validate
+from gustline.plans.audit import CleaningCounts, audit_files, count_outcomes, new_rows_by_file, sum_outcomes
 from gustline.plans.notices import report_notices
 from gustline.schema import ANOMALY_SIGMAS, READING_COLUMNS, TURBINE, TURBINE_DAY, WINDOW_DAYS
 from gustline.sources.delivery import Delivery, find_files
 from gustline.sources.folders import Scratch
-from gustline.sources.keyed_table import Dates, WriteCounts
+from gustline.sources.keyed_table import Footprint, WriteCounts
 from gustline.sources.store import Store, history_dates
 
 logger = logging.getLogger(__name__)
 
 Files = Delivery | Sequence[str]
 
-_BY_ARRIVAL = ("arrived_at", "source")
+BY_ARRIVAL = ("arrived_at", "source")
 _BY_PATH = ("source",)
 
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """How to test a day, how to clean, whether new readings replace stored ones, and how files write times."""
+    """How to test a day, how to clean, whether new readings replace stored ones, and how files write times.
+
+    With ``audit``, a load of files also accounts for each of them, which takes one more look at the stored keys.
+    """
 
     window_days: int | None = WINDOW_DAYS
     sigmas: float = ANOMALY_SIGMAS
     rules: CleaningRules = CleaningRules()
     update_existing: bool = False
     time_format: str | None = None
+    audit: bool = False
 
     def __post_init__(self) -> None:
         check_window(self.window_days)
@@ -53,15 +60,17 @@ class LoadOptions:
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load wrote to each of the three tables."""
+    """What a load wrote to each table, what its cleaning removed, and the ``audit`` of its files if asked for."""
 
     readings: WriteCounts
     summaries: WriteCounts
     anomalies: WriteCounts
+    cleaning: CleaningCounts
+    audit: DataFrame | None = None
 
 
-# Given the store, a load's days, their dates and the window: those days with their baselines.
-_Baselines = Callable[[Store, DataFrame, Dates, int | None], DataFrame]
+# Given the store, a load's days, their footprint and the window: those days with their baselines.
+_Baselines = Callable[[Store, DataFrame, Footprint, int | None], DataFrame]
 
 
 def load_files(
@@ -77,16 +86,12 @@ def load_files(
     With a ``target_date``, only that day is cleaned and stored, and it is tested for anomalies. Without
     one, all days of a file are cleaned together and none is tested.
     """
+    name = F.lit(group_name) if group_name else file_name(F.col("file_path"))
+    keep = None if target_date is None else F.to_date("ts") == date_literal(target_date)
+    scope, baselines = (TURBINE, None) if target_date is None else (TURBINE_DAY, stored_baselines)
     with Scratch(store.spark) as scratch:
-        name = F.lit(group_name) if group_name else file_name(F.col("file_path"))
-        validated = validate(_as_delivery(files, scratch), groups, scratch, name, options.time_format)
-        report_notices(store, validated.notices(), scratch)
-        if target_date is None:
-            cleaned = _clean_each_file(validated.readings(), TURBINE, options)
-            return _store(store, cleaned, _BY_ARRIVAL, None, options, scratch)
-        day = validated.readings(F.to_date("ts") == date_literal(target_date))
-        cleaned = _clean_each_file(day, TURBINE_DAY, options)
-        return _store(store, cleaned, _BY_ARRIVAL, _stored_baselines, options, scratch)
+        validated = validate(as_delivery(files, scratch), groups, scratch, name, options.time_format, keep)
+        return _Load(store, BY_ARRIVAL, baselines, options, scratch).of_files(validated, scope)
 
 
 def load_snapshots(
@@ -103,20 +108,20 @@ def load_snapshots(
     if in_arrival_order and options.update_existing:
         raise ValueError("snapshots loaded in arrival order cannot replace readings that days were tested on")
     with Scratch(store.spark) as scratch:
-        validated = validate_snapshots(_as_delivery(folders, scratch), groups, scratch, options.time_format)
-        report_notices(store, validated.notices(), scratch)
-        cleaned = _clean_each_file(own_day_rows(validated), TURBINE_DAY, options)
-        if not in_arrival_order:
-            return _store(store, cleaned, _BY_PATH, _stored_baselines, options, scratch)
-        arrivals = validated.verdicts.select(F.col("file_path").alias("source"), "arrived_at")
-        return _store(store, cleaned, _BY_ARRIVAL, partial(_baselines_on_arrival, arrivals), options, scratch)
+        delivery = as_delivery(folders, scratch, with_folder=True)
+        validated = validate_snapshots(delivery, groups, scratch, options.time_format, all_days=False)
+        order, baselines = _BY_PATH, stored_baselines
+        if in_arrival_order:
+            arrivals = validated.verdicts.select(F.col("file_path").alias("source"), "arrived_at")
+            order, baselines = BY_ARRIVAL, partial(_baselines_on_arrival, arrivals)
+        return _Load(store, order, baselines, options, scratch).of_files(validated, TURBINE_DAY)
 
 
 def load_feed(store: Store, feed: DataFrame, options: LoadOptions = LoadOptions()) -> LoadReport:
     """Load any number of days of typed readings, which ``ingest_seq`` puts in their order of receipt."""
-    cleaned = clean(feed, TURBINE_DAY, options.rules)
+    screened = screen(feed, TURBINE_DAY, options.rules, list_duplicates=False)
     with Scratch(store.spark) as scratch:
-        return _store(store, cleaned, (), _stored_baselines, options, scratch)
+        return _Load(store, (), stored_baselines, options, scratch).of_rows(screened, feed.count())
 
 
 def day_overview(store: Store) -> DataFrame:
@@ -130,50 +135,90 @@ def day_overview(store: Store) -> DataFrame:
     )
 
 
-def _as_delivery(files: Files, scratch: Scratch) -> Delivery:
-    return files if isinstance(files, Delivery) else find_files(scratch.spark, files, scratch)
-
-
-def _clean_each_file(rows: DataFrame, scope: Sequence[str], options: LoadOptions) -> DataFrame:
-    return clean(rows.withColumnRenamed("file_path", "source"), [*scope, "source"], options.rules, ["row_no"])
+def as_delivery(files: Files, scratch: Scratch, with_folder: bool = False) -> Delivery:
+    return files if isinstance(files, Delivery) else find_files(scratch.spark, files, scratch, with_folder)
+
+
+class _Load:
+    """The writes of one load. ``file_order`` ranks its files, and is empty for rows from a single source."""
+
+    def __init__(
+        self, store: Store, file_order: Sequence[str], baselines: _Baselines | None, options: LoadOptions, scratch: Scratch
+    ) -> None:
+        self.store = store
+        self.file_order = file_order
+        self.baselines = baselines
+        self.options = options
+        self.scratch = scratch
+        self._added: dict[str, DataFrame] = {}
+
+    def of_files(self, validated: ValidatedFiles, scope: Sequence[str]) -> LoadReport:
+        """Clean each accepted file on its own and store its rows, while the notices are written beside that."""
+        with ThreadPoolExecutor(1) as pool:
+            report = inheritable_thread_target(self.store.spark)(report_notices)
+            reported = pool.submit(report, self.store, validated.notices(), self.scratch)
+            sent = validated.readings().withColumnRenamed("file_path", "source")
+            screened = screen(sent, [*scope, "source"], self.options.rules, ["row_no"], list_duplicates=False)
+            n_rows = validated.with_verdict(ACCEPTED).agg(F.sum("n_kept")).first()[0]
+            result = self.of_rows(screened, n_rows or 0, validated.verdicts if self.options.audit else None)
+            reported.result()
+        return result
+
+    def of_rows(self, screened: DataFrame, n_rows: int, audited: DataFrame | None = None) -> LoadReport:
+        """Store what is clean of ``n_rows`` rows, which are ``screened`` and rid of their repeats."""
+        order, stays = self.file_order, F.isnull("reason")
+        rows = self.scratch.stage(with_date(screened).select("date", *READING_COLUMNS, *order, "reason"))
+        outcomes = self.scratch.stage(
+            rows.withColumn("power_output", F.when(stays, F.col("power_output")))
+            .groupBy(*TURBINE_DAY, *order)
+            .agg(*spread_of("power_output"), total_power(), *count_outcomes())
+        )
+        days = outcomes.where(F.col("n_clean") > 0)
+        footprint, unique, counts = _take_stock(outcomes, days)
+        if not footprint.dates:
+            logger.warning("No readings to load")
+
+        def write(table: str, offered: DataFrame, method: Callable[..., WriteCounts]) -> WriteCounts:
+            if audited is not None:
+                new_rows = new_rows_by_file(getattr(self.store, table), offered, order, footprint)
+                self._added[table] = self.scratch.stage(new_rows)
+            return method(offered, order, unique=unique, dates=footprint) if footprint.dates else WriteCounts()
+
+        save = partial(self.store.save_readings, update_existing=self.options.update_existing)
+        readings = write("readings", rows.where(stays), save)
+        summaries = write("summaries", days, self.store.summaries.insert)
+        anomalies = WriteCounts()
+        if self.baselines is not None:
+            tested = self.baselines(self.store, days, footprint, self.options.window_days)
+            found = tested.withColumn("is_anomaly", TOTAL.is_anomaly(self.options.sigmas)).where("is_anomaly")
+            anomalies = write("anomalies", found, self.store.anomalies.insert)
+        audit = None if audited is None else Scratch(self.store.spark).stage(audit_files(audited, outcomes, self._added))
+        cleaning = CleaningCounts(n_rows - sum(counts), *counts)
+        logger.info("Cleaned %d rows: %s", n_rows, cleaning)
+        return LoadReport(readings, summaries, anomalies, cleaning, audit)
+
+
+def _take_stock(outcomes: DataFrame, days: DataFrame) -> tuple[Footprint, bool, Sequence[int]]:
+    """In one job: the footprint of the clean ``days``, whether each has a single source, and the summed outcomes.
+
+    Unless two files share a turbine-day, the keys are unique as they are, which saves a shuffle of all readings.
+    """
+    per_day = outcomes.groupBy(*TURBINE_DAY).agg(F.count_if(F.col("n_clean") > 0).alias("n_sources"), *sum_outcomes())
+    date, turbine = (F.when(F.col("n_sources") > 0, F.col(name)) for name in TURBINE_DAY)
+    extent = F.struct(F.collect_set(date), F.count(date), F.min(turbine), F.max(turbine))
+    found, most_sources, counts = per_day.agg(extent, F.max("n_sources"), F.struct(*sum_outcomes())).first()
+    return Footprint(days.select(*TURBINE_DAY), *found), most_sources == 1, counts
 
 
-def _store(
-    store: Store,
-    cleaned: DataFrame,
-    file_order: Sequence[str],
-    baselines: _Baselines | None,
-    options: LoadOptions,
-    scratch: Scratch,
-) -> LoadReport:
-    """Write the three tables. ``file_order`` ranks the files, and is empty for rows from a single source."""
-    cleaned = scratch.stage(with_date(cleaned).select("date", *READING_COLUMNS, *file_order))
-    days = scratch.stage(cleaned.groupBy(*TURBINE_DAY, *file_order).agg(*spread_of("power_output"), total_power()))
-    # Unless two files share a turbine-day, the keys are unique as they are, which saves a shuffle of all readings.
-    dates, unique = days.groupBy(*TURBINE_DAY).count().agg(F.collect_set("date"), F.max("count") == 1).first()
-    if not dates:
-        logger.warning("No readings to load")
-        return LoadReport(WriteCounts(), WriteCounts(), WriteCounts())
-
-    readings = store.save_readings(cleaned, file_order, update_existing=options.update_existing, unique=unique)
-    summaries = store.summaries.insert(days, file_order, unique=unique, dates=dates)
-    anomalies = WriteCounts()
-    if baselines is not None:
-        tested = baselines(store, days, dates, options.window_days)
-        tested = tested.withColumn("is_anomaly", TOTAL.is_anomaly(options.sigmas))
-        anomalies = store.anomalies.insert(tested.where("is_anomaly"), file_order, unique=unique, dates=dates)
-    return LoadReport(readings, summaries, anomalies)
-
-
-def _stored_baselines(store: Store, days: DataFrame, dates: Dates, window_days: int | None) -> DataFrame:
-    """Baselines from the readings table as it now stands. A day's own total stays that of its file."""
-    stored = store.readings.read(history_dates(store.readings, dates, window_days).union(dates))
-    baselines = compare_days(daily_totals(stored), window_days).select(*TURBINE_DAY, TOTAL.mean, TOTAL.std)
-    return days.join(baselines, list(TURBINE_DAY))
+def stored_baselines(store: Store, days: DataFrame, footprint: Footprint, window_days: int | None) -> DataFrame:
+    """Baselines from these turbines' readings as they now stand. A day's own total stays that of its file."""
+    dates = history_dates(store.readings, footprint.dates, window_days).union(footprint.dates)
+    totals = daily_totals(store.readings.read(footprint.turbines_on(dates)))
+    return days.join(compare_days(totals, window_days).select(*TURBINE_DAY, TOTAL.mean, TOTAL.std), list(TURBINE_DAY))
 
 
 def _baselines_on_arrival(
-    arrivals: DataFrame, store: Store, days: DataFrame, dates: Dates, window_days: int | None
+    arrivals: DataFrame, store: Store, days: DataFrame, footprint: Footprint, window_days: int | None
 ) -> DataFrame:
     """Baselines from the readings table as it stood when each day's file came.
 
@@ -181,23 +226,24 @@ def _baselines_on_arrival(
     that ask for it are lined up by arrival, and a running sum gives each asker the total as of then. Files
     of earlier loads are not among ``arrivals`` and so come first.
     """
-    past_dates = history_dates(store.readings, dates, window_days)
+    past_dates = history_dates(store.readings, footprint.dates, window_days)
     shares = (
-        daily_totals(store.readings.read(past_dates), also_by=["source"])
+        daily_totals(store.readings.read(footprint.turbines_on(past_dates)), also_by=["source"])
         .join(arrivals, "source", "left")
-        .select("turbine_id", F.col("date").alias("past"), *_BY_ARRIVAL, F.col(TOTAL.value).alias("share"))
-    )
-    age = F.datediff("date", "past")
-    askers = (
-        days.select(*TURBINE_DAY, *_BY_ARRIVAL, TOTAL.value)
-        .withColumn("past", F.explode(date_array(past_dates)))
-        .where(age > 0 if window_days is None else age.between(1, window_days))
+        .select("turbine_id", F.col("date").alias("past"), *BY_ARRIVAL, F.col(TOTAL.value).alias("share"))
     )
-    so_far = Window.partitionBy("turbine_id", "past").orderBy(*_BY_ARRIVAL)
+
+    def is_history(past: Column) -> Column:
+        age = F.datediff("date", past)
+        return age > 0 if window_days is None else age.between(1, window_days)
+
+    history = F.explode(F.filter(date_array(past_dates), is_history)).alias("past")
+    askers = days.select(*TURBINE_DAY, *BY_ARRIVAL, TOTAL.value, history)
+    so_far = Window.partitionBy("turbine_id", "past").orderBy(*BY_ARRIVAL)
     return (
         askers.unionByName(shares, allowMissingColumns=True)
         .withColumn("past_total", F.sum("share").over(so_far))
         .where(F.isnotnull("date"))
-        .groupBy(*TURBINE_DAY, *_BY_ARRIVAL, TOTAL.value)
+        .groupBy(*TURBINE_DAY, *BY_ARRIVAL, TOTAL.value)
         .agg(*TOTAL.baseline(F.col("past_total")))
     )

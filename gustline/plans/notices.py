@@ -10,15 +10,18 @@ from gustline.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
-_LINES_PER_WARNING = 50
-
 
 def report_notices(store: Store, notices: DataFrame, scratch: Scratch) -> None:
-    """Record every rejected file and every absent turbine in the store, and log the first of each kind."""
+    """Record every notice in the store, and log for each kind how many there are, with one as an example."""
     notices = scratch.stage(notices)
-    if not store.notices.insert(notices, unique=True).n_offered:
-        return
-    for is_rejected, heading in ((True, "Rejected files"), (False, "Files that lack turbines")):
-        of_kind = notices.where(F.col("is_rejected") == is_rejected).orderBy("file_path", "notice")
-        if lines := [f"  {row.file_path}: {row.notice}" for row in of_kind.take(_LINES_PER_WARNING)]:
-            logger.warning("%s (all are in %s):\n%s", heading, store.notices.path, "\n".join(lines))
+    example = F.min(F.concat_ws(": ", "file_path", "notice")).alias("example")
+    kinds = (
+        notices.groupBy("is_rejected", F.substring_index("notice", " ", 1).alias("name"))
+        .agg(F.count("*").alias("total"), example, F.collect_set("date").alias("dates"))
+        .collect()
+    )
+    if kinds:
+        store.notices.insert(notices, unique=True, dates={date for kind in kinds for date in kind.dates})
+    for is_rejected, name, total, first, _ in sorted(kinds, reverse=True):
+        heading = "Files rejected" if is_rejected else "Warnings"
+        logger.warning("%s for %s: %d, such as %s (all are in %s)", heading, name, total, first, store.notices.path)

@@ -1,6 +1,6 @@
 """Checks on delivered CSV files. Each restores the landing folder from its archive table and reads that."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.operators import snapshots, validation
@@ -21,19 +21,19 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_read_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that give no rows at all, and whether they are missing, empty or malformed."""
-    verdicts = validation.content_verdicts(*_parsed(spark, data_dir))
+    verdicts = validation.content_verdicts(*_parsed(spark, data_dir, keep=F.lit(False)))
     failures = verdicts.where(F.col("verdict").isin(*validation.READ_FAILURES))
     return failures.select("file_path", F.col("verdict").alias("reason"))
 
 
 def missing_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required columns that each file lacks."""
-    return validation.missing_columns(*_parsed(spark, data_dir))
+    return validation.missing_columns(*_parsed(spark, data_dir, keep=F.col("row_no") == 0))
 
 
 def bad_value_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell that cannot take its column's type, so that its file can be repaired."""
-    return validation.bad_cells(*_parsed(spark, data_dir))
+    return validation.bad_cells(*_parsed(spark, data_dir, keep=F.isnotnull("faults")))
 
 
 def source_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,24 +45,24 @@ def source_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file accepted or rejected whole, with the reason."""
-    return _validated(spark, data_dir).verdicts.select("file_path", "group_id", "verdict", "n_rows")
+    return _validated(spark, data_dir, keep=F.lit(False)).verdicts.select("file_path", "group_id", "verdict", "n_rows")
 
 
-def validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed readings: all rows of each valid file and none of an invalid one, which is reported."""
+def validated_ingest(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Typed readings: all rows of each valid file and none of an invalid one, which is reported to ``store``."""
     validated = _validated(spark, data_dir)
-    report_notices(Store.temporary(spark), validated.notices(), Scratch(spark))
+    report_notices(store or Store.temporary(spark), validated.notices(), Scratch(spark))
     return validated.readings().select("file_path", "row_no", *READING_COLUMNS)
 
 
 def missing_turbines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turbines that a group's file should hold but does not."""
-    return _validated(spark, data_dir).missing_turbines().drop("arrived_at")
+    return _validated(spark, data_dir, keep=F.lit(False)).missing_turbines().drop("arrived_at")
 
 
 def out_of_range_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foreign turbine ids for which files were rejected."""
-    return _validated(spark, data_dir).foreign_ids()
+    return _validated(spark, data_dir, keep=F.lit(False)).foreign_ids()
 
 
 def snapshot_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,22 +78,22 @@ def snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_ignored_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late, corrected and withdrawn readings in the snapshots, which the daily load never picks up."""
-    return snapshots.ignored_changes(_validated_snapshots(spark, data_dir))
+    return snapshots.ignored_changes(_validated_snapshots(spark, data_dir, all_days=True))
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> tuple[Delivery, DataFrame]:
+def _parsed(spark: SparkSession, data_dir: str, keep: Column) -> tuple[Delivery, DataFrame]:
     scratch = Scratch(spark)
     delivery = restore_landing(data_dir, scratch)
-    return delivery, validation.typed_lines(delivery, scratch)
+    return delivery, validation.typed_lines(delivery, scratch, keep=keep)
 
 
-def _validated(spark: SparkSession, data_dir: str) -> ValidatedFiles:
+def _validated(spark: SparkSession, data_dir: str, keep: Column | None = None) -> ValidatedFiles:
     scratch = Scratch(spark)
     groups = read_table(spark, data_dir, "turbine_groups")
-    return validation.validate(restore_landing(data_dir, scratch), groups, scratch)
+    return validation.validate(restore_landing(data_dir, scratch), groups, scratch, keep=keep)
 
 
-def _validated_snapshots(spark: SparkSession, data_dir: str) -> ValidatedFiles:
+def _validated_snapshots(spark: SparkSession, data_dir: str, all_days: bool = False) -> ValidatedFiles:
     scratch = Scratch(spark)
     groups = read_table(spark, data_dir, "turbine_groups")
-    return snapshots.validate_snapshots(restore_landing(data_dir, scratch, SNAPSHOTS), groups, scratch)
+    return snapshots.validate_snapshots(restore_landing(data_dir, scratch, SNAPSHOTS), groups, scratch, all_days=all_days)

@@ -3,11 +3,15 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gustline.functions.file_names import snapshot_date
 from gustline.operators.anomalies import TOTAL
 from gustline.plans.loads import LoadOptions, day_overview, load_feed, load_files, load_snapshots
 from gustline.plans.recovery import rehearse_restart
+from gustline.plans.restatement import restate
 from gustline.queries import TARGET_DATE
+from gustline.schema import TURBINE_DAY
 from gustline.sources.dataset import CORRECTIONS, EXPORTS, SNAPSHOTS, read_table, restore_landing, restore_store
 from gustline.sources.folders import Scratch
 from gustline.sources.store import Store
@@ -44,6 +48,17 @@ def backfill_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_overview(store)
 
 
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each snapshot of a backfill: whether it was loaded, what cleaning removed, and what it added to each table."""
+    store = restore_store(spark, data_dir)
+    groups = read_table(spark, data_dir, "turbine_groups")
+    with Scratch(spark) as scratch:
+        report = load_snapshots(store, restore_landing(data_dir, scratch, SNAPSHOTS), groups, LoadOptions(audit=True))
+    # A row of a snapshot's own day has a time, and a file with a row that lacks its turbine is rejected.
+    files = report.audit.drop("n_without_key").withColumnRenamed("n_rows", "n_day_rows")
+    return files.select("file_path", snapshot_date(F.col("file_path")).alias("target_date"), *files.columns[1:])
+
+
 def resume_stopped_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A snapshot load into empty tables that fails after writing its readings, and is started again."""
     store = Store.temporary(spark)
@@ -63,6 +78,19 @@ def load_raw_feed(
     return day_overview(store)
 
 
+def restate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded feed's days once the corrections have been applied to them, with their verdicts before and after."""
+    store = Store.temporary(spark)
+    load_feed(store, read_table(spark, data_dir, "raw_readings"))
+    groups = read_table(spark, data_dir, "turbine_groups")
+    with Scratch(spark) as scratch:
+        repaired = restate(store, restore_landing(data_dir, scratch, CORRECTIONS), groups, Scratch(spark).root)
+    before = store.anomalies.read().select(*TURBINE_DAY, F.col("is_anomaly").alias("was_anomaly"))
+    summaries, verdicts = repaired.summaries.read(), [F.isnotnull(n).alias(n) for n in ("was_anomaly", "is_anomaly")]
+    days = summaries.join(before, list(TURBINE_DAY), "left").join(repaired.anomalies.read(), list(TURBINE_DAY), "left")
+    return days.select(*TURBINE_DAY, *repaired.summaries.value_columns, *verdicts, *TOTAL.columns)
+
+
 def _load_archived(
     store: Store,
     data_dir: str,

@@ -6,9 +6,12 @@ from gustline.queries.common_sql import (
     CLEAN_DAYS,
     DAY_SCOPE,
     VALUES,
+    anomalies_of,
     cleaned,
+    complete_rows,
     days_of,
     first_per,
+    possible_rows,
 )
 from gustline.queries.files_sql import PARSED_FILES
 
@@ -19,15 +22,14 @@ _BY_ARRIVAL = "arrived_at, file_path"
 def runs_of(rows: str, order: str, scope: str = DAY_SCOPE, overwrites: str = "false") -> str:
     """The cleaned rows of each file, with the file's ``run`` number and whether it ``overwrites``."""
     return f"""
-    SELECT {_ROW}, dense_rank() OVER (ORDER BY {order}) AS run, {overwrites} AS overwrites
+    SELECT {_ROW}, dense_rank() OVER (ORDER BY {order}) AS run, {overwrites} AS overwrites, file_path
     FROM ({cleaned(rows, f"file_path, {scope}", "row_no")})"""
 
 
-def after_runs(runs: str, starts_empty: bool = False) -> str:
-    """The stored days once ``runs`` are done. No run here overwrites a day that an earlier one looked back on."""
-    offers = f"FROM runs UNION ALL SELECT {_ROW}, 0, false FROM stored_readings WHERE NOT {starts_empty}"
+def tables_after(runs: str, starts_empty: bool = False) -> str:
+    """What ``runs`` offer and store. No run here overwrites a day that an earlier one looked back on."""
+    offers = f"FROM runs UNION ALL SELECT {_ROW}, 0, false, NULL FROM stored_readings WHERE NOT {starts_empty}"
     return f"""
-    SELECT * FROM (
         WITH runs AS MATERIALIZED ({runs}
         ), readings AS MATERIALIZED (
             {first_per(offers, "turbine_id, ts", "CASE WHEN overwrites THEN -run ELSE run END")}
@@ -41,14 +43,20 @@ def after_runs(runs: str, starts_empty: bool = False) -> str:
             SELECT run, date, turbine_id, total_power_output, avg(past) AS hist_mean_daily_output,
                 stddev_samp(past) AS hist_std_daily_output
             FROM histories GROUP BY ALL
-        )
+        ), summary AS ({first_per("FROM run_days", "date, turbine_id", "run")}
+        ), anomaly AS ({first_per(f"FROM tested WHERE {IS_ANOMALY}", "date, turbine_id", "run")})"""
+
+
+def after_runs(runs: str, starts_empty: bool = False) -> str:
+    """The stored days once ``runs`` are done."""
+    return f"""
+    SELECT * FROM ({tables_after(runs, starts_empty)}
         SELECT date, turbine_id, summary.min_power_output, summary.max_power_output, summary.mean_power_output,
             kept.n_readings AS n_stored, kept.total_power_output AS stored_power,
             anomaly.run IS NOT NULL AS is_anomaly, anomaly.{ANOMALY_COLUMNS}
-        FROM ({first_per("FROM run_days", "date, turbine_id", "run")}) summary
+        FROM summary
         JOIN ({days_of("FROM readings")}) kept USING (date, turbine_id)
-        LEFT JOIN ({first_per(f"FROM tested WHERE {IS_ANOMALY}", "date, turbine_id", "run")}) anomaly
-            USING (date, turbine_id))"""
+        LEFT JOIN anomaly USING (date, turbine_id))"""
 
 
 _EXPORTS = "FROM accepted_rows WHERE file_path LIKE 'exports/%'"
@@ -73,4 +81,43 @@ BACKFILL_SNAPSHOTS = PARSED_FILES + after_runs(_SNAPSHOTS_BY_DATE)
 
 RESUME_STOPPED_BACKFILL = PARSED_FILES + after_runs(_SNAPSHOTS_BY_DATE, starts_empty=True)
 
-LOAD_RAW_FEED = after_runs(f"SELECT {_ROW}, 1 AS run, true AS overwrites FROM ({CLEAN_DAYS})")
+LOAD_RAW_FEED = after_runs(f"SELECT {_ROW}, 1 AS run, true AS overwrites, NULL FROM ({CLEAN_DAYS})")
+
+_PER_SNAPSHOT = ("FROM own_day_rows", f"file_path, {DAY_SCOPE}", "row_no")
+_COUNTED = {
+    "sent": "FROM own_day_rows",
+    "firsts": "SELECT DISTINCT file_path, turbine_id, ts FROM own_day_rows",
+    "complete": complete_rows(*_PER_SNAPSHOT),
+    "possible": possible_rows(*_PER_SNAPSHOT),
+    "n_clean": "FROM runs",
+    "n_new_readings": "FROM readings",
+    "n_new_summaries": "FROM summary JOIN (SELECT DISTINCT run, file_path FROM runs) USING (run)",
+    "n_new_anomalies": "FROM anomaly JOIN (SELECT DISTINCT run, file_path FROM runs) USING (run)",
+}
+_COUNTS = ", ".join(f"CASE WHEN verdict = 'accepted' THEN count(*) FILTER (kind = '{n}') END AS {n}" for n in _COUNTED)
+_ALL_COUNTED = " UNION ALL ".join(f"SELECT file_path, '{n}' AS kind FROM ({rows})" for n, rows in _COUNTED.items())
+
+LOAD_AUDIT = f"""{PARSED_FILES}
+SELECT file_path, snapshot_date AS target_date,
+    CASE WHEN verdict <> 'accepted' THEN verdict WHEN sent = 0 THEN 'no_data' ELSE 'loaded' END AS status,
+    sent AS n_day_rows, sent - firsts AS n_duplicates, firsts - complete AS n_incomplete,
+    complete - possible AS n_out_of_limits, possible - n_clean AS n_outliers,
+    n_clean, n_new_readings, n_new_summaries, n_new_anomalies
+FROM ({tables_after(_SNAPSHOTS_BY_DATE)}
+    SELECT file_path, snapshot_date, verdict, {_COUNTS}
+    FROM snapshots LEFT JOIN ({_ALL_COUNTED}) USING (file_path) GROUP BY file_path, snapshot_date, verdict)"""
+
+_CORRECTED = first_per(
+    f"""SELECT {_ROW}, run FROM ({runs_of(f"FROM accepted_rows WHERE {_IS_CORRECTION}", _BY_ARRIVAL)})
+    UNION ALL SELECT {_ROW}, 0 FROM ({CLEAN_DAYS})""",
+    "turbine_id, ts",
+    "run DESC",
+)
+
+RESTATE_HISTORY = f"""{PARSED_FILES}, final_days AS MATERIALIZED ({days_of(_CORRECTED)})
+SELECT date, turbine_id, min_power_output, max_power_output, mean_power_output,
+    earlier.is_anomaly IS NOT NULL AS was_anomaly, later.is_anomaly IS NOT NULL AS is_anomaly,
+    later.total_power_output, later.hist_mean_daily_output, later.hist_std_daily_output
+FROM final_days
+LEFT JOIN ({anomalies_of(days_of(CLEAN_DAYS))}) earlier USING (date, turbine_id)
+LEFT JOIN ({anomalies_of("FROM final_days")}) later USING (date, turbine_id)"""

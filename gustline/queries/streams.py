@@ -59,14 +59,8 @@ def stream_snapshots(spark: SparkSession, data_dir: str, window_days: int | None
         .withColumn("file_path", F.regexp_replace("file_path", "^snapshots/", ""))
     )
     scratch = Scratch(spark)
-    job = SnapshotIngest(
-        Store.temporary(spark),
-        scratch.root,
-        scratch.path("snapshots"),
-        read_table(spark, data_dir, "turbine_groups"),
-        LoadOptions(window_days),
-        arrival_log=archive,
-    )
+    groups, options = read_table(spark, data_dir, "turbine_groups"), LoadOptions(window_days)
+    job = SnapshotIngest(Store.temporary(spark), scratch.root, scratch.path("snapshots"), groups, options)
     replay_snapshots(job, archive)
     return job.read()
 

@@ -1,55 +1,60 @@
 """Read many CSV files at once, each by its own header, keeping every row's file and place.
 
-A file of ordinary size is one input row, which is split into lines where it is read: no shuffle. A large
-file is read in blocks by many tasks, and its header and line numbers are joined in afterwards.
+Tasks open the files by name and read them in byte ranges, so neither a file's size nor its name can change what
+comes of it, and nothing is listed twice. Most files are a single range. The ranges of a larger one are counted
+first, which tells each the number of its first line. No line is ever shuffled.
 """
 
-import re
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+import gzip
+import io
+import math
+import zlib
+from collections.abc import Iterator
+from functools import partial
+from typing import BinaryIO
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.csv_cells import has_open_quote, split_cells, split_lines
+from gustline.functions.csv_cells import has_open_quote, split_cells
 from gustline.schema import CSV_HEADERS
-from gustline.sources.delivery import Delivery, fetch_contents, relative_path
-from gustline.sources.folders import Scratch, escape_glob
+from gustline.sources.delivery import Delivery, open_root
 
 WHOLE_FILE_BYTES_SETTING = "spark.gustline.maxWholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
-# Paths that Spark's file sources pass over or cannot open. Files of ordinary size are opened by name instead.
-_UNSCANNABLE = r"(^|/)[._/]|:|\._COPYING_(/|$)"
-
-# Names that make Spark's text source unpack a file rather than read it in blocks.
-_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+_TASK_BYTES = 128 * 1024 * 1024
+_CHUNK_BYTES = 1024 * 1024
+_GZIP_MAGIC = b"\x1f\x8b"
+_BYTE_ORDER_MARK = "﻿".encode()
+_READ_ERRORS = (OSError, EOFError, zlib.error)
+_CHUNKS = "file_path string, header binary, first_row_no bigint, lines array<binary>"
+_CHUNK_SCHEMA = pa.schema(
+    {"file_path": pa.string(), "header": pa.binary(), "first_row_no": pa.int64(), "lines": pa.list_(pa.binary())}
+)
 
 
-def read_lines(delivery: Delivery, scratch: Scratch) -> DataFrame:
+def read_lines(delivery: Delivery) -> DataFrame:
     """One row per line: ``file_path``, ``row_no``, the five reading columns as text, and ``is_malformed``.
 
-    Row 0 is the header, where a column is null only if the file lacks it. Empty lines are not counted; a
-    file with nothing else gives one row whose ``row_no`` is null. A file that cannot be read gives no row.
+    Row 0 is the header, where a column is null only if the file lacks it. Empty lines are not counted. Gzip is
+    known by its first bytes, whatever the name. Where any part of a file cannot be read or unpacked, the file
+    gives one more row whose ``row_no`` is null.
     """
-    spark = delivery.files.sparkSession
-    whole_bytes = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    is_unscannable = F.col("file_path").rlike(_UNSCANNABLE)
-    any_large, any_unscannable = delivery.files.agg(F.max("n_bytes") > whole_bytes, F.max(is_unscannable)).first()
-
-    parts = [_split_files(_small_files(delivery, whole_bytes).where(~is_unscannable))]
-    if any_large:
-        parts.append(_large_file_lines(delivery, whole_bytes, scratch))
-    if any_unscannable:
-        fits_a_task = F.col("n_bytes") <= max(whole_bytes, DEFAULT_WHOLE_FILE_BYTES)
-        parts.append(_split_files(fetch_contents(delivery.where(is_unscannable & fits_a_task))))
-
+    read = partial(_read_ranges, root=delivery.root)
     line, cells = F.col("line"), F.col("cells")
     return (
-        reduce(DataFrame.unionByName, parts)
+        _ranges(delivery)
+        .mapInArrow(read, _CHUNKS)
+        .withColumn("layout", _layout(F.col("header").cast("string")))
+        .select("file_path", "layout", "first_row_no", F.posexplode_outer("lines").alias("place", "line"))
+        .withColumn("line", line.cast("string"))
         .withColumn("cells", split_cells(line))
         .select(
             "file_path",
-            F.col("row_no").cast("bigint"),
+            (F.col("first_row_no") + F.col("place")).alias("row_no"),
             *[F.nullif(F.get(cells, f"layout.{name}"), F.lit("")).alias(name) for name in CSV_HEADERS],
             (has_open_quote(line) | (F.array_size(cells) > F.col("layout.width"))).alias("is_malformed"),
         )
@@ -60,60 +65,85 @@ def _layout(header: Column) -> Column:
     """How many cells a header has, and where each reading column first stands in it (-1 if nowhere)."""
     names = split_cells(header)
     places = [(F.array_position(names, title) - 1).cast("int").alias(n) for n, title in CSV_HEADERS.items()]
-    return F.struct(F.array_size(names).alias("width"), *places).alias("layout")
-
+    return F.struct(F.array_size(names).alias("width"), *places)
 
-def _scan(reader: DataFrameReader, delivery: Delivery) -> DataFrame:
-    start = len(delivery.root) + 1
-    paths = [escape_glob(path) for path in delivery.scan_paths if not re.search(_UNSCANNABLE, path[start:])]
-    return reader.options(recursiveFileLookup=True, ignoreMissingFiles=True).load(paths)
 
-
-def _small_files(delivery: Delivery, whole_bytes: int) -> DataFrame:
-    reader = delivery.files.sparkSession.read.format("binaryFile").option("ignoreCorruptFiles", True)
-    files = _scan(reader, delivery).where(F.col("length") <= whole_bytes)
-    return files.select(relative_path(delivery.root, F.col("path")).alias("file_path"), "content")
-
-
-def _split_files(files: DataFrame) -> DataFrame:
-    return (
-        files.select("file_path", split_lines(F.col("content").cast("string")).alias("lines"))
-        .withColumn("layout", _layout(F.get("lines", 0)))
-        .select("file_path", "layout", F.posexplode_outer("lines").alias("row_no", "line"))
-    )
-
-
-def _large_file_lines(delivery: Delivery, whole_bytes: int, scratch: Scratch) -> DataFrame:
-    """A read error fails the job here: passing over one block would accept part of a file as all of it."""
-    reader = delivery.files.sparkSession.read.format("text").option("lineSep", "\n")
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    has_blocks = (F.col("n_bytes") > whole_bytes) & ~F.col("file_path").rlike(f"{_UNSCANNABLE}|{_COMPRESSED}")
-    # Serial numbers rise by one from line to line of a block. Staging fixes them for both readers below.
-    lines = scratch.stage(
-        _scan(reader, delivery)
-        .select(
-            relative_path(delivery.root, path).alias("file_path"),
-            F.col("_metadata.file_size").alias("n_bytes"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-        )
-        .where(has_blocks & (F.col("line") != ""))
-        .withColumn("serial", F.monotonically_increasing_id())
-    )
-    so_far = Window.partitionBy("file_path").orderBy("block")
-    blocks = scratch.stage(
-        lines.groupBy("file_path", "block")
-        .agg(F.count("*").alias("n"), F.min("serial").alias("start"), F.min_by("line", "serial").alias("top"))
-        .select(
-            "file_path",
-            "block",
-            F.first("top").over(so_far).alias("header"),
-            (F.sum("n").over(so_far) - F.col("n") - F.col("start")).alias("shift"),
+def _ranges(delivery: Delivery) -> DataFrame:
+    """``file_path``, ``start``, ``end`` (null for a file's last range) and ``first_row_no``, dealt out to tasks."""
+    spark = delivery.files.sparkSession
+    step = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+    size, start = F.col("n_bytes"), F.col("start")
+    files = delivery.files.where(size > 0)
+    largest, total = (value or 0 for value in files.agg(F.max(size), F.sum(size)).first())
+    tasks = max(min(spark.sparkContext.defaultParallelism, total // _CHUNK_BYTES + 1), math.ceil(total / _TASK_BYTES))
+
+    ranges = files.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(step))))
+    ranges = ranges.select("file_path", start, F.when(start + step < size, start + step).alias("end"))
+    numbered = ranges.withColumn("first_row_no", F.lit(0).cast("bigint"))
+    if largest > step:
+        count = partial(_count_ranges, root=delivery.root)
+        counted = ranges.repartition(tasks, "file_path", start).mapInArrow(
+            count, "file_path string, start bigint, end bigint, n_lines bigint"
         )
-        .select("file_path", "block", "shift", _layout(F.col("header")))
-    )
-    numbered = lines.join(blocks, ["file_path", "block"]).select(
-        "file_path", "layout", (F.col("serial") + F.col("shift")).alias("row_no"), "line"
-    )
-    blank = delivery.files.where(has_blocks).join(blocks, "file_path", "left_anti")
-    return numbered.unionByName(blank.select("file_path"), allowMissingColumns=True)
+        so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy(start))
+        numbered = counted.withColumn("first_row_no", so_far - F.col("n_lines"))
+    return numbered.repartition(tasks, "file_path", start)
+
+
+def _line_chunks(file: BinaryIO, start: int, end: int | None, chunk_bytes: int) -> Iterator[list[bytes]]:
+    """The non-empty lines that start in a range, without byte-order mark and without their LF or CRLF."""
+    file.seek(max(start - 1, 0))
+    if start:
+        file.readline()
+    stop = math.inf if end is None else end
+    while (at := file.tell()) < stop and (data := file.read(min(chunk_bytes, stop - at))):
+        data += b"" if data.endswith(b"\n") else file.readline()
+        unmarked = data if at else data.removeprefix(_BYTE_ORDER_MARK)
+        if lines := list(filter(None, unmarked.replace(b"\r\n", b"\n").split(b"\n"))):
+            yield lines
+
+
+def _chunks_of(file_system: fs.FileSystem, base: str, span: dict) -> Iterator[tuple[bytes, list[bytes]]]:
+    """The lines of one range, with their file's header. An archive cannot be cut, so its first range is all of it."""
+    with io.BufferedReader(file_system.open_input_file(f"{base}/{span['file_path']}")) as stored:
+        file, start, end = stored, span["start"], span["end"]
+        if stored.peek().startswith(_GZIP_MAGIC):
+            if start:
+                return
+            file, end = gzip.GzipFile(fileobj=stored, mode="rb"), None
+        header = next(_line_chunks(file, 0, None, 1), [None])[0]
+        for lines in _line_chunks(file, start, end, _CHUNK_BYTES):
+            yield header, lines
+
+
+def _count_ranges(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    file_system, base = open_root(root)
+
+    def count(span: dict) -> int | None:
+        try:
+            return 0 if span["end"] is None else sum(len(lines) for _, lines in _chunks_of(file_system, base, span))
+        except _READ_ERRORS:
+            return None
+
+    for batch in batches:
+        yield batch.append_column("n_lines", pa.array(map(count, batch.to_pylist()), pa.int64()))
+
+
+def _read_ranges(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    file_system, base = open_root(root)
+
+    def read(span: dict) -> Iterator[dict]:
+        failure, row_no = {"file_path": span["file_path"]}, span["first_row_no"]
+        if row_no is None:
+            yield failure
+            return
+        try:
+            for header, lines in _chunks_of(file_system, base, span):
+                yield {"file_path": span["file_path"], "header": header, "first_row_no": row_no, "lines": lines}
+                row_no += len(lines)
+        except _READ_ERRORS:
+            yield failure
+
+    for batch in batches:
+        for span in batch.to_pylist():
+            yield from (pa.RecordBatch.from_pylist([chunk], _CHUNK_SCHEMA) for chunk in read(span))

@@ -14,7 +14,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.sources.folders import Scratch, exists, make_folder, qualified
+from gustline.sources.folders import Scratch, make_folder, qualified
 
 FILES_SCHEMA = "file_path string, arrived_at timestamp_ntz, n_bytes bigint"
 _LISTING_SCHEMA = pa.schema(
@@ -29,61 +29,51 @@ class Delivery:
 
     ``files`` has a row for each: ``file_path`` relative to the root, ``arrived_at``, and ``n_bytes``, which
     is null if the file is not there. Spark's own listing would leave out absent and zero-byte files, and
-    those need a verdict too. ``scan_paths`` are the existing files or folders that hold them all.
+    those need a verdict too.
     """
 
     root: str
     files: DataFrame
-    scan_paths: tuple[str, ...]
 
     def where(self, condition: Column) -> Self:
         return replace(self, files=self.files.where(condition))
 
 
-def find_files(spark: SparkSession, paths: Sequence[str], scratch: Scratch) -> Delivery:
-    """The named files, and all files under the named folders. Each arrived when it was last modified."""
+def find_files(spark: SparkSession, paths: Sequence[str], scratch: Scratch, with_folder: bool = False) -> Delivery:
+    """The named files, and all under the named folders but markers and unfinished uploads (``_*`` and ``.*``).
+
+    Each arrived when it was last modified. With ``with_folder``, the path of a named CSV file includes its folder,
+    as it would if the folder had been named.
+    """
     if isinstance(paths, str) or not paths:
         raise ValueError("expected a list of one or more files or folders")
     full_paths = sorted({qualified(spark, path) for path in paths})
-    root = posixpath.commonprefix([f"{posixpath.dirname(path)}/" for path in full_paths]).rpartition("/")[0]
+    shown = [posixpath.dirname(path) if with_folder and path.endswith(".csv") else path for path in full_paths]
+    root = posixpath.commonprefix([f"{posixpath.dirname(path)}/" for path in shown]).rpartition("/")[0]
     named = spark.createDataFrame([(path[len(root) + 1 :],) for path in full_paths], "file_path string")
-    schema = f"{FILES_SCHEMA}, is_folder boolean"
-    # One level is opened first, so that the subfolders of a single large folder are listed in parallel.
-    entries = (
-        named.mapInArrow(partial(_open_folders, root=root, recursive=False), schema)
-        .repartition(spark.sparkContext.defaultParallelism, "file_path")
-        .mapInArrow(partial(_open_folders, root=root, recursive=True), schema)
-    )
-    files = scratch.stage(entries.where(~F.col("is_folder")).drop("is_folder").dropDuplicates(["file_path"]))
-    return Delivery(root, files, tuple(path for path in _outermost(full_paths) if exists(spark, path)))
+    return Delivery(root, scratch.stage(_listed(named, root, skipped=("/_", "/.")).dropDuplicates(["file_path"])))
 
 
-def unpack_archive(archive: DataFrame, folder: str, scratch: Scratch) -> Delivery:
-    """Restore a landing folder from its archive table of ``file_path, arrived_at, csv_text``.
+def list_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under the qualified folder ``root``, whatever its name, in the columns of ``Delivery.files``."""
+    itself = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
+    return _listed(itself, root, skipped=()).where(F.isnotnull("n_bytes"))
 
-    Executors write the files, each text unchanged, and never over a file that is already there. A null text
-    is a file that was announced but never came.
+
+def unpack_archive(archive: DataFrame, folder: str, scratch: Scratch, content: str = "csv_text") -> Delivery:
+    """Restore a landing folder from its archive table of ``file_path``, ``arrived_at`` and text or binary ``content``.
+
+    Executors write the files, each unchanged, and never over a file that is already there. A null content is a
+    file that was announced but never came.
     """
     spark = archive.sparkSession
     root = qualified(spark, folder)
     make_folder(spark, root)
-    contents = archive.select("file_path", "arrived_at", F.col("csv_text").cast("binary").alias("content"))
-    files = scratch.stage(contents.mapInArrow(partial(_write_files, root=root), FILES_SCHEMA))
-    return Delivery(root, files, (root,))
-
-
-def fetch_contents(delivery: Delivery) -> DataFrame:
-    """``file_path`` and ``content`` of the files that can be read, each opened by name inside a task."""
-    paths = delivery.files.select("file_path")
-    spread = paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "file_path")
-    return spread.mapInArrow(partial(_read_files, root=delivery.root), "file_path string, content binary")
+    contents = archive.select("file_path", "arrived_at", F.col(content).cast("binary").alias("content"))
+    return Delivery(root, scratch.stage(contents.mapInArrow(partial(_write_files, root=root), FILES_SCHEMA)))
 
 
-def relative_path(root: str, path: Column) -> Column:
-    return F.substr(path, F.lit(len(root) + 2))
-
-
-def _open_root(root: str) -> tuple[fs.FileSystem, str]:
+def open_root(root: str) -> tuple[fs.FileSystem, str]:
     """The file system of a qualified folder, for use inside tasks, and the folder's path within it."""
     scheme, _, location = root.partition(":")
     if scheme == "file":
@@ -91,18 +81,22 @@ def _open_root(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}")
 
 
-def _outermost(paths: Sequence[str]) -> list[str]:
-    """The paths that lie within no other, so that no file is scanned twice."""
-    kept: list[str] = []
-    for path in sorted(paths, key=lambda path: path.split("/")):
-        if not kept or not path.startswith(f"{kept[-1]}/"):
-            kept.append(path)
-    return kept
+def _listed(named: DataFrame, root: str, skipped: Sequence[str]) -> DataFrame:
+    schema, opening = f"{FILES_SCHEMA}, is_folder boolean", partial(_open_folders, root=root, skipped=skipped)
+    # One level is opened first, so that the subfolders of a single large folder are listed in parallel.
+    entries = (
+        named.mapInArrow(partial(opening, recursive=False), schema)
+        .repartition(named.sparkSession.sparkContext.defaultParallelism, "file_path")
+        .mapInArrow(partial(opening, recursive=True), schema)
+    )
+    return entries.where(~F.col("is_folder")).drop("is_folder")
 
 
-def _open_folders(batches: Iterator[pa.RecordBatch], root: str, recursive: bool) -> Iterator[pa.RecordBatch]:
-    """Replace each folder by what is in it, save markers and unfinished uploads (``_*`` and ``.*``)."""
-    file_system, base = _open_root(root)
+def _open_folders(
+    batches: Iterator[pa.RecordBatch], root: str, skipped: Sequence[str], recursive: bool
+) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by what is in it, save the paths that hold one of the ``skipped`` marks."""
+    file_system, base = open_root(root)
 
     def entry(info: fs.FileInfo) -> dict:
         return {
@@ -113,31 +107,19 @@ def _open_folders(batches: Iterator[pa.RecordBatch], root: str, recursive: bool)
         }
 
     def opened(row: dict) -> list[dict]:
-        path = f"{base}/{row['file_path']}"
+        path = f"{base}/{row['file_path']}".rstrip("/")
         row = row if "is_folder" in row else entry(file_system.get_file_info(path))
         if not row["is_folder"]:
             return [row]
         inside = file_system.get_file_info(fs.FileSelector(path, recursive=recursive))
-        return [entry(i) for i in inside if not any(mark in i.path[len(path) :] for mark in ("/_", "/."))]
+        return [entry(i) for i in inside if not any(mark in i.path[len(path) :] for mark in skipped)]
 
     for batch in batches:
         yield pa.RecordBatch.from_pylist([e for row in batch.to_pylist() for e in opened(row)], _LISTING_SCHEMA)
 
 
-def _read_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    file_system, base = _open_root(root)
-    for batch in batches:
-        for file_path in batch["file_path"].to_pylist():
-            try:
-                with file_system.open_input_file(f"{base}/{file_path}") as file:
-                    content = file.read()
-            except OSError:
-                continue
-            yield pa.record_batch({"file_path": [file_path], "content": [content]})
-
-
 def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    file_system, base = _open_root(root)
+    file_system, base = open_root(root)
 
     def write(file_path: str, content: pa.BinaryScalar) -> int | None:
         if ".." in file_path.split("/"):

@@ -3,14 +3,16 @@
 Writes only ever add files. New keys go under ``layer=first``; an upsert that changes a stored row adds the
 new values under ``layer=corrected``, and reading prefers the latest of those. So a write costs as much as
 the rows it changes, not the dates it touches, and a stop at any point loses no stored row: running the same
-write again adds what is still lacking. A table takes one writer at a time.
+write again adds what is still lacking. Files are sorted by key, so that a scan for some turbines skips
+the others. A table takes one writer at a time.
 """
 
 import datetime
 import logging
 import secrets
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +31,8 @@ _FIRST, _CORRECTED = "first", "corrected"
 # always 0, that would include the leftovers of a killed write, and so store their rows a second time.
 _ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 
-# The keys of a write with at most this many rows are broadcast, which comes to a few megabytes.
-_SMALL_WRITE_ROWS = 200_000
+# The keys of a footprint with at most this many rows are broadcast, which comes to a few megabytes.
+SMALL_FOOTPRINT_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,41 @@ def dates_of(rows: DataFrame) -> set[datetime.date]:
     return set(rows.agg(F.collect_set("date")).first()[0])
 
 
+@dataclass(frozen=True)
+class Footprint:
+    """Where some rows lie in a table: their ``dates``, the range of their turbine ids, and ``n_keys`` rows of ``keys``.
+
+    It stands wherever a table takes dates, and keeps the work on other turbines' rows down to skipping them.
+    """
+
+    keys: DataFrame
+    dates: Dates
+    n_keys: int
+    lowest_id: int | None = None
+    highest_id: int | None = None
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> Self:
+        """``keys`` has ``date`` and any other key columns."""
+        ids = [F.min("turbine_id"), F.max("turbine_id")] if "turbine_id" in keys.columns else []
+        return cls(keys, *keys.agg(F.collect_set("date"), F.count("*"), *ids).first())
+
+    def turbines_on(self, dates: Dates) -> Self:
+        """The same turbines on other dates."""
+        return replace(self, keys=self.keys.select("turbine_id"), dates=dates)
+
+    def narrow(self, stored: DataFrame) -> DataFrame:
+        """The rows with these keys, picked out during the scan. If the keys are many, some other rows remain."""
+        if self.lowest_id is not None:
+            stored = stored.where(F.col("turbine_id").between(self.lowest_id, self.highest_id))
+        if self.n_keys > SMALL_FOOTPRINT_ROWS:
+            return stored
+        return stored.join(F.broadcast(self.keys), self.keys.columns, "left_semi").select(stored.columns)
+
+
+Extent = Dates | Footprint | None
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimiser knows to be empty, so that joins with it cost nothing."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
@@ -79,12 +116,22 @@ class KeyedTable:
     def dates(self) -> set[datetime.date]:
         return self._dates_in(_FIRST)
 
-    def read(self, dates: Dates | None = None) -> DataFrame:
+    def corrected_dates(self) -> set[datetime.date]:
+        """The dates whose reading takes a join, until they are compacted."""
+        return self._dates_in(_CORRECTED)
+
+    def compact_into(self, path: str, dates: Dates | None = None) -> Self:
+        """Copy the current rows, of ``dates`` only if given, to a table that has one plain row per key."""
+        copy = replace(self, path=path)
+        copy.insert(self.read(dates), unique=True, dates=self._dates_in(_FIRST, dates))
+        return copy
+
+    def read(self, dates: Extent = None) -> DataFrame:
         """The current rows, of ``dates`` only if given. The folders of other dates are not even listed."""
         return self._current(dates).drop("revision")
 
     def insert(
-        self, rows: DataFrame, order: Sequence[str] = (), *, unique: bool = False, dates: Dates | None = None
+        self, rows: DataFrame, order: Sequence[str] = (), *, unique: bool = False, dates: Extent = None
     ) -> WriteCounts:
         """Add the rows whose key is new. Stored rows win, and among repeats the first in ``order``.
 
@@ -94,17 +141,17 @@ class KeyedTable:
         return self._write(rows, order, unique, dates, overwrite=False)
 
     def upsert(
-        self, rows: DataFrame, order: Sequence[str] = (), *, unique: bool = False, dates: Dates | None = None
+        self, rows: DataFrame, order: Sequence[str] = (), *, unique: bool = False, dates: Extent = None
     ) -> WriteCounts:
         """As :meth:`insert`, but new values replace stored ones, and among repeats the last in ``order``."""
         return self._write(rows, order, unique, dates, overwrite=True)
 
-    def _write(
-        self, rows: DataFrame, order: Sequence[str], unique: bool, dates: Dates | None, overwrite: bool
-    ) -> WriteCounts:
+    def _write(self, rows: DataFrame, order: Sequence[str], unique: bool, dates: Extent, overwrite: bool) -> WriteCounts:
         self.create()
         offered = self._storable(rows)
-        stored = self._stored_near(offered, dates, with_corrections=overwrite)
+        if dates is None and self.dates():
+            dates = Footprint.of(offered.select(*self.key))
+        stored = self._current(dates, with_corrections=overwrite)
         if not unique:
             offered = self._one_per_key(offered, order, F.max if overwrite else F.min)
 
@@ -131,15 +178,6 @@ class KeyedTable:
         required = [field.name for field in self.schema if field.name in self.key or not field.nullable]
         return typed.dropna(subset=required)
 
-    def _stored_near(self, offered: DataFrame, dates: Dates | None, with_corrections: bool) -> DataFrame:
-        """The stored rows that ``offered`` could meet. A small write picks them out during the scan, unshuffled."""
-        held, is_small = self.dates(), False
-        if held and dates is None:
-            dates, is_small = offered.agg(F.collect_set("date"), F.count("*") <= _SMALL_WRITE_ROWS).first()
-        touched = held.intersection(dates or ())
-        stored = self._current(touched) if with_corrections else self._layer(_FIRST, touched)
-        return stored.join(F.broadcast(offered.select(*self.key)), [*self.key], "left_semi") if is_small else stored
-
     def _append(self, rows: DataFrame) -> tuple[int, int]:
         """Write the rows that have a ``layer``, and count all rows and the new ones.
 
@@ -151,6 +189,7 @@ class KeyedTable:
             rows.hint("rebalance", "date")
             .observe(seen, F.count("*").alias("n_keys"), F.count_if(F.col("revision") == 0).alias("n_new"))
             .where(F.isnotnull("layer"))
+            .sortWithinPartitions("layer", *self.key)
             .write.partitionBy("layer", "date")
             .option(_ATTEMPT_SETTING, secrets.randbits(31))
             .parquet(self.path, mode="append")
@@ -163,16 +202,19 @@ class KeyedTable:
         # This aggregation sorts, which goes fastest with the most varied column of the key in front.
         return rows.groupBy(*reversed(self.key)).agg(chosen.alias("values")).select(*self.key, "values.*")
 
-    def _current(self, dates: Dates | None) -> DataFrame:
+    def _current(self, extent: Extent, with_corrections: bool = True) -> DataFrame:
         """Only dates with corrections go through a join; all others are a plain scan."""
-        corrected_dates = self._dates_in(_CORRECTED, dates)
-        untouched = self._layer(_FIRST, self._dates_in(_FIRST, dates) - corrected_dates)
+        footprint = extent if isinstance(extent, Footprint) else None
+        dates = footprint.dates if footprint else extent
+        corrected_dates = self._dates_in(_CORRECTED, dates) if with_corrections else set()
+        untouched = self._layer(_FIRST, self._dates_in(_FIRST, dates) - corrected_dates, footprint)
         if not corrected_dates:
             return untouched
         version = F.struct("revision", *self.value_columns)
-        newest = self._layer(_CORRECTED, corrected_dates).groupBy(*self.key).agg(F.max(version).alias("newest"))
+        corrections = self._layer(_CORRECTED, corrected_dates, footprint)
+        newest = corrections.groupBy(*self.key).agg(F.max(version).alias("newest"))
         corrected = (
-            self._layer(_FIRST, corrected_dates)
+            self._layer(_FIRST, corrected_dates, footprint)
             .join(newest, [*self.key], "left")
             .withColumn("newest", F.coalesce("newest", version))
         )
@@ -183,11 +225,12 @@ class KeyedTable:
         found = {datetime.date.fromisoformat(n.removeprefix("date=")) for n in names if n.startswith("date=")}
         return found if among is None else found.intersection(among)
 
-    def _layer(self, layer: str, dates: Dates) -> DataFrame:
+    def _layer(self, layer: str, dates: Dates, footprint: Footprint | None) -> DataFrame:
         """The rows of ``dates``, all of which the layer must have."""
         schema = StructType([*self.schema, StructField("revision", IntegerType())])
         base = f"{self.path}/layer={layer}"
         folders = [escape_glob(f"{base}/date={date}") for date in sorted(dates)]
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*folders).select(schema.names)
+        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*folders).select(schema.names)
+        return footprint.narrow(rows) if footprint else rows

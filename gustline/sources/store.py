@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from gustline.schema import SENSOR_SCHEMA, TURBINE_DAY
 from gustline.sources.folders import Scratch
-from gustline.sources.keyed_table import Dates, KeyedTable, WriteCounts
+from gustline.sources.keyed_table import Dates, Extent, KeyedTable, WriteCounts
 
 # The ``source`` of readings that came from no file.
 FEED_SOURCE = "feed"
@@ -72,7 +72,7 @@ class Store:
         *,
         update_existing: bool = False,
         unique: bool = False,
-        dates: Dates | None = None,
+        dates: Extent = None,
     ) -> WriteCounts:
         """Insert or upsert readings as :class:`KeyedTable` does, deriving the columns that they lack."""
         source = F.col("source") if "source" in readings.columns else F.lit(FEED_SOURCE)
@@ -80,11 +80,11 @@ class Store:
         write = self.readings.upsert if update_existing else self.readings.insert
         return write(rows, order, unique=unique, dates=dates)
 
-    def compact_into(self, root: str) -> Self:
-        """Copy the current rows to a new store, which has few files and no corrections to merge."""
+    def compact_into(self, root: str, dates: Dates | None = None) -> Self:
+        """Copy the current rows, of ``dates`` only if given, to a new store with few files and no corrections."""
         copy = self.open(self.spark, root)
         for name, table in vars(self).items():
-            getattr(copy, name).insert(table.read(), unique=True)
+            table.compact_into(getattr(copy, name).path, dates)
         return copy
 
 

@@ -14,7 +14,8 @@ from gustline.operators.summaries import SUMMARY_COLUMNS, between_dates, daily_t
 from gustline.plans.loads import LoadOptions
 from gustline.schema import TURBINE_DAY
 from gustline.sources.editions import Editions
-from gustline.sources.keyed_table import KeyedTable, dates_of
+from gustline.sources.folders import Scratch
+from gustline.sources.keyed_table import Footprint, KeyedTable
 from gustline.sources.store import history_dates
 from gustline.streaming.job import StreamJob
 from gustline.streaming.readings import placed, sequenced_table
@@ -23,8 +24,8 @@ from gustline.streaming.readings import placed, sequenced_table
 class RunningSummaries(StreamJob):
     """Keep each turbine-day's summary and total current, however late its readings come.
 
-    Only the first copy of a reading counts. The days that a batch touches are summed up afresh from those
-    copies rather than added to, which is what makes a repeated batch harmless.
+    Only the first copy of a reading counts. The turbine-days that a batch touches are summed up afresh from
+    those copies rather than added to, which is what makes a repeated batch harmless.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -35,16 +36,20 @@ class RunningSummaries(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = placed(batch)
-        dates = dates_of(rows)
-        self._first_copies.insert(rows, FEED_ORDER)
-        summaries = (
-            self._first_copies.read(dates)
+        with Scratch(self.spark) as scratch:
+            touched = Footprint.of(scratch.stage(rows.select(*TURBINE_DAY).distinct()))
+            self._first_copies.insert(rows, FEED_ORDER, dates=touched)
+            self.table.upsert(self.summaries_of(touched), unique=True, dates=touched)
+
+    def summaries_of(self, days: Footprint) -> DataFrame:
+        """The summaries of some turbine-days, worked out from the readings so far."""
+        return (
+            self._first_copies.read(days)
             .where(has_usable_power())
             .groupBy(*TURBINE_DAY)
             .agg(F.count("*").alias("n_readings"), *spread_of("power_output"), total_power())
-            .join(rows.select(*TURBINE_DAY).distinct(), list(TURBINE_DAY), "left_semi")
+            .join(days.keys, list(TURBINE_DAY), "left_semi")
         )
-        self.table.upsert(summaries, unique=True, dates=dates)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -14,7 +14,7 @@ from gustline.operators.slices import number_rows
 from gustline.sources.delivery import unpack_archive
 from gustline.sources.folders import Scratch, make_folder
 from gustline.streaming.job import StreamJob, read_feed
-from gustline.streaming.snapshots import FILES_PER_BATCH, SnapshotIngest
+from gustline.streaming.snapshots import SnapshotIngest
 
 PARTS = 3
 
@@ -28,17 +28,19 @@ def replay_feed(job: StreamJob, feed: DataFrame, order: str = "ingest_seq", part
 
 
 def replay_snapshots(job: SnapshotIngest, archive: DataFrame, parts: int = PARTS) -> None:
-    """Land archived files for ``job`` in their order of arrival, no more at a time than make one batch."""
+    """Land archived files for ``job`` in their order of arrival, and log each arrival as it happens."""
     make_folder(job.spark, job.landing)
-    n_files = archive.count()
-    size = min(max(math.ceil(n_files / parts), 1), FILES_PER_BATCH)
+    size = max(math.ceil(archive.count() / parts), 1)
     queue = number_rows(archive, [F.col("arrived_at"), F.col("file_path")], "place")
+    own_log = job.arrival_log
     with Scratch(job.spark) as scratch:
         waiting = scratch.stage(queue.withColumn("part", F.floor((F.col("place") - 1) / size)), ["part"])
-        for part in range(math.ceil(n_files / size)):
-            unpack_archive(waiting.where(F.col("part") == part), job.landing, scratch)
-            job.catch_up(job.watch())
-    job.report_unseen()
+        try:
+            for part in range(parts):
+                job.arrival_log = unpack_archive(waiting.where(F.col("part") == part), job.landing, scratch).files
+                job.catch_up(job.watch())
+        finally:
+            job.arrival_log = own_log
 
 
 def _split(rows: DataFrame, order: str, parts: int) -> Iterator[DataFrame]:

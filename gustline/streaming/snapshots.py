@@ -1,26 +1,34 @@
-"""Load daily snapshots as they land."""
+"""Load daily snapshots as they land.
+
+Spark's file source would cut batches by modification time, pass over zero-byte files and some folder names, and
+keep every path it has seen in memory. So the stream only supplies numbered triggers and their checkpoint. At each
+trigger, tasks list the landing folder, and the files that the job's ledger does not yet have become the batch.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gustline.functions.file_names import folder_path, snapshot_date
-from gustline.functions.times import utc_time
-from gustline.operators.validation import contentless_notices
+from gustline.functions.file_names import snapshot_date
 from gustline.plans.loads import LoadOptions, day_overview, load_snapshots
-from gustline.plans.notices import report_notices
-from gustline.sources.delivery import FILES_SCHEMA, Delivery, find_files, relative_path
-from gustline.sources.folders import Scratch, escape_glob, qualified
+from gustline.sources.delivery import FILES_SCHEMA, Delivery, list_folder
+from gustline.sources.folders import Scratch, qualified
+from gustline.sources.keyed_table import KeyedTable
 from gustline.sources.store import Store
 from gustline.streaming.job import StreamJob
 
-FILES_PER_BATCH = 10_000
+# A file that was absent (state -1) or had no bytes (0) is taken up again once it has content (1).
+_IDENTITY = ["file_path", "state"]
+_LEDGER_SCHEMA = f"date date, {FILES_SCHEMA}, state int, batch_id bigint"
 
 
 class SnapshotIngest(StreamJob):
     """Watch ``landing`` for ``FOLDER/YYYY-MM-DD.csv``, and load each file's day in the order of arrival.
 
     A day is tested against what came before it, and not again when older days follow. A file arrived when it
-    was last modified, unless ``arrival_log`` (``file_path`` within the folder, ``arrived_at``) knows better.
+    was last modified, unless ``arrival_log`` (``file_path`` within the folder, ``arrived_at``) knows better; a
+    logged file that is not there is reported. A batch takes all waiting files, or the ``files_per_batch`` that
+    came first, and the result is the same either way.
     """
 
     def __init__(
@@ -31,6 +39,7 @@ class SnapshotIngest(StreamJob):
         groups: DataFrame,
         options: LoadOptions = LoadOptions(),
         arrival_log: DataFrame | None = None,
+        files_per_batch: int | None = None,
     ) -> None:
         super().__init__(store.spark, folder)
         self.store = store
@@ -38,46 +47,44 @@ class SnapshotIngest(StreamJob):
         self.groups = groups
         self.options = options
         self.arrival_log = arrival_log
+        self.files_per_batch = files_per_batch
+        self._ledger = KeyedTable(self.spark, f"{folder}/ledger", StructType.fromDDL(_LEDGER_SCHEMA), ("date", *_IDENTITY))
+        self._is_behind = False
 
-    def watch(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The stream of landed files. Their contents are read batch by batch, so they may have any size."""
-        files = (
-            self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(recursiveFileLookup=True, pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch)
-            # By default Spark passes over a file that is a week older than the newest, as a copied one may be.
-            .option("maxFileAge", "36500d")
-            .load(escape_glob(self.landing))
-        )
-        return files.select(
-            relative_path(self.landing, F.col("path")).alias("file_path"),
-            utc_time(F.col("modificationTime")).alias("arrived_at"),
-            F.col("length").alias("n_bytes"),
-        )
+    def watch(self) -> DataFrame:
+        """The stream of triggers at which the folder is looked through."""
+        return self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Only names are collected, and no more of them than `files_per_batch`.
-        files = self._snapshots_among(batch, "left").toArrow()
-        if files.num_rows:
-            paths = tuple(f"{self.landing}/{path}" for path in files["file_path"].to_pylist())
-            delivery = Delivery(self.landing, self.spark.createDataFrame(files, FILES_SCHEMA), paths)
-            load_snapshots(self.store, delivery, self.groups, self.options, in_arrival_order=True)
+    def catch_up(self, stream: DataFrame) -> None:
+        super().catch_up(stream)
+        while self._is_behind:
+            super().catch_up(stream)
 
-    def report_unseen(self) -> None:
-        """Report the snapshots that no batch ever holds: zero-byte ones, and logged ones that are absent."""
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Files are entered in the ledger before they are loaded, so a repeated batch takes them all again."""
+        ledger = self._ledger.read()
+        waiting = self._snapshots().join(ledger.where(F.col("batch_id") < batch_id), _IDENTITY, "left_anti")
+        if self.files_per_batch:
+            begun = ledger.where(F.col("batch_id") == batch_id).select(waiting.columns)
+            earliest = waiting.orderBy("arrived_at", "file_path").limit(self.files_per_batch)
+            waiting = earliest.unionByName(begun.join(earliest, "file_path", "left_anti"))
         with Scratch(self.spark) as scratch:
-            found = find_files(self.spark, [self.landing], scratch).files
-            within = found.withColumn("file_path", F.regexp_replace("file_path", "^[^/]*/", ""))
-            report_notices(self.store, contentless_notices(self._snapshots_among(within, "full")), scratch)
+            files = scratch.stage(waiting.withColumns({"date": F.to_date("arrived_at"), "batch_id": F.lit(batch_id)}))
+            n_files, dates = files.agg(F.count("*"), F.collect_set("date")).first()
+            self._is_behind = bool(self.files_per_batch) and n_files >= self.files_per_batch
+            if n_files:
+                self._ledger.insert(files, unique=True, dates=dates)
+                delivery = Delivery(self.landing, files.select("file_path", "arrived_at", "n_bytes"))
+                load_snapshots(self.store, delivery, self.groups, self.options, in_arrival_order=True)
 
     def read(self) -> DataFrame:
         return day_overview(self.store)
 
-    def _snapshots_among(self, files: DataFrame, join_with_log: str) -> DataFrame:
+    def _snapshots(self) -> DataFrame:
+        files, path = list_folder(self.spark, self.landing), F.col("file_path")
         if self.arrival_log is not None:
-            logged = self.arrival_log.select("file_path", F.col("arrived_at").alias("logged_at"))
-            files = files.join(logged, "file_path", join_with_log).select(
-                "file_path", F.coalesce("logged_at", "arrived_at").alias("arrived_at"), "n_bytes"
-            )
-        path = F.col("file_path")
-        return files.where(snapshot_date(path).isNotNull() & ~folder_path(path).contains("/"))
+            logged = self.arrival_log.select(path, F.col("arrived_at").alias("logged_at"))
+            files = files.join(logged, "file_path", "full").withColumn("arrived_at", F.coalesce("logged_at", "arrived_at"))
+        state = F.coalesce(F.sign("n_bytes").cast("int"), F.lit(-1)).alias("state")
+        is_snapshot = snapshot_date(path).isNotNull() & path.rlike(r"\A[^/]+/[^/]+\z")
+        return files.where(is_snapshot).select(path, state, "arrived_at", "n_bytes")

@@ -2,9 +2,10 @@
 
 import datetime
 import importlib
+import io
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -95,6 +96,13 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan, with the filters of its scans in full."""
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 999}), redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue()
+
+
 def sql_of(name: str) -> str | None:
     """The SQL that restates a query, from the module beside it."""
     return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
@@ -139,10 +147,10 @@ def csv_text(rows: Iterable[tuple]) -> str:
     return "".join(",".join("" if cell is None else str(cell) for cell in line) + "\n" for line in lines)
 
 
-def write_files(folder: Path, texts: Mapping[str, str], first_minute: int = 0) -> list[str]:
+def write_files(folder: Path, texts: Mapping[str, str | bytes], first_minute: int = 0) -> list[str]:
     """Write the files as if they had arrived a minute apart, in the order given, and return their paths."""
     for minute, (name, text) in enumerate(texts.items(), first_minute):
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(text.encode())
+        (folder / name).write_bytes(text if isinstance(text, bytes) else text.encode())
         os.utime(folder / name, (at(minute).replace(tzinfo=datetime.UTC).timestamp(),) * 2)
     return [str(folder / name) for name in texts]

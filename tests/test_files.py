@@ -2,6 +2,7 @@
 
 import csv
 import datetime
+import gzip
 import io
 import random
 
@@ -24,6 +25,10 @@ VERDICTS = {
     "data_group_1_header.csv": (HEADER, "accepted", 0),
     "data_group_1_gaps.csv": (f"{HEADER},remark\n,1,NA, ,null\n2022-03-30,2\n", "accepted", 2),
     "_data_group_1.csv": (f"{HEADER}\n{ROW}\n", "bad_group_name", 1),
+    "data_group_1 10:30.csv": (f"{HEADER}\n{ROW}", "accepted", 1),
+    "_old/.new/data_group_1.csv": (f"{HEADER}\n{ROW}", "accepted", 1),
+    "data_group_1_plain.csv.gz": (f"{HEADER}\n{ROW}", "accepted", 1),
+    "data_group_1_cut.csv": (f"{HEADER}\r\n{ROW}\r", "bad_value", 1),
     "data_group_1_absent.csv": (None, "missing", None),
     "data_group_1_zero.csv": ("", "empty", None),
     "data_group_1_blank.csv": ("\ufeff\n\r\n", "empty", None),
@@ -51,9 +56,26 @@ def _applied(spark, function, texts: list[str]) -> list:
 
 def test_every_file_gets_its_verdict_in_one_pass(scratch, groups, either_path):
     delivery = _landed(scratch, {path: text for path, (text, *_) in VERDICTS.items()})
-    verdicts = validation.validate(delivery, groups, scratch).verdicts
     expected = sorted((path, verdict, n_rows) for path, (_, verdict, n_rows) in VERDICTS.items())
-    assert tuples(verdicts, "file_path", "verdict", "n_rows") == expected
+    for keep in (None, F.lit(False)):
+        verdicts = validation.validate(delivery, groups, scratch, keep=keep).verdicts
+        assert tuples(verdicts, "file_path", "verdict", "n_rows") == expected
+
+
+def test_the_rows_of_a_file_do_not_depend_on_where_it_is_cut(spark, scratch):
+    delivery = _landed(scratch, {path: text for path, (text, *_) in VERDICTS.items()})
+    whole = tuples(validation.text_rows(delivery, scratch))
+    for size in (1, 7, len(HEADER) + 1):
+        with settings(spark, {WHOLE_FILE_BYTES_SETTING: size}):
+            assert tuples(validation.text_rows(delivery, scratch)) == whole
+
+
+def test_lines_that_are_not_wanted_are_checked_but_not_staged(scratch, groups):
+    rows = [(at(minute, offset), 1, 5, 90, 1) for offset in range(10) for minute in range(20)]
+    delivery = _landed(scratch, {"data_group_1.csv": csv_text(rows), "data_group_1b.csv": csv_text([(at(), 1, "?", 1, 1)])})
+    validated = validation.validate(delivery, groups, scratch, keep=F.to_date("ts") == day(3))
+    assert tuples(validated.verdicts, "verdict", "n_rows", "n_kept") == [("accepted", 200, 20), ("bad_value", 1, 0)]
+    assert validated.lines.count() == 20 + 4
 
 
 def test_cells_survive_a_trip_through_a_csv_writer(spark):
@@ -140,20 +162,24 @@ def test_senders_are_told_what_to_repair(scratch, groups):
     assert validated.readings().isEmpty()
 
 
-def test_a_file_that_cannot_be_read_does_not_fail_the_job(spark, scratch, groups, tmp_path):
-    # Hadoop refuses a local file that does not match the checksum beside it.
-    wrong_checksum = "crc\0\0\0\2\0\0\0\0\0"
-    texts = {"data_group_1.csv": HEADER, ".data_group_1.csv.crc": wrong_checksum, "data_group_2.csv": HEADER}
-    write_files(tmp_path / "in", texts)
-    validated = validation.validate(find_files(spark, [str(tmp_path / "in")], scratch), groups, scratch)
-    assert tuples(validated.verdicts, "group_id", "verdict") == [(1, "unreadable"), (2, "accepted")]
-
-
-def test_a_large_file_that_cannot_be_read_in_blocks_is_rejected_alone(spark, scratch, groups):
-    texts = {name: f"{HEADER}\n{ROW}" for name in ("data_group_1.csv", "data_group_1.csv.gz", "data_group_1 1:2.csv")}
-    with settings(spark, {WHOLE_FILE_BYTES_SETTING: 1}):
-        verdicts = validation.validate(_landed(scratch, texts), groups, scratch).verdicts
-    assert dict(tuples(verdicts, "file_path", "verdict")) == dict(zip(texts, ("accepted", "unreadable", "accepted")))
+def test_archives_are_unpacked_and_an_unreadable_file_rejects_only_itself(spark, scratch, groups, tmp_path, either_path):
+    packed = gzip.compress(f"\ufeff{HEADER}\r\n{ROW}\r\n".encode())
+    contents = {
+        "data_group_1.csv.gz": (packed + gzip.compress(ROW.encode()), "accepted"),
+        "data_group_1_unmarked.csv": (packed, "accepted"),
+        "data_group_1_nothing.csv.gz": (gzip.compress(b""), "empty"),
+        "data_group_1_cut.csv.gz": (packed[:-4], "unreadable"),
+        "data_group_1_garbled.csv.gz": (packed[:20] + bytes(9) + packed[29:], "unreadable"),
+        "data_group_1_withdrawn.csv": (f"{HEADER}\n{ROW}", "unreadable"),
+    }
+    paths = write_files(tmp_path, {name: content for name, (content, _) in contents.items()})
+    delivery = find_files(spark, paths, scratch)
+    (tmp_path / "data_group_1_withdrawn.csv").unlink()
+    validated = validation.validate(delivery, groups, scratch)
+    assert dict(tuples(validated.verdicts, "file_path", "verdict")) == {name: v for name, (_, v) in contents.items()}
+    expected = [("data_group_1.csv.gz", 1), ("data_group_1.csv.gz", 2), ("data_group_1_unmarked.csv", 1)]
+    for rows in (validated.readings(), validation.text_rows(delivery, scratch)):
+        assert tuples(rows, "file_path", "row_no") == expected
 
 
 def test_files_are_found_once_with_absent_and_zero_byte_ones(spark, scratch, tmp_path):

@@ -7,12 +7,14 @@ import pytest
 
 from gustline.operators.anomalies import TOTAL
 from gustline.operators.summaries import SUMMARY_COLUMNS
+from gustline.plans.audit import CleaningCounts
 from gustline.plans.loads import LoadOptions, load_feed, load_files, load_snapshots
 from gustline.plans.recovery import TableUnavailable, rehearse_restart, with_outage
+from gustline.plans.restatement import restate
 from gustline.schema import READING_KEY, SENSORS, TURBINE_DAY
 from gustline.streaming.snapshots import SnapshotIngest
 from tests.by_hand import StoreByHand
-from tests.support import at, csv_text, day, feed, tuples, write_files
+from tests.support import at, csv_text, day, feed, frame, tuples, write_files
 
 
 def _readings(dice: random.Random, offsets: range) -> list[tuple]:
@@ -86,7 +88,7 @@ def test_a_backfill_equals_loading_day_by_day(store, groups, tmp_path, window_da
     folders = [f"{tmp_path}/data_group_1/", f"{tmp_path}/data_group_1_spare"]
     for _ in range(2):
         report = load_snapshots(store, folders, groups, LoadOptions(window_days, update_existing=update))
-    assert [counts.n_inserted for counts in vars(report).values()] == [0, 0, 0]
+    assert [counts.n_inserted for counts in (report.readings, report.summaries, report.anomalies)] == [0, 0, 0]
     _assert_holds(store, _by_hand(_in_date_order(files), update=update, window=window_days or math.inf))
 
 
@@ -117,6 +119,78 @@ def test_streamed_snapshots_see_only_earlier_files_even_when_a_batch_is_repeated
     _assert_holds(store, _by_hand(files, window=window_days or math.inf))
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_batches_are_cut_along_the_arrival_log_whatever_the_file_times(spark, store, groups, tmp_path, files_per_batch):
+    def snapshot(offset: int, power: float) -> tuple[str, list[tuple]]:
+        return f"data_group_1/{day(offset)}.csv", [(at(minute, offset), 1, 5, 90, power) for minute in (0, 5)]
+
+    files = [snapshot(1, 1.1), snapshot(0, 1.0), snapshot(2, 9.0)]
+    for file, modified in zip(files, (7, 7, 0)):
+        _write(tmp_path / "in", dict([file]), modified)
+    log = frame(spark, [(name, at(n)) for n, (name, _) in enumerate(files)], "file_path string, arrived_at timestamp_ntz")
+    job = SnapshotIngest(store, str(tmp_path / "job"), str(tmp_path / "in"), groups, LoadOptions(), log, files_per_batch)
+    job.catch_up(job.watch())
+    _assert_holds(store, _by_hand(files))
+
+
+def test_the_stream_gives_every_rejected_file_its_true_reason(spark, store, groups, tmp_path):
+    rows, name = [(at(minute), 1, 5, 90, 1) for minute in (0, 5)], f"{day()}.csv"
+    write_files(tmp_path / "in", {f"_old/{name}": csv_text(rows), f".new/{name}": csv_text(rows), f"data_group_1/{name}": ""})
+    log = frame(spark, [(f"{n}/{name}", at()) for n in ("_old", "data_group_2")], "file_path string, arrived_at timestamp_ntz")
+    job = SnapshotIngest(store, str(tmp_path / "job"), str(tmp_path / "in"), groups, arrival_log=log)
+    job.catch_up(job.watch())
+    reasons = {path.partition("/")[0]: notice for path, notice in tuples(store.notices.read(), "file_path", "notice")}
+    assert reasons == {"_old": "bad_group_name", ".new": "bad_group_name", "data_group_1": "empty", "data_group_2": "missing"}
+
+    _write(tmp_path / "in", {f"data_group_1/{name}": rows}, first_minute=9)
+    job.catch_up(job.watch())
+    assert store.readings.read().count() == len(rows)
+
+
+@pytest.mark.parametrize("n_files", [1, 2])
+def test_snapshots_named_one_by_one_load_as_their_folder_does(store, groups, tmp_path, n_files):
+    files = {f"data_group_1/{day(n)}.csv": [(at(minute, n), 1, 5, 90, 1) for minute in (0, 5)] for n in range(n_files)}
+    assert load_snapshots(store, _write(tmp_path, files), groups).readings.n_inserted == 2 * n_files
+    assert {source for (source,) in tuples(store.readings.read(), "source")} == set(files)
+
+
+def test_a_load_accounts_for_every_row_and_file(store, groups, tmp_path, caplog):
+    steady = [(at(minute), 1, 5, 90, 1) for minute in range(1, 21)]
+    dirty = [(at(0), 1, None, 90, 1), *steady, *steady[:3], (at(30), 1, 500, 90, 1), (at(31), 1, 5, 90, 99)]
+    files = {
+        "data_group_1.csv": [*dirty, (at(0, -1), 1, 5, 90, 1)],
+        "data_group_1_again.csv": [*steady[:4], (at(40), 1, 5, 90, 1)],
+        "data_group_2.csv": [(at(0, -1), 6, 5, 90, 1)],
+        "data_group_3.csv": steady,
+    }
+    report = load_files(store, _write(tmp_path, files), groups, day(), options=LoadOptions(audit=True))
+    assert report.cleaning == CleaningCounts(n_duplicates=3, n_incomplete=1, n_out_of_limits=1, n_outliers=1, n_clean=25)
+    assert tuples(report.audit.drop("n_without_key")) == [
+        ("data_group_1.csv", "loaded", 26, 3, 1, 1, 1, 20, 20, 1, 0),
+        ("data_group_1_again.csv", "loaded", 5, 0, 0, 0, 0, 5, 1, 0, 0),
+        ("data_group_2.csv", "no_data", *[0] * 9),
+        ("data_group_3.csv", "id_out_of_range", *[None] * 9),
+    ]
+    assert "data_group_2.csv: no_data" in caplog.text and "missing_turbine: 17, such as" in caplog.text
+
+
+def test_a_repair_withdraws_and_raises_anomalies_and_is_harmless_twice(spark, store, groups, tmp_path):
+    powers = [power for power in (1.0, 1.1, 9.0, 3.0) for _ in range(4)]
+    times = [at(minute, offset) for offset in range(4) for minute in (0, 0, 5, 5)]
+    load_feed(store, feed(spark, ts=times, turbine_id=[1, 2] * 8, power_output=powers))
+    paths = _write(tmp_path, {"data_group_1.csv": [(at(minute, 2), 1, 5, 90, 1.05) for minute in (0, 5)]})
+    written = []
+    for _ in range(2):
+        repaired = restate(store, paths, groups, str(tmp_path / "repaired"))
+        written.append(set((tmp_path / "repaired").rglob("*.parquet")))
+    assert written[0] == written[1]
+    assert tuples(store.anomalies.read(), *TURBINE_DAY) == [(day(2), 1), (day(2), 2)]
+    assert tuples(spark.read.parquet(repaired.anomalies.path), *TURBINE_DAY) == [(day(2), 2), (day(3), 1)]
+    summaries = tuples(spark.read.parquet(repaired.summaries.path), *TURBINE_DAY, "max_power_output")
+    assert [power for *_, power in summaries] == [1.0, 1.0, 1.1, 1.1, 1.05, 9.0, 3.0, 3.0]
+    assert spark.read.parquet(repaired.readings.path).count() == len(times)
+
+
 def test_rejections_and_absent_turbines_are_reported_and_the_rest_is_loaded(store, groups, tmp_path, caplog):
     rows = [(at(minute), turbine, 5, 90, 1) for turbine in (1, 2, 3, 4) for minute in (0, 5)]
     paths = _write(tmp_path, {"data_group_1.csv": rows, "data_group_2.csv": [*rows, (at(), 6, "ERR", 1, 1)]})

@@ -5,26 +5,32 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from gustline.operators import series
 from gustline.operators.cleaning import forward_fill
+from gustline.operators.outliers import QuartileTest, handle_outliers
 from gustline.operators.series import MIN_HOT_ROWS_SETTING
+from gustline.operators.slices import MAX_SLICE_ROWS, slice_size
+from gustline.operators.summaries import daily_totals
 from gustline.operators.validation import typed_lines
+from gustline.plans.loads import stored_baselines
 from gustline.queries.catalog import QUERIES
-from gustline.schema import SENSORS
-from gustline.sources.dataset import restore_landing
-from gustline.sources.folders import Scratch
-from tests.support import settings
+from gustline.schema import SENSORS, TURBINE_DAY
+from gustline.sources.dataset import read_table, restore_landing
+from gustline.sources.folders import Scratch, checkpointed
+from gustline.sources.keyed_table import Footprint
+from gustline.streaming.days import RunningSummaries
+from tests.support import at, feed, plan_text, settings
 
 # The JVM never compiles a method of more bytes than this, and runs it several times slower.
 JIT_LIMIT = 8000
 
 
 @pytest.fixture
-def plan_of(spark, data_root, capsys):
+def plan_of(spark, data_root):
     def explain(name: str) -> str:
         # As on a large cluster, no table is small enough for Spark to broadcast it.
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999}):
-            QUERIES[name](spark, f"{data_root}/sf0.001").explain()
-        return capsys.readouterr().out
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            return plan_text(QUERIES[name](spark, f"{data_root}/sf0.001"))
 
     return explain
 
@@ -72,6 +78,36 @@ def test_a_turbine_that_sends_half_the_feed_in_one_second_is_filled_by_many_task
     assert max(task.n_rows for task in tasks) < 12_000
 
 
+@pytest.mark.parametrize("work", [forward_fill, lambda rows: handle_outliers(rows, QuartileTest(), action="flag")])
+def test_a_hot_series_is_read_once_through_a_pushed_filter(spark, data_root, monkeypatch, work):
+    held = []
+    monkeypatch.setattr(series, "checkpointed", lambda rows: held.append(plan_text(rows)) or checkpointed(rows))
+    with settings(spark, {MIN_HOT_ROWS_SETTING: 100}):
+        final = plan_text(work(read_table(spark, f"{data_root}/sf0.001", "raw_readings")))
+    assert [plan.count("FileScan") for plan in (*held, final)] == [1, 1]
+    assert re.search(r"PushedFilters: \[.*(EqualTo|In)\(turbine_id,", held[0])
+
+
+def test_slices_are_sized_by_rows_on_a_cluster_of_any_size(spark):
+    assert slice_size(spark.range(1), 1e12) == MAX_SLICE_ROWS
+    with settings(spark, {"spark.sql.shuffle.partitions": 250_000}):
+        assert slice_size(spark.range(1), 1e12) == 1_000_000
+
+
+def test_a_small_load_or_batch_neither_aggregates_nor_shuffles_other_turbines(spark, store, tmp_path):
+    fleet = feed(spark, turbine_id=list(range(50)) * 2, ts=[at(days=-1)] * 50 + [at()] * 50)
+    job = RunningSummaries(spark, str(tmp_path))
+    job.apply_batch(fleet, 0)
+    store.save_readings(fleet)
+    late = daily_totals(feed(spark, turbine_id=[7, 9]))
+    touched = Footprint.of(late.select(*TURBINE_DAY))
+    for rows in (job.summaries_of(touched), stored_baselines(store, late, touched, 7)):
+        above, scan = re.split("FileScan", plan_text(rows))
+        assert re.findall("Exchange|Aggregate|BroadcastHashJoin", above)[-1] == "BroadcastHashJoin"
+        assert "GreaterThanOrEqual(turbine_id,7), LessThanOrEqual(turbine_id,9)" in scan
+        assert rows.count() == 2
+
+
 def test_numbering_all_rows_needs_no_single_partition(plan_of):
     assert "SinglePartition" not in plan_of("sort_readings")
 
@@ -82,9 +118,10 @@ def test_one_day_is_tested_without_scanning_other_days_or_sensors(plan_of):
     assert ["wind_speed" in scan for scan in scans] == ["raw_readings" in scan for scan in scans]
 
 
-def test_the_code_generated_for_parsing_is_small_enough_to_be_compiled(spark, data_root, capsys, monkeypatch):
-    with Scratch(spark) as scratch:
+@pytest.mark.parametrize("keep", [None, "ts < '2022-03-30'"])
+def test_the_code_generated_for_parsing_is_small_enough_to_be_compiled(spark, data_root, capsys, monkeypatch, keep):
+    with Scratch(spark) as scratch, settings(spark, {"spark.sql.adaptive.enabled": False}):
         delivery = restore_landing(f"{data_root}/sf0.001", scratch)
         monkeypatch.setattr(scratch, "stage", lambda rows: rows)
-        typed_lines(delivery, scratch).explain("codegen")
+        typed_lines(delivery, scratch, keep=keep and F.expr(keep)).explain("codegen")
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < JIT_LIMIT

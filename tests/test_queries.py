@@ -39,6 +39,13 @@ def test_a_query_equals_its_sql(results, name):
     assert_same_rows(computed[name].result(), run_sql(sql_of(name), data_dir))
 
 
+@pytest.mark.parametrize("name", ["quarantine_readings", "outliers_iqr_flag", "validated_ingest", "load_audit"])
+def test_the_core_queries_equal_their_sql_on_hostile_tables_that_are_cut_up(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path, hostile_tables(seed=3))
+    with settings(spark, CUT_UP):
+        assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), run_sql(sql_of(name), data_dir))
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if not sql_of(name)])
 def test_estimates_of_empty_tables_are_empty(spark, tmp_path, name):
     assert QUERIES[name](spark, write_tables(tmp_path, NO_ROWS)).collect() == []

@@ -2,10 +2,12 @@ from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from gustline.plans.quarantine import split_feed
+from gustline.sources import keyed_table
 from gustline.sources.dataset import read_table
 from gustline.sources.editions import Editions
 from gustline.sources.folders import Scratch, exists, shared_root
@@ -50,7 +52,11 @@ def test_a_new_store_has_empty_typed_tables(store):
     ],
     ids=["insert", "upsert"],
 )
-def test_a_write_leaves_other_rows_alone_and_is_harmless_twice(spark, store, update_existing, counts, powers):
+@pytest.mark.parametrize("small_rows", [0, 100], ids=["shuffled", "broadcast"])
+def test_a_write_leaves_other_rows_alone_and_is_harmless_twice(
+    spark, store, monkeypatch, small_rows, update_existing, counts, powers
+):
+    monkeypatch.setattr(keyed_table, "SMALL_FOOTPRINT_ROWS", small_rows)
     store.save_readings(_rows(spark, (1, 0, 2.0), (1, 1, 3.0), (2, 0, 4.0)))
     batch = _rows(spark, (1, 0, 9.0), (3, 0, None), (3, 0, 6.0), (3, 0, 5.0), (3, 0, NAN), (None, 0, 1.0))
     assert store.save_readings(batch, ["ingest_seq"], update_existing=update_existing) == counts
@@ -70,6 +76,15 @@ def test_the_latest_of_several_corrections_counts_and_survives_compaction(spark,
     assert len(_files(compact)) == 1
 
 
+def test_corrected_dates_can_be_compacted_alone_into_sorted_files(spark, store, tmp_path):
+    store.save_readings(_rows(spark, (9, 0, 1.0), (2, 0, 1.0), (5, 0, 1.0), (1, 1, 1.0)))
+    store.save_readings(_rows(spark, (5, 0, 7.0)), update_existing=True)
+    compact = store.readings.compact_into(str(tmp_path / "compact"), store.readings.corrected_dates())
+    (file,) = _files(compact)
+    assert pq.read_table(file)["turbine_id"].to_pylist() == [2, 5, 9]
+    assert _powers(compact) == [(2, 0, 1.0), (5, 0, 7.0), (9, 0, 1.0)] and not compact.corrected_dates()
+
+
 def test_an_upsert_that_fails_loses_no_stored_row(spark, store):
     store.save_readings(_rows(spark, (1, 0, 1.0), (2, 0, 2.0)))
     failing = F.when(F.col("turbine_id") == 2, F.raise_error("executor lost")).otherwise(9.0)
