@@ -10,11 +10,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.numeric import uniform_draw
 from gustline.llm.automata import ALPHABET, Automaton, infer_automaton
 from gustline.llm.columns import SPANS, redacted, spare_names, whole_text
+from gustline.sources.folders import Scratch
 
 # The fixed rules. The last group of each is the credential itself.
 RULES = {
@@ -92,10 +94,15 @@ def learn_formats(examples: DataFrame, max_examples: int = 1000) -> Formats:
     Null kinds and values are ignored, and so are values above 128 characters or outside the alphabet of
     credentials. Without examples there are no formats, and a scan applies the fixed rules alone.
     """
-    in_kind = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
     usable = examples.select("kind", "value").dropna().where(F.col("value").rlike(_EXAMPLE)).distinct()
-    sample = usable.withColumn("place", F.row_number().over(in_kind)).where(F.col("place") <= max_examples)
-    by_kind = sample.groupBy("kind").agg(F.sort_array(F.collect_list("value"))).collect()
+    with Scratch(examples.sparkSession) as scratch:
+        drawn = scratch.stage(usable).withColumn("draw", uniform_draw("value"))
+        # Thinning each kind to about twice its sample keeps what one task gathers independent of the corpus.
+        sizes = drawn.groupBy("kind").count().collect()
+        chances = [F.lit(item) for kind, size in sizes for item in (kind, 2 * max_examples / size)]
+        thinned = drawn.where(F.col("draw") <= F.create_map(*chances).cast("map<string,double>")[F.col("kind")])
+        lowest = F.slice(F.sort_array(F.collect_list(F.struct("draw", "value"))), 1, max_examples)
+        by_kind = thinned.groupBy("kind").agg(lowest["value"]).collect()
     automata = {kind: infer_automaton(values) for kind, values in by_kind}
     ordinary = automata.pop(ORDINARY, infer_automaton([]))
     return Formats(automata, ordinary)
