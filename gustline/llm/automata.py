@@ -104,7 +104,7 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.05) -> Auto
     """Merge each state of the examples' prefix tree, busiest first, into the likeliest compatible one before it."""
     root = _prefix_tree(examples)
     kept = {root: 0}
-    while fringe := [(parent, step, child) for parent in kept for step, child in parent.children.items() if child not in kept]:
+    while fringe := [(own, *edge) for own in kept for edge in own.children.items() if edge[1] not in kept]:
         parent, step, state = max(fringe, key=lambda edge: edge[2].total)
         if matches := [other for other in kept if _compatible(other, state, significance)]:
             parent.children[step] = max(matches, key=lambda other: state.counts @ other.log2_probabilities())

@@ -55,7 +55,8 @@ def of_kinds(spans: Column, kinds: Sequence[str]) -> Column:
 
 def listed(spans: Column) -> Column:
     """Spans written as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:

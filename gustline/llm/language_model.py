@@ -33,7 +33,7 @@ _REPLICA_SCHEMA = "predictions long, weighted array<double>"
 
 
 class LanguageModel(NamedTuple):
-    """``word_counts`` is a table of ``word`` and ``count``; ``train_tokens`` and ``distinct_tokens`` include the end."""
+    """``word_counts`` is a table of ``word`` and ``count``. Both numbers of tokens include the ends."""
 
     ranks: Mapping[bytes, int]
     alphabet: Alphabet
@@ -70,7 +70,8 @@ def _count_subwords(word_counts: DataFrame, ranks: Mapping[bytes, int]) -> np.nd
             totals += np.bincount(ids, np.repeat(batch["count"].to_numpy(), np.diff(edges)), size)
         yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0].astype(np.int64)})
 
-    found = word_counts.mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count")).toArrow()
+    by_task = word_counts.mapInArrow(count, "id long, count long")
+    found = by_task.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
     return np.bincount(found["id"].to_numpy(), found["count"].to_numpy(), size)
 
 

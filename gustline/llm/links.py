@@ -44,13 +44,13 @@ def united(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarr
 def summarise(nodes: np.ndarray, copies: np.ndarray, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
     """The report of a tile whose rows ``first`` and ``second`` are linked, each pair of nodes being given once."""
     distinct, item = np.unique(nodes, return_inverse=True)
-    links = np.bincount(item[first], copies[second], len(distinct)) + np.bincount(item[second], copies[first], len(distinct))
+    links = np.bincount(item[np.r_[first, second]], copies[np.r_[second, first]], len(distinct))
     roots = distinct[united(np.arange(len(distinct)), item[first], item[second])]
     return pa.record_batch({"node": distinct, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
 
 
 def distinct_items(rows: DataFrame, id_column: str, payload: Sequence[str], scratch: Scratch) -> DataFrame:
-    """One numbered ``node`` for each ``key``, with its ``copies``, its smallest id and the columns that copies share."""
+    """A numbered ``node`` for each ``key``, with its ``copies``, its smallest id and the ``payload`` they share."""
     figures = F.min(id_column).alias("first_id"), F.count("*").alias("copies")
     items = rows.groupBy("key").agg(*figures, *(F.first(name).alias(name) for name in payload))
     return scratch.stage(items.withColumn("node", F.monotonically_increasing_id()))
@@ -77,7 +77,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         low, high, step = F.col("low"), F.col("high"), len(moves)
         better = F.when(_priority(low, step) <= _priority(high, step), low).otherwise(high)
         offers = edges.select(F.explode(F.array(low, high)).alias("node"), better.alias("target"))
-        move = scratch.stage(offers.groupBy("node").agg(F.min_by("target", _priority(F.col("target"), step)).alias("target")))
+        best = F.min_by("target", _priority(F.col("target"), step))
+        move = scratch.stage(offers.groupBy("node").agg(best.alias("target")))
         moved = edges.join(move.toDF("low", "one"), "low").join(move.toDF("high", "other"), "high")
         edges = scratch.stage(_edges(moved, "one", "other"))
         moves.append(move)

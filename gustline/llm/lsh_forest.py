@@ -156,7 +156,8 @@ def _candidate_groups(texts: DataFrame, forest: Forest, scratch: Scratch) -> Dat
 
     # A branch holds the leaves under one shortest prefix. Its number ends in that of its trie.
     branch = F.shiftright(F.xxhash64(prefix(shortest)), 16) * TREES + F.col("tree")
-    leaves = texts.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))).select("node", branch.alias("group"))
+    in_every_tree = texts.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
+    leaves = in_every_tree.select("node", branch.alias("group"))
     company = (
         leaves.join(leaves.groupBy("group").count().where("count > 1"), "group")
         .join(texts.select("node", "signature"), "node")
@@ -210,7 +211,8 @@ def _verified(docs: DataFrame, members: DataFrame, forest: Forest) -> DataFrame:
 
 def _classes(docs: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
     """The id, ``key`` and number of ``shingles`` of each row, and what ``classify`` says of each key with words."""
-    sketches = docs.select("doc_id", fingerprint(whole_text()).alias("key"), _sketch(forest.shingle_words).alias("sketch"))
+    sketch = _sketch(forest.shingle_words)
+    sketches = docs.select("doc_id", fingerprint(whole_text()).alias("key"), sketch.alias("sketch"))
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.stage(sketches.select("doc_id", "key", "sketch.*"))
         texts = distinct_items(rows.where("shingles > 0"), "doc_id", ["signature", "shingles"], scratch)

@@ -27,6 +27,9 @@ class Bound(NamedTuple):
     above: bool
     cut: float
 
+    def __str__(self) -> str:
+        return f"{self.statistic} {'>' if self.above else '<='} {self.cut:.4g}"
+
 
 Rule = tuple[Bound, ...]
 
@@ -52,7 +55,7 @@ class RuleEnsemble(NamedTuple):
     def describe(self) -> list[str]:
         """The rules in words, the weightiest first."""
         return [
-            f"{weight:+.2f} if " + " and ".join(f"{name} {'>' if above else '<='} {cut:.4g}" for name, above, cut in rule)
+            f"{weight:+.2f} if {' and '.join(map(str, rule))}"
             for rule, weight in sorted(self.weights.items(), key=lambda item: -abs(item[1]))
         ]
 

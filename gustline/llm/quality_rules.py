@@ -115,7 +115,8 @@ def apply_rules(docs: DataFrame, counts: Column, stratum: str, cutoffs: DataFram
     measured, key, own = spare_names(docs, "counts", "stratum", "cutoffs")
     by_stratum = cutoffs.select(F.col("stratum").alias(key), F.struct("leniency", "limits").alias(own))
     limits = {name: F.col(own)["limits"][name] for name in cutoffs.schema["limits"].dataType.names}
-    broken = [F.when(excess > F.col(own)["leniency"], name) for name, excess in _excess(F.col(measured), limits).items()]
+    excesses = _excess(F.col(measured), limits)
+    broken = [F.when(excess > F.col(own)["leniency"], name) for name, excess in excesses.items()]
     return (
         docs.withColumn(measured, counts)
         .join(by_stratum, F.col(stratum).cast("string").eqNullSafe(F.col(key)), "left")

@@ -57,7 +57,7 @@ def rotating_schedules(docs: DataFrame) -> DataFrame:
 
 
 def train_classifier(measured: DataFrame, data_dir: str) -> RuleEnsemble:
-    """Fit the quality classifier on the labelled rows of ``measured`` (``doc_id``, ``counts``) outside the test fold."""
+    """Fit the classifier on the labelled rows of ``measured`` (``doc_id``, ``counts``) outside the test fold."""
     labels = _quality_labels(measured.sparkSession, data_dir).where(~_in_fold(CLASSIFIER_TEST_FOLD))
     return fit_rule_ensemble(measured.join(labels, "doc_id"))
 

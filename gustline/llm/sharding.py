@@ -39,8 +39,8 @@ def _range_of(key: str, ranges: pd.DataFrame) -> Column:
 def _weigh(keys: DataFrame, splitters: np.ndarray) -> pd.DataFrame:
     """The ranges that hold records, with their exact bytes, rows and outermost keys."""
     start = _range_of("key", pd.DataFrame({"start": splitters}))["start"]
-    figures = F.sum("size").alias("bytes"), F.count("*").alias("rows"), F.min("key").alias("low"), F.max("key").alias("high")
-    weighed = keys.withColumn("start", start).groupBy("start").agg(*figures)
+    figures = {"bytes": F.sum("size"), "rows": F.count("*"), "low": F.min("key"), "high": F.max("key")}
+    weighed = keys.groupBy(start.alias("start")).agg(*(figure.alias(name) for name, figure in figures.items()))
     return weighed.toArrow().to_pandas().sort_values("start", ignore_index=True)
 
 

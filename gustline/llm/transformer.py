@@ -101,7 +101,8 @@ class Transformer:
         logits += self.prior.take(bands, axis=0)
         odds = _exp_in_place(logits).reshape(-1, BAND)
         picks = np.column_stack([bands, members]).ravel() + np.arange(0, odds.size, BAND)
-        return _Activations(inputs, own, queries, attention, attention_sums, context, final, odds, _row_sums(odds), picks)
+        odds_sums = _row_sums(odds)
+        return _Activations(inputs, own, queries, attention, attention_sums, context, final, odds, odds_sums, picks)
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural log probability of each of the last ``STRIDE`` symbols of each window."""

@@ -35,7 +35,7 @@ def odd_rows() -> list[tuple]:
         (9002, ""),
         (9003, " \t\r\n\x0b\x0c "),
         (9004, "one"),
-        (9005, "\U0001f600 no break \x1c\x00 ÉCOLE x\r\ny"),
+        (9005, "\U0001f600 no\u00a0break \x1c\x00 ÉCOLE\u2028x\r\ny"),
         (9006, prose(9006, 30_000)),
         (9007, prose(9007)),
         (9007, prose(9007)),
@@ -59,7 +59,7 @@ def keeps_other_columns(rows: list) -> bool:
 
 def components_by_hand(ids: list, linked) -> list[tuple]:
     """For each row its id, number of links and the least id that it reaches, given a matrix of all links."""
-    neighbours = [[other for other in range(len(ids)) if other != one and linked[one][other]] for one in range(len(ids))]
+    neighbours = [[other for other, link in enumerate(row) if link and other != one] for one, row in enumerate(linked)]
     least: dict[int, int | None] = {}
     for start in range(len(ids)):
         if start not in least:
@@ -70,7 +70,3 @@ def components_by_hand(ids: list, linked) -> list[tuple]:
                 pending += fresh
             least |= dict.fromkeys(reached, min((ids[row] for row in reached if ids[row] is not None), default=None))
     return [(ids[row], len(neighbours[row]), least[row]) for row in range(len(ids))]
-
-
-def plan_text(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -6,7 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gustline.llm import bpe
-from tests.llm.corpus import documents, keeps_other_columns, odd_rows, plan_text, prose
+from tests.llm.corpus import documents, keeps_other_columns, odd_rows, prose
+from tests.support import plan_text
 
 
 @pytest.fixture(scope="module")
@@ -20,8 +21,10 @@ def encoder(ranks):
 
 
 def test_any_text_is_encoded_as_the_library_encodes_it(encoder, library):
+    seams = st.text("ab =-'s0\n\t\x1c\x85\N{IDEOGRAPHIC SPACE}", max_size=80)
+
     @settings(max_examples=300, deadline=None, derandomize=True)
-    @given(st.text(st.characters(max_codepoint=0x7FF), max_size=60) | st.text("ab =-'s0\n\t\x1c\x85　", max_size=80))
+    @given(st.text(st.characters(max_codepoint=0x7FF), max_size=60) | seams)
     def check(text):
         assert array("i", encoder.encode(text)).tolist() == library.encode_ordinary(text)
 

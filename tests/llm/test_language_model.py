@@ -22,8 +22,8 @@ def baseline_by_hand(training: list, texts: list) -> list[tuple]:
     counts = Counter(token for text in training for token in tokens_of(text))
     total = counts.total() + 0.5 * (len(counts) + 1)
     return [
-        (len(tokens), sum(token in counts for token in tokens), sum(math.log10((counts[t] + 0.5) / total) for t in tokens))
-        for tokens in map(tokens_of, texts)
+        (len(own), sum(token in counts for token in own), sum(math.log10((counts[t] + 0.5) / total) for t in own))
+        for own in map(tokens_of, texts)
     ]
 
 
@@ -55,14 +55,15 @@ def test_predictions_are_causal_and_sum_to_one(network):
 
 
 def test_overlapping_windows_predict_each_subword_once_after_its_own_text(ranks):
-    texts = ["", *("a " * length for length in (STRIDE - 1, STRIDE, STRIDE + 1)), prose(1, 70), "é  " + "x" * 300]
+    texts = ["", *("a " * length for length in (STRIDE - 1, STRIDE, STRIDE + 1)), prose(1, 70), "é\u00a0 " + "x" * 300]
     speller, alphabet = Speller(ranks), Alphabet.from_counts(np.arange(len(ranks) + 1))
     windows = cut_windows(split_words(pa.array(texts)), speller, alphabet)
     for row, text in enumerate(texts):
         ids = [number for word in words_of(text) for number in speller.encoding.encode_ordinary(f" {word}")]
         symbols = alphabet.symbol_of[[-1] * (OVERLAP + 1) + ids + [-1]].tolist()
         own = windows.rows == row
-        seen = [window[: OVERLAP + 1 + filled].tolist() for window, filled in zip(windows.symbols[own], windows.filled[own])]
+        ends = OVERLAP + 1 + windows.filled[own]
+        seen = [window[:end].tolist() for window, end in zip(windows.symbols[own], ends)]
         assert seen == [symbols[start : start + CONTEXT + 1] for start in range(0, len(ids) + 1, STRIDE)]
         assert windows.log_shares[row] == pytest.approx(alphabet.log_share[ids].sum())
 

@@ -6,8 +6,8 @@ import pytest
 from gustline.llm.columns import word_count
 from gustline.llm.mixing import mix, plan_mix
 from gustline.llm.queries import rotating_schedules
-from tests.llm.corpus import PYTHON_NODES, documents, keeps_other_columns, odd_rows, plan_text, words_of
-from tests.support import settings
+from tests.llm.corpus import PYTHON_NODES, documents, keeps_other_columns, odd_rows, words_of
+from tests.support import plan_text, settings
 
 SCHEDULES = "source string, schedule array<double>"
 
@@ -57,7 +57,8 @@ def test_the_training_order_follows_the_schedules(spark):
     shares = (np.arange(200) + 0.5) / 200
     inverses = {"fading": 1 - (1 - shares) ** 0.5, "rising": shares**0.5, "late": (1 + shares**0.5) / 2, "unlisted": []}
     for source, times in inverses.items():
-        assert sorted(at for row in planned if row.source == source for at in row.plan.positions) == pytest.approx(times)
+        found = sorted(at for row in planned if row.source == source for at in row.plan.positions)
+        assert found == pytest.approx(times)
 
     mixed, position = mix(docs, schedules, word_count(), 0.75), {row.doc_id: row.plan.positions for row in planned}
     order = [position[row.doc_id] for row in mixed.collect()]

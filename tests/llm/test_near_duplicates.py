@@ -41,7 +41,7 @@ def test_the_text_join_equals_all_pairs_when_groups_are_cut_into_tiles(spark):
     rows = [*zip(ids, texts), *odd_rows(), (9100, edited(prose(9006, 30_000), 100, 0))]
     with settings(spark, SMALL_BATCHES):
         found = jaccard_join(documents(spark, rows), Forest(block_leaves=16, block_texts=16, block_shingles=20_000))
-    assert Counter(map(tuple, found.select("doc_id", "n_links", "class_id").collect())) == Counter(classes_by_hand(rows))
+    assert Counter((row.doc_id, row.n_links, row.class_id) for row in found.collect()) == Counter(classes_by_hand(rows))
 
 
 def test_one_row_of_each_class_stays(spark):

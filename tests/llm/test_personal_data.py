@@ -4,7 +4,8 @@ import re
 import pytest
 
 from gustline.llm.personal_data import bootstrap, find_mentions, find_personal_data, redact_personal_data
-from tests.llm.corpus import PYTHON_NODES, documents, keeps_other_columns, odd_rows, plan_text
+from tests.llm.corpus import PYTHON_NODES, documents, keeps_other_columns, odd_rows
+from tests.support import plan_text
 
 PLAIN_RULES = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -25,7 +26,8 @@ def seeds_by_hand(text: str | None) -> list[tuple]:
         return kind == "email" or 10 <= len(digits) <= 15
 
     matches = [(kind, match) for kind, rule in PLAIN_RULES.items() for match in re.finditer(rule, text or "")]
-    return sorted(((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])), key=lambda span: span[1])
+    spans = [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def test_seeds_equal_the_plain_rules_on_tangled_text(spark):
@@ -52,7 +54,8 @@ def test_very_long_runs_neither_overflow_nor_stall(spark):
 def calls(spark):
     # Made-up numbers. Seeds teach "ring _", whose local numbers teach "fax _", which finds one more.
     texts = [f"please ring +1 555 010 {n:04d} today" for n in range(40)]
-    texts += [f"{words} 555-01{n:02d} {end}" for n in range(8) for words, end in (("please ring", "today"), ("our fax", "now"))]
+    contexts = ("please ring", "today"), ("our fax", "now")
+    texts += [f"{before} 555-01{n:02d} {after}" for n in range(8) for before, after in contexts]
     texts += ["our fax 555-0199 now", "scribbled: 555-0199.", *(f"see invoice 2024-{n:04d} below" for n in range(20))]
     texts += ["see invoice +1 555 010 0000 below"] * 100
     return documents(spark, list(enumerate(texts)))
@@ -68,7 +71,8 @@ def test_trusted_patterns_discover_unseen_identifiers_step_by_step(calls, scratc
 
 def test_discovered_values_are_masked_wherever_they_stand(calls):
     texts = {row.text for row in redact_personal_data(calls, "#").collect()}
-    assert {text for text in texts if "invoice" not in text} == {"please ring # today", "our fax # now", "scribbled: #."}
+    others = {text for text in texts if "invoice" not in text}
+    assert others == {"please ring # today", "our fax # now", "scribbled: #."}
     assert "see invoice 2024-0000 below" in texts
 
 

@@ -10,7 +10,8 @@ from gustline.llm.columns import staged
 from gustline.llm.quality_classifier import fit_rule_ensemble, lasso_logistic
 from gustline.llm.quality_rules import apply_rules, calibrate, rate_is_below
 from gustline.llm.text_statistics import text_counts
-from tests.llm.corpus import PYTHON_NODES, documents, keeps_other_columns, odd_rows, plan_text, prose, words_of
+from tests.llm.corpus import PYTHON_NODES, documents, keeps_other_columns, odd_rows, prose, words_of
+from tests.support import plan_text
 
 
 def counts_by_hand(text: str | None) -> dict[str, int]:
@@ -22,7 +23,7 @@ def counts_by_hand(text: str | None) -> dict[str, int]:
         "word_chars": sum(map(len, words)),
         "n_symbols": sum(map((text or "").count, "#*$%&|<>")),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}),
+        "n_repeat_words": len({at + step for at, own in enumerate(windows) if seen[own] > 1 for step in range(3)}),
     }
 
 
@@ -82,7 +83,7 @@ def test_the_binomial_test_is_exact():
 
 def test_rules_reject_junk_only_where_labels_vouch_for_them(spark, labelled):
     cutoffs = calibrate(labelled, "lang")
-    assert {row.stratum: row.leniency is not None for row in cutoffs.collect()} == {"en": True, None: True, "rare": False}
+    assert {row.stratum: bool(row.leniency) for row in cutoffs.collect()} == {"en": True, None: True, "rare": False}
     for row in apply_rules(labelled, F.col("counts"), "lang", cutoffs).collect():
         assert row.kept == (row.label == 1 or row.lang == "rare") == (not row.broken_rules)
 
@@ -96,9 +97,10 @@ def test_the_guarantee_holds_a_stratum_back_from_a_tempting_cutoff(spark):
     kinds = [(lang, n) for lang in ("code", "plain") for n in range(400)]
     rows = [(n, junk(3 * n + 1) if n < (220 if lang == "code" else 200) else prose(n)) for lang, n in kinds]
     docs = documents(spark, rows, lang=[lang for lang, _ in kinds])
-    holdout = staged(docs.select("lang", text_counts().alias("counts"), (F.col("doc_id") >= 200).cast("int").alias("label")))
+    label = (F.col("doc_id") >= 200).cast("int")
+    holdout = staged(docs.select("lang", text_counts().alias("counts"), label.alias("label")))
     found = apply_rules(holdout, F.col("counts"), "lang", calibrate(holdout, "lang")).collect()
-    assert Counter((row.lang, row.label) for row in found if not row.kept and row.lang == "plain") == {("plain", 0): 200}
+    assert [row.label for row in found if not row.kept and row.lang == "plain"] == [0] * 200
     assert sum(row.label for row in found if not row.kept) <= 3
 
 

@@ -91,7 +91,8 @@ def test_quality_scores(report):
 def test_language_model_scores(report):
     found = report(queries.language_model_scores)
     expected = baseline_by_hand([doc["text"] for _, doc in found if fold(doc) != 1], [doc["text"] for _, doc in found])
-    assert all((row.n_tokens, row.n_known, row.base_score) == pytest.approx(base) for (row, _), base in zip(found, expected))
+    for (row, _), baseline in zip(found, expected):
+        assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(baseline)
     assert {row.train_tokens for row, _ in found} == {sum(row.n_tokens for row, _ in found if not row.held_out)}
 
 

@@ -45,7 +45,7 @@ def test_the_fixed_rules(spark, formats):
         f"token={digest}": [("assign", f"token={digest}"), ("hex", digest)],
         "secret: 7_chars and token=token=x": [],
         "token=token: made-up-1": [],
-        "toKen = made-up-1, token\t= made-up-1": [],
+        "to\u212aen = made-up-1, token\t= made-up-1": [],
         f"x{access}x {access[:-1]} {digest[1:]}": [("access", access)],
     }
     assert spans_of(spark, formats, list(cases)) == list(cases.values())
