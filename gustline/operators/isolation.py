@@ -55,7 +55,7 @@ def score_rows(
     # Means differ in their last digits from run to run; the trees must not see that.
     points = [F.round(feature, 9).alias(feature) for feature in features]
     trees = draw_samples(rows.select(*key, *points), key, n_trees, 2 * sample_size / max(n_rows, 1)).groupBy("tree")
-    grown = trees.applyInPandas(lambda drawn: _grow(drawn.nsmallest(sample_size, "draw"), features, depth), _TREE_SCHEMA)
+    grown = trees.applyInPandas(lambda own: _grow(own.nsmallest(sample_size, "draw"), features, depth), _TREE_SCHEMA)
     forest = sorted(grown.collect())
     feature, threshold, path = (np.array([t[part] for t in forest]) for part in ("feature", "threshold", "path"))
 

@@ -66,7 +66,8 @@ def typed_lines(
         return F.array_repeat(described, F.col(f"faulty_{name}").cast("int"))
 
     any_fault = F.isnotnull("row_no") & reduce(operator.or_, [F.col(f"faulty_{n}") for n in READING_COLUMNS])
-    flaw = F.when(F.isnull("row_no"), 0).when(F.col("is_malformed"), 1).when(any_fault, F.when(is_header, 2).otherwise(3))
+    of_cells = F.when(any_fault, F.when(is_header, 2).otherwise(3))
+    flaw = F.when(F.isnull("row_no"), 0).when(F.col("is_malformed"), 1).otherwise(of_cells)
     lines = (
         read_lines(delivery)
         .withColumns({f"trimmed_{name}": F.trim(name) for name in READING_COLUMNS})
@@ -84,7 +85,7 @@ def typed_lines(
     )
     if keep is not None:
         own = [F.when(F.col("is_kept"), F.col(name)).alias(name) for name in ("row_no", "ts", *SENSORS, "faults")]
-        figures = F.count("*").alias("n_lines"), F.min("first_row_no").alias("first_row_no"), F.min("flaw").alias("flaw")
+        figures = F.count("*").alias("n_lines"), *(F.min(name).alias(name) for name in ("first_row_no", "flaw"))
         lines = lines.withColumn("is_kept", keep).groupBy("file_path", "turbine_id", *own).agg(*figures)
     return scratch.stage(lines)
 

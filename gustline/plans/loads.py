@@ -143,7 +143,12 @@ class _Load:
     """The writes of one load. ``file_order`` ranks its files, and is empty for rows from a single source."""
 
     def __init__(
-        self, store: Store, file_order: Sequence[str], baselines: _Baselines | None, options: LoadOptions, scratch: Scratch
+        self,
+        store: Store,
+        file_order: Sequence[str],
+        baselines: _Baselines | None,
+        options: LoadOptions,
+        scratch: Scratch,
     ) -> None:
         self.store = store
         self.file_order = file_order
@@ -192,7 +197,9 @@ class _Load:
             tested = self.baselines(self.store, days, footprint, self.options.window_days)
             found = tested.withColumn("is_anomaly", TOTAL.is_anomaly(self.options.sigmas)).where("is_anomaly")
             anomalies = write("anomalies", found, self.store.anomalies.insert)
-        audit = None if audited is None else Scratch(self.store.spark).stage(audit_files(audited, outcomes, self._added))
+        audit = None
+        if audited is not None:
+            audit = Scratch(self.store.spark).stage(audit_files(audited, outcomes, self._added))
         cleaning = CleaningCounts(n_rows - sum(counts), *counts)
         logger.info("Cleaned %d rows: %s", n_rows, cleaning)
         return LoadReport(readings, summaries, anomalies, cleaning, audit)

@@ -20,7 +20,9 @@ from gustline.sources.keyed_table import Footprint, KeyedTable
 from gustline.sources.store import Store
 
 
-def restate(store: Store, corrections: Files, groups: DataFrame, into: str, options: LoadOptions = LoadOptions()) -> Store:
+def restate(
+    store: Store, corrections: Files, groups: DataFrame, into: str, options: LoadOptions = LoadOptions()
+) -> Store:
     """The store under ``into``: ``store`` with all days of the ``corrections`` applied, the last file winning.
 
     Only the corrected turbine-days are summarised again, and only they and the days whose baseline they are part
@@ -40,7 +42,7 @@ def restate(store: Store, corrections: Files, groups: DataFrame, into: str, opti
         repaired.readings.upsert(cleaned, BY_ARRIVAL, dates=corrected)
         repaired.readings.insert(store.readings.read(), unique=True, dates=store.readings.dates())
 
-        summaries = daily_summary(repaired.readings.read(corrected)).join(corrected.keys, list(TURBINE_DAY), "left_semi")
+        summaries = daily_summary(repaired.readings.read(corrected)).join(corrected.keys, list(TURBINE_DAY))
         repaired.summaries.insert(summaries, unique=True, dates=corrected)
         repaired.summaries.insert(store.summaries.read(), unique=True, dates=store.summaries.dates())
 

@@ -96,4 +96,5 @@ def _validated(spark: SparkSession, data_dir: str, keep: Column | None = None) -
 def _validated_snapshots(spark: SparkSession, data_dir: str, all_days: bool = False) -> ValidatedFiles:
     scratch = Scratch(spark)
     groups = read_table(spark, data_dir, "turbine_groups")
-    return snapshots.validate_snapshots(restore_landing(data_dir, scratch, SNAPSHOTS), groups, scratch, all_days=all_days)
+    delivery = restore_landing(data_dir, scratch, SNAPSHOTS)
+    return snapshots.validate_snapshots(delivery, groups, scratch, all_days=all_days)

@@ -49,7 +49,7 @@ def backfill_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each snapshot of a backfill: whether it was loaded, what cleaning removed, and what it added to each table."""
+    """For each snapshot of a backfill: whether it was loaded, what cleaning removed and what it added."""
     store = restore_store(spark, data_dir)
     groups = read_table(spark, data_dir, "turbine_groups")
     with Scratch(spark) as scratch:

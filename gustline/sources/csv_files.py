@@ -28,7 +28,7 @@ DEFAULT_WHOLE_FILE_BYTES = 16 * 1024 * 1024
 _TASK_BYTES = 128 * 1024 * 1024
 _CHUNK_BYTES = 1024 * 1024
 _GZIP_MAGIC = b"\x1f\x8b"
-_BYTE_ORDER_MARK = "﻿".encode()
+_BYTE_ORDER_MARK = "\ufeff".encode()
 _READ_ERRORS = (OSError, EOFError, zlib.error)
 _CHUNKS = "file_path string, header binary, first_row_no bigint, lines array<binary>"
 _CHUNK_SCHEMA = pa.schema(

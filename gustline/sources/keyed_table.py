@@ -146,7 +146,9 @@ class KeyedTable:
         """As :meth:`insert`, but new values replace stored ones, and among repeats the last in ``order``."""
         return self._write(rows, order, unique, dates, overwrite=True)
 
-    def _write(self, rows: DataFrame, order: Sequence[str], unique: bool, dates: Extent, overwrite: bool) -> WriteCounts:
+    def _write(
+        self, rows: DataFrame, order: Sequence[str], unique: bool, dates: Extent, overwrite: bool
+    ) -> WriteCounts:
         self.create()
         offered = self._storable(rows)
         if dates is None and self.dates():

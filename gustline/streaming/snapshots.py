@@ -48,7 +48,8 @@ class SnapshotIngest(StreamJob):
         self.options = options
         self.arrival_log = arrival_log
         self.files_per_batch = files_per_batch
-        self._ledger = KeyedTable(self.spark, f"{folder}/ledger", StructType.fromDDL(_LEDGER_SCHEMA), ("date", *_IDENTITY))
+        schema = StructType.fromDDL(_LEDGER_SCHEMA)
+        self._ledger = KeyedTable(self.spark, f"{folder}/ledger", schema, ("date", *_IDENTITY))
         self._is_behind = False
 
     def watch(self) -> DataFrame:
@@ -84,7 +85,8 @@ class SnapshotIngest(StreamJob):
         files, path = list_folder(self.spark, self.landing), F.col("file_path")
         if self.arrival_log is not None:
             logged = self.arrival_log.select(path, F.col("arrived_at").alias("logged_at"))
-            files = files.join(logged, "file_path", "full").withColumn("arrived_at", F.coalesce("logged_at", "arrived_at"))
+            arrival = F.coalesce("logged_at", "arrived_at")
+            files = files.join(logged, "file_path", "full").withColumn("arrived_at", arrival)
         state = F.coalesce(F.sign("n_bytes").cast("int"), F.lit(-1)).alias("state")
         is_snapshot = snapshot_date(path).isNotNull() & path.rlike(r"\A[^/]+/[^/]+\z")
         return files.where(is_snapshot).select(path, state, "arrived_at", "n_bytes")

@@ -98,7 +98,8 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 
 def plan_text(rows: DataFrame) -> str:
     """The physical plan, with the filters of its scans in full."""
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 999}), redirect_stdout(io.StringIO()) as plan:
+    plan = io.StringIO()
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 999}), redirect_stdout(plan):
         rows.explain()
     return plan.getvalue()
 

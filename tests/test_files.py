@@ -72,7 +72,8 @@ def test_the_rows_of_a_file_do_not_depend_on_where_it_is_cut(spark, scratch):
 
 def test_lines_that_are_not_wanted_are_checked_but_not_staged(scratch, groups):
     rows = [(at(minute, offset), 1, 5, 90, 1) for offset in range(10) for minute in range(20)]
-    delivery = _landed(scratch, {"data_group_1.csv": csv_text(rows), "data_group_1b.csv": csv_text([(at(), 1, "?", 1, 1)])})
+    texts = {"data_group_1.csv": csv_text(rows), "data_group_1b.csv": csv_text([(at(), 1, "?", 1, 1)])}
+    delivery = _landed(scratch, texts)
     validated = validation.validate(delivery, groups, scratch, keep=F.to_date("ts") == day(3))
     assert tuples(validated.verdicts, "verdict", "n_rows", "n_kept") == [("accepted", 200, 20), ("bad_value", 1, 0)]
     assert validated.lines.count() == 20 + 4
@@ -162,7 +163,7 @@ def test_senders_are_told_what_to_repair(scratch, groups):
     assert validated.readings().isEmpty()
 
 
-def test_archives_are_unpacked_and_an_unreadable_file_rejects_only_itself(spark, scratch, groups, tmp_path, either_path):
+def test_gzip_is_unpacked_and_an_unreadable_file_rejects_only_itself(spark, scratch, groups, tmp_path, either_path):
     packed = gzip.compress(f"\ufeff{HEADER}\r\n{ROW}\r\n".encode())
     contents = {
         "data_group_1.csv.gz": (packed + gzip.compress(ROW.encode()), "accepted"),

@@ -127,20 +127,22 @@ def test_batches_are_cut_along_the_arrival_log_whatever_the_file_times(spark, st
     files = [snapshot(1, 1.1), snapshot(0, 1.0), snapshot(2, 9.0)]
     for file, modified in zip(files, (7, 7, 0)):
         _write(tmp_path / "in", dict([file]), modified)
-    log = frame(spark, [(name, at(n)) for n, (name, _) in enumerate(files)], "file_path string, arrived_at timestamp_ntz")
-    job = SnapshotIngest(store, str(tmp_path / "job"), str(tmp_path / "in"), groups, LoadOptions(), log, files_per_batch)
+    log = frame(spark, [(name, at(minute), None) for minute, (name, _) in enumerate(files)], "feed_files")
+    job = SnapshotIngest(store, f"{tmp_path}/job", f"{tmp_path}/in", groups, LoadOptions(), log, files_per_batch)
     job.catch_up(job.watch())
     _assert_holds(store, _by_hand(files))
 
 
 def test_the_stream_gives_every_rejected_file_its_true_reason(spark, store, groups, tmp_path):
     rows, name = [(at(minute), 1, 5, 90, 1) for minute in (0, 5)], f"{day()}.csv"
-    write_files(tmp_path / "in", {f"_old/{name}": csv_text(rows), f".new/{name}": csv_text(rows), f"data_group_1/{name}": ""})
-    log = frame(spark, [(f"{n}/{name}", at()) for n in ("_old", "data_group_2")], "file_path string, arrived_at timestamp_ntz")
+    texts = {f"_old/{name}": csv_text(rows), f".new/{name}": csv_text(rows), f"data_group_1/{name}": ""}
+    write_files(tmp_path / "in", texts)
+    log = frame(spark, [(f"{folder}/{name}", at(), None) for folder in ("_old", "data_group_2")], "feed_files")
     job = SnapshotIngest(store, str(tmp_path / "job"), str(tmp_path / "in"), groups, arrival_log=log)
     job.catch_up(job.watch())
     reasons = {path.partition("/")[0]: notice for path, notice in tuples(store.notices.read(), "file_path", "notice")}
-    assert reasons == {"_old": "bad_group_name", ".new": "bad_group_name", "data_group_1": "empty", "data_group_2": "missing"}
+    assert reasons.pop("_old") == reasons.pop(".new") == "bad_group_name"
+    assert reasons == {"data_group_1": "empty", "data_group_2": "missing"}
 
     _write(tmp_path / "in", {f"data_group_1/{name}": rows}, first_minute=9)
     job.catch_up(job.watch())
@@ -164,7 +166,7 @@ def test_a_load_accounts_for_every_row_and_file(store, groups, tmp_path, caplog)
         "data_group_3.csv": steady,
     }
     report = load_files(store, _write(tmp_path, files), groups, day(), options=LoadOptions(audit=True))
-    assert report.cleaning == CleaningCounts(n_duplicates=3, n_incomplete=1, n_out_of_limits=1, n_outliers=1, n_clean=25)
+    assert report.cleaning == CleaningCounts(3, n_incomplete=1, n_out_of_limits=1, n_outliers=1, n_clean=25)
     assert tuples(report.audit.drop("n_without_key")) == [
         ("data_group_1.csv", "loaded", 26, 3, 1, 1, 1, 20, 20, 1, 0),
         ("data_group_1_again.csv", "loaded", 5, 0, 0, 0, 0, 5, 1, 0, 0),

@@ -53,8 +53,10 @@ def test_hours_split_into_trend_pattern_and_residual(spark):
 
 
 def test_a_capacity_factor_counts_hours_rather_than_readings(spark):
-    readings = feed(spark, turbine_id=[1, 1, 1, 2, 3], ts=[at(0), at(5), at(60), at(), at()], power_output=[1, 2, 1, 3.5, 9])
-    turbines = frame(spark, [(1, "A", 2.0), (2, "A", 4.0), (3, "A", 0.0)], "turbine_id bigint, model_name string, rated_power double")
+    times = [at(0), at(5), at(60), at(), at()]
+    readings = feed(spark, turbine_id=[1, 1, 1, 2, 3], ts=times, power_output=[1, 2, 1, 3.5, 9])
+    ratings = {1: 2.0, 2: 4.0, 3: 0.0}
+    turbines = frame(spark, [(turbine, "A", rated, 5, None) for turbine, rated in ratings.items()], "turbine_metadata")
     factors = fleet.capacity_factors(summaries.daily_energy(readings), turbines)
     assert tuples(factors) == [(day(), "A", 2, 3, (1.5 + 1 + 3.5) / (2 + 2 + 4))]
 
@@ -80,5 +82,10 @@ def test_a_turbine_is_silent_after_more_than_three_hours_or_if_never_heard(spark
 
 
 def test_only_files_under_snapshots_go_by_their_folder(spark, groups):
-    paths = {"snapshots/data_group_2/data_group_1.csv": 2, "exports/data_group_2/data_group_1.csv": 1, "snapshots/data_group_3.csv": None}
-    assert dict(tuples(with_group(frame(spark, zip(paths), "file_path string"), groups), "file_path", "group_id")) == paths
+    paths = {
+        "snapshots/data_group_2/data_group_1.csv": 2,
+        "exports/data_group_2/data_group_1.csv": 1,
+        "snapshots/data_group_3.csv": None,
+    }
+    named = with_group(frame(spark, zip(paths), "file_path string"), groups)
+    assert dict(tuples(named, "file_path", "group_id")) == paths
