@@ -5,8 +5,8 @@ bytes are encoded by halves, and the halves are joined by encoding again a windo
 
 When the window may stop growing follows from one fact: tokens are the encoding of their bytes exactly if every
 two neighbours are the encoding of theirs. (The first merge to cross a token boundary would also be the first to
-cross it in that pair alone.) If the window's outermost tokens come out unchanged, every two neighbours of the
-result are neighbours in the left half, the window or the right half, and nothing outside the window can change.
+cross it in that pair alone.) Neighbours inside the left half, the window or the right half are such pairs already.
+Once the two pairs across the window's edges are too, no token outside the window can change.
 """
 
 import base64
@@ -77,7 +77,7 @@ def merge_by_rank(data: bytes, ranks: Mapping[bytes, int]) -> Tokens:
 
 
 class TreeEncoder:
-    """The encoder of one task. Subtrees that recur, as words and syllables do, are reduced only once."""
+    """The encoder of one task. Pieces, subtrees and windows that recur, as syllables do, are encoded once."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str | None) -> None:
         self.ranks = ranks
@@ -85,6 +85,7 @@ class TreeEncoder:
         self.split = regex.compile(pattern or r"(?s).+").findall
         self.pieces = _Memo(self._encode_piece)
         self.subtrees = _Memo(self._reduce)
+        self.windows = _Memo(self._encode_again)
 
     def encode(self, text: str) -> bytes:
         """The ids as packed 32-bit integers. No merge crosses two pieces, so their join is plain concatenation."""
@@ -92,21 +93,22 @@ class TreeEncoder:
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The encoding of the bytes of ``left`` followed by those of ``right``."""
-        back = ahead = 1
+        windows, back, ahead = self.windows, 1, 1
         while True:
-            before = left[-back:] + right[:ahead]
-            data = b"".join(map(self.spelling.__getitem__, before))
-            after = self.subtrees.get(data) or merge_by_rank(data, self.ranks)
-            left_stable = back >= len(left) or after[0] == before[0]
-            right_stable = ahead >= len(right) or after[-1] == before[-1]
+            window = windows[left[-back:] + right[:ahead]]
+            left_stable = back >= len(left) or windows[pair := (left[-back - 1], window[0])] == pair
+            right_stable = ahead >= len(right) or windows[pair := (window[-1], right[ahead])] == pair
             if left_stable and right_stable:
-                return left[:-back] + after + right[ahead:]
+                return left[:-back] + window + right[ahead:]
             back *= 1 if left_stable else 2
             ahead *= 1 if right_stable else 2
 
     def forget(self) -> None:
-        self.pieces.clear()
-        self.subtrees.clear()
+        for memo in (self.pieces, self.subtrees, self.windows):
+            memo.clear()
+
+    def _encode_again(self, window: Tokens) -> Tokens:
+        return merge_by_rank(b"".join(map(self.spelling.__getitem__, window)), self.ranks)
 
     def _reduce(self, data: bytes) -> Tokens:
         if len(data) <= LEAF_BYTES:
@@ -116,7 +118,7 @@ class TreeEncoder:
 
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode()
-        return array("i", (self.ranks[data],) if data in self.ranks else self.subtrees[data]).tobytes()
+        return array("i", (self.ranks[data],) if data in self.ranks else self._reduce(data)).tobytes()
 
 
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str | None = SPLIT_PATTERN) -> DataFrame:
