@@ -30,6 +30,12 @@ def stl_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return stl.decompose(hourly_power(_stored(spark, data_dir)))
 
 
+def stl_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same over the archived weeks too, which are enough to show a weekly pattern that drifts."""
+    archived = read_table(spark, data_dir, "archived_power")
+    return stl.decompose(hourly_power(archived.unionByName(_stored(spark, data_dir).select(archived.columns))))
+
+
 def isolation_forest_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every turbine-day scored for unusual combinations of wind and output, with the top 1% flagged."""
     return isolation.unusual_days(_stored(spark, data_dir))

@@ -12,6 +12,7 @@ from gustline.sources.store import Store
 TABLE_SCHEMAS = {
     "raw_readings": FEED_SCHEMA,
     "stored_readings": f"turbine_id bigint, ts timestamp_ntz, {SENSOR_SCHEMA}",
+    "archived_power": "turbine_id bigint, ts timestamp_ntz, power_output double",
     "feed_files": "file_path string, arrived_at timestamp_ntz, csv_text string",
     "turbine_groups": "group_id bigint, min_id bigint, max_id bigint",
     "turbine_metadata": (

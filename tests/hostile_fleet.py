@@ -36,6 +36,7 @@ def hostile_tables(seed: int) -> dict[str, list[tuple]]:
     return {
         "raw_readings": _feed(dice),
         "stored_readings": _stored(dice),
+        "archived_power": [],
         "feed_files": _files(dice),
         "turbine_groups": GROUPS,
         "turbine_metadata": METADATA,

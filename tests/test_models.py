@@ -61,6 +61,12 @@ def test_stl_copes_with_lone_constant_and_far_flung_hours(spark):
     assert not found["is_anomaly"].any()
 
 
+def test_stl_flags_the_impossible_hours_of_the_sample_archive_and_few_others(spark, data_root):
+    found = models.stl_with_archive(spark, f"{data_root}/sf0.01").toArrow().to_pandas()
+    impossible = found.query("mean_power > 50")
+    assert len(impossible) and impossible["is_anomaly"].all() and found["is_anomaly"].mean() < 0.03
+
+
 def test_weekly_throttling_raises_no_alert_but_a_stop_does(spark):
     powers = [0.0 if offset == 30 else 4.0 if offset % 7 == 0 else 10.0 for offset in range(70)]
     totals = daily_totals(feed(spark, ts=[at(days=offset) for offset in range(70)], power_output=powers))
