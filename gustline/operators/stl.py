@@ -29,7 +29,7 @@ _ROBUST_PASSES = 3
 _MIN_WEEKS = 3
 _LEAST_WEIGHT = 1e-6
 _LEAST_SPREAD = 0.025
-_DEVIATION_PER_MEDIAN = 1.4826
+_NINTH_DECILE_SIGMAS = 1.645
 _LONGEST_GAP = (PATTERN_REACH + 2) * WEEK
 _PARTS = ("trend", "daily_seasonal", "weekly_seasonal")
 
@@ -37,8 +37,9 @@ _PARTS = ("trend", "daily_seasonal", "weekly_seasonal")
 def decompose(hourly: DataFrame, sigmas: float = REMAINDER_SIGMAS) -> DataFrame:
     """Add ``trend``, ``daily_seasonal``, ``weekly_seasonal`` and ``remainder``, which sum to ``mean_power``.
 
-    ``is_anomaly`` marks remainders beyond ``sigmas`` robust deviations. That deviation comes from the median size
-    of all the turbine's remainders, so no spike can hide another, and is at least 2.5% of its usual power.
+    ``is_anomaly`` marks remainders beyond ``sigmas`` robust deviations. That deviation comes from the size that
+    nine in ten of the turbine's remainders stay within, so no spike can hide another. Their median would be too small,
+    because a turbine spends most hours idle or at full power. It is at least 2.5% of the turbine's usual power.
     """
     usable = hourly.where(is_finite("mean_power") & F.col("hour_start").isNotNull())
     schema = hourly.withColumns({part: F.lit(None).cast("double") for part in (*_PARTS, "spread")}).schema
@@ -60,7 +61,7 @@ def _fit_turbine(turbine: pa.Table) -> pa.Table:
     power, present = np.zeros((2, (slots[-1] // WEEK + 1) * WEEK))
     power[slots], present[slots] = turbine["mean_power"].to_numpy(), 1.0
     parts = [part[slots] for part in _fit(power, present)]
-    deviation = _DEVIATION_PER_MEDIAN * np.median(np.abs(power[slots] - sum(parts)))
+    deviation = np.quantile(np.abs(power[slots] - sum(parts)), 0.9, method="lower") / _NINTH_DECILE_SIGMAS
     spread = np.full(slots.size, max(deviation, _LEAST_SPREAD * _usual_size(power)))
     fitted = turbine.drop_columns("hour")
     for name, values in zip((*_PARTS, "spread"), (*parts, spread)):
