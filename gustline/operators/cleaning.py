@@ -5,6 +5,8 @@ columns that say which of two rows came first; together they must be unique and
 out and the rows have no ``ingest_seq``, the more complete row counts as the first, and then the one with lower values.
 """
 
+import inspect
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import wraps
@@ -61,7 +63,8 @@ def _accepts_unordered(step: Callable[..., DataFrame]) -> Callable[..., DataFram
 
     @wraps(step)
     def ordered(readings: DataFrame, *args, **kwargs) -> DataFrame:
-        if "ingest_seq" in readings.columns:
+        given = inspect.signature(step).bind(readings, *args, **kwargs).arguments
+        if "ingest_seq" in readings.columns or given.get("received", FEED_ORDER) != FEED_ORDER:
             return step(readings, *args, **kwargs)
         require_columns(readings, READING_COLUMNS)
         by_value = nulls_for_nans(readings).withColumn("ingest_seq", F.struct(count_missing(), *SENSORS))
@@ -155,12 +158,14 @@ def screen(
     rules: CleaningRules = CleaningRules(),
     received: Sequence[str] = FEED_ORDER,
     list_duplicates: bool = True,
+    most_rows: float = math.inf,
 ) -> DataFrame:
     """Every row once, with the ``reason`` for which :func:`clean` removes it, or null if it stays.
 
     The reason is the first that applies of duplicate, null_key, missing_sensor, out_of_limits and outlier.
     Rows that stay have their filled values. Removed rows have their original ones, for audit and repair.
-    Listing the duplicates takes a second sort, which a caller that only counts them can do without.
+    Listing the duplicates takes a second sort, which a caller that only counts them can do without. A caller that
+    knows the ``most_rows`` in any scope may save the search for hot ones.
     """
     prepared = _prepared(readings, scope, received)
     columns = [*prepared.columns, "reason"]
@@ -188,7 +193,7 @@ def screen(
         return firsts.unionByName(marked.where("_repeat").withColumn("reason", F.lit("duplicate")).select(columns))
 
     # Rows without a key form series of their own, where they cannot lend their values to real readings.
-    return per_series(prepared.withColumn("_has_key", has_key()), [*scope, "_has_key"], work)
+    return per_series(prepared.withColumn("_has_key", has_key()), [*scope, "_has_key"], work, most_rows)
 
 
 def sort_positions(readings: DataFrame, received: Sequence[str] = FEED_ORDER) -> DataFrame:

@@ -247,20 +247,21 @@ class SlicedSeries(Series):
 Work = Callable[[DataFrame, Series], DataFrame]
 
 
-def per_series(rows: DataFrame, keys: Sequence[str], work: Work) -> DataFrame:
+def per_series(rows: DataFrame, keys: Sequence[str], work: Work, most_rows: float = math.inf) -> DataFrame:
     """Apply ``work`` to ordinary and to hot series, each on the path that suits it.
 
-    One short job over the key columns looks for hot series. Without any, the plan is the plain one. Their rows
-    are picked out by one more scan and held, however often the work goes over them.
+    One short job over the key columns looks for hot series, unless ``most_rows`` rules them out. Without any, the plan
+    is the plain one. Their rows are picked out by one more scan and held, however often the work goes over them.
     """
-    (ordinary, whole), *hot = _paths(rows, keys)
+    (ordinary, whole), *hot = _paths(rows, keys, most_rows)
     results = [work(ordinary, whole), *(work(sliced.hold(part), sliced) for part, sliced in hot)]
     return reduce(DataFrame.unionByName, results)
 
 
-def look_up(rows: DataFrame, keys: Sequence[str], table: DataFrame) -> DataFrame:
+def look_up(rows: DataFrame, keys: Sequence[str], table: DataFrame, most_rows: float = math.inf) -> DataFrame:
     """Left-join a table that has at most one row for any ``keys``. The rows of hot keys are not shuffled."""
-    return reduce(DataFrame.unionByName, [series.look_up(part, table) for part, series in _paths(rows, keys)])
+    results = [series.look_up(part, table) for part, series in _paths(rows, keys, most_rows)]
+    return reduce(DataFrame.unionByName, results)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -278,9 +279,11 @@ def repeats(place: Sequence[str], window: WindowSpec) -> Column:
     return same
 
 
-def _paths(rows: DataFrame, keys: Sequence[str]) -> list[tuple[DataFrame, Series]]:
+def _paths(rows: DataFrame, keys: Sequence[str], most_rows: float) -> list[tuple[DataFrame, Series]]:
     """The rows of the ordinary series and, if there are any, those of the hot ones, each with their path."""
     min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    if most_rows <= min_rows:
+        return [(rows, WholeSeries(keys, most_rows))]
     pushable = [name for name, kind in rows.dtypes if name in keys and kind in _PUSHABLE_TYPES]
     total, largest = _largest_series(rows, keys, pushable, min_rows, 2 * parallel_tasks(rows))
     hot_rows = max(min_rows, 2 * slice_size(rows, total))

@@ -5,11 +5,12 @@ folded into one row per file and turbine. Verdicts, reports and readings all com
 is what was checked even if a file changes meanwhile.
 """
 
+import math
 import operator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, cached_property, partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gustline.functions.coercion import is_missing, to_id, to_number, to_time
@@ -52,6 +53,18 @@ def typed_lines(
     All lines are checked, but if ``keep`` is given, only those that meet it stay as they are. The others lose
     all but their file and turbine, and share a row that gives their ``n_lines``, ``first_row_no`` and worst ``flaw``.
     """
+    *steps, columns = _typing_steps(time_format)
+    lines = reduce(DataFrame.withColumns, steps, read_lines(delivery)).select(columns)
+    if keep is not None:
+        own = [F.when(F.col("is_kept"), F.col(name)).alias(name) for name in ("row_no", "ts", *SENSORS, "faults")]
+        figures = F.count("*").alias("n_lines"), *(F.min(name).alias(name) for name in ("first_row_no", "flaw"))
+        lines = lines.withColumn("is_kept", keep).groupBy("file_path", "turbine_id", *own).agg(*figures)
+    return scratch.stage(lines)
+
+
+@cache
+def _typing_steps(time_format: str | None) -> tuple:
+    """The columns that :func:`typed_lines` adds step by step, and last those that it selects. Built only once."""
     conversions = {"ts": partial(to_time, time_format=time_format), "turbine_id": to_id}
     conversions |= dict.fromkeys(SENSORS, to_number)
     is_header = F.col("row_no") == 0
@@ -68,12 +81,11 @@ def typed_lines(
     any_fault = F.isnotnull("row_no") & reduce(operator.or_, [F.col(f"faulty_{n}") for n in READING_COLUMNS])
     of_cells = F.when(any_fault, F.when(is_header, 2).otherwise(3))
     flaw = F.when(F.isnull("row_no"), 0).when(F.col("is_malformed"), 1).otherwise(of_cells)
-    lines = (
-        read_lines(delivery)
-        .withColumns({f"trimmed_{name}": F.trim(name) for name in READING_COLUMNS})
-        .withColumns({f"typed_{name}": to(F.col(f"trimmed_{name}")) for name, to in conversions.items()})
-        .withColumns({f"faulty_{name}": is_faulty(name) for name in READING_COLUMNS})
-        .select(
+    return (
+        {f"trimmed_{name}": F.trim(name) for name in READING_COLUMNS},
+        {f"typed_{name}": to(F.col(f"trimmed_{name}")) for name, to in conversions.items()},
+        {f"faulty_{name}": is_faulty(name) for name in READING_COLUMNS},
+        [
             "file_path",
             "row_no",
             *[F.col(f"typed_{name}").alias(name) for name in READING_COLUMNS],
@@ -81,13 +93,8 @@ def typed_lines(
             F.lit(1).cast("bigint").alias("n_lines"),
             F.col("row_no").alias("first_row_no"),
             flaw.alias("flaw"),
-        )
+        ],
     )
-    if keep is not None:
-        own = [F.when(F.col("is_kept"), F.col(name)).alias(name) for name in ("row_no", "ts", *SENSORS, "faults")]
-        figures = F.count("*").alias("n_lines"), *(F.min(name).alias(name) for name in ("first_row_no", "flaw"))
-        lines = lines.withColumn("is_kept", keep).groupBy("file_path", "turbine_id", *own).agg(*figures)
-    return scratch.stage(lines)
 
 
 def content_verdicts(delivery: Delivery, lines: DataFrame) -> DataFrame:
@@ -122,10 +129,10 @@ def bad_cells(delivery: Delivery, lines: DataFrame) -> DataFrame:
     return lines_of(files, lines.where(F.isnotnull("faults"))).select("file_path", "row_no", F.inline("faults"))
 
 
-def lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+def lines_of(files: DataFrame, lines: DataFrame, most_rows: float = math.inf) -> DataFrame:
     """The lines of some files, with the files' columns. A file that holds most lines is no bottleneck."""
     chosen = files.withColumn("_is_chosen", F.lit(True))
-    return look_up(lines, ["file_path"], chosen).where("_is_chosen").drop("_is_chosen")
+    return look_up(lines, ["file_path"], chosen, most_rows).where("_is_chosen").drop("_is_chosen")
 
 
 @dataclass(frozen=True)
@@ -138,9 +145,15 @@ class ValidatedFiles:
     def with_verdict(self, *verdicts: str) -> DataFrame:
         return self.verdicts.where(F.col("verdict").isin(*verdicts))
 
+    @cached_property
+    def kept(self) -> Row:
+        """How many rows the accepted files have kept: in ``total``, and the ``most`` of any one."""
+        n_kept = F.when(F.col("verdict") == ACCEPTED, F.col("n_kept"))
+        return self.verdicts.agg(F.sum(n_kept).alias("total"), F.max(n_kept).alias("most")).fillna(0).first()
+
     def readings(self) -> DataFrame:
         """The kept rows of accepted files, uncleaned."""
-        rows = lines_of(self.with_verdict(ACCEPTED), self.lines.where(F.col("row_no") > 0))
+        rows = lines_of(self.with_verdict(ACCEPTED), self.lines.where(F.col("row_no") > 0), self.kept.most)
         return rows.select("file_path", "row_no", *READING_COLUMNS, "group_id", "arrived_at")
 
     def missing_turbines(self) -> DataFrame:

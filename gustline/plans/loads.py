@@ -9,11 +9,9 @@ or has already succeeded, can simply be run again.
 import datetime
 import logging
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,10 +21,11 @@ from gustline.operators.anomalies import TOTAL, check_window, compare_days
 from gustline.operators.cleaning import CleaningRules, screen
 from gustline.operators.snapshots import validate_snapshots
 from gustline.operators.summaries import daily_totals, spread_of, total_power, with_date
-from gustline.operators.validation import ACCEPTED, ValidatedFiles, validate
+from gustline.operators.validation import ValidatedFiles, validate
 from gustline.plans.audit import CleaningCounts, audit_files, count_outcomes, new_rows_by_file, sum_outcomes
 from gustline.plans.notices import report_notices
 from gustline.schema import ANOMALY_SIGMAS, READING_COLUMNS, TURBINE, TURBINE_DAY, WINDOW_DAYS
+from gustline.session import alongside
 from gustline.sources.delivery import Delivery, find_files
 from gustline.sources.folders import Scratch
 from gustline.sources.keyed_table import Footprint, WriteCounts
@@ -159,15 +158,12 @@ class _Load:
 
     def of_files(self, validated: ValidatedFiles, scope: Sequence[str]) -> LoadReport:
         """Clean each accepted file on its own and store its rows, while the notices are written beside that."""
-        with ThreadPoolExecutor(1) as pool:
-            report = inheritable_thread_target(self.store.spark)(report_notices)
-            reported = pool.submit(report, self.store, validated.notices(), self.scratch)
-            sent = validated.readings().withColumnRenamed("file_path", "source")
-            screened = screen(sent, [*scope, "source"], self.options.rules, ["row_no"], list_duplicates=False)
-            n_rows = validated.with_verdict(ACCEPTED).agg(F.sum("n_kept")).first()[0]
-            result = self.of_rows(screened, n_rows or 0, validated.verdicts if self.options.audit else None)
-            reported.result()
-        return result
+        with alongside(self.store.spark, report_notices, self.store, validated.notices(), self.scratch):
+            sent, kept = validated.readings().withColumnRenamed("file_path", "source"), validated.kept
+            screened = screen(
+                sent, [*scope, "source"], self.options.rules, ["row_no"], list_duplicates=False, most_rows=kept.most
+            )
+            return self.of_rows(screened, kept.total, validated.verdicts if self.options.audit else None)
 
     def of_rows(self, screened: DataFrame, n_rows: int, audited: DataFrame | None = None) -> LoadReport:
         """Store what is clean of ``n_rows`` rows, which are ``screened`` and rid of their repeats."""
@@ -212,7 +208,7 @@ def _take_stock(outcomes: DataFrame, days: DataFrame) -> tuple[Footprint, bool,
     """
     per_day = outcomes.groupBy(*TURBINE_DAY).agg(F.count_if(F.col("n_clean") > 0).alias("n_sources"), *sum_outcomes())
     date, turbine = (F.when(F.col("n_sources") > 0, F.col(name)) for name in TURBINE_DAY)
-    extent = F.struct(F.collect_set(date), F.count(date), F.min(turbine), F.max(turbine))
+    extent = F.struct(F.collect_set(date), F.coalesce(F.sum("n_sources"), F.lit(0)), F.min(turbine), F.max(turbine))
     found, most_sources, counts = per_day.agg(extent, F.max("n_sources"), F.struct(*sum_outcomes())).first()
     return Footprint(days.select(*TURBINE_DAY), *found), most_sources == 1, counts
 

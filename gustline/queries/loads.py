@@ -1,6 +1,8 @@
 """Whole loads, each into a store of its own, returning every stored day as read back."""
 
 import datetime
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,48 +14,48 @@ from gustline.plans.recovery import rehearse_restart
 from gustline.plans.restatement import restate
 from gustline.queries import TARGET_DATE
 from gustline.schema import TURBINE_DAY
+from gustline.session import alongside
 from gustline.sources.dataset import CORRECTIONS, EXPORTS, SNAPSHOTS, read_table, restore_landing, restore_store
+from gustline.sources.delivery import Delivery
 from gustline.sources.folders import Scratch
 from gustline.sources.store import Store
 
 
 def ingest_day(spark: SparkSession, data_dir: str, target_date: datetime.date = TARGET_DATE) -> DataFrame:
     """The daily load: validate the exports, clean one day, and store its readings, summaries and anomalies."""
-    store = restore_store(spark, data_dir)
-    _load_archived(store, data_dir, EXPORTS, target_date)
+    with _restored(spark, data_dir, EXPORTS) as (store, exports, groups):
+        load_files(store, exports, groups, target_date)
     return day_overview(store)
 
 
 def ingest_day_corrections(spark: SparkSession, data_dir: str, target_date: datetime.date = TARGET_DATE) -> DataFrame:
     """The daily load and then its corrections, which overwrite readings but no summary or anomaly."""
-    store = restore_store(spark, data_dir)
-    _load_archived(store, data_dir, EXPORTS, target_date)
-    _load_archived(store, data_dir, CORRECTIONS, target_date, LoadOptions(update_existing=True))
+    with _restored(spark, data_dir, EXPORTS) as (store, exports, groups):
+        load_files(store, exports, groups, target_date)
+    with Scratch(spark) as scratch:
+        corrections = restore_landing(data_dir, scratch, CORRECTIONS)
+        load_files(store, corrections, groups, target_date, options=LoadOptions(update_existing=True))
     return day_overview(store)
 
 
 def ingest_whole_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load without a date: all days of each export are cleaned together, stored and summarised."""
-    store = restore_store(spark, data_dir)
-    _load_archived(store, data_dir, EXPORTS, target_date=None)
+    with _restored(spark, data_dir, EXPORTS) as (store, exports, groups):
+        load_files(store, exports, groups, target_date=None)
     return day_overview(store).drop("is_anomaly", *TOTAL.columns)
 
 
 def backfill_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cumulative snapshot's own day, loaded in one pass as if in date order."""
-    store = restore_store(spark, data_dir)
-    groups = read_table(spark, data_dir, "turbine_groups")
-    with Scratch(spark) as scratch:
-        load_snapshots(store, restore_landing(data_dir, scratch, SNAPSHOTS), groups)
+    with _restored(spark, data_dir, SNAPSHOTS) as (store, snapshots, groups):
+        load_snapshots(store, snapshots, groups)
     return day_overview(store)
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each snapshot of a backfill: whether it was loaded, what cleaning removed and what it added."""
-    store = restore_store(spark, data_dir)
-    groups = read_table(spark, data_dir, "turbine_groups")
-    with Scratch(spark) as scratch:
-        report = load_snapshots(store, restore_landing(data_dir, scratch, SNAPSHOTS), groups, LoadOptions(audit=True))
+    with _restored(spark, data_dir, SNAPSHOTS) as (store, snapshots, groups):
+        report = load_snapshots(store, snapshots, groups, LoadOptions(audit=True))
     # A row of a snapshot's own day has a time, and a file with a row that lacks its turbine is rejected.
     files = report.audit.drop("n_without_key").withColumnRenamed("n_rows", "n_day_rows")
     return files.select("file_path", snapshot_date(F.col("file_path")).alias("target_date"), *files.columns[1:])
@@ -91,13 +93,9 @@ def restate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select(*TURBINE_DAY, *repaired.summaries.value_columns, *verdicts, *TOTAL.columns)
 
 
-def _load_archived(
-    store: Store,
-    data_dir: str,
-    paths: str,
-    target_date: datetime.date | None,
-    options: LoadOptions = LoadOptions(),
-) -> None:
-    groups = read_table(store.spark, data_dir, "turbine_groups")
-    with Scratch(store.spark) as scratch:
-        load_files(store, restore_landing(data_dir, scratch, paths), groups, target_date, options=options)
+@contextmanager
+def _restored(spark: SparkSession, data_dir: str, paths: str) -> Iterator[tuple[Store, Delivery, DataFrame]]:
+    """What a load starts from: the store, the files that match ``paths``, and the groups."""
+    with Scratch(spark) as scratch, alongside(spark, restore_store, spark, data_dir) as store:
+        files, groups = restore_landing(data_dir, scratch, paths), read_table(spark, data_dir, "turbine_groups")
+        yield store.result(), files, groups

@@ -1,7 +1,10 @@
 """A Spark session with the settings that suit these jobs. The library works on any other session too."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -32,3 +35,12 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local, **(settings or {})})
+
+
+@contextmanager
+def alongside(spark: SparkSession, work: Callable, *args: object) -> Iterator[Future]:
+    """Run the Spark jobs of ``work`` beside those of the block, which ends when both have, or with their error."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(work), *args)
+        yield running
+        running.result()

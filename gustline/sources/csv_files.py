@@ -10,7 +10,7 @@ import io
 import math
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -43,24 +43,29 @@ def read_lines(delivery: Delivery) -> DataFrame:
     known by its first bytes, whatever the name. Where any part of a file cannot be read or unpacked, the file
     gives one more row whose ``row_no`` is null.
     """
-    read = partial(_read_ranges, root=delivery.root)
-    line, cells = F.col("line"), F.col("cells")
+    layout, cells, columns = _line_columns()
     return (
         _ranges(delivery)
-        .mapInArrow(read, _CHUNKS)
-        .withColumn("layout", _layout(F.col("header").cast("string")))
-        .select("file_path", "layout", "first_row_no", F.posexplode_outer("lines").alias("place", "line"))
-        .withColumn("line", line.cast("string"))
-        .withColumn("cells", split_cells(line))
-        .select(
-            "file_path",
-            (F.col("first_row_no") + F.col("place")).alias("row_no"),
-            *[F.nullif(F.get(cells, f"layout.{name}"), F.lit("")).alias(name) for name in CSV_HEADERS],
-            (has_open_quote(line) | (F.array_size(cells) > F.col("layout.width"))).alias("is_malformed"),
-        )
+        .mapInArrow(partial(_read_ranges, root=delivery.root), _CHUNKS)
+        .withColumn("layout", layout)
+        .selectExpr("file_path", "layout", "first_row_no", "posexplode_outer(lines) AS (place, line)")
+        .withColumn("cells", cells)
+        .select("file_path", *columns)
     )
 
 
+@cache
+def _line_columns() -> tuple[Column, Column, list[Column]]:
+    """The expressions of :func:`read_lines`. Building them takes many calls to the JVM, so all loads share them."""
+    line, cells = F.col("line").cast("string"), F.col("cells")
+    columns = [
+        (F.col("first_row_no") + F.col("place")).alias("row_no"),
+        *[F.nullif(F.get(cells, f"layout.{name}"), F.lit("")).alias(name) for name in CSV_HEADERS],
+        (has_open_quote(line) | (F.array_size(cells) > F.col("layout.width"))).alias("is_malformed"),
+    ]
+    return _layout(F.col("header").cast("string")), split_cells(line), columns
+
+
 def _layout(header: Column) -> Column:
     """How many cells a header has, and where each reading column first stands in it (-1 if nowhere)."""
     names = split_cells(header)
