@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gustline.llm.arrays import Words, as_lists, chunks, split_words
 from gustline.llm.columns import staged, whole_text
-from gustline.llm.subwords import Alphabet, Speller, cut_windows
+from gustline.llm.subwords import Alphabet, Lexicon, Speller, cut_windows
 from gustline.llm.transformer import Transformer, initial_weights, prior_logits
 
 SMOOTHING = 0.5
@@ -36,6 +36,8 @@ class LanguageModel(NamedTuple):
     """``word_counts`` is a table of ``word`` and ``count``. Both numbers of tokens include the ends."""
 
     ranks: Mapping[bytes, int]
+    lexicon: Lexicon
+    lexicon_counts: np.ndarray
     alphabet: Alphabet
     weights: np.ndarray
     word_counts: DataFrame
@@ -66,8 +68,9 @@ def _count_subwords(word_counts: DataFrame, ranks: Mapping[bytes, int]) -> np.nd
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         speller, totals = Speller(ranks), np.zeros(size)
         for batch in batches:
-            ids, edges = speller.spell(batch["word"])
-            totals += np.bincount(ids, np.repeat(batch["count"].to_numpy(), np.diff(edges)), size)
+            spellings = speller.spell(batch["word"])
+            uses = np.repeat(batch["count"].to_numpy(), spellings.value_lengths().to_numpy())
+            totals += np.bincount(spellings.flatten().to_numpy(), uses, size)
         yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0].astype(np.int64)})
 
     by_task = word_counts.mapInArrow(count, "id long, count long")
@@ -88,13 +91,13 @@ def _add_replicas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield _replica(predictions, weighted)
 
 
-def _train_phase(
-    texts: DataFrame, ranks: Mapping[bytes, int], alphabet: Alphabet, weights: np.ndarray, rate: float, seed: int
-) -> np.ndarray:
+def _train_phase(texts: DataFrame, start: LanguageModel, rate: float, seed: int) -> np.ndarray:
+    ranks, lexicon, alphabet, weights = start.ranks, start.lexicon, start.alphabet, start.weights
+
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        speller, random = Speller(ranks), np.random.default_rng(seed)
+        speller, random = Speller(ranks, lexicon), np.random.default_rng(seed)
         model = Transformer(weights.copy(), prior_logits(alphabet.frequencies))
-        cut = (cut_windows(words, speller, alphabet) for words in _words_of(batches))
+        cut = (cut_windows(words, speller.spell(words.distinct), alphabet) for words in _words_of(batches))
         shuffled = chain.from_iterable(windows.batches(random.permutation(len(windows.rows))) for windows in cut)
         if predictions := model.learn(shuffled, rate):
             yield _replica(predictions, model.weights.astype(np.float64) * predictions)
@@ -105,9 +108,14 @@ def _train_phase(
     return weights
 
 
-def train_language_model(docs: DataFrame, ranks: Mapping[bytes, int], epochs: int = 1, seed: int = 0) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, ranks: Mapping[bytes, int], epochs: int = 1, max_common_words: int = 250_000, seed: int = 0
+) -> LanguageModel:
     """Learn from every whole text of ``docs``, spelt in the subwords of ``ranks``, ``epochs`` times over.
 
+    Up to ``max_common_words`` travel with the tasks, with their spellings and counts. That also keeps frequent
+    words out of the join that looks up all the others; no result depends on it.
+
     A null or empty text is just an end, and repeated rows each count. From an empty table comes a model to which
     all subwords are alike. The weights depend on how the texts are partitioned; the counts do not.
     """
@@ -115,12 +123,23 @@ def train_language_model(docs: DataFrame, ranks: Mapping[bytes, int], epochs: in
     word_counts, texts = staged(_count_words(lots.select("text"))), docs.count()
     words, distinct = word_counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     alphabet = Alphabet.from_counts(np.append(_count_subwords(word_counts, ranks), texts))
-    weights = initial_weights(seed)
+    common, counts = (column.combine_chunks() for column in _common_words(word_counts, max_common_words))
+    model = LanguageModel(
+        ranks=ranks,
+        lexicon=Lexicon(common, Speller(ranks).spell(common)),
+        lexicon_counts=counts.to_numpy(),
+        alphabet=alphabet,
+        weights=initial_weights(seed),
+        word_counts=word_counts,
+        train_texts=texts,
+        train_tokens=words + texts,
+        distinct_tokens=distinct + (texts > 0),
+    )
     for epoch in range(epochs):
         for first, last, rate in PHASES:
             chosen = lots.where(F.col("lot").between(first, last)).select("text")
-            weights = _train_phase(chosen, ranks, alphabet, weights, rate, seed + epoch)
-    return LanguageModel(ranks, alphabet, weights, word_counts, texts, words + texts, distinct + (texts > 0))
+            model = model._replace(weights=_train_phase(chosen, model, rate, seed + epoch))
+    return model
 
 
 def _common_words(word_counts: DataFrame, limit: int) -> pa.Table:
@@ -128,19 +147,20 @@ def _common_words(word_counts: DataFrame, limit: int) -> pa.Table:
     short = word_counts.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
     histogram = short.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
     too_rare = histogram["count"].to_numpy()[np.cumsum(histogram["words"].to_numpy()) > limit]
-    return short.where(F.col("count") > int(too_rare.max(initial=0))).toArrow().combine_chunks()
+    return short.where(F.col("count") > int(too_rare.max(initial=0))).toArrow()
 
 
-def _measures(model: LanguageModel, common: pa.Table) -> Column:
+def _measures(model: LanguageModel) -> Column:
     """The network's score of a text, the baseline's sums over its common words, and its other words."""
-    ranks, alphabet, weights = model.ranks, model.alphabet, model.weights
-    common_words, log_counts = common["word"], np.append(np.log10(common["count"].to_numpy() + SMOOTHING), 0)
+    ranks, lexicon, alphabet, weights = model.ranks, model.lexicon, model.alphabet, model.weights
+    log_counts = np.append(np.log10(model.lexicon_counts + SMOOTHING), 0)
 
     def measure(words: Words, speller: Speller, network: Transformer) -> pa.Array:
-        windows, size = cut_windows(words, speller, alphabet), len(words.per_text)
+        listed, size = speller.places(words.distinct), len(words.per_text)
+        windows = cut_windows(words, speller.spell(words.distinct, listed), alphabet)
         in_order = windows.batches(np.arange(len(windows.rows)))
         sums = [np.einsum("ws,ws->w", network.log_probabilities(symbols), scored) for symbols, scored in in_order]
-        places = pc.index_in(words.distinct, common_words).fill_null(-1).to_numpy()[words.codes]
+        places = listed.take(words.codes)
         rare = places < 0
         fields = {
             "n_words": words.per_text,
@@ -153,25 +173,23 @@ def _measures(model: LanguageModel, common: pa.Table) -> Column:
 
     @F.arrow_udf("n_words long, n_subwords long, score double, log_counts double, rare array<string>")
     def measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        speller, network = Speller(ranks), Transformer(weights, prior_logits(alphabet.frequencies))
+        speller, network = Speller(ranks, lexicon), Transformer(weights, prior_logits(alphabet.frequencies))
         for texts in batches:
             yield pa.concat_arrays([measure(words, speller, network) for words in _words(texts)])
 
     return measures(whole_text())
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, max_common_words: int = 250_000) -> DataFrame:
+def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row for each input row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``n_subwords``, ``score``.
 
     ``score`` is the network's log10 probability of the whole text, and ``base_score`` that of the smoothed unigram
-    baseline. Both counts of tokens include the end. Up to ``max_common_words`` counts travel with the tasks, which
-    also keeps frequent words out of the join that looks up all the rest; the result does not depend on it.
+    baseline. Both counts of tokens include the end.
 
     A null or empty text scores as its end alone. Repeated rows and null ids are scored like any others, other
     columns are ignored, and an empty table gives an empty result.
     """
-    measures = _measures(model, _common_words(model.word_counts, max_common_words))
-    measured = docs.select("doc_id", measures.alias("measures")).select("doc_id", "measures.*")
+    measured = docs.select("doc_id", _measures(model).alias("measures")).select("doc_id", "measures.*")
     rows = staged(measured.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
     looked_up = (
         rows.select("row", F.explode("rare").alias("word"))

@@ -17,19 +17,35 @@ _SHARED_SYMBOLS = 64
 _PIECE = r" ?[^ ]{1,128}"
 
 
+class Lexicon(NamedTuple):
+    """Frequent words and their ids, worked out once for all tasks."""
+
+    words: pa.Array = pa.array([], pa.string())
+    spellings: pa.Array = pa.array([], pa.list_(pa.uint32()))
+
+
 class Speller:
     """Spells words in the ids of a byte-level vocabulary. The id after its last one ends a text."""
 
-    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+    def __init__(self, ranks: Mapping[bytes, int], lexicon: Lexicon = Lexicon()) -> None:
         self.encoding = tiktoken.Encoding("subwords", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={})
+        self.lexicon = lexicon
         self.widths = np.zeros(max(ranks.values()) + 1, np.int64)
         self.widths[list(ranks.values())] = list(map(len, ranks))
 
-    def spell(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the words, laid end to end, and the edges of each word among them."""
-        line = pc.binary_join(as_lists(words.cast(pa.string()), np.array([len(words)])), " ")[0].as_py()
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Where the lexicon has each word; -1 if nowhere."""
+        return pc.index_in(words, self.lexicon.words).fill_null(-1).to_numpy()
+
+    def spell(self, words: pa.Array, places: np.ndarray | None = None) -> pa.Array:
+        """The list of ids of each word."""
+        places = self.places(words) if places is None else places
+        others = words.filter(places < 0).cast(pa.string())
+        line = pc.binary_join(as_lists(others, np.array([len(others)])), " ")[0].as_py()
         ids = self.encoding.encode_to_numpy(f" {line}") if line else np.zeros(0, np.uint32)
-        return ids, np.searchsorted(offsets(self.widths[ids]), offsets(byte_lengths(words) + 1))
+        edges = np.searchsorted(offsets(self.widths[ids]), offsets(byte_lengths(others) + 1))
+        spellings = pa.concat_arrays([self.lexicon.spellings, as_lists(ids, np.diff(edges))])
+        return spellings.take(np.where(places < 0, len(self.lexicon.words) + np.cumsum(places < 0) - 1, places))
 
 
 class Alphabet(NamedTuple):
@@ -67,18 +83,19 @@ class Windows(NamedTuple):
             yield self.symbols[chosen].astype(np.intp), np.arange(STRIDE) < self.filled[chosen, None]
 
 
-def cut_windows(words: Words, speller: Speller, alphabet: Alphabet) -> Windows:
+def cut_windows(words: Words, spellings: pa.Array, alphabet: Alphabet) -> Windows:
     """Windows that predict every subword of each text, and its end, exactly once. Ends pad a text on both sides."""
-    ids, edges = speller.spell(words.distinct)
-    lengths = np.diff(edges)[words.codes]
-    symbols = alphabet.symbol_of[ids][ranges(edges[words.codes], lengths)]
-    subwords = np.diff(offsets(lengths)[offsets(words.per_text)])
-    shares = np.add.reduceat(alphabet.log_share[ids], edges[:-1])[words.codes]
+    ids, edges = spellings.values.to_numpy(), spellings.offsets.to_numpy()
+    in_order = pa.ListArray.from_arrays(edges, alphabet.symbol_of[ids]).take(words.codes)
+    shares = np.add.reduceat(alphabet.log_share[ids], edges[:-1]).take(words.codes)
+    text_edges = in_order.offsets.to_numpy()[offsets(words.per_text)]
 
+    subwords = np.diff(text_edges)
     counts = subwords // STRIDE + 1
     starts = offsets(counts * STRIDE + OVERLAP + 1)
     padded = np.full(starts[-1] + CONTEXT + 1, alphabet.symbol_of[-1])
-    padded[ranges(starts[:-1] + OVERLAP + 1, subwords)] = symbols
+    for start, symbols in zip(starts + OVERLAP + 1, np.split(in_order.values.to_numpy(), text_edges[1:-1])):
+        padded[start : start + len(symbols)] = symbols
     rows, done = owners(counts), ranges(np.zeros_like(counts), counts) * STRIDE
     return Windows(
         sliding_window_view(padded, CONTEXT + 1)[starts[rows] + done],

@@ -35,6 +35,8 @@ _EDGES = offsets(np.array([math.prod(shape) for shape in _SHAPES.values()]))
 _DISTANCES = np.arange(OVERLAP, CONTEXT)[:, None] - np.arange(CONTEXT)
 _CAUSAL_MASK = _DISTANCES >= 0
 _LARGEST_LOGIT = 30
+_EMBEDDING_CELLS = np.arange(SYMBOLS * WIDTH).reshape(SYMBOLS, WIDTH)
+_BAND_AND_PLACE = np.column_stack(np.divmod(np.arange(SYMBOLS), BAND))
 
 
 def initial_weights(seed: int) -> np.ndarray:
@@ -57,7 +59,10 @@ def _row_sums(matrix: np.ndarray) -> np.ndarray:
 
 
 def _exp_in_place(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+    """Logits are kept within a range that neither overflows nor rounds a whole softmax down to nothing."""
+    if max(logits.max(), -logits.min()) > _LARGEST_LOGIT:
+        logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
+    return np.exp(logits, out=logits)
 
 
 def _by_window(rows: np.ndarray) -> np.ndarray:
@@ -93,14 +98,16 @@ class Transformer:
         attention = _exp_in_place(queries @ inputs.swapaxes(1, 2))
         attention *= _exp_in_place(layers["distance"][_DISTANCES]) * _CAUSAL_MASK
         attention_sums = _row_sums(attention)[:, None]
-        context = (attention @ inputs).reshape(-1, WIDTH) / attention_sums
-        final = own + context @ layers["value"]
+        context = (attention @ inputs).reshape(-1, WIDTH)
+        context /= attention_sums
+        final = context @ layers["value"]
+        final += own
 
-        bands, members = np.divmod(windows[:, OVERLAP + 1 :].ravel(), BAND)
+        picks = _BAND_AND_PLACE.take(windows[:, OVERLAP + 1 :], axis=0).ravel()
         logits = final @ layers["output"]
-        logits += self.prior.take(bands, axis=0)
+        logits += self.prior.take(picks[::2], axis=0)
         odds = _exp_in_place(logits).reshape(-1, BAND)
-        picks = np.column_stack([bands, members]).ravel() + np.arange(0, odds.size, BAND)
+        picks += np.arange(0, odds.size, BAND)
         odds_sums = _row_sums(odds)
         return _Activations(inputs, own, queries, attention, attention_sums, context, final, odds, odds_sums, picks)
 
@@ -126,9 +133,10 @@ class Transformer:
         d_queries = (d_scores @ seen.inputs).reshape(-1, WIDTH)
         slopes["value"], slopes["query_key"] = seen.context.T @ d_final, seen.own.T @ d_queries / WIDTH
 
-        d_inputs = seen.attention.swapaxes(1, 2) @ _by_window(d_context) + d_scores.swapaxes(1, 2) @ seen.queries
+        d_inputs = seen.attention.swapaxes(1, 2) @ _by_window(d_context)
+        d_inputs += d_scores.swapaxes(1, 2) @ seen.queries
         d_inputs[:, OVERLAP:] += _by_window(d_final + d_queries @ (layers["query_key"].T / WIDTH))
-        cells = np.arange(SYMBOLS * WIDTH).reshape(SYMBOLS, WIDTH).take(windows[:, :-1], axis=0)
+        cells = _EMBEDDING_CELLS.take(windows[:, :-1], axis=0)
         slopes["embedding"] = np.bincount(cells.ravel(), d_inputs.ravel(), SYMBOLS * WIDTH)
         slopes["distance"] = np.bincount(_DISTANCES[_CAUSAL_MASK], d_scores.sum(axis=0)[_CAUSAL_MASK])
         return np.concatenate([slopes[name].ravel() for name in _SHAPES], dtype=self.weights.dtype)

@@ -9,7 +9,7 @@ import pytest
 
 from gustline.llm.arrays import split_words
 from gustline.llm.language_model import score_texts, train_language_model
-from gustline.llm.subwords import Alphabet, Speller, cut_windows
+from gustline.llm.subwords import Alphabet, Lexicon, Speller, cut_windows
 from gustline.llm.transformer import CONTEXT, OVERLAP, STRIDE, SYMBOLS, Transformer, initial_weights, prior_logits
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 
@@ -57,7 +57,9 @@ def test_predictions_are_causal_and_sum_to_one(network):
 def test_overlapping_windows_predict_each_subword_once_after_its_own_text(ranks):
     texts = ["", *("a " * length for length in (STRIDE - 1, STRIDE, STRIDE + 1)), prose(1, 70), "é\u00a0 " + "x" * 300]
     speller, alphabet = Speller(ranks), Alphabet.from_counts(np.arange(len(ranks) + 1))
-    windows = cut_windows(split_words(pa.array(texts)), speller, alphabet)
+    words, common = split_words(pa.array(texts)), pa.array(["unused", "a"])
+    spellings = Speller(ranks, Lexicon(common, speller.spell(common))).spell(words.distinct)
+    windows = cut_windows(words, spellings, alphabet)
     for row, text in enumerate(texts):
         ids = [number for word in words_of(text) for number in speller.encoding.encode_ordinary(f" {word}")]
         symbols = alphabet.symbol_of[[-1] * (OVERLAP + 1) + ids + [-1]].tolist()
@@ -71,8 +73,8 @@ def test_overlapping_windows_predict_each_subword_once_after_its_own_text(ranks)
 def test_the_baseline_is_exact_for_common_and_joined_words(spark, ranks):
     training = [(n, prose(n)) for n in range(60)] + odd_rows()[:5] + odd_rows()[6:]
     rows = [(100, prose(100)), *training[:5], *odd_rows()]
-    model = train_language_model(documents(spark, training), ranks)
-    found = score_texts(documents(spark, rows), model, max_common_words=300).collect()
+    model = train_language_model(documents(spark, training), ranks, max_common_words=300)
+    found = score_texts(documents(spark, rows), model).collect()
     expected = baseline_by_hand([text for _, text in training], [text for _, text in rows])
     assert np.allclose(sorted((row.n_tokens, row.n_known, row.base_score) for row in found), sorted(expected), 1e-12)
     assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows)
