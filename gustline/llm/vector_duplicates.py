@@ -160,3 +160,35 @@ def link_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
         component.alias("component_id"),
         F.col("vec_id").eqNullSafe(component).alias("kept"),
     )
+
+
+def _links_of(queries: pa.Array, threshold: float) -> Column:
+    """To how many of a block of queries, all of one length, each ``embedding`` of that length is linked."""
+    width = len(queries[0])
+    units = _units(queries, width)
+
+    @F.arrow_udf("long")
+    def links(vectors: pa.Array) -> pa.Array:
+        parts = np.array_split(_units(vectors, width), len(vectors) // 1024 + 1)
+        return pa.array(np.concatenate([(part @ units.T >= threshold).sum(axis=1) for part in parts]))
+
+    return links("embedding")
+
+
+def measure_recall(embeddings: DataFrame, linked: DataFrame, is_query: Column, search: Search = Search()) -> float:
+    """The share of the queries' true links that ``linked``, a result of ``link_vectors``, has; 1 if they have none.
+
+    The rows that ``is_query`` picks are compared with all rows by brute force, one scan for each block of about
+    ``search.block_visitors`` queries. Ids must be unique.
+    """
+    length, block = F.size("embedding"), F.col("block")
+    usable, found, true = embeddings.where(_usable(F.col("embedding"))), 0, 0
+    with Scratch(embeddings.sparkSession) as scratch:
+        queries = scratch.stage(usable.where(is_query).select("vec_id", "embedding").join(linked, "vec_id"))
+        blocks = queries.count() // search.block_visitors + 1
+        queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+        for number, width, n_links in queries.groupBy(block, length).sum("n_links").collect():
+            own = queries.where((block == number) & (length == width)).toArrow()["embedding"].combine_chunks()
+            matches = usable.where(length == width).select(_links_of(own, search.threshold).alias("links"))
+            found, true = found + n_links, true + matches.agg(F.sum("links")).first()[0] - len(own)
+    return found / true if true else 1.0

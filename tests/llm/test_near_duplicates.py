@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from gustline.llm.links import connected_components
 from gustline.llm.lsh_forest import Forest, drop_near_duplicates, jaccard_join
 from gustline.llm.quantiser import train_quantiser
-from gustline.llm.vector_duplicates import Search, link_vectors
+from gustline.llm.queries import near_duplicate_vectors, read
+from gustline.llm.vector_duplicates import Search, link_vectors, measure_recall
 from tests.llm.corpus import components_by_hand, documents, keeps_other_columns, odd_rows, prose, words_of
 from tests.support import settings
 
@@ -92,6 +93,15 @@ def test_the_index_recalls_pairs_just_above_the_threshold_and_none_below(spark):
     assert sum(links.values()) >= 0.95 * 1200
 
 
+def test_recall_is_measured_against_brute_force(spark, data_root):
+    vectors = [(0, [1.0, 0.0]), (1, [1.0, 0.1]), (2, [9.0, -1.0]), (3, [0.0, 1.0]), (4, None), (50, [1.0, 0.0, 0.0])]
+    rows = spark.createDataFrame(vectors, "vec_id long, embedding array<double>").coalesce(1)
+    half_found = rows.select("vec_id", (F.col("vec_id") < 2).cast("long").alias("n_links"))
+    is_query, data_dir = F.col("vec_id") % 50 == 0, f"{data_root}/sf0.001"
+    assert measure_recall(rows, half_found, is_query) == 0.5
+    assert measure_recall(read(spark, data_dir, "embeddings"), near_duplicate_vectors(spark, data_dir), is_query) >= 0.9
+
+
 def test_a_crowded_list_is_counted_exactly_in_tiles(spark):
     crowd = turned(np.tile(unit_vectors(1, 0), (150, 1)), 0.99, 1)
     units = np.vstack([crowd, crowd[:20], unit_vectors(200, 2)])
