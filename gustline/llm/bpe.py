@@ -7,32 +7,37 @@ When the window may stop growing follows from one fact: tokens are the encoding
 two neighbours are the encoding of theirs. (The first merge to cross a token boundary would also be the first to
 cross it in that pair alone.) Neighbours inside the left half, the window or the right half are such pairs already.
 Once the two pairs across the window's edges are too, no token outside the window can change.
+
+All the trees of a batch are reduced together, level by level, and equal subtrees only once.
 """
 
 import base64
 import heapq
 import os
 from array import array
-from collections.abc import Callable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.llm.arrays import as_lists
+from gustline.llm.arrays import as_lists, byte_lengths, chunks, offsets, ranges
+from gustline.llm.columns import whole_text
 
 # The pieces of a text that the 50k byte-level vocabularies encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 LEAF_BYTES = 4
 LEAF_TOKENS = 1024
+CHUNK_BYTES = 4 << 20
 MEMO_ENTRIES = 200_000
-MEMO_KEY_LENGTH = 48
-
-Tokens = tuple[int, ...]
+MEMO_KEY_BYTES = 48
 
 
 def read_ranks(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> dict[bytes, int]:
@@ -41,22 +46,7 @@ def read_ranks(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))}
 
 
-class _Memo(dict):
-    """Remembers a function's results for short arguments, and starts afresh when it is full."""
-
-    def __init__(self, compute: Callable) -> None:
-        self.compute = compute
-
-    def __missing__(self, key):
-        value = self.compute(key)
-        if len(key) <= MEMO_KEY_LENGTH:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
-
-
-def merge_by_rank(data: bytes, ranks: Mapping[bytes, int]) -> Tokens:
+def merge_by_rank(data: bytes, ranks: Mapping[bytes, int]) -> tuple[int, ...]:
     """Encode a leaf or a window: merge the neighbours of lowest rank, leftmost first, until none can merge."""
     size = len(data)
     ends = list(range(1, size + 1))
@@ -76,49 +66,103 @@ def merge_by_rank(data: bytes, ranks: Mapping[bytes, int]) -> Tokens:
     return tuple([ranks[data[start:end]] for start, end in enumerate(ends) if end])
 
 
+def _spelling(ranks: Mapping[bytes, int]) -> np.ndarray:
+    spelling = np.full(max(ranks.values()) + 1, None, object)
+    for token, rank in ranks.items():
+        spelling[rank] = token
+    return spelling
+
+
+def _halves(strings: pa.Array) -> pa.Array:
+    """The first and the second half of each string, in turn, as a view of the same bytes."""
+    lengths = byte_lengths(strings)
+    edges = offsets(np.column_stack([lengths // 2, lengths - lengths // 2]).ravel()).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), 2 * len(strings), [None, pa.py_buffer(edges), strings.buffers()[2]])
+
+
+def _woven(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The elements of ``first`` where ``is_first`` holds, and those of ``second`` in the other places."""
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
 class TreeEncoder:
-    """The encoder of one task. Pieces, subtrees and windows that recur, as syllables do, are encoded once."""
+    """The encoder of one task. Its methods take whole Arrow arrays, and give a list of ids for each element."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str | None) -> None:
         self.ranks = ranks
-        self.spelling = {rank: token for token, rank in ranks.items()}
+        self.spelling = pa.array(_spelling(ranks), pa.binary())
         self.split = regex.compile(pattern or r"(?s).+").findall
-        self.pieces = _Memo(self._encode_piece)
-        self.subtrees = _Memo(self._reduce)
-        self.windows = _Memo(self._encode_again)
-
-    def encode(self, text: str) -> bytes:
-        """The ids as packed 32-bit integers. No merge crosses two pieces, so their join is plain concatenation."""
-        return b"".join(map(self.pieces.__getitem__, self.split(text, concurrent=False)))
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of the bytes of ``left`` followed by those of ``right``."""
-        windows, back, ahead = self.windows, 1, 1
-        while True:
-            window = windows[left[-back:] + right[:ahead]]
-            left_stable = back >= len(left) or windows[pair := (left[-back - 1], window[0])] == pair
-            right_stable = ahead >= len(right) or windows[pair := (window[-1], right[ahead])] == pair
-            if left_stable and right_stable:
-                return left[:-back] + window + right[ahead:]
-            back *= 1 if left_stable else 2
-            ahead *= 1 if right_stable else 2
-
-    def forget(self) -> None:
-        for memo in (self.pieces, self.subtrees, self.windows):
-            memo.clear()
-
-    def _encode_again(self, window: Tokens) -> Tokens:
-        return merge_by_rank(b"".join(map(self.spelling.__getitem__, window)), self.ranks)
-
-    def _reduce(self, data: bytes) -> Tokens:
-        if len(data) <= LEAF_BYTES:
-            return merge_by_rank(data, self.ranks)
-        half = len(data) // 2
-        return self.join(self.subtrees[data[:half]], self.subtrees[data[half:]])
-
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        return array("i", (self.ranks[data],) if data in self.ranks else self._reduce(data)).tobytes()
+        self.merged: dict[bytes, tuple[int, ...]] = {}
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """No merge crosses two pieces of a text, so above the pieces a join is plain concatenation."""
+        numbers, codes, edges = defaultdict(count().__next__), array("i"), [0]
+        for text in texts.to_pylist():
+            codes.extend(map(numbers.__getitem__, self.split(text, concurrent=False)))
+            edges.append(len(codes))
+        pieces = pa.array(list(numbers), pa.string()).cast(pa.binary())
+        whole = pc.index_in(pieces, self.spelling)
+        is_token = whole.is_valid().to_numpy(zero_copy_only=False)
+        singles = as_lists(whole.drop_null(), np.ones(is_token.sum(), int))
+        in_order = _woven(is_token, singles, self.reduce(pieces.filter(~is_token))).take(np.asarray(codes))
+        return pa.ListArray.from_arrays(in_order.offsets.take(edges), in_order.values)
+
+    def reduce(self, strings: pa.Array) -> pa.Array:
+        """Encode short byte strings outright, and the others by joining the encodings of their halves."""
+        coded = strings.dictionary_encode()
+        is_leaf = byte_lengths(coded.dictionary) <= LEAF_BYTES
+        encoded = self._merge(coded.dictionary.filter(is_leaf))
+        if not is_leaf.all():
+            encoded = _woven(is_leaf, encoded, self.join(self.reduce(_halves(coded.dictionary.filter(~is_leaf)))))
+        return encoded.take(coded.indices)
+
+    def join(self, halves: pa.Array) -> pa.Array:
+        """Join encodings two by two: the first with the second, the third with the fourth, and so on."""
+        tokens, edges = halves.values.to_numpy(), halves.offsets.to_numpy()
+        first, seam, last = edges[:-2:2], edges[1::2], edges[2::2]
+        start, end = np.maximum(seam - 1, first), np.minimum(seam + 1, last)
+        growing, windows, final = np.arange(len(seam)), [], np.zeros(len(seam), int)
+        while growing.size:
+            final[growing] = sum(map(len, windows)) + np.arange(len(growing))
+            sizes = (end - start)[growing]
+            windows.append(self._merge_again(tokens[ranges(start[growing], sizes)], sizes))
+            ids, bounds = windows[-1].values.to_numpy(), windows[-1].offsets.to_numpy()
+            back, ahead = (start > first)[growing], (end < last)[growing]
+            back[back] = self._would_change(tokens[start[growing[back]] - 1], ids[bounds[:-1][back]])
+            ahead[ahead] = self._would_change(ids[bounds[1:][ahead] - 1], tokens[end[growing[ahead]]])
+            start[growing[back]] = np.maximum(2 * start - seam, first)[growing[back]]
+            end[growing[ahead]] = np.minimum(2 * end - seam, last)[growing[ahead]]
+            growing = growing[back | ahead]
+
+        thirds = as_lists(tokens, np.column_stack([start - first, end - start, last - end]).ravel())
+        chosen = np.arange(len(thirds))
+        chosen[1::3] = len(thirds) + final
+        joined = pa.concat_arrays([thirds, *windows]).take(chosen)
+        return pa.ListArray.from_arrays(joined.offsets[::3], joined.values)
+
+    def _would_change(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which pairs of tokens are not the encoding of their own bytes."""
+        again = self._merge_again(np.column_stack([left, right]).ravel(), np.full(len(left), 2))
+        edges = again.offsets.to_numpy()
+        return (np.diff(edges) != 2) | (again.values.to_numpy()[edges[:-1]] != left)
+
+    def _merge_again(self, tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        return self._merge(pc.binary_join(as_lists(self.spelling.take(tokens), sizes), b""))
+
+    def _merge(self, strings: pa.Array) -> pa.Array:
+        coded = strings.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        encoded = [self.merged.get(data) or self._merge_afresh(data) for data in distinct]
+        return pa.array(encoded, pa.list_(pa.int32())).take(coded.indices)
+
+    def _merge_afresh(self, data: bytes) -> tuple[int, ...]:
+        if len(self.merged) >= MEMO_ENTRIES:
+            self.merged.clear()
+        ids = merge_by_rank(data, self.ranks)
+        if len(data) <= MEMO_KEY_BYTES:
+            self.merged[data] = ids
+        return ids
 
 
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str | None = SPLIT_PATTERN) -> DataFrame:
@@ -134,15 +178,9 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str | None = SP
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = TreeEncoder(ranks, pattern)
         for texts in batches:
-            ids, lengths = bytearray(), np.zeros(len(texts), np.int64)
-            for row, text in enumerate(texts):
-                packed = encoder.encode(text.as_py() or "")
-                ids += packed
-                lengths[row] = len(packed) // 4
-            yield as_lists(np.frombuffer(ids, np.int32), lengths)
-        encoder.forget()
+            yield pa.concat_arrays([encoder.encode(chunk) for chunk in chunks(texts, CHUNK_BYTES)])
 
-    return docs.withColumn("token_ids", token_ids("text"))
+    return docs.withColumn("token_ids", token_ids(whole_text()))
 
 
 def _concatenate(ids: np.ndarray, spelling: np.ndarray) -> bytes:
@@ -154,9 +192,7 @@ def _concatenate(ids: np.ndarray, spelling: np.ndarray) -> bytes:
 
 def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` spell; null if the list or an id is null, or an id unknown."""
-    spelling = np.full(max(ranks.values()) + 1, None, object)
-    for token, rank in ranks.items():
-        spelling[rank] = token
+    spelling = _spelling(ranks)
     known = np.append(np.not_equal(spelling, None), False)
 
     def spell(ids: pa.Array | None) -> bytes | None:

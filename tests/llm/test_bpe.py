@@ -1,5 +1,4 @@
-from array import array
-
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -20,13 +19,17 @@ def encoder(ranks):
     return bpe.TreeEncoder(ranks, bpe.SPLIT_PATTERN)
 
 
+def joined(encoder: bpe.TreeEncoder, left: tuple, right: tuple) -> tuple:
+    return tuple(encoder.join(pa.array([left, right], pa.list_(pa.int32())))[0].as_py())
+
+
 def test_any_text_is_encoded_as_the_library_encodes_it(encoder, library):
     seams = st.text("ab =-'s0\n\t\x1c\x85\N{IDEOGRAPHIC SPACE}", max_size=80)
 
     @settings(max_examples=300, deadline=None, derandomize=True)
     @given(st.text(st.characters(max_codepoint=0x7FF), max_size=60) | seams)
     def check(text):
-        assert array("i", encoder.encode(text)).tolist() == library.encode_ordinary(text)
+        assert encoder.encode(pa.array([text]))[0].as_py() == library.encode_ordinary(text)
 
     check()
 
@@ -39,14 +42,14 @@ def test_joining_is_associative_and_equals_encoding_the_whole(encoder, ranks):
     def check(first, second, third):
         a, b, c = (bpe.merge_by_rank(part, ranks) for part in (first, second, third))
         whole = bpe.merge_by_rank(first + second + third, ranks)
-        assert encoder.join(encoder.join(a, b), c) == encoder.join(a, encoder.join(b, c)) == whole
+        assert joined(encoder, joined(encoder, a, b), c) == joined(encoder, a, joined(encoder, b, c)) == whole
 
     check()
 
 
 def test_the_window_grows_as_far_as_a_merge_ripples():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"aa": 256}
-    assert bpe.TreeEncoder(ranks, None).join((97,), (256,) * 50) == (256,) * 50 + (97,)
+    assert joined(bpe.TreeEncoder(ranks, None), (97,), (256,) * 50) == (256,) * 50 + (97,)
 
 
 def test_whole_texts_survive_the_round_trip(spark, ranks, library):
