@@ -26,7 +26,8 @@ SMOOTHING = 0.5
 # Texts are dealt into 64 lots. Each phase trains on the lots from its first number to its second, at its rate.
 PHASES = ((0, 1, 0.02), (2, 9, 0.015), (10, 63, 0.008))
 
-_CHUNK_BYTES = 4 << 20
+# Every chunk hashes the whole lexicon and spells its own rare words, so larger ones repeat less.
+_CHUNK_BYTES = 16 << 20
 _AVERAGING_TASKS = 16
 _LONGEST_COMMON_WORD = 32
 _REPLICA_SCHEMA = "predictions long, weighted array<double>"
@@ -158,14 +159,13 @@ def _measures(model: LanguageModel) -> Column:
     def measure(words: Words, speller: Speller, network: Transformer) -> pa.Array:
         listed, size = speller.places(words.distinct), len(words.per_text)
         windows = cut_windows(words, speller.spell(words.distinct, listed), alphabet)
-        in_order = windows.batches(np.arange(len(windows.rows)))
-        sums = [np.einsum("ws,ws->w", network.log_probabilities(symbols), scored) for symbols, scored in in_order]
+        sums = np.einsum("ws,ws->w", network.log_probabilities(windows.symbols), windows.scored())
         places = listed.take(words.codes)
         rare = places < 0
         fields = {
             "n_words": words.per_text,
             "n_subwords": np.bincount(windows.rows, windows.filled, size).astype(np.int64),
-            "score": (np.bincount(windows.rows, np.concatenate(sums), size) + windows.log_shares) / math.log(10),
+            "score": (np.bincount(windows.rows, sums, size) + windows.log_shares) / math.log(10),
             "log_counts": np.bincount(words.rows, log_counts[places], size).astype(np.float64),
             "rare": as_lists(words.distinct.take(words.codes[rare]), np.bincount(words.rows[rare], minlength=size)),
         }
@@ -191,9 +191,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     measured = docs.select("doc_id", _measures(model).alias("measures")).select("doc_id", "measures.*")
     rows = staged(measured.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
+    # Each word has one count, so the counts spread evenly over the tasks' hash tables and no words need sorting.
     looked_up = (
         rows.select("row", F.explode("rare").alias("word"))
-        .join(model.word_counts, "word")
+        .join(model.word_counts.hint("shuffle_hash"), "word")
         .groupBy("row")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("rare_log_counts"))
     )

@@ -76,11 +76,16 @@ class Windows(NamedTuple):
     filled: np.ndarray
     log_shares: np.ndarray
 
+    def scored(self) -> np.ndarray:
+        """For each window, the mask of its real predictions."""
+        return np.tri(STRIDE + 1, STRIDE, -1, bool).take(self.filled, axis=0)
+
     def batches(self, order: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of windows, each with the mask of its real predictions."""
+        scored = self.scored()
         for start in range(0, len(order), BATCH):
             chosen = order[start : start + BATCH]
-            yield self.symbols[chosen].astype(np.intp), np.arange(STRIDE) < self.filled[chosen, None]
+            yield self.symbols.take(chosen, axis=0).astype(np.intp), scored.take(chosen, axis=0)
 
 
 def cut_windows(words: Words, spellings: pa.Array, alphabet: Alphabet) -> Windows:

@@ -33,9 +33,14 @@ _SHAPES = {
 }
 _EDGES = offsets(np.array([math.prod(shape) for shape in _SHAPES.values()]))
 _DISTANCES = np.arange(OVERLAP, CONTEXT)[:, None] - np.arange(CONTEXT)
-_CAUSAL_MASK = _DISTANCES >= 0
+# The cells of an attention matrix that lie at each distance. Later keys lie at none, which is the causal mask.
+_AT_DISTANCE = (_DISTANCES.reshape(-1, 1) == np.arange(CONTEXT)).astype(np.float32)
 _LARGEST_LOGIT = 30
-_EMBEDDING_CELLS = np.arange(SYMBOLS * WIDTH).reshape(SYMBOLS, WIDTH)
+# The bits of the single-precision number 1, and how far they move when it grows by a factor of e.
+_BITS_OF_ONE = float(127 << 23)
+_STEPS_PER_NAT = (1 << 23) / math.log(2)
+_CELL_PAIRS = np.arange(SYMBOLS * WIDTH // 2).reshape(SYMBOLS, -1)
+_ONES = np.ones(max(CONTEXT, BAND, WIDTH), np.float32)
 _BAND_AND_PLACE = np.column_stack(np.divmod(np.arange(SYMBOLS), BAND))
 
 
@@ -55,26 +60,55 @@ def prior_logits(frequencies: np.ndarray) -> np.ndarray:
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
     """Sums over the last axis, as a product: NumPy's own reduction is slow on short rows."""
-    return matrix.reshape(-1, matrix.shape[-1]) @ np.ones(matrix.shape[-1], matrix.dtype)
+    return matrix.reshape(-1, matrix.shape[-1]) @ _ONES[: matrix.shape[-1]]
 
 
-def _exp_in_place(logits: np.ndarray) -> np.ndarray:
-    """Logits are kept within a range that neither overflows nor rounds a whole softmax down to nothing."""
-    if max(logits.max(), -logits.min()) > _LARGEST_LOGIT:
-        logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
-    return np.exp(logits, out=logits)
+def _odds(logits: np.ndarray, bias: np.ndarray | float) -> np.ndarray:
+    """The exponentials of ``logits + bias``, both in ``_STEPS_PER_NAT`` and the bias raised by ``_BITS_OF_ONE``.
+
+    In single precision that sum is read as the bits of a float (Schraudolph, 1999), which is many times faster than
+    ``np.exp`` on CPUs for which NumPy does not vectorise it. It joins the powers of two by straight lines, so it is
+    up to 6% too large, but a softmax divides by the sum of these same values and stays a distribution.
+
+    Logits are kept within a range that neither overflows nor rounds a whole softmax down to nothing.
+    """
+    limit = _LARGEST_LOGIT * _STEPS_PER_NAT
+    if max(logits.max(), -logits.min()) > limit:
+        logits.clip(-limit, limit, out=logits)
+    logits += bias
+    if logits.dtype != np.float32:
+        return np.exp((logits - _BITS_OF_ONE) / _STEPS_PER_NAT)
+    flat = logits.reshape(-1)
+    np.copyto(flat.view(np.int32), flat, casting="unsafe")
+    return logits
+
+
+def _sums_by_symbol(cells: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Add up ``rows`` by their symbols' ``_CELL_PAIRS``. Read as complex numbers, they take half as many steps."""
+    sums, pair = np.zeros((SYMBOLS, WIDTH), rows.dtype), np.result_type(rows.dtype, np.complex64)
+    np.add.at(sums.view(pair).ravel(), cells.ravel(), rows.view(pair).ravel())
+    return sums
 
 
 def _by_window(rows: np.ndarray) -> np.ndarray:
     return rows.reshape(-1, STRIDE, rows.shape[-1])
 
 
+class _Tables(NamedTuple):
+    """All that depends on the weights alone. Symbols are fewer than positions, so they are projected beforehand."""
+
+    queries: np.ndarray
+    values: np.ndarray
+    distance_odds: np.ndarray
+    output: np.ndarray
+
+
 class _Activations(NamedTuple):
-    inputs: np.ndarray
-    own: np.ndarray
     queries: np.ndarray
+    keys: np.ndarray
+    values: np.ndarray
     attention: np.ndarray
-    attention_sums: np.ndarray
+    attention_scales: np.ndarray
     context: np.ndarray
     final: np.ndarray
     odds: np.ndarray
@@ -87,58 +121,67 @@ class Transformer:
 
     def __init__(self, weights: np.ndarray, prior: np.ndarray) -> None:
         self.weights, self.prior = weights, prior
+        self.biases = (prior.clip(-_LARGEST_LOGIT) * _STEPS_PER_NAT + _BITS_OF_ONE).astype(weights.dtype)
         parts = np.split(weights, _EDGES[1:-1])
         self.layers = {name: part.reshape(shape) for (name, shape), part in zip(_SHAPES.items(), parts)}
 
-    def _forward(self, windows: np.ndarray) -> _Activations:
-        layers = self.layers
-        inputs = layers["embedding"].take(windows[:, :-1], axis=0)
-        own = inputs[:, OVERLAP:].reshape(-1, WIDTH)
-        queries = _by_window(own @ (layers["query_key"] / WIDTH))
-        attention = _exp_in_place(queries @ inputs.swapaxes(1, 2))
-        attention *= _exp_in_place(layers["distance"][_DISTANCES]) * _CAUSAL_MASK
-        attention_sums = _row_sums(attention)[:, None]
-        context = (attention @ inputs).reshape(-1, WIDTH)
-        context /= attention_sums
-        final = context @ layers["value"]
-        final += own
+    def _tables(self) -> _Tables:
+        layers, embedding = self.layers, self.layers["embedding"]
+        queries, values = embedding @ (layers["query_key"] * (_STEPS_PER_NAT / WIDTH)), embedding @ layers["value"]
+        distance_odds = _AT_DISTANCE @ np.exp(layers["distance"].clip(-_LARGEST_LOGIT, _LARGEST_LOGIT))
+        return _Tables(queries, values, distance_odds.reshape(STRIDE, CONTEXT), layers["output"] * _STEPS_PER_NAT)
+
+    def _forward(self, windows: np.ndarray, tables: _Tables) -> _Activations:
+        read = np.ascontiguousarray(windows[:, :-1], np.intp)
+        queries, keys = tables.queries.take(read[:, OVERLAP:], axis=0), self.layers["embedding"].take(read, axis=0)
+        attention = _odds(queries @ keys.swapaxes(1, 2), _BITS_OF_ONE)
+        attention *= tables.distance_odds
+        scales, values = 1 / _row_sums(attention)[:, None], tables.values.take(read, axis=0)
+        context = (attention @ values).reshape(-1, WIDTH)
+        context *= scales
+        final = (_by_window(context) + keys[:, OVERLAP:]).reshape(-1, WIDTH)
 
         picks = _BAND_AND_PLACE.take(windows[:, OVERLAP + 1 :], axis=0).ravel()
-        logits = final @ layers["output"]
-        logits += self.prior.take(picks[::2], axis=0)
-        odds = _exp_in_place(logits).reshape(-1, BAND)
+        odds = _odds(final @ tables.output, self.biases.take(picks[::2], axis=0)).reshape(-1, BAND)
         picks += np.arange(0, odds.size, BAND)
-        odds_sums = _row_sums(odds)
-        return _Activations(inputs, own, queries, attention, attention_sums, context, final, odds, odds_sums, picks)
+        return _Activations(queries, keys, values, attention, scales, context, final, odds, _row_sums(odds), picks)
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """The natural log probability of each of the last ``STRIDE`` symbols of each window."""
-        seen = self._forward(windows)
-        chances = np.log(seen.odds.take(seen.picks) / seen.odds_sums)
-        return (chances[::2] + chances[1::2]).reshape(-1, STRIDE)
+        """The natural log probability of each of the last ``STRIDE`` symbols of each window, a batch at a time."""
+        tables = self._tables()
+
+        def of_batch(start: int) -> np.ndarray:
+            seen = self._forward(windows[start : start + BATCH], tables)
+            chances = np.log(seen.odds.take(seen.picks) / seen.odds_sums)
+            return chances[::2] + chances[1::2]
+
+        return np.concatenate([of_batch(start) for start in range(0, len(windows), BATCH)]).reshape(-1, STRIDE)
 
     def gradient(self, windows: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability of the predictions that ``scored`` marks."""
-        layers, seen, slopes = self.layers, self._forward(windows), {}
-        share = np.repeat(scored.ravel() / self.weights.dtype.type(scored.sum()), 2)
+        layers, seen, slopes = self.layers, self._forward(windows, self._tables()), {}
+        share = np.empty_like(seen.odds_sums)
+        share[::2] = share[1::2] = scored.ravel() / self.weights.dtype.type(np.count_nonzero(scored))
         d_logits = np.multiply(seen.odds, (share / seen.odds_sums)[:, None], out=seen.odds).reshape(-1, 2 * BAND)
-        d_logits.ravel()[seen.picks] -= share
+        np.subtract.at(d_logits.ravel(), seen.picks, share)
         slopes["output"] = seen.final.T @ d_logits
 
         d_final = d_logits @ layers["output"].T
-        d_context = d_final @ layers["value"].T / seen.attention_sums
-        d_scores = _by_window(d_context) @ seen.inputs.swapaxes(1, 2)
+        d_context = d_final * seen.attention_scales
+        d_scores = _by_window(d_context) @ seen.values.swapaxes(1, 2)
         d_scores -= _row_sums(d_context * seen.context).reshape(-1, STRIDE, 1)
         d_scores *= seen.attention
-        d_queries = (d_scores @ seen.inputs).reshape(-1, WIDTH)
-        slopes["value"], slopes["query_key"] = seen.context.T @ d_final, seen.own.T @ d_queries / WIDTH
-
-        d_inputs = seen.attention.swapaxes(1, 2) @ _by_window(d_context)
-        d_inputs += d_scores.swapaxes(1, 2) @ seen.queries
-        d_inputs[:, OVERLAP:] += _by_window(d_final + d_queries @ (layers["query_key"].T / WIDTH))
-        cells = _EMBEDDING_CELLS.take(windows[:, :-1], axis=0)
-        slopes["embedding"] = np.bincount(cells.ravel(), d_inputs.ravel(), SYMBOLS * WIDTH)
-        slopes["distance"] = np.bincount(_DISTANCES[_CAUSAL_MASK], d_scores.sum(axis=0)[_CAUSAL_MASK])
+
+        d_keys = d_scores.swapaxes(1, 2) @ seen.queries
+        d_keys *= 1 / _STEPS_PER_NAT
+        d_keys[:, OVERLAP:] += _by_window(d_final)
+        cells, embedding = _CELL_PAIRS.take(windows[:, :-1], axis=0), layers["embedding"]
+        d_queries = _sums_by_symbol(cells[:, OVERLAP:], d_scores @ seen.keys) / WIDTH
+        d_values = _sums_by_symbol(cells, seen.attention.swapaxes(1, 2) @ _by_window(d_context))
+        slopes["query_key"], slopes["value"] = embedding.T @ d_queries, embedding.T @ d_values
+        projected = d_queries @ layers["query_key"].T + d_values @ layers["value"].T
+        slopes["embedding"] = _sums_by_symbol(cells, d_keys) + projected
+        slopes["distance"] = d_scores.sum(axis=0).ravel() @ _AT_DISTANCE
         return np.concatenate([slopes[name].ravel() for name in _SHAPES], dtype=self.weights.dtype)
 
     def learn(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> int:
@@ -151,5 +194,5 @@ class Transformer:
             scale += 0.01 * (slope * slope - scale)
             pace = rate / math.sqrt(1 + step / 200) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             self.weights -= pace * momentum / (np.sqrt(scale) + 1e-7)
-            predictions += int(scored.sum())
+            predictions += int(np.count_nonzero(scored))
         return predictions

@@ -54,6 +54,25 @@ def test_predictions_are_causal_and_sum_to_one(network):
     assert chances[:, 5].sum() == pytest.approx(1)
 
 
+def test_single_precision_stays_close_to_exact_exponentials(network):
+    quick = Transformer(network.weights.astype(np.float32), network.prior)
+    windows = np.random.default_rng(3).integers(SYMBOLS, size=(200, CONTEXT + 1))
+    errors = quick.log_probabilities(windows) - network.log_probabilities(windows)
+    assert np.abs(errors).max() < 0.15 and abs(errors.mean()) < 0.002
+    exact, rough = (model.gradient(windows, np.ones((200, STRIDE), bool)) for model in (network, quick))
+    assert np.linalg.norm(rough - exact) < 0.02 * np.linalg.norm(exact)
+
+
+@pytest.mark.parametrize("scale", [1, 4, 100])
+def test_single_precision_gives_a_causal_distribution_however_large_the_weights(network, scale):
+    quick = Transformer((scale * network.weights).astype(np.float32), network.prior)
+    windows = np.tile(np.random.default_rng(4).integers(SYMBOLS, size=CONTEXT + 1), (SYMBOLS, 1))
+    windows[:, OVERLAP + 6] = np.arange(SYMBOLS)
+    logs = quick.log_probabilities(windows)
+    assert np.isfinite(logs).all() and np.allclose(logs[:, :5], logs[0, :5], atol=1e-4)
+    assert np.exp(logs[:, 5]).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_overlapping_windows_predict_each_subword_once_after_its_own_text(ranks):
     texts = ["", *("a " * length for length in (STRIDE - 1, STRIDE, STRIDE + 1)), prose(1, 70), "é\u00a0 " + "x" * 300]
     speller, alphabet = Speller(ranks), Alphabet.from_counts(np.arange(len(ranks) + 1))
