@@ -83,6 +83,13 @@ def _odds(logits: np.ndarray, bias: np.ndarray | float) -> np.ndarray:
     return logits
 
 
+def _as_bias(logs: np.ndarray) -> np.ndarray:
+    """The bias under which ``_odds`` turns logits of 0 into the true exponentials of ``logs``."""
+    if logs.dtype != np.float32:
+        return logs * _STEPS_PER_NAT + _BITS_OF_ONE
+    return np.exp(logs).view(np.int32).astype(np.float32)
+
+
 def _sums_by_symbol(cells: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Add up ``rows`` by their symbols' ``_CELL_PAIRS``. Read as complex numbers, they take half as many steps."""
     sums, pair = np.zeros((SYMBOLS, WIDTH), rows.dtype), np.result_type(rows.dtype, np.complex64)
@@ -121,7 +128,7 @@ class Transformer:
 
     def __init__(self, weights: np.ndarray, prior: np.ndarray) -> None:
         self.weights, self.prior = weights, prior
-        self.biases = (prior.clip(-_LARGEST_LOGIT) * _STEPS_PER_NAT + _BITS_OF_ONE).astype(weights.dtype)
+        self.biases = _as_bias(prior.clip(-_LARGEST_LOGIT).astype(weights.dtype))
         parts = np.split(weights, _EDGES[1:-1])
         self.layers = {name: part.reshape(shape) for (name, shape), part in zip(_SHAPES.items(), parts)}
 
