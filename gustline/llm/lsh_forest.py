@@ -7,6 +7,7 @@
 3. Inside each group the shingle sets are compared exactly, so every text is shipped once, not once for each trie.
 
 Branches and groups of any size are cut into tiles of two blocks, which bounds a task's memory and drops nothing.
+A crowd of near copies is settled by comparing each of them with one pivot, instead of with each other.
 """
 
 import math
@@ -32,6 +33,7 @@ from gustline.llm.links import (
     united,
     whole_tiles,
 )
+from gustline.llm.tiles import TILE, tile_groups
 from gustline.sources.folders import Scratch
 
 TREES = 32
@@ -40,7 +42,6 @@ SYMBOLS = TREES * DEPTH
 
 _MULTIPLIERS = np.array([xxhash.xxh32_intdigest(b"", seed) | 1 for seed in range(SYMBOLS)], np.uint32)
 _GOLDEN_32, _GOLDEN_64 = np.uint32(0x9E3779B1), np.uint64(0x9E3779B97F4A7C15)
-_TILE = ("group", "low", "high")
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -105,18 +106,6 @@ def _sketch(width: int) -> Column:
     return sketch(whole_text())
 
 
-def _in_tiles(members: DataFrame, blocks: Column, order: str) -> DataFrame:
-    """Deal each group into blocks and send every two of its blocks to one tile, sorted by ``order``."""
-    return (
-        members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("partner")
-        .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE, order)
-    )
-
-
 def _bytes_of(values: pa.Array, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(values.to_numpy(zero_copy_only=False)), np.uint8).reshape(-1, width)
 
@@ -148,24 +137,27 @@ def _candidate_groups(texts: DataFrame, forest: Forest, scratch: Scratch) -> Dat
         return F.substr("signature", F.col("tree") * DEPTH + 1, F.lit(length))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, edges in whole_tiles(batches, _TILE):
+        for rows, edges in whole_tiles(batches, TILE):
             paths, signatures = _bytes_of(rows["path"], DEPTH), _bytes_of(rows["signature"], SYMBOLS)
             nodes = rows["node"].to_pandas()
             least = nodes.groupby(_ascend(paths, signatures, edges, shortest, fewest)).transform("min")
             yield pa.record_batch({"node": nodes, "root": least}).filter(pa.array(nodes != least))
 
+    def agree_with_pivot(block: pa.RecordBatch) -> np.ndarray:
+        signatures = _bytes_of(block["signature"], SYMBOLS)
+        return (signatures[1:] == signatures[0]).sum(axis=1) >= fewest
+
     # A branch holds the leaves under one shortest prefix. Its number ends in that of its trie.
     branch = F.shiftright(F.xxhash64(prefix(shortest)), 16) * TREES + F.col("tree")
     in_every_tree = texts.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
-    leaves = in_every_tree.select("node", branch.alias("group"))
-    company = (
-        leaves.join(leaves.groupBy("group").count().where("count > 1"), "group")
-        .join(texts.select("node", "signature"), "node")
-        .withColumn("tree", F.pmod("group", F.lit(TREES)).cast("int"))
-        .withColumn("path", prefix(DEPTH))
-    )
-    tiles = _in_tiles(company, F.ceil(F.col("count") / forest.block_leaves), "path")
-    return connected_components(tiles.mapInArrow(search, "node long, root long"), scratch).toDF("node", "group")
+    leaves = in_every_tree.select("node", branch.alias("group"), F.lit(1).cast("long").alias("load"))
+    signed = texts.select("node", "signature")
+    tiles, cores = tile_groups(leaves, signed, forest.block_leaves, agree_with_pivot, scratch)
+    with_paths = tiles.withColumn("tree", F.pmod("group", F.lit(TREES)).cast("int")).withColumn("path", prefix(DEPTH))
+    links = with_paths.sortWithinPartitions(*TILE, "path").mapInArrow(search, "node long, root long")
+    if cores is not None:
+        links = links.union(cores.select("node", "pivot"))
+    return connected_components(links, scratch).toDF("node", "group")
 
 
 def _similarities(sets: list[np.ndarray], left: slice, right: slice) -> np.ndarray:
@@ -183,9 +175,13 @@ def _similarities(sets: list[np.ndarray], left: slice, right: slice) -> np.ndarr
     return common / (sizes[left, None] + sizes[None, right] - common)
 
 
+def _shingle_sets(texts: pa.Array, forest: Forest) -> list[np.ndarray]:
+    shingles, counts = _shingles(texts, forest.shingle_words)
+    return [pd.unique(shingles[start:end]) for start, end in pairwise(offsets(counts))]
+
+
 def _verify_tile(tile: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
-    shingles, counts = _shingles(tile["text"], forest.shingle_words)
-    sets = [pd.unique(shingles[start:end]) for start, end in pairwise(offsets(counts))]
+    sets = _shingle_sets(tile["text"], forest)
     if tile["low"][0] == tile["high"][0]:
         first, second = np.nonzero(np.triu(_similarities(sets, slice(None), slice(None)) >= forest.threshold, 1))
     else:
@@ -195,29 +191,44 @@ def _verify_tile(tile: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
     return summarise(tile["node"].to_numpy(), tile["copies"].to_numpy(), first, second)
 
 
-def _verified(docs: DataFrame, members: DataFrame, forest: Forest) -> DataFrame:
+def _verified(docs: DataFrame, members: DataFrame, forest: Forest, nearness: float, scratch: Scratch) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, edges in whole_tiles(batches, _TILE):
+        for rows, edges in whole_tiles(batches, TILE):
             yield pa.concat_batches([_verify_tile(rows[start:end], forest) for start, end in pairwise(edges)])
 
-    needed = F.greatest(F.count("*") / forest.block_texts, F.sum("shingles") / forest.block_shingles)
-    groups = members.groupBy("group").agg(F.least(F.ceil(needed), F.count("*")).alias("blocks"))
-    source = F.struct(F.col("first_id").alias("id"), F.col("key").alias("fingerprint")).alias("document")
-    wanted = members.join(groups, "group").select(source, "node", "copies", "group", "blocks")
-    fetched = docs.select(document_key().alias("document"), "text").join(wanted.hint("shuffle_hash"), "document")
-    tiles = _in_tiles(fetched.dropDuplicates(["document"]).drop("document"), F.col("blocks"), "block")
-    return tiles.mapInArrow(verify, SUMMARY_SCHEMA)
-
+    def near_pivot(block: pa.RecordBatch) -> np.ndarray:
+        return _similarities(_shingle_sets(block["text"], forest), slice(1), slice(1, None))[0] >= nearness
 
-def _classes(docs: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
-    """The id, ``key`` and number of ``shingles`` of each row, and what ``classify`` says of each key with words."""
+    source = F.struct(F.col("first_id").alias("id"), F.col("key").alias("fingerprint")).alias("document")
+    wanted = members.select(source, "node", "copies", "group", "shingles").hint("shuffle_hash")
+    found = docs.select(document_key().alias("document"), "text").join(wanted, "document")
+    fetched = scratch.stage(found.dropDuplicates(["document"]).drop("document"))
+
+    capacity = forest.block_shingles
+    load = F.least(F.greatest("shingles", F.lit(math.ceil(capacity / forest.block_texts))), F.lit(capacity))
+    loads, payloads = fetched.select("node", "group", load.alias("load")), fetched.select("node", "copies", "text")
+    tiles, cores = tile_groups(loads, payloads, capacity, near_pivot, scratch)
+    summaries = tiles.sortWithinPartitions(*TILE, "block").mapInArrow(verify, SUMMARY_SCHEMA)
+    if cores is None:
+        return summaries
+    in_cores = cores.join(payloads.drop("text"), "node")
+    with_rows = in_cores.join(in_cores.groupBy("pivot").agg(F.sum("copies").alias("rows")), "pivot")
+    return summaries.union(with_rows.select("node", "pivot", F.col("rows") - F.col("copies")))
+
+
+def _classes(docs: DataFrame, forest: Forest, nearness: float) -> tuple[DataFrame, DataFrame]:
+    """The id, ``key`` and number of ``shingles`` of each row, and what ``classify`` says of each key with words.
+
+    Texts whose similarity to one pivot is ``nearness`` or more count as linked to each other.
+    """
     sketch = _sketch(forest.shingle_words)
     sketches = docs.select("doc_id", fingerprint(whole_text()).alias("key"), sketch.alias("sketch"))
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.stage(sketches.select("doc_id", "key", "sketch.*"))
         texts = distinct_items(rows.where("shingles > 0"), "doc_id", ["signature", "shingles"], scratch)
         members = texts.join(_candidate_groups(texts, forest, scratch), "node")
-        return staged(rows.drop("signature")), staged(classify(texts, _verified(docs, members, forest), scratch))
+        summaries = _verified(docs, members, forest, nearness, scratch)
+        return staged(rows.drop("signature")), staged(classify(texts, summaries, scratch))
 
 
 def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -231,7 +242,8 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     a null or blank one links with nothing. Repeated rows are copies of each other. A null id names a class only if
     the class has no other. An empty table gives an empty result.
     """
-    rows, classes = _classes(docs, forest)
+    # Jaccard distance is a metric, so any two texts within half the allowed distance of a third are linked.
+    rows, classes = _classes(docs, forest, nearness=(1 + forest.threshold) / 2)
     return rows.join(classes, "key", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
@@ -242,7 +254,8 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
 
     Null and blank texts stay. Of rows that are equal in both id and text, any one stays.
     """
-    rows, classes = _classes(docs, forest)
+    # Links are not counted here, and texts that are linked to one pivot share a class in any case.
+    rows, classes = _classes(docs, forest, nearness=forest.threshold)
     keepers = classes.where("leads").select("first_id", "key").union(rows.where("shingles = 0").select("doc_id", "key"))
     (key,) = spare_names(docs, "document")
     wanted = keepers.toDF("id", "fingerprint").select(F.struct("id", "fingerprint").alias(key))

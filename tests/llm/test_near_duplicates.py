@@ -45,6 +45,13 @@ def test_the_text_join_equals_all_pairs_when_groups_are_cut_into_tiles(spark):
     assert Counter((row.doc_id, row.n_links, row.class_id) for row in found.collect()) == Counter(classes_by_hand(rows))
 
 
+def test_links_inside_a_crowd_of_near_copies_are_counted_exactly(spark):
+    texts = [edited(prose(1, 400), 1 if n % 8 else n // 8, n) for n in range(120)]
+    rows = list(enumerate(texts + texts[:20]))
+    found = jaccard_join(documents(spark, rows), Forest(block_leaves=16, block_texts=16))
+    assert Counter((row.doc_id, row.n_links, row.class_id) for row in found.collect()) == Counter(classes_by_hand(rows))
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = [(5, prose(1, 200)), (3, edited(prose(1, 200), 1, 0)), (None, prose(1, 200)), (4, prose(2)), *odd_rows()]
     docs = documents(spark, rows)
@@ -54,6 +61,13 @@ def test_one_row_of_each_class_stays(spark):
     assert kept.columns == docs.columns and keeps_other_columns(found)
 
 
+def test_a_crowd_keeps_one_row_and_its_near_misses_stay(spark):
+    rows = [(n, edited(prose(1, 400), 3 if n % 10 else 10, n)) for n in range(80)]
+    kept = drop_near_duplicates(documents(spark, rows), Forest(block_leaves=16, block_texts=16))
+    expected = {class_id for _, _, class_id in classes_by_hand(rows)}
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(expected) and 1 < len(expected) < 10
+
+
 def test_a_higher_recall_shortens_the_matched_prefix():
     assert [Forest(recall=recall).shortest_prefix() for recall in (0.9, 0.999, 0.99999)] == [8, 6, 5]
     with pytest.raises(ValueError, match="recall"):
