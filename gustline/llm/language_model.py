@@ -26,8 +26,8 @@ SMOOTHING = 0.5
 # Texts are dealt into 64 lots. Each phase trains on the lots from its first number to its second, at its rate.
 PHASES = ((0, 1, 0.02), (2, 9, 0.015), (10, 63, 0.008))
 
-# Every chunk hashes the whole lexicon and spells its own rare words, so larger ones repeat less.
-_CHUNK_BYTES = 16 << 20
+# Every chunk hashes the whole lexicon and spells its own rare words, so larger ones trade memory for time.
+_CHUNK_BYTES = 8 << 20
 _AVERAGING_TASKS = 16
 _LONGEST_COMMON_WORD = 32
 _REPLICA_SCHEMA = "predictions long, weighted array<double>"
