@@ -1,5 +1,6 @@
 """Column expressions and staging that the corpus operators share."""
 
+import codecs
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,9 @@ from gustline.sources.folders import Scratch
 WORD = r"[^\x20\x09-\x0D]+"
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
+# The decoder drops a leading byte-order mark, so every piece is given one that is not the text's own.
+_UTF32_MARK = codecs.BOM_UTF32_BE
+
 
 def whole_text() -> Column:
     """The text, with null read as empty."""
@@ -60,15 +64,21 @@ def listed(spans: Column) -> Column:
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:
-    """``text`` with ``mask`` in place of each run of overlapping spans, which must be sorted by start."""
+    """``text`` with ``mask`` in place of each run of overlapping spans, which must be sorted by start.
+
+    With starts and ends sorted apart, the text between an end and the next start is what no span covers. It is cut
+    out of a fixed-width encoding, where finding a code point takes no pass over those before it.
+    """
+    firsts, lasts = F.array_prepend(F.sort_array(spans["end"]), 0), F.array_append(spans["start"], F.length(text))
+    between = F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("at"), (last - first).alias("size")))
+    gaps = F.filter(between, lambda gap: gap["size"] >= 0)
 
-    def step(done: Column, span: Column) -> Column:
-        between = F.substr(text, done["end"] + 1, span["start"] - done["end"])
-        longer = F.when(span["start"] >= done["end"], F.concat(done["text"], between, F.lit(mask)))
-        return F.struct(longer.otherwise(done["text"]).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+    def cut(wide: Column, gap: Column) -> Column:
+        return F.decode(F.concat(F.lit(_UTF32_MARK), F.substr(wide, 4 * gap["at"] + 1, 4 * gap["size"])), "UTF-32")
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(spans, nothing, step, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+    # As the element of an array, the text is encoded once rather than for every gap.
+    pieces = F.transform(F.array(F.encode(text, "UTF-32")), lambda wide: F.transform(gaps, lambda gap: cut(wide, gap)))
+    return F.when(F.size(spans) > 0, F.array_join(pieces[0], mask)).otherwise(text)
 
 
 def redacted(docs: DataFrame, spans: str, mask: str) -> DataFrame:
