@@ -21,17 +21,33 @@ def _nearest(points: np.ndarray, centroids: np.ndarray, count: int = 1) -> np.nd
     return found
 
 
+def _recentred(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Each centroid moved to the mean of the points nearest to it, if it has any."""
+    cell = _nearest(points, centroids)[:, 0]
+    sums, sizes = np.zeros_like(centroids), np.bincount(cell, minlength=len(centroids))[:, None]
+    np.add.at(sums, cell, points)
+    return np.divide(sums, sizes, out=centroids.copy(), where=sizes > 0)
+
+
 def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     points = random.permutation(points)[: count * _POINTS_PER_CENTROID]
-    centroids = points[:count].copy()
+    centroids = points[:count]
     for _ in range(8):
-        cell = _nearest(points, centroids)[:, 0]
-        sums, sizes = np.zeros_like(centroids), np.bincount(cell, minlength=len(centroids))
-        np.add.at(sums, cell, points)
-        centroids[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
+        centroids = _recentred(points, centroids)
     return centroids
 
 
+def _one_per_crowd(units: np.ndarray, centroids: np.ndarray, cosine: float) -> np.ndarray:
+    """Merge the lists that only subdivide a crowd of near copies, for whose sake every vector would probe more.
+
+    The product of two centroids is the mean cosine between their members.
+    """
+    alike, kept = centroids @ centroids.T >= cosine, np.zeros(len(centroids), bool)
+    for number, near in enumerate(alike):
+        kept[number] = not (near & kept).any()
+    return centroids if kept.all() else _recentred(units, centroids[kept])
+
+
 def _subspaces(vectors: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(vectors.reshape(len(vectors), -1, SUBSPACE_WIDTH).swapaxes(0, 1))
 
@@ -64,6 +80,12 @@ class Quantiser(NamedTuple):
         squares = sum(((part - book[code]) ** 2).sum(axis=1) for part, book, code in zip(parts, self.codebooks, codes))
         return lists, np.column_stack(codes).astype(np.uint8), np.sqrt(squares)
 
+    def cosines(self, units: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """The cosine, in double precision, of each vector with the centroid of each of its ``lists``."""
+        axes = self.centroids.astype(np.float64)
+        axes /= np.linalg.norm(axes, axis=1, keepdims=True).clip(np.finfo(float).tiny)
+        return np.column_stack([np.einsum("ij,ij->i", units, axes[numbers]) for numbers in lists.T])
+
     def distances(self, list_number: int, codes: np.ndarray, queries: np.ndarray) -> np.ndarray:
         """Squared asymmetric distances from coded members (rows) to exact queries (columns), by table lookups."""
         residuals = (queries - self.centroids[list_number]).astype(np.float32)
@@ -78,7 +100,7 @@ class Quantiser(NamedTuple):
 def train_quantiser(units: np.ndarray, lists: int, cosine: float, recall: float, seed: int) -> Quantiser:
     """Fit on sampled unit vectors whose width is a multiple of ``SUBSPACE_WIDTH``."""
     units, random = units.astype(np.float32), np.random.default_rng(seed)
-    centroids = _k_means(units, lists, random)
+    centroids = _one_per_crowd(units, _k_means(units, lists, random), cosine)
     residuals = units - centroids[_nearest(units, centroids)[:, 0]]
     codebooks = np.array([_k_means(part, CODEWORDS, random) for part in _subspaces(residuals)])
     trials = units[random.integers(len(units), size=2 * _ROWS_AT_ONCE)]

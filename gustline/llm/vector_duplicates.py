@@ -4,6 +4,10 @@ Every distinct vector is filed in its nearest inverted list under a short code,
 as the recall requires. A query shortlists members by table lookups. The shortlist allows for each member's coding
 error, so by the triangle inequality it loses no link, and exact cosines then decide. Long lists and their crowds
 of visitors are cut into blocks, and each block of members meets each block of visitors in one tile.
+
+Every list has two cells. Its core holds the members within half a link's angle of the centroid, and its rim all the
+others. Any two members of a core are linked, so they never meet, and only visitors near enough to have a link into
+a core are sent there. A tight crowd of near copies therefore costs as much as its size, not as its pairs.
 """
 
 import math
@@ -23,8 +27,10 @@ from gustline.llm.links import SUMMARY_SCHEMA, classify, distinct_items, summari
 from gustline.llm.quantiser import SUBSPACE_WIDTH, Quantiser, train_quantiser
 from gustline.sources.folders import Scratch
 
-_TILE = ("list", "length", "member_block", "visitor_block")
+# The rim of list n is cell 2n, and its core is cell 2n + 1.
+_TILE = ("cell", "length", "member_block", "visitor_block")
 _ROUNDING_SLACK = 1e-4
+_COSINE_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -68,36 +74,46 @@ def _fit(vectors: DataFrame, search: Search) -> Quantiser:
     return train_quantiser(_units(sample, width), lists, search.threshold, search.recall, search.seed)
 
 
-def _entry(quantiser: Quantiser) -> Column:
-    @F.arrow_udf("lists array<int>, code binary, error double")
+def _entry(quantiser: Quantiser, threshold: float) -> Column:
+    """A vector's ``home`` cell, the cells that it ``visits``, its ``code`` and that code's ``error``."""
+    angle = math.acos(threshold)
+    in_core, near_core = math.cos(angle / 2) + _COSINE_SLACK, math.cos(angle / 2 + angle) - _COSINE_SLACK
+
+    @F.arrow_udf("home int, visits array<int>, code binary, error double")
     def entry(vectors: pa.Array) -> pa.Array:
-        lists, codes, errors = quantiser.encode(_units(vectors, quantiser.width))
-        fields = as_lists(lists.ravel(), np.full(len(lists), quantiser.probes)), pa.array(map(bytes, codes)), errors
-        return pa.StructArray.from_arrays(fields, ["lists", "code", "error"])
+        units = _units(vectors, quantiser.width)
+        lists, codes, errors = quantiser.encode(units)
+        cosines, rims, cores = quantiser.cosines(units, lists), 2 * lists, 2 * lists + 1
+        homes = np.where(cosines[:, 0] >= in_core, cores[:, 0], rims[:, 0])
+        wanted = np.hstack([np.ones(rims.shape, bool), (cosines >= near_core) & (cores != homes[:, None])])
+        visits = as_lists(np.hstack([rims, cores])[wanted], wanted.sum(axis=1))
+        fields = homes, visits, pa.array(map(bytes, codes)), errors
+        return pa.StructArray.from_arrays(fields, ["home", "visits", "code", "error"])
 
     return entry("embedding")
 
 
 def _in_tiles(indexed: DataFrame, search: Search) -> DataFrame:
     """Members, which carry their ``entry``, and visitors, which do not, sorted by tile with the visitors first."""
-    visits = indexed.withColumns({"home": F.col("entry.lists")[0], "length": F.size("embedding")}).withColumn(
-        "list", F.explode("entry.lists")
-    )
-    at_home = F.col("list") == F.col("home")
-    blocks = visits.groupBy("list").agg(
-        F.ceil(F.count_if(at_home) / search.block_members).alias("member_blocks"),
-        F.ceil(F.count("*") / search.block_visitors).alias("visitor_blocks"),
-    )
-    # One row for each list, of which there are at most a sixteenth of the sample size.
-    visits = visits.join(F.broadcast(blocks.where("member_blocks > 0")), "list")
+    members, visitors = (indexed.withColumn("cell", cell) for cell in (F.col("home"), F.explode("entry.visits")))
 
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        in_block = rows.withColumn(f"{own}_block", F.pmod(F.xxhash64("node"), F.col(f"{own}_blocks")))
-        return in_block.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+    def blocks_of(rows: DataFrame, role: str, size: int) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(f"{role}_blocks"))
 
-    columns = (*_TILE, "node", "copies", "home", "embedding")
-    members = dealt(visits.where(at_home), "member", "visitor").select(*columns, "entry")
-    both = members.unionByName(dealt(visits, "visitor", "member").select(*columns), allowMissingColumns=True)
+    of_members = blocks_of(members, "member", search.block_members)
+    # One row for each cell, of which there are at most an eighth of the sample size.
+    blocks = F.broadcast(of_members.join(blocks_of(visitors, "visitor", search.block_visitors), "cell"))
+
+    def dealt(rows: DataFrame, own: str, other: str, *extra: str) -> DataFrame:
+        return (
+            rows.join(blocks, "cell")
+            .withColumn(f"{own}_block", F.pmod(F.xxhash64("node"), F.col(f"{own}_blocks")))
+            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+            .select(*_TILE, "node", "copies", "home", "embedding", *extra)
+        )
+
+    at_home, visiting = dealt(members, "member", "visitor", "entry"), dealt(visitors, "visitor", "member")
+    both = at_home.unionByName(visiting, allowMissingColumns=True)
     return both.repartition(*_TILE).sortWithinPartitions(*_TILE, F.col("entry").isNotNull())
 
 
@@ -107,11 +123,11 @@ def _links_in_tile(tile: pa.RecordBatch, quantiser: Quantiser, threshold: float)
     units = _units(tile["embedding"], max(length, quantiser.width))
     codes = np.frombuffer(b"".join(entries.field("code").to_pylist()), np.uint8).reshape(len(entries), -1)
 
-    distances = quantiser.distances(tile["list"][0].as_py(), codes, units[:seam, : quantiser.width])
+    distances = quantiser.distances(tile["cell"][0].as_py() // 2, codes, units[:seam, : quantiser.width])
     reach = (math.sqrt(2 - 2 * threshold) + entries.field("error").to_numpy()) ** 2 + _ROUNDING_SLACK
-    # Where two vectors visit each other's lists, only the visit of the smaller node counts.
-    visits = np.zeros((len(entries), len(quantiser.centroids)), bool)
-    np.put_along_axis(visits, entries.field("lists").flatten().to_numpy().reshape(len(entries), -1), True, axis=1)
+    # Where two vectors visit each other's cells, only the visit of the smaller node counts.
+    visits, visited = np.zeros((len(entries), 2 * len(quantiser.centroids)), bool), entries.field("visits")
+    visits[owners(visited.value_lengths().to_numpy()), visited.flatten().to_numpy()] = True
     shortlist = (distances <= reach[:, None]) & ((nodes[:seam] < nodes[seam:, None]) | ~visits[:, homes[:seam]])
 
     members, visitors = np.flatnonzero(shortlist.any(axis=1)), np.flatnonzero(shortlist.any(axis=0))
@@ -120,6 +136,13 @@ def _links_in_tile(tile: pa.RecordBatch, quantiser: Quantiser, threshold: float)
     return summarise(nodes, tile["copies"].to_numpy(), seam + members[member], visitors[visitor])
 
 
+def _links_in_cores(indexed: DataFrame, scratch: Scratch) -> DataFrame:
+    """What tiles would have reported of the pairs inside each core."""
+    core, members = ["home", "length"], indexed.where(F.col("home") % 2 == 1)
+    totals = scratch.stage(members.groupBy(core).agg(F.min("node").alias("root"), F.sum("copies").alias("rows")))
+    return members.join(totals, core).select("node", "root", F.col("rows") - F.col("copies"))
+
+
 def _summaries(vectors: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
     if vectors.isEmpty():
         return vectors.sparkSession.createDataFrame([], SUMMARY_SCHEMA)
@@ -131,8 +154,9 @@ def _summaries(vectors: DataFrame, search: Search, scratch: Scratch) -> DataFram
                 if 0 < rows["entry"][start:end].null_count < end - start:
                     yield _links_in_tile(rows[start:end], quantiser, search.threshold)
 
-    indexed = scratch.stage(vectors.select("node", "copies", "embedding", _entry(quantiser).alias("entry")))
-    return _in_tiles(indexed, search).mapInArrow(compare, SUMMARY_SCHEMA)
+    entered = vectors.select("node", "copies", "embedding", _entry(quantiser, search.threshold).alias("entry"))
+    indexed = scratch.stage(entered.withColumns({"home": F.col("entry.home"), "length": F.size("embedding")}))
+    return _in_tiles(indexed, search).mapInArrow(compare, SUMMARY_SCHEMA).union(_links_in_cores(indexed, scratch))
 
 
 def link_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFrame:

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from gustline.llm import vector_duplicates
 from gustline.llm.links import connected_components
 from gustline.llm.lsh_forest import Forest, drop_near_duplicates, jaccard_join
 from gustline.llm.quantiser import train_quantiser
@@ -125,6 +126,30 @@ def test_a_crowded_list_is_counted_exactly_in_tiles(spark):
     assert sorted(found) == sorted(components_by_hand(ids, units @ units.T >= 0.9))
 
 
+def test_links_across_the_edge_of_a_core_are_counted_once(spark):
+    centre = np.tile(unit_vectors(1, 0), (40, 1))
+    shells = [turned(centre, cosine, seed) for seed, cosine in enumerate((0.999, 0.99, 0.975, 0.95, 0.91), 1)]
+    leaning_out = 3 * shells[2] - 2 * centre
+    units = np.vstack([*shells, shells[0][:5], leaning_out / np.linalg.norm(leaning_out, axis=1, keepdims=True)])
+    units, search = np.vstack([units, unit_vectors(100, 9)]), Search(recall=1.0, block_members=32, block_visitors=64)
+    ids = list(range(len(units)))
+    assert sorted(linked_vectors(spark, ids, list(units), search)) == components_by_hand(ids, units @ units.T >= 0.9)
+
+
+def test_a_tight_crowd_is_shuffled_in_proportion_to_its_size(spark, monkeypatch):
+    in_tiles, shuffled = vector_duplicates._in_tiles, []
+
+    def counted(indexed, search):
+        shuffled.append(in_tiles(indexed, search).count())
+        return in_tiles(indexed, search)
+
+    monkeypatch.setattr(vector_duplicates, "_in_tiles", counted)
+    units = np.vstack([turned(np.tile(unit_vectors(1, 0), (3000, 1)), 0.99, 1), unit_vectors(5, 2)])
+    found = linked_vectors(spark, list(range(3005)), list(units), Search(block_members=16, block_visitors=64))
+    assert sorted(found) == [(n, 2999, 0) for n in range(3000)] + [(n, 0, n) for n in range(3000, 3005)]
+    assert shuffled[0] < 2 * len(units)
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     usable = [[1.0, 0.0], [1.0, 0.0], [1e300, 1e299], [1.0, 0.0, 0.0, 0.0, 0.1], [1.0, 0.0, 0.0, 0.0, 0.2], [-1.0, 0.0]]
