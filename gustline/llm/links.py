@@ -41,12 +41,14 @@ def united(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarr
     return roots
 
 
-def summarise(nodes: np.ndarray, copies: np.ndarray, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
-    """The report of a tile whose rows ``first`` and ``second`` are linked, each pair of nodes being given once."""
-    distinct, item = np.unique(nodes, return_inverse=True)
-    links = np.bincount(item[np.r_[first, second]], copies[np.r_[second, first]], len(distinct))
-    roots = distinct[united(np.arange(len(distinct)), item[first], item[second])]
-    return pa.record_batch({"node": distinct, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
+def summarise(tile: pa.RecordBatch, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """The report of a tile of ``node`` and ``copies``, from batches of linked rows that give each two nodes once."""
+    (distinct, item), copies = np.unique(tile["node"].to_numpy(), return_inverse=True), tile["copies"].to_numpy()
+    links, roots = np.zeros(len(distinct), np.int64), np.arange(len(distinct))
+    for first, second in pairs:
+        links += np.bincount(item[np.r_[first, second]], copies[np.r_[second, first]], len(distinct)).astype(np.int64)
+        roots = united(roots, item[first], item[second])
+    return pa.record_batch({"node": distinct, "root": distinct[roots], "links": links}).filter(links > 0)
 
 
 def distinct_items(rows: DataFrame, id_column: str, payload: Sequence[str], scratch: Scratch) -> DataFrame:

@@ -188,7 +188,7 @@ def _verify_tile(tile: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
         seam = np.searchsorted(tile["block"].to_numpy(), tile["high"][0].as_py())
         first, second = np.nonzero(_similarities(sets, slice(seam), slice(seam, None)) >= forest.threshold)
         second += seam
-    return summarise(tile["node"].to_numpy(), tile["copies"].to_numpy(), first, second)
+    return summarise(tile, [(first, second)])
 
 
 def _verified(docs: DataFrame, members: DataFrame, forest: Forest, nearness: float, scratch: Scratch) -> DataFrame:

@@ -13,7 +13,7 @@ a core are sent there. A tight crowd of near copies therefore costs as much as i
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +38,18 @@ class Search:
     """Vectors are linked from a cosine of ``threshold`` on. Pairs right on it are found with about ``recall``.
 
     The index is fitted on a hash sample of at most ``sample_size`` vectors. It has the square root of the number of
-    vectors as lists, but no more than a sixteenth of that sample. The block sizes bound the work of one tile.
+    vectors as lists, but no more than a sixteenth of that sample.
+
+    A task holds one block of members and one of visitors, and compares ``rows_at_once`` of each at a time. A visitor
+    is shuffled once for every block of members, so blocks should be as large as memory allows.
     """
 
     threshold: float = 0.9
     recall: float = 0.98
     sample_size: int = 32_768
-    block_members: int = 1024
-    block_visitors: int = 2048
+    block_members: int = 16_384
+    block_visitors: int = 32_768
+    rows_at_once: int = 1024
     seed: int = 0
 
 
@@ -117,23 +121,36 @@ def _in_tiles(indexed: DataFrame, search: Search) -> DataFrame:
     return both.repartition(*_TILE).sortWithinPartitions(*_TILE, F.col("entry").isNotNull())
 
 
-def _links_in_tile(tile: pa.RecordBatch, quantiser: Quantiser, threshold: float) -> pa.RecordBatch:
-    seam, nodes, homes = tile["entry"].null_count, tile["node"].to_numpy(), tile["home"].to_numpy()
-    entries, length = tile["entry"][seam:], tile["length"][0].as_py()
-    units = _units(tile["embedding"], max(length, quantiser.width))
+def _links_between(
+    members: pa.RecordBatch, visitors: pa.RecordBatch, quantiser: Quantiser, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The row of the member and the row of the visitor for each link."""
+    entries, width = members["entry"], max(members["length"][0].as_py(), quantiser.width)
     codes = np.frombuffer(b"".join(entries.field("code").to_pylist()), np.uint8).reshape(len(entries), -1)
-
-    distances = quantiser.distances(tile["cell"][0].as_py() // 2, codes, units[:seam, : quantiser.width])
+    queries = _units(visitors["embedding"], width)
+    distances = quantiser.distances(members["cell"][0].as_py() // 2, codes, queries[:, : quantiser.width])
     reach = (math.sqrt(2 - 2 * threshold) + entries.field("error").to_numpy()) ** 2 + _ROUNDING_SLACK
+
     # Where two vectors visit each other's cells, only the visit of the smaller node counts.
     visits, visited = np.zeros((len(entries), 2 * len(quantiser.centroids)), bool), entries.field("visits")
     visits[owners(visited.value_lengths().to_numpy()), visited.flatten().to_numpy()] = True
-    shortlist = (distances <= reach[:, None]) & ((nodes[:seam] < nodes[seam:, None]) | ~visits[:, homes[:seam]])
+    is_smaller = visitors["node"].to_numpy() < members["node"].to_numpy()[:, None]
+    shortlist = (distances <= reach[:, None]) & (is_smaller | ~visits.take(visitors["home"].to_numpy(), axis=1))
+
+    rows, columns = np.flatnonzero(shortlist.any(axis=1)), np.flatnonzero(shortlist.any(axis=0))
+    cosines = _units(members["embedding"], width)[rows] @ queries[columns].T
+    row, column = np.nonzero(shortlist[np.ix_(rows, columns)] & (cosines >= threshold))
+    return rows[row], columns[column]
+
 
-    members, visitors = np.flatnonzero(shortlist.any(axis=1)), np.flatnonzero(shortlist.any(axis=0))
-    cosines = units[seam + members] @ units[visitors].T
-    member, visitor = np.nonzero(shortlist[np.ix_(members, visitors)] & (cosines >= threshold))
-    return summarise(nodes, tile["copies"].to_numpy(), seam + members[member], visitors[visitor])
+def _links_in_tile(
+    tile: pa.RecordBatch, quantiser: Quantiser, search: Search
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    seam, step = tile["entry"].null_count, search.rows_at_once
+    for member, visitor in product(range(seam, len(tile), step), range(0, seam, step)):
+        members, visitors = tile.slice(member, step), tile[:seam].slice(visitor, step)
+        rows, columns = _links_between(members, visitors, quantiser, search.threshold)
+        yield member + rows, visitor + columns
 
 
 def _links_in_cores(indexed: DataFrame, scratch: Scratch) -> DataFrame:
@@ -150,9 +167,8 @@ def _summaries(vectors: DataFrame, search: Search, scratch: Scratch) -> DataFram
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, edges in whole_tiles(batches, _TILE):
-            for start, end in pairwise(edges):
-                if 0 < rows["entry"][start:end].null_count < end - start:
-                    yield _links_in_tile(rows[start:end], quantiser, search.threshold)
+            for tile in (rows[start:end] for start, end in pairwise(edges)):
+                yield summarise(tile, _links_in_tile(tile, quantiser, search))
 
     entered = vectors.select("node", "copies", "embedding", _entry(quantiser, search.threshold).alias("entry"))
     indexed = scratch.stage(entered.withColumns({"home": F.col("entry.home"), "length": F.size("embedding")}))
@@ -203,13 +219,13 @@ def measure_recall(embeddings: DataFrame, linked: DataFrame, is_query: Column, s
     """The share of the queries' true links that ``linked``, a result of ``link_vectors``, has; 1 if they have none.
 
     The rows that ``is_query`` picks are compared with all rows by brute force, one scan for each block of about
-    ``search.block_visitors`` queries. Ids must be unique.
+    ``search.rows_at_once`` queries. Ids must be unique.
     """
     length, block = F.size("embedding"), F.col("block")
     usable, found, true = embeddings.where(_usable(F.col("embedding"))), 0, 0
     with Scratch(embeddings.sparkSession) as scratch:
         queries = scratch.stage(usable.where(is_query).select("vec_id", "embedding").join(linked, "vec_id"))
-        blocks = queries.count() // search.block_visitors + 1
+        blocks = queries.count() // search.rows_at_once + 1
         queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
         for number, width, n_links in queries.groupBy(block, length).sum("n_links").collect():
             own = queries.where((block == number) & (length == width)).toArrow()["embedding"].combine_chunks()

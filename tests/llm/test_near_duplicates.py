@@ -131,8 +131,8 @@ def test_links_across_the_edge_of_a_core_are_counted_once(spark):
     shells = [turned(centre, cosine, seed) for seed, cosine in enumerate((0.999, 0.99, 0.975, 0.95, 0.91), 1)]
     leaning_out = 3 * shells[2] - 2 * centre
     units = np.vstack([*shells, shells[0][:5], leaning_out / np.linalg.norm(leaning_out, axis=1, keepdims=True)])
-    units, search = np.vstack([units, unit_vectors(100, 9)]), Search(recall=1.0, block_members=32, block_visitors=64)
-    ids = list(range(len(units)))
+    units = np.vstack([units, unit_vectors(100, 9)])
+    ids, search = list(range(len(units))), Search(recall=1.0, block_members=32, block_visitors=64, rows_at_once=11)
     assert sorted(linked_vectors(spark, ids, list(units), search)) == components_by_hand(ids, units @ units.T >= 0.9)
 
 
