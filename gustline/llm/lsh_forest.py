@@ -13,6 +13,7 @@ A crowd of near copies is settled by comparing each of them with one pivot, inst
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -143,9 +144,10 @@ def _candidate_groups(texts: DataFrame, forest: Forest, scratch: Scratch) -> Dat
             least = nodes.groupby(_ascend(paths, signatures, edges, shortest, fewest)).transform("min")
             yield pa.record_batch({"node": nodes, "root": least}).filter(pa.array(nodes != least))
 
-    def agree_with_pivot(block: pa.RecordBatch) -> np.ndarray:
-        signatures = _bytes_of(block["signature"], SYMBOLS)
-        return (signatures[1:] == signatures[0]).sum(axis=1) >= fewest
+    def agree_with_pivot(panel: pa.RecordBatch, leaves: pa.RecordBatch) -> np.ndarray:
+        seated = _bytes_of(panel["signature"], SYMBOLS)
+        most_typical = seated[(seated[:, None] == seated).sum(axis=(1, 2)).argmax()]
+        return (_bytes_of(leaves["signature"], SYMBOLS) == most_typical).sum(axis=1) >= fewest
 
     # A branch holds the leaves under one shortest prefix. Its number ends in that of its trie.
     branch = F.shiftright(F.xxhash64(prefix(shortest)), 16) * TREES + F.col("tree")
@@ -156,7 +158,7 @@ def _candidate_groups(texts: DataFrame, forest: Forest, scratch: Scratch) -> Dat
     with_paths = tiles.withColumn("tree", F.pmod("group", F.lit(TREES)).cast("int")).withColumn("path", prefix(DEPTH))
     links = with_paths.sortWithinPartitions(*TILE, "path").mapInArrow(search, "node long, root long")
     if cores is not None:
-        links = links.union(cores.select("node", "pivot"))
+        links = links.union(cores)
     return connected_components(links, scratch).toDF("node", "group")
 
 
@@ -191,14 +193,27 @@ def _verify_tile(tile: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
     return summarise(tile, [(first, second)])
 
 
-def _verified(docs: DataFrame, members: DataFrame, forest: Forest, nearness: float, scratch: Scratch) -> DataFrame:
+def _near_pivot(panel: pa.RecordBatch, members: pa.RecordBatch, forest: Forest, count_links: bool) -> np.ndarray:
+    """The members that are sure to share a class and, if links are counted, to be linked each to each."""
+
+    def likeness(pivot: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
+        return _similarities([pivot, *sets], slice(1), slice(1, None))[0]
+
+    seated, own = _shingle_sets(panel["text"], forest), _shingle_sets(members["text"], forest)
+    shingles, votes = np.unique(np.concatenate(seated), return_counts=True)
+    # The shingles that most copies have stand for their original, which is about twice as near as another copy.
+    original = shingles[2 * votes > len(seated)]
+    if count_links:
+        # Jaccard distance is a metric, so any two texts within half the allowed distance of a third set are linked.
+        return likeness(original, own) >= (1 + forest.threshold) / 2
+    return likeness(seated[likeness(original, seated).argmax()], own) >= forest.threshold
+
+
+def _verified(docs: DataFrame, members: DataFrame, forest: Forest, count_links: bool, scratch: Scratch) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, edges in whole_tiles(batches, TILE):
             yield pa.concat_batches([_verify_tile(rows[start:end], forest) for start, end in pairwise(edges)])
 
-    def near_pivot(block: pa.RecordBatch) -> np.ndarray:
-        return _similarities(_shingle_sets(block["text"], forest), slice(1), slice(1, None))[0] >= nearness
-
     source = F.struct(F.col("first_id").alias("id"), F.col("key").alias("fingerprint")).alias("document")
     wanted = members.select(source, "node", "copies", "group", "shingles").hint("shuffle_hash")
     found = docs.select(document_key().alias("document"), "text").join(wanted, "document")
@@ -207,19 +222,20 @@ def _verified(docs: DataFrame, members: DataFrame, forest: Forest, nearness: flo
     capacity = forest.block_shingles
     load = F.least(F.greatest("shingles", F.lit(math.ceil(capacity / forest.block_texts))), F.lit(capacity))
     loads, payloads = fetched.select("node", "group", load.alias("load")), fetched.select("node", "copies", "text")
+    near_pivot = partial(_near_pivot, forest=forest, count_links=count_links)
     tiles, cores = tile_groups(loads, payloads, capacity, near_pivot, scratch)
     summaries = tiles.sortWithinPartitions(*TILE, "block").mapInArrow(verify, SUMMARY_SCHEMA)
     if cores is None:
         return summaries
     in_cores = cores.join(payloads.drop("text"), "node")
-    with_rows = in_cores.join(in_cores.groupBy("pivot").agg(F.sum("copies").alias("rows")), "pivot")
-    return summaries.union(with_rows.select("node", "pivot", F.col("rows") - F.col("copies")))
+    with_rows = in_cores.join(in_cores.groupBy("root").agg(F.sum("copies").alias("rows")), "root")
+    return summaries.union(with_rows.select("node", "root", F.col("rows") - F.col("copies")))
 
 
-def _classes(docs: DataFrame, forest: Forest, nearness: float) -> tuple[DataFrame, DataFrame]:
+def _classes(docs: DataFrame, forest: Forest, count_links: bool) -> tuple[DataFrame, DataFrame]:
     """The id, ``key`` and number of ``shingles`` of each row, and what ``classify`` says of each key with words.
 
-    Texts whose similarity to one pivot is ``nearness`` or more count as linked to each other.
+    Without ``count_links`` the classes are the same and come cheaper, but ``n_links`` may be too high.
     """
     sketch = _sketch(forest.shingle_words)
     sketches = docs.select("doc_id", fingerprint(whole_text()).alias("key"), sketch.alias("sketch"))
@@ -227,7 +243,7 @@ def _classes(docs: DataFrame, forest: Forest, nearness: float) -> tuple[DataFram
         rows = scratch.stage(sketches.select("doc_id", "key", "sketch.*"))
         texts = distinct_items(rows.where("shingles > 0"), "doc_id", ["signature", "shingles"], scratch)
         members = texts.join(_candidate_groups(texts, forest, scratch), "node")
-        summaries = _verified(docs, members, forest, nearness, scratch)
+        summaries = _verified(docs, members, forest, count_links, scratch)
         return staged(rows.drop("signature")), staged(classify(texts, summaries, scratch))
 
 
@@ -242,8 +258,7 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     a null or blank one links with nothing. Repeated rows are copies of each other. A null id names a class only if
     the class has no other. An empty table gives an empty result.
     """
-    # Jaccard distance is a metric, so any two texts within half the allowed distance of a third are linked.
-    rows, classes = _classes(docs, forest, nearness=(1 + forest.threshold) / 2)
+    rows, classes = _classes(docs, forest, count_links=True)
     return rows.join(classes, "key", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
@@ -254,8 +269,7 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
 
     Null and blank texts stay. Of rows that are equal in both id and text, any one stays.
     """
-    # Links are not counted here, and texts that are linked to one pivot share a class in any case.
-    rows, classes = _classes(docs, forest, nearness=forest.threshold)
+    rows, classes = _classes(docs, forest, count_links=False)
     keepers = classes.where("leads").select("first_id", "key").union(rows.where("shingles = 0").select("doc_id", "key"))
     (key,) = spare_names(docs, "document")
     wanted = keepers.toDF("id", "fingerprint").select(F.struct("id", "fingerprint").alias(key))

@@ -1,8 +1,11 @@
 """Cut groups of any size into tiles of bounded size, leaving out the comparisons that a pivot has already decided.
 
 A group is dealt into blocks, and two blocks make a tile, so its tiles grow with the square of its size. A crowded
-group therefore first meets one of its own members, the pivot, in a single pass. Those near it form the core. Core
-members meet all the others but not each other, and a crowd of near copies needs no tiles at all.
+group therefore first meets a pivot, in a single pass. Those near it form the core. Core members meet all the others
+but not each other, and a crowd of near copies needs no tiles at all.
+
+Every block works the pivot out from the same small panel of members, so that it lies in the middle of the crowd
+whatever strays the group holds. The panel decides only how much work is saved, never which links exist.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,16 +22,17 @@ from gustline.sources.folders import Scratch
 
 TILE = ("group", "low", "high")
 _BLOCK = ("group", "block")
-_CORE = ("group", "node", "pivot", "load")
+_CORE = ("group", "node", "load")
+_PANEL_SEATS = 16
 
-# For a batch whose first row is the pivot, which of the other rows are near it.
-Nearness = Callable[[pa.RecordBatch], np.ndarray]
+# Given a group's panel and some of its members, which of those are near the panel's pivot.
+Nearness = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
 
 
 class Tiling(NamedTuple):
     """The members partitioned by ``TILE``, each with its ``block``; and the cores, if any group is crowded.
 
-    ``cores`` has the ``group``, ``node``, ``pivot`` and ``load`` of each member of one.
+    ``cores`` has the ``node`` of each member of one, and as its ``root`` the smallest node of that core.
     """
 
     tiles: DataFrame
@@ -40,19 +44,25 @@ def _block(blocks: Column) -> Column:
 
 
 def _cores(crowded: DataFrame, capacity: int, is_near: Nearness) -> DataFrame:
-    """The members near their pivot. It visits every block, and is itself reported by the first."""
+    """The members near their pivot. The panel, which weighs about a block at most, visits every block."""
 
     def near_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, edges in whole_tiles(batches, _BLOCK):
             for block in (rows[start:end] for start, end in pairwise(edges)):
-                reports_pivot = block["block"][0].as_py() == 0
-                yield block.select(_CORE).filter(np.r_[reports_pivot, is_near(block)])
-
-    is_pivot, blocks = F.col("node") == F.col("pivot"), F.ceil(F.col("total") / capacity)
-    visited = F.when(is_pivot, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
-    dealt = crowded.withColumn("block", F.explode(visited)).repartition(*_BLOCK)
-    schema = ", ".join(f"{name} long" for name in _CORE)
-    return dealt.sortWithinPartitions(*_BLOCK, ~is_pivot).mapInArrow(near_ones, schema)
+                if members := block.filter(block["at_home"]):
+                    yield members.select(_CORE).filter(is_near(block.filter(block["on_panel"]), members))
+
+    blocks = F.ceil(F.col("total") / capacity)
+    is_drawn = F.pmod(F.xxhash64("group", "node"), "size") < F.least(F.col("size") / blocks, F.lit(_PANEL_SEATS))
+    visited = F.when(F.col("on_panel"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
+    return (
+        crowded.withColumn("on_panel", is_drawn | (F.col("node") == F.col("first")))
+        .withColumn("block", F.explode(visited))
+        .withColumn("at_home", F.col("block") == _block(blocks))
+        .repartition(*_BLOCK)
+        .sortWithinPartitions(*_BLOCK, "node")
+        .mapInArrow(near_ones, ", ".join(f"{name} long" for name in _CORE))
+    )
 
 
 def tile_groups(members: DataFrame, payloads: DataFrame, capacity: int, is_near: Nearness, scratch: Scratch) -> Tiling:
@@ -61,14 +71,15 @@ def tile_groups(members: DataFrame, payloads: DataFrame, capacity: int, is_near:
     A member is a ``node`` with a whole ``load`` of at most ``capacity``, which is about what a block holds. It takes
     along the columns that ``payloads`` has for its node. A member that is alone in its group is left out.
     """
-    figures = F.sum("load").alias("total"), F.min("node").alias("pivot"), F.count("*").alias("size")
+    figures = F.sum("load").alias("total"), F.min("node").alias("first"), F.count("*").alias("size")
     members = scratch.stage(members.join(members.groupBy("group").agg(*figures).where("size > 1"), "group"))
     crowded, cores = members.where(F.col("total") > 2 * capacity), None
     in_core, core_load = F.lit(False), F.lit(0)
     if not crowded.isEmpty():
-        cores = scratch.stage(_cores(crowded.join(payloads, "node"), capacity, is_near))
-        loads = cores.groupBy("group").agg(F.sum("load").alias("core_load"))
-        marks = cores.select("group", "node", F.lit(True).alias("in_core"))
+        near = scratch.stage(_cores(crowded.join(payloads, "node"), capacity, is_near))
+        loads = scratch.stage(near.groupBy("group").agg(F.sum("load").alias("core_load"), F.min("node").alias("root")))
+        cores = near.join(loads, "group").select("node", "root")
+        marks = near.select("group", "node", F.lit(True).alias("in_core"))
         in_core, core_load = F.isnotnull("in_core"), F.coalesce("core_load", F.lit(0))
         undecided = members.join(loads, "group", "left").where(core_load < F.col("total"))
         members = undecided.join(marks, ["group", "node"], "left")

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gustline.llm import vector_duplicates
+from gustline.llm import lsh_forest, vector_duplicates
 from gustline.llm.links import connected_components
 from gustline.llm.lsh_forest import Forest, drop_near_duplicates, jaccard_join
 from gustline.llm.quantiser import train_quantiser
@@ -53,6 +53,22 @@ def test_links_inside_a_crowd_of_near_copies_are_counted_exactly(spark):
     assert Counter((row.doc_id, row.n_links, row.class_id) for row in found.collect()) == Counter(classes_by_hand(rows))
 
 
+def test_a_crowd_that_is_barely_linked_needs_no_tiles(spark, monkeypatch):
+    tile_groups, tiled = lsh_forest.tile_groups, []
+
+    def counted(*arguments):
+        tiling = tile_groups(*arguments)
+        if "text" in tiling.tiles.columns:
+            tiled.append(tiling.tiles.count())
+        return tiling
+
+    monkeypatch.setattr(lsh_forest, "tile_groups", counted)
+    rows = [(n, edited(prose(1, 400), 4, n)) for n in range(150)]
+    found = jaccard_join(documents(spark, rows), Forest(block_texts=16)).collect()
+    assert sorted((row.doc_id, row.n_links, row.class_id) for row in found) == classes_by_hand(rows)
+    assert tiled == [0]
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = [(5, prose(1, 200)), (3, edited(prose(1, 200), 1, 0)), (None, prose(1, 200)), (4, prose(2)), *odd_rows()]
     docs = documents(spark, rows)

@@ -4,9 +4,8 @@ from itertools import combinations
 from gustline.llm.tiles import tile_groups
 
 
-def same_colour(block):
-    colours = block["colour"].to_numpy()
-    return colours[1:] == colours[0]
+def same_colour(panel, members):
+    return members["colour"].to_numpy() == panel["colour"][0].as_py()
 
 
 def test_every_pair_meets_in_a_tile_or_a_core_and_a_uniform_crowd_needs_no_tile(spark, scratch):
