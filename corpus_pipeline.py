@@ -58,8 +58,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the table ``documents``; each result is written to the shared folder and read again."""
-    docs, scratch = queries.read(spark, sf_dir, "documents"), Scratch(spark)
+    """Apply ``STAGES`` to the table ``documents``; each result is written to the shared folder and read again.
+
+    A stage's result goes once the next is written, so that folder holds no more than two of them at a time.
+    """
+    docs, folders = queries.read(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = scratch.stage(stage(spark, docs, sf_dir))
+        folders.append(Scratch(spark))
+        docs = folders[-1].stage(stage(spark, docs, sf_dir))
+        if len(folders) > 1:
+            folders.pop(0).remove()
     return docs
