@@ -187,12 +187,10 @@ class _Load:
 
         save = partial(self.store.save_readings, update_existing=self.options.update_existing)
         readings = write("readings", rows.where(stays), save)
-        summaries = write("summaries", days, self.store.summaries.insert)
-        anomalies = WriteCounts()
-        if self.baselines is not None:
-            tested = self.baselines(self.store, days, footprint, self.options.window_days)
-            found = tested.withColumn("is_anomaly", TOTAL.is_anomaly(self.options.sigmas)).where("is_anomaly")
-            anomalies = write("anomalies", found, self.store.anomalies.insert)
+        with alongside(self.store.spark, self._anomalous, days, footprint) as search:
+            summaries = write("summaries", days, self.store.summaries.insert)
+        found = search.result()
+        anomalies = WriteCounts() if found is None else write("anomalies", found, self.store.anomalies.insert)
         audit = None
         if audited is not None:
             audit = Scratch(self.store.spark).stage(audit_files(audited, outcomes, self._added))
@@ -200,6 +198,14 @@ class _Load:
         logger.info("Cleaned %d rows: %s", n_rows, cleaning)
         return LoadReport(readings, summaries, anomalies, cleaning, audit)
 
+    def _anomalous(self, days: DataFrame, footprint: Footprint) -> DataFrame | None:
+        """The flagged ``days``, if this load tests any. That needs the stored readings, but not the summaries."""
+        if self.baselines is None:
+            return None
+        tested = self.baselines(self.store, days, footprint, self.options.window_days)
+        found = tested.withColumn("is_anomaly", TOTAL.is_anomaly(self.options.sigmas)).where("is_anomaly")
+        return self.scratch.stage(found)
+
 
 def _take_stock(outcomes: DataFrame, days: DataFrame) -> tuple[Footprint, bool, Sequence[int]]:
     """In one job: the footprint of the clean ``days``, whether each has a single source, and the summed outcomes.
