@@ -17,7 +17,8 @@ def masked_by_hand(text: str, spans: list[tuple]) -> str:
 def test_nested_overlapping_and_touching_spans_are_masked_by_code_points(spark):
     draw, rows = random.Random(0), []
     for number in range(300):
-        text, starts = "".join(draw.choices("aé \x00\ufeff\ufffe\U0001f600", k=20)), draw.choices(range(20), k=number % 7)
+        text = "".join(draw.choices("aé \x00\ufeff\ufffe\U0001f600", k=20))
+        starts = draw.choices(range(20), k=number % 7)
         rows.append((number, text, [("kind", start, min(start + draw.randint(1, 8), 20)) for start in sorted(starts)]))
     docs = spark.createDataFrame([*rows, (300, None, []), (301, "", [])], f"doc_id long, text string, spans {SPANS}")
     expected = {number: masked_by_hand(text, spans) for number, text, spans in rows} | {300: None, 301: ""}
