@@ -7,6 +7,7 @@ import numpy as np
 
 SUBSPACE_WIDTH = 4
 CODEWORDS = 256
+TRIALS = 2048
 _ROWS_AT_ONCE = 1024
 _POINTS_PER_CENTROID = 32
 
@@ -98,10 +99,18 @@ class Quantiser(NamedTuple):
 
 
 def train_quantiser(units: np.ndarray, lists: int, cosine: float, recall: float, seed: int) -> Quantiser:
-    """Fit on sampled unit vectors whose width is a multiple of ``SUBSPACE_WIDTH``."""
+    """Fit on sampled unit vectors whose width is a multiple of ``SUBSPACE_WIDTH``.
+
+    ``TRIALS`` of them, or half if that is fewer, are held out to set the number of probes. A vector that helped to
+    place a centroid lies nearer to it than the rest of a table does, and would ask for far too few. At a ``recall``
+    of 1, or with nothing to hold out, every list is probed.
+    """
     units, random = units.astype(np.float32), np.random.default_rng(seed)
-    centroids = _one_per_crowd(units, _k_means(units, lists, random), cosine)
+    held_out, fitted = np.split(random.permutation(units), [min(TRIALS, len(units) // 2)])
+    centroids = _one_per_crowd(fitted, _k_means(fitted, lists, random), cosine)
     residuals = units - centroids[_nearest(units, centroids)[:, 0]]
     codebooks = np.array([_k_means(part, CODEWORDS, random) for part in _subspaces(residuals)])
-    trials = units[random.integers(len(units), size=2 * _ROWS_AT_ONCE)]
+    if recall == 1 or not len(held_out):
+        return Quantiser(centroids, codebooks, len(centroids))
+    trials = held_out[np.arange(TRIALS) % len(held_out)]
     return Quantiser(centroids, codebooks, _sufficient_probes(trials, centroids, cosine, recall, random))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from gustline.llm.arrays import as_lists, offsets, owners, ranges
 from gustline.llm.columns import staged
 from gustline.llm.links import SUMMARY_SCHEMA, classify, distinct_items, summarise, whole_tiles
-from gustline.llm.quantiser import SUBSPACE_WIDTH, Quantiser, train_quantiser
+from gustline.llm.quantiser import SUBSPACE_WIDTH, TRIALS, Quantiser, train_quantiser
 from gustline.sources.folders import Scratch
 
 # The rim of list n is cell 2n, and its core is cell 2n + 1.
@@ -38,7 +38,8 @@ class Search:
     """Vectors are linked from a cosine of ``threshold`` on. Pairs right on it are found with about ``recall``.
 
     The index is fitted on a hash sample of at most ``sample_size`` vectors. It has the square root of the number of
-    vectors as lists, but no more than a sixteenth of that sample.
+    vectors as lists, but no more than a sixteenth of that sample. Up to ``TRIALS`` further vectors, which place no
+    list, tell how many lists to probe. A ``recall`` of 1 probes them all, which is exact and takes quadratic work.
 
     A task holds one block of members and one of visitors, and compares ``rows_at_once`` of each at a time. A visitor
     is shuffled once for every block of members, so blocks should be as large as memory allows.
@@ -72,7 +73,8 @@ def _units(vectors: pa.Array, width: int) -> np.ndarray:
 
 def _fit(vectors: DataFrame, search: Search) -> Quantiser:
     lists = max(min(math.isqrt(vectors.count()), search.sample_size // 16), 1)
-    wanted = min(search.sample_size, max(32 * lists, 8192))
+    fitted = min(search.sample_size, max(32 * lists, 8192))
+    wanted = fitted + min(fitted, TRIALS)
     sample = vectors.orderBy("key").limit(wanted).select("embedding").toArrow()["embedding"].combine_chunks()
     width = math.ceil(np.median(pc.list_value_length(sample)) / SUBSPACE_WIDTH) * SUBSPACE_WIDTH
     return train_quantiser(_units(sample, width), lists, search.threshold, search.recall, search.seed)

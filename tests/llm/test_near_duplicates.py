@@ -97,13 +97,13 @@ def test_a_chain_and_a_star_each_become_one_component(spark, scratch):
     assert sorted(Counter(found.values()).values()) == [13, 41] and found[0] == found[12] != found[500]
 
 
-def unit_vectors(count: int, seed: int) -> np.ndarray:
-    vectors = np.random.default_rng(seed).standard_normal((count, 30))
+def unit_vectors(count: int, seed: int, width: int = 30) -> np.ndarray:
+    vectors = np.random.default_rng(seed).standard_normal((count, width))
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def turned(units: np.ndarray, cosine: float, seed: int) -> np.ndarray:
-    aside = unit_vectors(len(units), seed)
+    aside = unit_vectors(len(units), seed, units.shape[1])
     aside -= units * (aside * units).sum(axis=1, keepdims=True)
     return cosine * units + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
 
@@ -124,6 +124,19 @@ def test_the_index_recalls_pairs_just_above_the_threshold_and_none_below(spark):
     assert sum(links.values()) >= 0.95 * 1200
 
 
+def test_many_lists_of_wide_vectors_recall_pairs_from_outside_the_sample():
+    search, unseen = Search(), unit_vectors(1000, 2, 384)
+    quantiser = train_quantiser(unit_vectors(8192, 1, 384), 256, search.threshold, search.recall, search.seed)
+    ones, others = (quantiser.encode(units)[0] for units in (unseen, turned(unseen, 0.900001, 3)))
+    meet = (ones == others[:, :1]).any(axis=1) | (others == ones[:, :1]).any(axis=1)
+    assert meet.mean() >= search.recall
+
+
+def test_full_recall_probes_every_list():
+    quantiser = train_quantiser(unit_vectors(2000, 1, 32), 64, 0.9, 1.0, 0)
+    assert quantiser.probes == len(quantiser.centroids) == 64
+
+
 def test_recall_is_measured_against_brute_force(spark, data_root):
     vectors = [(0, [1.0, 0.0]), (1, [1.0, 0.1]), (2, [9.0, -1.0]), (3, [0.0, 1.0]), (4, None), (50, [1.0, 0.0, 0.0])]
     rows = spark.createDataFrame(vectors, "vec_id long, embedding array<double>").coalesce(1)
