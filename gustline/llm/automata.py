@@ -44,12 +44,25 @@ class Automaton(NamedTuple):
 
 
 class _State:
-    __slots__ = ("counts", "total", "children")
-
-    def __init__(self) -> None:
-        self.counts = np.zeros(len(ALPHABET), np.int32)
-        self.total = 0
-        self.children: dict[int, _State] = {}
+    """A node of the prefix tree. Its children are made when first needed, so long examples take little memory."""
+
+    __slots__ = ("counts", "total", "_tails", "_children")
+
+    def __init__(self, tails: list[memoryview]) -> None:
+        self.counts = np.bincount([tail[0] for tail in tails], minlength=len(ALPHABET))
+        self.total = len(tails)
+        self._tails = tails
+        self._children: dict[int, _State] = {}
+
+    @property
+    def children(self) -> dict[int, "_State"]:
+        if self._tails:
+            by_class: dict[int, list[memoryview]] = {}
+            for tail in self._tails:
+                if len(tail) > 1:
+                    by_class.setdefault(_CLASS_OF.item(tail[0]), []).append(tail[1:])
+            self._tails, self._children = [], {step: _State(tails) for step, tails in by_class.items()}
+        return self._children
 
     def shares(self) -> np.ndarray:
         """How often each character, and then each class, follows this state."""
@@ -63,17 +76,7 @@ class _State:
 
 
 def _prefix_tree(examples: Iterable[str]) -> _State:
-    root, class_of = _State(), _CLASS_OF.tolist()
-    for example in examples:
-        state = root
-        for place, symbol in enumerate(_symbols([example]).tolist()):
-            state.counts[symbol] += 1
-            state.total += 1
-            if place < len(example):
-                if class_of[symbol] not in state.children:
-                    state.children[class_of[symbol]] = _State()
-                state = state.children[class_of[symbol]]
-    return root
+    return _State([memoryview(_symbols([example])) for example in examples])
 
 
 def _compatible(kept: _State, subtree: _State, significance: float) -> bool:
@@ -98,6 +101,7 @@ def _fold(kept: _State, subtree: _State) -> None:
         for step, child in other.children.items():
             if one.children.setdefault(step, child) is not child:
                 pending.append((one.children[step], child))
+        other.children.clear()
 
 
 def infer_automaton(examples: Iterable[str], significance: float = 0.05) -> Automaton:

@@ -29,9 +29,12 @@ INFERRED = "inferred"
 KINDS = (*RULES, INFERRED)
 ORDINARY = "ordinary"
 
-_CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
-_ORDINARY_TOKEN = r"[A-Za-z0-9+/_-]{8,}"
-_EXAMPLE = r"\A[A-Za-z0-9+/_.=-]{1,128}\z"
+_CANDIDATE = rf"[A-Za-z0-9+/_.=-]{{{SHORTEST_CREDENTIAL},}}"
+# Dots and equals signs may be part of a credential or stand beside it. So a run is read whole without the dots at its
+# ends, as fields between equals signs or ellipses, and as fragments between any such marks, with and without padding.
+_FIELD, _FRAGMENT = r"[^.=]+(?:\.[^.=]+)*", r"[^.=]+"
+_READINGS = list(map(re.compile, (r"[^.](?:.*[^.])?", _FIELD, f"{_FIELD}=*", _FRAGMENT, f"{_FRAGMENT}=*")))
+_EXAMPLE = r"\A[A-Za-z0-9+/_.=-]+\z"
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
 
@@ -80,7 +83,7 @@ def label_tokens(docs: DataFrame) -> DataFrame:
                 clean[row] = False
                 kinds.append(kind)
                 values.append(match[match.lastindex])
-            tokens = pc.extract_regex(texts, f"(?P<token>{_ORDINARY_TOKEN})").filter(clean).drop_null()
+            tokens = pc.extract_regex(texts, f"(?P<token>{_CANDIDATE})").filter(clean).drop_null()
             kinds += [ORDINARY] * len(tokens)
             values += tokens.field("token").to_pylist()
             yield pa.record_batch({"kind": pa.array(kinds, pa.string()), "value": pa.array(values, pa.string())})
@@ -88,19 +91,25 @@ def label_tokens(docs: DataFrame) -> DataFrame:
     return docs.select(whole_text().alias("text")).mapInArrow(examples, "kind string, value string")
 
 
-def learn_formats(examples: DataFrame, max_examples: int = 1000) -> Formats:
+def learn_formats(examples: DataFrame, max_examples: int = 1000, max_characters: int = 1_000_000) -> Formats:
     """Infer an automaton for each ``kind`` from a hash sample of at most ``max_examples`` distinct ``value``.
 
-    Null kinds and values are ignored, and so are values above 128 characters or outside the alphabet of
-    credentials. Without examples there are no formats, and a scan applies the fixed rules alone.
+    Values of any length are learnt whole. Where those of one length, to within a factor of two, have more than
+    ``max_characters`` in all, about as many as fit are drawn from, and never none.
+
+    Null kinds and values are ignored, and so are values outside the alphabet of credentials. Without examples
+    there are no formats, and a scan applies the fixed rules alone.
     """
     usable = examples.select("kind", "value").dropna().where(F.col("value").rlike(_EXAMPLE)).distinct()
     with Scratch(examples.sparkSession) as scratch:
-        drawn = scratch.stage(usable).withColumn("draw", uniform_draw("value"))
+        scale = F.floor(F.log2(F.length("value")))
+        drawn = scratch.stage(usable).withColumns({"draw": uniform_draw("value"), "scale": scale})
         # Thinning each kind to about twice its sample keeps what one task gathers independent of the corpus.
-        sizes = drawn.groupBy("kind").count().collect()
-        chances = [F.lit(item) for kind, size in sizes for item in (kind, 2 * max_examples / size)]
-        thinned = drawn.where(F.col("draw") <= F.create_map(*chances).cast("map<string,double>")[F.col("kind")])
+        sizes = drawn.groupBy("kind").count()
+        fitting = F.greatest(max_characters / F.sum(F.length("value")), F.min("draw"))
+        chances = drawn.groupBy("kind", "scale").agg(fitting.alias("fitting")).join(sizes, "kind")
+        chance = F.least(2 * max_examples / F.col("count"), "fitting")
+        thinned = drawn.join(F.broadcast(chances), ["kind", "scale"]).where(F.col("draw") <= chance)
         lowest = F.slice(F.sort_array(F.collect_list(F.struct("draw", "value"))), 1, max_examples)
         by_kind = thinned.groupBy("kind").agg(lowest["value"]).collect()
     automata = {kind: infer_automaton(values) for kind, values in by_kind}
@@ -108,18 +117,37 @@ def learn_formats(examples: DataFrame, max_examples: int = 1000) -> Formats:
     return Formats(automata, ordinary)
 
 
+def _readings(run: str) -> set[tuple[int, str]]:
+    """The start and text of each stretch of ``run`` that may be a credential."""
+    if "." not in run and "=" not in run:
+        return {(0, run)}
+    matches = (match for reading in _READINGS for match in reading.finditer(run))
+    return {(match.start(), match[0]) for match in matches if len(match[0]) >= SHORTEST_CREDENTIAL}
+
+
+def _likely_spans(runs: set[str], formats: Formats, min_bits: float) -> dict[str, list[tuple[int, int]]]:
+    """The spans in each run whose evidence reaches ``min_bits``. Of those that overlap, the best supported stays."""
+    readings = [(run, start, token) for run in runs for start, token in _readings(run)]
+    bits = formats.evidence([token for _, _, token in readings])
+    likely: dict[str, list[tuple[int, int]]] = {}
+    for _, run, start, token in sorted((-bits[at], *readings[at]) for at in np.flatnonzero(bits >= min_bits)):
+        spans, end = likely.setdefault(run, []), start + len(token)
+        place = bisect_left(spans, (end,))
+        if not place or spans[place - 1][1] <= start:
+            spans.insert(place, (start, end))
+    return likely
+
+
 def _scan(texts: pa.Array, formats: Formats, min_bits: float) -> pa.Array:
     ruled: list[list[tuple[int, int, int]]] = [[] for _ in range(len(texts))]
     for row, kind, match in _rule_matches(texts):
         ruled[row].append((match.start(), KINDS.index(kind), match.end()))
 
-    candidates = [(row, match.start(), match[0]) for row, match in _matches(_CANDIDATE, texts)]
-    tokens = list({token for _, _, token in candidates})
-    likely = {token for token, bits in zip(tokens, formats.evidence(tokens)) if bits >= min_bits}
+    likely = _likely_spans({match[0] for _, match in _matches(_CANDIDATE, texts)}, formats, min_bits)
     inferred: list[list[tuple[int, int, int]]] = [[] for _ in range(len(texts))]
-    for row, start, token in candidates:
-        if token in likely:
-            inferred[row].append((start, KINDS.index(INFERRED), start + len(token)))
+    for row, match in _matches(_CANDIDATE, texts):
+        for start, end in likely.get(match[0], ()):
+            inferred[row].append((match.start() + start, KINDS.index(INFERRED), match.start() + end))
 
     found = []
     for spans, extra in zip(map(sorted, ruled), inferred):
@@ -133,9 +161,10 @@ def find_secrets(docs: DataFrame, formats: Formats, min_bits: float = 12.0, outp
     """Add the spans (``kind``, ``start``, ``end``) of the secrets in the whole text, by start and then ``KINDS``.
 
     Offsets count code points and ``end`` is exclusive. Matches of one rule never overlap, those of different
-    rules may. Every run of 16 or more credential characters is a candidate, and becomes an ``inferred`` span if
-    its evidence reaches ``min_bits`` and no rule's span holds it already. Null and empty texts have no spans,
-    and repeated rows the same ones. Nothing is shuffled.
+    rules may. Every run of ``SHORTEST_CREDENTIAL`` or more credential characters is a candidate, as are its parts
+    between dots and equals signs. One becomes an ``inferred`` span if its evidence reaches ``min_bits``, no span
+    with more overlaps it and no rule's span holds it already. Null and empty texts have no spans, and repeated
+    rows the same ones. Nothing is shuffled.
     """
 
     @F.arrow_udf(SPANS)

@@ -58,6 +58,32 @@ def test_a_learnt_format_is_found_without_its_assignment(spark, formats):
     assert found == [[("inferred", key)] for key in keys] + [[]] * len(harmless)
 
 
+def short_key(seed: int) -> str:
+    return made_up("zq_", string.ascii_uppercase + string.digits, 9, seed)
+
+
+def dotted_key(seed: int) -> str:
+    return made_up("ZQ.v1.", string.ascii_letters, 12, seed) + made_up(".", string.ascii_letters, 12, seed + 1) + "=="
+
+
+def long_key(seed: int) -> str:
+    return made_up("eyJtYWRlIjoidXAifQ.eyJ", string.ascii_letters + string.digits, 300, seed)
+
+
+@pytest.mark.parametrize("key_of", [short_key, dotted_key, long_key, vendor_key])
+def test_a_format_is_found_whole_whatever_its_length_and_marks(spark, key_of):
+    rows = [(n, f"{prose(n)} token: {key_of(n)} ." if n % 2 else prose(n)) for n in range(800)]
+    learnt, keys = learn_formats(label_tokens(documents(spark, rows))), [key_of(seed) for seed in range(1000, 1020)]
+    texts = [f"é ({key}), ref={key} or...{key}." for key in keys]
+    found = spans_of(spark, learnt, [*texts, f"www.example.org size=12345 {prose(7, 400)}"])
+    assert found == [[("inferred", key)] * 3 for key in keys] + [[]]
+
+
+def test_values_longer_than_the_sample_allows_still_teach_their_format(spark):
+    examples = spark.createDataFrame([("long", long_key(seed)) for seed in range(20)], "kind string, value string")
+    assert list(learn_formats(examples, max_characters=10).credentials) == ["long"]
+
+
 def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(spark, formats):
     digest = made_up("", "0123456789abcdef", 100_000, 2)
     docs = documents(spark, [(1, f"é token = '{digest}' and {vendor_key(5000)}"), *odd_rows()])
