@@ -6,6 +6,7 @@ patterns and values. Confidence then flows back and forth, as in Snowball (Agich
 is trusted if most of its values are known to be of one kind, and a value is accepted if trusted patterns hold it.
 """
 
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,8 +27,13 @@ KINDS = (*RULES, *(f"likely_{kind}" for kind in RULES))
 _CANDIDATE = "candidate"
 # A run of letters, digits and joining marks that has a digit or an at sign, without the marks at its end.
 _IDENTIFIER = r"(?<![\p{L}0-9@._/+-])(?=[\p{L}._/+-]*+[0-9@])[\p{L}0-9@._/+-]{5,}[\p{L}0-9]"
+_GROUPED = "grouped"
+# Groups of digits, bare or in brackets, with spaces or a joining mark between them.
+_GROUP = r"(?:[0-9]++|\([0-9]++\))"
+_DIGIT_GROUPS = rf"(?=[0-9(+])(?<![\p{{L}}0-9])\+?{_GROUP}(?:(?:[./]|\x20*+-?\x20*+){_GROUP})++"
+_CANDIDATES = {_CANDIDATE: _IDENTIFIER, _GROUPED: _DIGIT_GROUPS}
 # Something that every match has, and that is much cheaper to look for.
-_HINTS = {"email": "@", "ip": r"\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]", _CANDIDATE: "[0-9@]"}
+_HINTS = {"email": "@", "ip": r"\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]", _CANDIDATE: "[0-9@]", _GROUPED: "[0-9]"}
 _OCTET = r"(?=[0-9])0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{0,2})"
 _CONTEXT_CHARACTERS = 48
 
@@ -55,6 +61,7 @@ def _is_valid(kind: Column, value: Column) -> Column:
         .when(kind == "card", F.length(digits).between(14, 19) & _passes_luhn(digits))
         .when(kind == "phone", F.length(digits).between(10, 15))
         .when(kind == _CANDIDATE, (F.length(digits) >= 4) | value.contains("@"))
+        .when(kind == _GROUPED, (F.length(digits) >= 4) & (F.length(value) >= 6) & value.rlike(r"[\x20(]"))
         .otherwise(True)
     )
 
@@ -73,8 +80,20 @@ def _lexical_patterns(before: Column, after: Column) -> Column:
     return F.array_compact(F.array(*patterns))
 
 
+def _touches(is_other: Column) -> Column:
+    """Whether a match overlaps one of those in its document that ``is_other`` picks."""
+    in_document = Window.partitionBy("document")
+    last_end = F.max(F.when(is_other, F.col("end"))).over(in_document.orderBy("start"))
+    next_start = F.min(F.when(is_other, F.col("start"))).over(in_document.orderBy(F.desc("start")))
+    return ((last_end > F.col("start")) | (next_start < F.col("end"))).eqNullSafe(True)
+
+
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """Each seed, and each candidate that touches none: ``document``, ``kind``, ``value``, its span and patterns."""
+    """Each seed, and each candidate that touches none: ``document``, ``kind``, ``value``, its span and patterns.
+
+    Candidates are unspaced identifiers and groups of digits. Where the two overlap, the groups are a
+    ``second_reading`` of the same mention.
+    """
     text = whole_text()
 
     def cut_up(kind: str, pattern: str) -> Column:
@@ -82,7 +101,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         parts = F.struct(F.lit(kind).alias("kind"), values.alias("values"), gaps.alias("gaps"))
         return F.when(text.rlike(_HINTS[kind]), parts)
 
-    scans = F.array(*(cut_up(kind, pattern) for kind, pattern in {**RULES, _CANDIDATE: _IDENTIFIER}.items()))
+    scans = F.array(*(cut_up(kind, pattern) for kind, pattern in {**RULES, **_CANDIDATES}.items()))
     before, after = (F.slice("gaps", first, F.size("values")) for first in (1, 2))
     in_context = F.arrays_zip(F.col("values").alias("value"), before.alias("before"), after.alias("after"))
     matches = (
@@ -103,17 +122,16 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         .distinct()
     )
     end = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy("document", "kind").orderBy("place"))
-    is_seed, in_document = F.col("kind") != _CANDIDATE, Window.partitionBy("document")
-    last_seed_end = F.max(F.when(is_seed, F.col("end"))).over(in_document.orderBy("start"))
-    next_seed_start = F.min(F.when(is_seed, F.col("start"))).over(in_document.orderBy(F.desc("start")))
+    is_seed = F.col("kind").isin(*RULES)
+    second_reading = (F.col("kind") == _GROUPED) & _touches(F.col("kind") == _CANDIDATE)
     patterns = _lexical_patterns(F.col("before"), F.col("after"))
     return (
         matches.withColumn("end", end.cast("int"))
         .withColumn("start", F.col("end") - F.length("value"))
         .where(_is_valid(F.col("kind"), F.col("value")))
-        .withColumn("touches_seed", (last_seed_end > F.col("start")) | (next_seed_start < F.col("end")))
-        .where(is_seed | ~F.col("touches_seed").eqNullSafe(True))
-        .select("document", "kind", "value", "start", "end", patterns.alias("patterns"))
+        .withColumns({"touches_seed": _touches(is_seed), "second_reading": second_reading})
+        .where(is_seed | ~F.col("touches_seed"))
+        .select("document", "kind", "value", "start", "end", "second_reading", patterns.alias("patterns"))
     )
 
 
@@ -122,21 +140,28 @@ def _likeliest_kind(rows: DataFrame, key: str) -> DataFrame:
 
 
 def bootstrap(
-    mentions: DataFrame, scratch: Scratch, min_confidence: float = 0.7, min_support: int = 5, iterations: int = 3
+    mentions: DataFrame,
+    scratch: Scratch,
+    min_confidence: float = 0.7,
+    min_support: int = 5,
+    iterations: int | None = None,
 ) -> Knowledge:
-    """Score the graph of patterns and values until no value is added, at most ``iterations`` times.
+    """Score the graph of patterns and values until no value is added, or ``iterations`` times if that is given.
 
     A pattern's confidence in a kind is the summed confidence of its values of that kind, over one more than the
     number of all its values; it needs ``min_support`` of them. A value's confidence is the chance that not all
     of its trusted patterns are wrong. Edges are distinct, so copies of a text or a value lend no further support.
+    A second reading may be accepted, but does not count in its patterns. An accepted value stays, so the search ends.
     """
-    edges = scratch.stage(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())
-    seeds = mentions.where(F.col("kind") != _CANDIDATE).select("value", F.lit(1.0).alias("confidence"), "kind")
+    pairs = mentions.select(F.explode("patterns").alias("pattern"), "value", "second_reading")
+    edges = scratch.stage(pairs.groupBy("pattern", "value").agg(F.every("second_reading").alias("second_reading")))
+    seeds = mentions.where(F.col("kind").isin(*RULES)).select("value", F.lit(1.0).alias("confidence"), "kind")
     values = seeds = scratch.stage(_likeliest_kind(seeds, "value"))
     known = seeds.count()
-    for _ in range(max(iterations, 1)):
+    for _ in count() if iterations is None else range(max(iterations, 1)):
         by_kind = (
-            edges.join(values, "value", "left")
+            edges.where(~F.col("second_reading"))
+            .join(values, "value", "left")
             .groupBy("pattern", "kind")
             .agg(F.sum("confidence").alias("evidence"), F.count("*").alias("support"))
             .withColumn("confidence", F.col("evidence") / (F.sum("support").over(Window.partitionBy("pattern")) + 1))
@@ -147,7 +172,7 @@ def bootstrap(
             break
         not_all_wrong = (1 - F.product(1 - F.col("confidence"))).alias("confidence")
         held = edges.join(patterns, "pattern").groupBy("value", "kind").agg(not_all_wrong)
-        values = scratch.stage(_likeliest_kind(seeds.unionByName(held), "value"))
+        values = scratch.stage(_likeliest_kind(values.unionByName(held), "value"))
         known, before = values.count(), known
         if known == before:
             break
@@ -158,14 +183,15 @@ def find_personal_data(
     docs: DataFrame,
     min_confidence: float = 0.7,
     min_support: int = 5,
-    iterations: int = 3,
+    iterations: int | None = None,
     output: str = "personal_data",
 ) -> DataFrame:
     """Add the spans (``kind``, ``start``, ``end``) of personal data in the whole text, by start and then ``KINDS``.
 
     Offsets count code points and ``end`` is exclusive. A match of a rule that fails its check (parts up to 255,
     14 to 19 digits and Luhn, 10 to 15 digits) is no seed and is not tried again in part. A value that ``bootstrap``
-    accepts is marked wherever it stands, as ``likely_`` and the kind whose contexts it shares.
+    accepts is marked wherever it stands, as ``likely_`` and the kind whose contexts it shares, unless it lies
+    inside a longer accepted one.
 
     Null and empty texts have no spans. Ids may be null or repeated; every row gets the spans of its own text. An
     empty table stays empty.
@@ -174,8 +200,11 @@ def find_personal_data(
     mentions = scratch.stage(find_mentions(docs))
     values = bootstrap(mentions, scratch, min_confidence, min_support, iterations).values
     likely = values.select("value", F.concat(F.lit("likely_"), "kind").alias("kind"))
-    is_seed = F.col("kind") != _CANDIDATE
-    found = mentions.where(is_seed).unionByName(mentions.where(~is_seed).drop("kind").join(likely, "value"))
+    is_seed = F.col("kind").isin(*RULES)
+    accepted = mentions.where(~is_seed).drop("kind").join(likely, "value")
+    earlier = Window.partitionBy("document").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    nested = accepted.withColumn("inside", (F.max("end").over(earlier) >= F.col("end")).eqNullSafe(True))
+    found = mentions.where(is_seed).unionByName(nested.where(~F.col("inside")).drop("inside"))
 
     key, spans = spare_names(docs, "document", "found")
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank")

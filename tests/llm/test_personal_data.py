@@ -76,5 +76,25 @@ def test_discovered_values_are_masked_wherever_they_stand(calls):
     assert "see invoice 2024-0000 below" in texts
 
 
+def test_a_chain_of_contexts_is_followed_to_its_end(spark):
+    # Made-up numbers. Each context holds the seeds, one number that the last context taught, and a new one.
+    seeds, words = [f"+1 555 010 {n:04d}" for n in range(5)], ["ring", "fax", "page", "dial", "text"]
+    texts = [f"{word} {seed}" for word in words for seed in seeds]
+    texts += [f"{word} 555-010{n}" for step, word in enumerate(words) for n in {max(step - 1, 0), step}]
+    found = redact_personal_data(documents(spark, list(enumerate(texts))), "#").collect()
+    assert {row.text for row in found} == {f"{word} #" for word in words}
+
+
+def test_groups_of_digits_are_marked_whole_and_their_parts_stay_known(spark):
+    # Made-up numbers, with just enough seeds to trust "ring _" if each mention counts once.
+    numbers = ["555 010 0199", "(555) 010-0198", "555-0197 12"]
+    cases = {f"ring {number}.": [number] for number in numbers}
+    cases |= {"noted 555-0197 3 times": ["555-0197"], "from 1990 2000": []}
+    texts = [*cases, *(f"ring +1 555 010 {n:04d}" for n in range(10))]
+    rows = find_personal_data(documents(spark, list(enumerate(texts)))).collect()
+    found = {row.text: [row.text[span.start : span.end] for span in row.personal_data] for row in rows}
+    assert {text: found[text] for text in cases} == cases
+
+
 def test_an_empty_table_stays_empty(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
