@@ -17,7 +17,7 @@ import numpy as np
 from gustline.llm.arrays import offsets
 
 CONTEXT = 24
-OVERLAP = 4
+OVERLAP = CONTEXT // 2
 STRIDE = CONTEXT - OVERLAP
 WIDTH = 16
 BAND = 24

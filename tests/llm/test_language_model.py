@@ -89,6 +89,15 @@ def test_overlapping_windows_predict_each_subword_once_after_its_own_text(ranks)
         assert windows.log_shares[row] == pytest.approx(alphabet.log_share[ids].sum())
 
 
+def test_every_prediction_depends_on_the_subword_half_a_context_back(network, ranks):
+    length, back = 3 * CONTEXT, CONTEXT // 2
+    texts = [" ".join("the" if at == changed else "a" for at in range(length)) for changed in range(-1, length - back)]
+    words, alphabet = split_words(pa.array(texts)), Alphabet.from_counts(np.arange(len(ranks) + 1))
+    windows = cut_windows(words, Speller(ranks).spell(words.distinct), alphabet)
+    plain, *others = network.log_probabilities(windows.symbols)[windows.scored()].reshape(len(texts), -1)
+    assert all(abs(logs[at + back] - plain[at + back]) > 1e-9 for at, logs in enumerate(others))
+
+
 def test_the_baseline_is_exact_for_common_and_joined_words(spark, ranks):
     training = [(n, prose(n)) for n in range(60)] + odd_rows()[:5] + odd_rows()[6:]
     rows = [(100, prose(100)), *training[:5], *odd_rows()]
