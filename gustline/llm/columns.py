@@ -53,6 +53,15 @@ def staged(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).stage(rows)
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """``rows`` for a join of which neither side may be broadcast, because both grow with the corpus.
+
+    Spark sizes a side by its compressed files and overlooks what ``explode`` adds. It would take millions of rows for
+    a few megabytes, and gather them in one process.
+    """
+    return rows.hint("merge")
+
+
 def of_kinds(spans: Column, kinds: Sequence[str]) -> Column:
     return F.filter(spans, lambda span: span["kind"].isin(*kinds))
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.llm.arrays import chunks, offsets, owners, ranges, split_words
-from gustline.llm.columns import document_key, fingerprint, spare_names, staged, whole_text
+from gustline.llm.columns import document_key, fingerprint, shuffled, spare_names, staged, whole_text
 from gustline.llm.links import (
     SUMMARY_SCHEMA,
     classify,
@@ -242,7 +242,7 @@ def _classes(docs: DataFrame, forest: Forest, count_links: bool) -> tuple[DataFr
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.stage(sketches.select("doc_id", "key", "sketch.*"))
         texts = distinct_items(rows.where("shingles > 0"), "doc_id", ["signature", "shingles"], scratch)
-        members = texts.join(_candidate_groups(texts, forest, scratch), "node")
+        members = texts.join(shuffled(_candidate_groups(texts, forest, scratch)), "node")
         summaries = _verified(docs, members, forest, count_links, scratch)
         return staged(rows.drop("signature")), staged(classify(texts, summaries, scratch))
 
@@ -272,5 +272,5 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     rows, classes = _classes(docs, forest, count_links=False)
     keepers = classes.where("leads").select("first_id", "key").union(rows.where("shingles = 0").select("doc_id", "key"))
     (key,) = spare_names(docs, "document")
-    wanted = keepers.toDF("id", "fingerprint").select(F.struct("id", "fingerprint").alias(key))
+    wanted = shuffled(keepers.toDF("id", "fingerprint").select(F.struct("id", "fingerprint").alias(key)))
     return docs.withColumn(key, document_key()).join(wanted, key, "left_semi").dropDuplicates([key]).drop(key)

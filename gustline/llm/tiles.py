@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.llm.columns import shuffled
 from gustline.llm.links import whole_tiles
 from gustline.sources.folders import Scratch
 
@@ -72,17 +73,18 @@ def tile_groups(members: DataFrame, payloads: DataFrame, capacity: int, is_near:
     along the columns that ``payloads`` has for its node. A member that is alone in its group is left out.
     """
     figures = F.sum("load").alias("total"), F.min("node").alias("first"), F.count("*").alias("size")
-    members = scratch.stage(members.join(members.groupBy("group").agg(*figures).where("size > 1"), "group"))
+    groups = members.groupBy("group").agg(*figures).where("size > 1")
+    members = scratch.stage(members.join(shuffled(groups), "group"))
     crowded, cores = members.where(F.col("total") > 2 * capacity), None
     in_core, core_load = F.lit(False), F.lit(0)
     if not crowded.isEmpty():
-        near = scratch.stage(_cores(crowded.join(payloads, "node"), capacity, is_near))
+        near = scratch.stage(_cores(crowded.join(shuffled(payloads), "node"), capacity, is_near))
         loads = scratch.stage(near.groupBy("group").agg(F.sum("load").alias("core_load"), F.min("node").alias("root")))
-        cores = near.join(loads, "group").select("node", "root")
+        cores = near.join(shuffled(loads), "group").select("node", "root")
         marks = near.select("group", "node", F.lit(True).alias("in_core"))
         in_core, core_load = F.isnotnull("in_core"), F.coalesce("core_load", F.lit(0))
-        undecided = members.join(loads, "group", "left").where(core_load < F.col("total"))
-        members = undecided.join(marks, ["group", "node"], "left")
+        undecided = members.join(shuffled(loads), "group", "left").where(core_load < F.col("total"))
+        members = undecided.join(shuffled(marks), ["group", "node"], "left")
 
     # The blocks outside the core are numbered first.
     outer, inner = F.ceil((F.col("total") - core_load) / capacity), F.ceil(core_load / capacity)
@@ -93,7 +95,7 @@ def tile_groups(members: DataFrame, payloads: DataFrame, capacity: int, is_near:
             F.when(in_core, outer + _block(inner)).otherwise(_block(outer)).alias("block"),
             F.when(in_core, outer).otherwise(outer + inner).alias("partners"),
         )
-        .join(payloads, "node")
+        .join(shuffled(payloads), "node")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )

@@ -1,13 +1,14 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gustline.operators.series import MIN_HOT_ROWS_SETTING
 from gustline.session import local_session
 from gustline.sources.csv_files import WHOLE_FILE_BYTES_SETTING
 from gustline.sources.folders import Scratch
 from gustline.sources.store import Store
-from tests.support import frame, settings
+from tests.support import frame, plan_text, settings
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +49,19 @@ def groups(spark):
     return frame(spark, [(1, 1, 5), (2, 6, 10), (3, 11, 15)], "turbine_groups")
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of everything that the test writes as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *args, **kwargs):
+        plans.append(plan_text(writer._df))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
 @pytest.fixture(params=["whole", "sliced"])
 def either_path(request, spark):
     """Runs a test twice: as it is, and with thresholds so low that its series and files are cut up."""

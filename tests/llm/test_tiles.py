@@ -2,6 +2,7 @@ from collections import defaultdict
 from itertools import combinations
 
 from gustline.llm.tiles import tile_groups
+from tests.support import plan_text
 
 
 def same_colour(panel, members):
@@ -23,3 +24,10 @@ def test_every_pair_meets_in_a_tile_or_a_core_and_a_uniform_crowd_needs_no_tile(
     assert {group for group, _, _ in by_tile} == {1, 2} and max(map(len, by_tile.values())) <= 32
     met = {pair for nodes in (core, *by_tile.values()) for pair in combinations(sorted(nodes), 2)}
     assert all(met.issuperset(combinations(nodes, 2)) for nodes in groups.values())
+
+
+def test_members_that_come_from_a_small_file_are_never_broadcast(spark, scratch, written_plans):
+    nodes = scratch.stage(spark.range(40).selectExpr("id AS node", "id % 2 AS colour"))
+    members = nodes.selectExpr("node", "explode(sequence(0L, 3L)) AS group", "1L AS load")
+    tiling = tile_groups(members, nodes, 8, same_colour, scratch)
+    assert not any("Broadcast" in plan for plan in (*written_plans, *map(plan_text, tiling)))
