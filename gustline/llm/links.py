@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.llm.columns import shuffled
 from gustline.sources.folders import Scratch
 
 SUMMARY_SCHEMA = "node long, root long, links long"
@@ -80,7 +81,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         better = F.when(_priority(low, step) <= _priority(high, step), low).otherwise(high)
         offers = edges.select(F.explode(F.array(low, high)).alias("node"), better.alias("target"))
         best = F.min_by("target", _priority(F.col("target"), step))
-        move = scratch.stage(offers.groupBy("node").agg(best.alias("target")))
+        move = shuffled(scratch.stage(offers.groupBy("node").agg(best.alias("target"))))
         moved = edges.join(move.toDF("low", "one"), "low").join(move.toDF("high", "other"), "high")
         edges = scratch.stage(_edges(moved, "one", "other"))
         moves.append(move)
@@ -99,8 +100,8 @@ def classify(items: DataFrame, summaries: DataFrame, scratch: Scratch) -> DataFr
     """
     summaries = scratch.stage(summaries)
     linked = scratch.stage(
-        items.join(summaries.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(connected_components(summaries, scratch), "node", "left")
+        items.join(shuffled(summaries.groupBy("node").agg(F.sum("links").alias("links"))), "node", "left")
+        .join(shuffled(connected_components(summaries, scratch)), "node", "left")
         .select(
             "key",
             "first_id",
@@ -109,7 +110,7 @@ def classify(items: DataFrame, summaries: DataFrame, scratch: Scratch) -> DataFr
         )
     )
     leaders = linked.groupBy("component").agg(F.min(F.struct(F.isnull("first_id"), "first_id", "key")).alias("leader"))
-    return linked.join(leaders, "component").select(
+    return linked.join(shuffled(leaders), "component").select(
         "key",
         "first_id",
         "n_links",

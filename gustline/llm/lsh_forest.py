@@ -259,7 +259,7 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     the class has no other. An empty table gives an empty result.
     """
     rows, classes = _classes(docs, forest, count_links=True)
-    return rows.join(classes, "key", "left").select(
+    return rows.join(shuffled(classes), "key", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 

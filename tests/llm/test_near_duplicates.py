@@ -14,7 +14,7 @@ from gustline.llm.quantiser import train_quantiser
 from gustline.llm.queries import near_duplicate_vectors, read
 from gustline.llm.vector_duplicates import Search, link_vectors, measure_recall
 from tests.llm.corpus import components_by_hand, documents, keeps_other_columns, odd_rows, prose, words_of
-from tests.support import settings
+from tests.support import plan_text, settings
 
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}
 
@@ -46,6 +46,13 @@ def test_the_text_join_equals_all_pairs_when_groups_are_cut_into_tiles(spark):
     assert Counter((row.doc_id, row.n_links, row.class_id) for row in found.collect()) == Counter(classes_by_hand(rows))
 
 
+def test_the_text_join_broadcasts_nothing_that_grows_with_the_corpus(spark, written_plans):
+    rows = [(n, edited(prose(1, 150), 1, n)) for n in range(3)]
+    found = jaccard_join(documents(spark, rows))
+    assert written_plans and not any("Broadcast" in plan for plan in (*written_plans, plan_text(found)))
+    assert Counter((row.doc_id, row.n_links, row.class_id) for row in found.collect()) == Counter(classes_by_hand(rows))
+
+
 def test_links_inside_a_crowd_of_near_copies_are_counted_exactly(spark):
     texts = [edited(prose(1, 400), 1 if n % 8 else n // 8, n) for n in range(120)]
     rows = list(enumerate(texts + texts[:20]))
