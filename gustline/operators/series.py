@@ -27,6 +27,9 @@ from gustline.sources.folders import checkpointed
 MIN_HOT_ROWS_SETTING = "spark.gustline.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 150_000
 
+# About as many rows as a task gets to group. Spark sizes tasks by compressed bytes, which may be many millions of rows.
+GATHERED_ROWS = 250_000
+
 _SAMPLES_PER_HOT_SERIES = 500
 _IS_OWN = "_is_own"
 _PUSHABLE_TYPES = ("int", "bigint", "string")
@@ -110,10 +113,16 @@ class Series(ABC):
 
 
 class WholeSeries(Series):
-    """Series that each fit into one task."""
+    """Series that each fit into one task. Together they have about ``n_rows`` rows, as far as that is known."""
+
+    def __init__(self, keys: Sequence[str], most_rows: float = math.inf, n_rows: float = 0) -> None:
+        super().__init__(keys, most_rows)
+        self._n_tasks = math.ceil(n_rows / GATHERED_ROWS)
 
     def gather(self, rows):
-        return rows.repartition(*self.keys)
+        if self._n_tasks <= 1:
+            return rows.repartition(*self.keys)
+        return rows.repartition(max(self._n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *self.keys)
 
     def hold(self, rows):
         return rows
@@ -288,7 +297,7 @@ def _paths(rows: DataFrame, keys: Sequence[str], most_rows: float) -> list[tuple
     total, largest = _largest_series(rows, keys, pushable, min_rows, 2 * parallel_tasks(rows))
     hot_rows = max(min_rows, 2 * slice_size(rows, total))
     hot = [series for series in largest if series["_size"] > hot_rows]
-    whole = WholeSeries(keys, largest[len(hot)]["_size"] if len(hot) < len(largest) else min_rows)
+    whole = WholeSeries(keys, largest[len(hot)]["_size"] if len(hot) < len(largest) else min_rows, total)
     if not hot:
         return [(rows, whole)]
     is_hot = F.xxhash64(*keys).isin([series["_series"] for series in hot])

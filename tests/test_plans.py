@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gustline.operators import series
 from gustline.operators.cleaning import forward_fill
 from gustline.operators.outliers import QuartileTest, handle_outliers
+from gustline.operators.quality import reporting_gaps
 from gustline.operators.series import MIN_HOT_ROWS_SETTING
 from gustline.operators.slices import MAX_SLICE_ROWS, slice_size
 from gustline.operators.summaries import daily_totals
@@ -19,7 +20,7 @@ from gustline.sources.dataset import read_table, restore_landing
 from gustline.sources.folders import Scratch, checkpointed
 from gustline.sources.keyed_table import Footprint
 from gustline.streaming.days import RunningSummaries
-from tests.support import at, feed, plan_text, settings
+from tests.support import at, feed, frame, plan_text, settings
 
 # The JVM never compiles a method of more bytes than this, and runs it several times slower.
 JIT_LIMIT = 8000
@@ -88,6 +89,17 @@ def test_a_hot_series_is_read_once_through_a_pushed_filter(spark, data_root, mon
     assert re.search(r"PushedFilters: \[.*(EqualTo|In)\(turbine_id,", held[0])
 
 
+def test_a_longer_feed_is_searched_for_gaps_by_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(series, "GATHERED_ROWS", 1000)
+    readings = spark.range(24_000).selectExpr(
+        "id % 2000 AS turbine_id", "timestamp_ntz '2022-03-30' + make_dt_interval(int(id / 2000)) AS ts"
+    )
+    with settings(spark, {MIN_HOT_ROWS_SETTING: 1000}):
+        gaps = reporting_gaps(readings, frame(spark, [], "turbine_metadata"))
+    sizes = [size for _, size in gaps.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 22_000 and max(sizes) < 1500
+
+
 def test_slices_are_sized_by_rows_on_a_cluster_of_any_size(spark):
     assert slice_size(spark.range(1), 1e12) == MAX_SLICE_ROWS
     with settings(spark, {"spark.sql.shuffle.partitions": 250_000}):
