@@ -144,7 +144,7 @@ def clean(
     is_valid = (count_missing() == 0) & within_limits(placed, rules.limits)
 
     def work(rows: DataFrame, series: Series) -> DataFrame:
-        possible = series.hold(_filled_first_rows(rows, series, rules, received).where(is_valid))
+        possible = series.hold(_filled_first_rows(series.gather(rows), series, rules, received).where(is_valid))
         marked = mark_outliers(possible, series, F.col(rules.outlier_sensor), {"_outlier": rules.outlier_test})
         return marked.where(~F.col("_outlier")).drop("_outlier")
 

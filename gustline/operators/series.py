@@ -273,6 +273,14 @@ def look_up(rows: DataFrame, keys: Sequence[str], table: DataFrame, most_rows: f
     return reduce(DataFrame.unionByName, results)
 
 
+def collapse_hot(
+    rows: DataFrame, keys: Sequence[str], collapse: Callable[[DataFrame], DataFrame], most_rows: float = math.inf
+) -> DataFrame:
+    """Apply ``collapse`` to the rows of hot ``keys`` only, after which a shuffle by those keys is even."""
+    (ordinary, _), *hot = _paths(rows, keys, most_rows)
+    return reduce(DataFrame.unionByName, [collapse(part) for part, _ in hot], ordinary)
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row in ``order`` of each ``key``. Being an aggregation, it collapses copies before the shuffle."""
     rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)

@@ -9,15 +9,18 @@ the others. A table takes one writer at a time.
 
 import datetime
 import logging
+import math
 import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from gustline.operators.series import collapse_hot
 from gustline.schema import require_columns
 from gustline.sources.folders import child_names, escape_glob, make_folder
 
@@ -34,6 +37,9 @@ _ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 # The keys of a footprint with at most this many rows are broadcast, which comes to a few megabytes.
 SMALL_FOOTPRINT_ROWS = 200_000
 
+# About as many rows as one task of a large write gets, so that it sorts them in memory.
+WRITER_ROWS = 500_000
+
 
 @dataclass(frozen=True)
 class WriteCounts:
@@ -58,6 +64,7 @@ class Footprint:
     """Where some rows lie in a table: their ``dates``, the range of their turbine ids, and ``n_keys`` rows of ``keys``.
 
     It stands wherever a table takes dates, and keeps the work on other turbines' rows down to skipping them.
+    ``n_rows`` is about how many the rows themselves are, if that is known.
     """
 
     keys: DataFrame
@@ -65,12 +72,14 @@ class Footprint:
     n_keys: int
     lowest_id: int | None = None
     highest_id: int | None = None
+    n_rows: int = 0
 
     @classmethod
     def of(cls, keys: DataFrame) -> Self:
         """``keys`` has ``date`` and any other key columns."""
         ids = [F.min("turbine_id"), F.max("turbine_id")] if "turbine_id" in keys.columns else []
-        return cls(keys, *keys.agg(F.collect_set("date"), F.count("*"), *ids).first())
+        dates, count, *id_range = keys.agg(F.collect_set("date"), F.count("*"), *ids).first()
+        return cls(keys, dates, count, *id_range, n_rows=count)
 
     def turbines_on(self, dates: Dates) -> Self:
         """The same turbines on other dates."""
@@ -88,6 +97,10 @@ class Footprint:
 Extent = Dates | Footprint | None
 
 
+def _unpacked(extent: Extent) -> tuple[Dates | None, Footprint | None]:
+    return (extent.dates, extent) if isinstance(extent, Footprint) else (extent, None)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimiser knows to be empty, so that joins with it cost nothing."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
@@ -150,24 +163,25 @@ class KeyedTable:
         self, rows: DataFrame, order: Sequence[str], unique: bool, dates: Extent, overwrite: bool
     ) -> WriteCounts:
         self.create()
-        offered = self._storable(rows)
+        # Values break ties in the order, so that the choice among repeats is the same on every run.
+        deciding = self.value_columns if unique else [*order, *self.value_columns]
+        ranking = [name for name in dict.fromkeys(deciding) if name not in self.key]
+        offered, most_rows = self._storable(rows).select(*self.key, *ranking), math.inf
         if dates is None and self.dates():
             dates = Footprint.of(offered.select(*self.key))
-        stored = self._current(dates, with_corrections=overwrite)
+            most_rows = dates.n_keys
         if not unique:
-            offered = self._one_per_key(offered, order, F.max if overwrite else F.min)
-
-        values = F.struct(*self.value_columns)
-        is_new = F.isnull("revision")
-        differs = values != F.col("stored_values") if overwrite else F.lit(False)
-        matched = offered.join(stored.select(*self.key, "revision", values.alias("stored_values")), [*self.key], "left")
-        n_keys, n_new = self._append(
-            matched.select(
-                *self.schema.names,
-                F.when(is_new, _FIRST).when(differs, _CORRECTED).alias("layer"),
-                F.when(is_new, 0).otherwise(F.col("revision") + 1).alias("revision"),
-            )
-        )
+            one_per_key = partial(self._one_per_key, ranking=ranking, pick=F.max if overwrite else F.min)
+            offered = collapse_hot(offered, self.key, one_per_key, most_rows)
+
+        stored = self._versions(dates, overwrite)
+        if unique and not stored:
+            # Rebalancing spreads a heavy date over many writers.
+            placed = offered.hint("rebalance", "date").withColumns({"layer": F.lit(_FIRST), "revision": F.lit(0)})
+        else:
+            n_offered = dates.n_rows if isinstance(dates, Footprint) else 0
+            placed = self._matched(offered, n_offered, stored, ranking, overwrite)
+        n_keys, n_new = self._append(placed.select(*self.schema.names, "layer", "revision"))
         n_known = n_keys - n_new
         counts = WriteCounts(n_new, n_updated=n_known) if overwrite else WriteCounts(n_new, n_skipped=n_known)
         logger.info("Wrote to %s: %s", self.path, counts)
@@ -180,16 +194,50 @@ class KeyedTable:
         required = [field.name for field in self.schema if field.name in self.key or not field.nullable]
         return typed.dropna(subset=required)
 
+    def _versions(self, extent: Extent, with_values: bool) -> list[DataFrame]:
+        """What each layer holds of ``extent``, if anything. For the keys alone, the first layer is enough."""
+        dates, footprint = _unpacked(extent)
+        layers = {layer: self._dates_in(layer, dates) for layer in ((_FIRST, _CORRECTED) if with_values else (_FIRST,))}
+        columns = [*self.key, "revision", *(self.value_columns if with_values else ())]
+        return [self._layer(layer, found, footprint).select(columns) for layer, found in layers.items() if found]
+
+    def _matched(
+        self, offered: DataFrame, n_offered: int, stored: Sequence[DataFrame], ranking: Sequence[str], overwrite: bool
+    ) -> DataFrame:
+        """The chosen row of each offered key, with its ``revision`` and, unless it changes nothing, its ``layer``.
+
+        A key's stored versions are lined up from old to new and its offers after them, the chosen one first. So one
+        shuffle settles repeats and finds what is stored. Being by ranges of the key, it also spreads a heavy date or
+        turbine over many writers, and gives each writer few dates.
+        """
+        rows = offered.withColumn("revision", F.lit(None).cast("int"))
+        for versions in stored:
+            rows = rows.unionByName(versions, allowMissingColumns=True)
+        if n_offered > WRITER_ROWS:
+            n_writers = math.ceil((n_offered + sum(versions.count() for versions in stored)) / WRITER_ROWS)
+            rows = rows.repartitionByRange(max(n_writers, self.spark.sparkContext.defaultParallelism), *self.key)
+        else:
+            rows = rows.repartitionByRange(*self.key)
+        best_first = map(F.desc if overwrite else F.asc, ranking)
+        line = Window.partitionBy(*self.key).orderBy(F.asc_nulls_last("revision"), *best_first)
+        is_new, last_revision = F.isnull(F.lag("date").over(line)), F.lag("revision").over(line)
+        stored_values = F.struct(*[F.lag(name).over(line).alias(name) for name in self.value_columns])
+        differs = F.struct(*self.value_columns) != stored_values if overwrite else F.lit(False)
+        outcome = {
+            "is_chosen": F.isnull("revision") & (is_new | F.isnotnull(last_revision)),
+            "layer": F.when(is_new, _FIRST).when(differs, _CORRECTED),
+            "revision": F.when(is_new, 0).otherwise(last_revision + 1),
+        }
+        return rows.withColumns(outcome).where("is_chosen")
+
     def _append(self, rows: DataFrame) -> tuple[int, int]:
         """Write the rows that have a ``layer``, and count all rows and the new ones.
 
-        Rebalancing spreads a heavy date over many writers. Counting after that last shuffle stays exact
-        when tasks are run again.
+        Counting after the last shuffle stays exact when tasks are run again.
         """
         seen = Observation()
         (
-            rows.hint("rebalance", "date")
-            .observe(seen, F.count("*").alias("n_keys"), F.count_if(F.col("revision") == 0).alias("n_new"))
+            rows.observe(seen, F.count("*").alias("n_keys"), F.count_if(F.col("revision") == 0).alias("n_new"))
             .where(F.isnotnull("layer"))
             .sortWithinPartitions("layer", *self.key)
             .write.partitionBy("layer", "date")
@@ -198,17 +246,13 @@ class KeyedTable:
         )
         return seen.get["n_keys"], seen.get["n_new"]
 
-    def _one_per_key(self, rows: DataFrame, order: Sequence[str], pick: Callable[[Column], Column]) -> DataFrame:
-        """Values break ties in ``order``, so that the choice is the same on every run."""
-        chosen = pick(F.struct(*order, F.struct(*self.value_columns).alias("values")))["values"]
-        # This aggregation sorts, which goes fastest with the most varied column of the key in front.
-        return rows.groupBy(*reversed(self.key)).agg(chosen.alias("values")).select(*self.key, "values.*")
+    def _one_per_key(self, rows: DataFrame, ranking: Sequence[str], pick: Callable[[Column], Column]) -> DataFrame:
+        return rows.groupBy(*self.key).agg(pick(F.struct(*ranking)).alias("chosen")).select(*self.key, "chosen.*")
 
-    def _current(self, extent: Extent, with_corrections: bool = True) -> DataFrame:
+    def _current(self, extent: Extent) -> DataFrame:
         """Only dates with corrections go through a join; all others are a plain scan."""
-        footprint = extent if isinstance(extent, Footprint) else None
-        dates = footprint.dates if footprint else extent
-        corrected_dates = self._dates_in(_CORRECTED, dates) if with_corrections else set()
+        dates, footprint = _unpacked(extent)
+        corrected_dates = self._dates_in(_CORRECTED, dates)
         untouched = self._layer(_FIRST, self._dates_in(_FIRST, dates) - corrected_dates, footprint)
         if not corrected_dates:
             return untouched

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gustline.operators.series import MIN_HOT_ROWS_SETTING
 from gustline.plans.quarantine import split_feed
 from gustline.sources import keyed_table
 from gustline.sources.dataset import read_table
@@ -13,7 +14,7 @@ from gustline.sources.editions import Editions
 from gustline.sources.folders import Scratch, exists, shared_root
 from gustline.sources.keyed_table import WriteCounts
 from gustline.sources.store import read_history
-from tests.support import NAN, at, day, feed, tuples
+from tests.support import NAN, at, day, feed, settings, tuples
 
 
 def _rows(spark, *rows: tuple):
@@ -67,6 +68,25 @@ def test_a_write_leaves_other_rows_alone_and_is_harmless_twice(
     assert _files(store.readings) == files
 
 
+@pytest.mark.parametrize(("update_existing", "powers"), [(False, [2.0, 6.0]), (True, [9.0, 5.0])])
+def test_a_large_write_shuffles_once(spark, store, monkeypatch, written_plans, update_existing, powers):
+    monkeypatch.setattr(keyed_table, "SMALL_FOOTPRINT_ROWS", 0)
+    store.save_readings(_rows(spark, (1, 0, 2.0)))
+    batch = _rows(spark, (1, 0, 8.0), (1, 0, 9.0), (3, 0, 6.0), (3, 0, 5.0))
+    assert store.save_readings(batch, ["ingest_seq"], update_existing=update_existing).n_offered == 2
+    assert written_plans[-1].count("Exchange ") == 1
+    assert [power for *_, power in _powers(store.readings)] == powers
+
+
+@pytest.mark.parametrize(("update_existing", "power"), [(False, 50.0), (True, 1.0)])
+def test_a_flood_of_one_key_is_collapsed_before_its_shuffle(spark, store, written_plans, update_existing, power):
+    batch = _rows(spark, (2, 0, 7.0), *[(1, 0, 50.0 - n) for n in range(50)])
+    with settings(spark, {MIN_HOT_ROWS_SETTING: 10}):
+        assert store.save_readings(batch, ["ingest_seq"], update_existing=update_existing) == WriteCounts(2)
+    assert "partial_" in written_plans[-1]
+    assert _powers(store.readings) == [(1, 0, power), (2, 0, 7.0)]
+
+
 def test_the_latest_of_several_corrections_counts_and_survives_compaction(spark, store, tmp_path):
     for power in (1.0, 7.0, 3.0, 1.0):
         store.save_readings(_rows(spark, (1, 0, power), (2, 0, 5.0)), update_existing=True)
