@@ -44,5 +44,5 @@ def restore_landing(data_dir: str, scratch: Scratch, paths: str = "") -> Deliver
 def restore_store(spark: SparkSession, data_dir: str) -> Store:
     """A temporary store whose readings table starts as ``stored_readings``, and whose others are empty."""
     store = Store.temporary(spark)
-    store.save_readings(read_table(spark, data_dir, "stored_readings"), unique=True)
+    store.save_readings(read_table(spark, data_dir, "stored_readings"), unique=True, rebalance=False)
     return store

@@ -144,23 +144,36 @@ class KeyedTable:
         return self._current(dates).drop("revision")
 
     def insert(
-        self, rows: DataFrame, order: Sequence[str] = (), *, unique: bool = False, dates: Extent = None
+        self,
+        rows: DataFrame,
+        order: Sequence[str] = (),
+        *,
+        unique: bool = False,
+        dates: Extent = None,
+        rebalance: bool = True,
     ) -> WriteCounts:
         """Add the rows whose key is new. Stored rows win, and among repeats the first in ``order``.
 
         A caller saves a pass by vouching that the keys are ``unique``, and one by naming ``dates`` that
-        include those of all the rows.
+        include those of all the rows. Without ``rebalance``, unique rows of new dates are not shuffled at all:
+        each task writes those that it has, in one file for each date.
         """
-        return self._write(rows, order, unique, dates, overwrite=False)
+        return self._write(rows, order, unique, dates, rebalance, overwrite=False)
 
     def upsert(
-        self, rows: DataFrame, order: Sequence[str] = (), *, unique: bool = False, dates: Extent = None
+        self,
+        rows: DataFrame,
+        order: Sequence[str] = (),
+        *,
+        unique: bool = False,
+        dates: Extent = None,
+        rebalance: bool = True,
     ) -> WriteCounts:
         """As :meth:`insert`, but new values replace stored ones, and among repeats the last in ``order``."""
-        return self._write(rows, order, unique, dates, overwrite=True)
+        return self._write(rows, order, unique, dates, rebalance, overwrite=True)
 
     def _write(
-        self, rows: DataFrame, order: Sequence[str], unique: bool, dates: Extent, overwrite: bool
+        self, rows: DataFrame, order: Sequence[str], unique: bool, dates: Extent, rebalance: bool, overwrite: bool
     ) -> WriteCounts:
         self.create()
         # Values break ties in the order, so that the choice among repeats is the same on every run.
@@ -177,7 +190,8 @@ class KeyedTable:
         stored = self._versions(dates, overwrite)
         if unique and not stored:
             # Rebalancing spreads a heavy date over many writers.
-            placed = offered.hint("rebalance", "date").withColumns({"layer": F.lit(_FIRST), "revision": F.lit(0)})
+            dealt = offered.hint("rebalance", "date") if rebalance else offered
+            placed = dealt.withColumns({"layer": F.lit(_FIRST), "revision": F.lit(0)})
         else:
             n_offered = dates.n_rows if isinstance(dates, Footprint) else 0
             placed = self._matched(offered, n_offered, stored, ranking, overwrite)

@@ -73,12 +73,13 @@ class Store:
         update_existing: bool = False,
         unique: bool = False,
         dates: Extent = None,
+        rebalance: bool = True,
     ) -> WriteCounts:
         """Insert or upsert readings as :class:`KeyedTable` does, deriving the columns that they lack."""
         source = F.col("source") if "source" in readings.columns else F.lit(FEED_SOURCE)
         rows = readings.withColumns({"date": F.to_date("ts"), "source": source})
         write = self.readings.upsert if update_existing else self.readings.insert
-        return write(rows, order, unique=unique, dates=dates)
+        return write(rows, order, unique=unique, dates=dates, rebalance=rebalance)
 
     def compact_into(self, root: str, dates: Dates | None = None) -> Self:
         """Copy the current rows, of ``dates`` only if given, to a new store with few files and no corrections."""

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from gustline.operators.series import MIN_HOT_ROWS_SETTING
 from gustline.plans.quarantine import split_feed
 from gustline.sources import keyed_table
-from gustline.sources.dataset import read_table
+from gustline.sources.dataset import read_table, restore_store
 from gustline.sources.editions import Editions
 from gustline.sources.folders import Scratch, exists, shared_root
 from gustline.sources.keyed_table import WriteCounts
 from gustline.sources.store import read_history
-from tests.support import NAN, at, day, feed, settings, tuples
+from gustline.streaming.readings import LiveUpserts
+from tests.support import NAN, at, day, feed, settings, tuples, write_tables
 
 
 def _rows(spark, *rows: tuple):
@@ -87,6 +88,16 @@ def test_a_flood_of_one_key_is_collapsed_before_its_shuffle(spark, store, writte
     assert _powers(store.readings) == [(1, 0, power), (2, 0, 7.0)]
 
 
+def test_a_store_is_restored_without_a_shuffle_and_each_batch_takes_one(spark, tmp_path, monkeypatch, written_plans):
+    monkeypatch.setattr(keyed_table, "SMALL_FOOTPRINT_ROWS", 0)
+    store = restore_store(spark, write_tables(tmp_path, {"stored_readings": [(1, at(), 10.0, 90.0, 1.0)]}))
+    job = LiveUpserts(store, str(tmp_path / "job"))
+    for number, power in enumerate((2.0, 3.0)):
+        job.apply_batch(_rows(spark, (1, 0, power), (2, 0, 5.0)), number)
+    assert [plan.count("Exchange ") for plan in written_plans] == [0, 1, 1]
+    assert _powers(store.readings) == [(1, 0, 3.0), (2, 0, 5.0)]
+
+
 def test_the_latest_of_several_corrections_counts_and_survives_compaction(spark, store, tmp_path):
     for power in (1.0, 7.0, 3.0, 1.0):
         store.save_readings(_rows(spark, (1, 0, power), (2, 0, 5.0)), update_existing=True)
