@@ -81,7 +81,12 @@ def drop_null_keys(readings: DataFrame) -> DataFrame:
 @_accepts_unordered
 def drop_repeats(readings: DataFrame, received: Sequence[str] = FEED_ORDER) -> DataFrame:
     """Keep the first row received for each turbine and time, even if a later one is more complete."""
-    return first_per_key(nulls_for_nans(readings), READING_KEY, received)
+
+    def firsts(rows: DataFrame, series: Series) -> DataFrame:
+        # Most keys come once, so aggregating before the shuffle would only widen their rows and spill them.
+        return first_per_key(series.gather(rows), READING_KEY, received)
+
+    return per_series(nulls_for_nans(readings), READING_KEY, firsts)
 
 
 def filled_sensors(window: WindowSpec, max_rows: int = FILL_ROWS) -> dict[str, Column]:

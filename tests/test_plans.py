@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gustline.operators import series
-from gustline.operators.cleaning import forward_fill
+from gustline.operators.cleaning import drop_repeats, forward_fill
 from gustline.operators.outliers import QuartileTest, handle_outliers
 from gustline.operators.quality import reporting_gaps
 from gustline.operators.series import MIN_HOT_ROWS_SETTING
@@ -100,6 +100,15 @@ def test_a_longer_feed_is_searched_for_gaps_by_more_tasks_not_larger_ones(spark,
     assert sum(sizes) == 22_000 and max(sizes) < 1500
 
 
+@pytest.mark.parametrize("n_copies", [2, 50])
+def test_only_a_flood_of_repeats_is_aggregated_before_its_shuffle(spark, n_copies):
+    readings = feed(spark, ts=[at(5), *[at()] * n_copies])
+    with settings(spark, {MIN_HOT_ROWS_SETTING: 10}):
+        firsts = drop_repeats(readings)
+    assert len(re.findall(r"Exchange .*\n.*partial_min_by", plan_text(firsts))) == (n_copies > 10)
+    assert sorted(row.ingest_seq for row in firsts.collect()) == [0, 1]
+
+
 def test_slices_are_sized_by_rows_on_a_cluster_of_any_size(spark):
     assert slice_size(spark.range(1), 1e12) == MAX_SLICE_ROWS
     with settings(spark, {"spark.sql.shuffle.partitions": 250_000}):
