@@ -184,6 +184,7 @@ def screen(
     )
 
     def work(rows: DataFrame, series: Series) -> DataFrame:
+        rows = series.gather(rows)
         checked = series.hold(_filled_first_rows(rows, series, rules, received, originals).withColumn("reason", fault))
         candidate = F.when(stays, F.col(rules.outlier_sensor))
         firsts = (

@@ -9,7 +9,7 @@ or has already succeeded, can simply be run again.
 import datetime
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -179,14 +179,15 @@ class _Load:
         if not footprint.dates:
             logger.warning("No readings to load")
 
-        def write(table: str, offered: DataFrame, method: Callable[..., WriteCounts]) -> WriteCounts:
+        def write(table: str, offered: DataFrame, method: Callable[..., WriteCounts], size: int = 0) -> WriteCounts:
             if audited is not None:
                 new_rows = new_rows_by_file(getattr(self.store, table), offered, order, footprint)
                 self._added[table] = self.scratch.stage(new_rows)
-            return method(offered, order, unique=unique, dates=footprint) if footprint.dates else WriteCounts()
+            extent = replace(footprint, n_rows=size)
+            return method(offered, order, unique=unique, dates=extent) if footprint.dates else WriteCounts()
 
         save = partial(self.store.save_readings, update_existing=self.options.update_existing)
-        readings = write("readings", rows.where(stays), save)
+        readings = write("readings", rows.where(stays), save, n_rows)
         with alongside(self.store.spark, self._anomalous, days, footprint) as search:
             summaries = write("summaries", days, self.store.summaries.insert)
         found = search.result()

@@ -13,9 +13,10 @@ from gustline.operators.series import MIN_HOT_ROWS_SETTING
 from gustline.operators.slices import MAX_SLICE_ROWS, slice_size
 from gustline.operators.summaries import daily_totals
 from gustline.operators.validation import typed_lines
-from gustline.plans.loads import stored_baselines
+from gustline.plans.loads import LoadOptions, load_feed, stored_baselines
 from gustline.queries.catalog import QUERIES
 from gustline.schema import SENSORS, TURBINE_DAY
+from gustline.sources import keyed_table
 from gustline.sources.dataset import read_table, restore_landing
 from gustline.sources.folders import Scratch, checkpointed
 from gustline.sources.keyed_table import Footprint
@@ -129,6 +130,18 @@ def test_a_small_load_or_batch_neither_aggregates_nor_shuffles_other_turbines(sp
         assert rows.count() == 2
 
 
+def test_a_large_load_shuffles_its_readings_once_to_clean_and_once_to_store(spark, store, monkeypatch, written_plans):
+    monkeypatch.setattr(keyed_table, "SMALL_FOOTPRINT_ROWS", 0)
+    monkeypatch.setattr(keyed_table, "WRITER_ROWS", 2)
+    store.save_readings(feed(spark, power_output=[9.0]))
+    written_plans.clear()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        report = load_feed(store, feed(spark, power_output=[1.0] * 19), LoadOptions(update_existing=True))
+    assert (report.readings.n_inserted, report.readings.n_updated) == (18, 1)
+    assert any(re.search(r"rangepartitioning\(.*, 10\)", plan) for plan in written_plans)
+    assert [plan.count("Exchange ") for plan in written_plans if "lag(wind_speed" in plan] == [1, 1]
+
+
 def test_numbering_all_rows_needs_no_single_partition(plan_of):
     assert "SinglePartition" not in plan_of("sort_readings")
 
