@@ -4,6 +4,7 @@ import datetime
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
@@ -22,6 +23,10 @@ _LISTING_SCHEMA = pa.schema(
 )
 _NEVER_ARRIVED = datetime.datetime(1970, 1, 1)
 
+# An archive's rows are whole files, so a batch of Spark's usual size is far more than a worker should hold.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -70,7 +75,8 @@ def unpack_archive(archive: DataFrame, folder: str, scratch: Scratch, content: s
     root = qualified(spark, folder)
     make_folder(spark, root)
     contents = archive.select("file_path", "arrived_at", F.col(content).cast("binary").alias("content"))
-    return Delivery(root, scratch.stage(contents.mapInArrow(partial(_write_files, root=root), FILES_SCHEMA)))
+    with _small_batches(spark):
+        return Delivery(root, scratch.stage(contents.mapInArrow(partial(_write_files, root=root), FILES_SCHEMA)))
 
 
 def open_root(root: str) -> tuple[fs.FileSystem, str]:
@@ -81,6 +87,20 @@ def open_root(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}")
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python a few megabytes at a time during the block. A larger row still goes whole."""
+    before = spark.conf.get(_BATCH_BYTES_SETTING, None)
+    spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_BATCH_BYTES_SETTING)
+        else:
+            spark.conf.set(_BATCH_BYTES_SETTING, before)
+
+
 def _listed(named: DataFrame, root: str, skipped: Sequence[str]) -> DataFrame:
     schema, opening = f"{FILES_SCHEMA}, is_folder boolean", partial(_open_folders, root=root, skipped=skipped)
     # One level is opened first, so that the subfolders of a single large folder are listed in parallel.

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from gustline.operators.validation import typed_lines
 from gustline.plans.loads import LoadOptions, load_feed, stored_baselines
 from gustline.queries.catalog import QUERIES
 from gustline.schema import SENSORS, TURBINE_DAY
-from gustline.sources import keyed_table
+from gustline.sources import delivery, keyed_table
 from gustline.sources.dataset import read_table, restore_landing
 from gustline.sources.folders import Scratch, checkpointed
 from gustline.sources.keyed_table import Footprint
@@ -142,6 +143,21 @@ def test_a_large_load_shuffles_its_readings_once_to_clean_and_once_to_store(spar
     assert [plan.count("Exchange ") for plan in written_plans if "lag(wind_speed" in plan] == [1, 1]
 
 
+def test_an_archive_reaches_python_a_few_megabytes_at_a_time(spark, scratch, monkeypatch):
+    def batch_sizes(batches, root):
+        for batch in batches:
+            yield batch.drop_columns("content").append_column("n_bytes", pa.array([batch.nbytes] * len(batch)))
+
+    monkeypatch.setattr(delivery, "_write_files", batch_sizes)
+    archive = spark.range(300, numPartitions=1).selectExpr(
+        "string(id) AS file_path", "timestamp_ntz '2022-03-30' AS arrived_at", "lpad(id, 100000, '0') AS csv_text"
+    )
+    before = spark.conf.getAll
+    sizes = [row.n_bytes for row in delivery.unpack_archive(archive, scratch.path("landing"), scratch).files.collect()]
+    assert len(sizes) == 300 and max(sizes) < 5_000_000
+    assert spark.conf.getAll == before
+
+
 def test_numbering_all_rows_needs_no_single_partition(plan_of):
     assert "SinglePartition" not in plan_of("sort_readings")
 
