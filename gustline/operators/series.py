@@ -256,13 +256,16 @@ class SlicedSeries(Series):
 Work = Callable[[DataFrame, Series], DataFrame]
 
 
-def per_series(rows: DataFrame, keys: Sequence[str], work: Work, most_rows: float = math.inf) -> DataFrame:
+def per_series(
+    rows: DataFrame, keys: Sequence[str], work: Work, most_rows: float = math.inf, n_rows: float = 0
+) -> DataFrame:
     """Apply ``work`` to ordinary and to hot series, each on the path that suits it.
 
     One short job over the key columns looks for hot series, unless ``most_rows`` rules them out. Without any, the plan
     is the plain one. Their rows are picked out by one more scan and held, however often the work goes over them.
+    That job also estimates the number of all rows; ``n_rows`` stands in for it where the job is spared.
     """
-    (ordinary, whole), *hot = _paths(rows, keys, most_rows)
+    (ordinary, whole), *hot = _paths(rows, keys, most_rows, n_rows)
     results = [work(ordinary, whole), *(work(sliced.hold(part), sliced) for part, sliced in hot)]
     return reduce(DataFrame.unionByName, results)
 
@@ -296,11 +299,11 @@ def repeats(place: Sequence[str], window: WindowSpec) -> Column:
     return same
 
 
-def _paths(rows: DataFrame, keys: Sequence[str], most_rows: float) -> list[tuple[DataFrame, Series]]:
+def _paths(rows: DataFrame, keys: Sequence[str], most_rows: float, n_rows: float = 0) -> list[tuple[DataFrame, Series]]:
     """The rows of the ordinary series and, if there are any, those of the hot ones, each with their path."""
     min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     if most_rows <= min_rows:
-        return [(rows, WholeSeries(keys, most_rows))]
+        return [(rows, WholeSeries(keys, most_rows, n_rows))]
     pushable = [name for name, kind in rows.dtypes if name in keys and kind in _PUSHABLE_TYPES]
     total, largest = _largest_series(rows, keys, pushable, min_rows, 2 * parallel_tasks(rows))
     hot_rows = max(min_rows, 2 * slice_size(rows, total))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.file_names import file_name, folder_name, folder_path, snapshot_date
+from gustline.operators.series import Series, per_series
 from gustline.operators.validation import ACCEPTED, ValidatedFiles, lines_of, validate
 from gustline.schema import READING_KEY, SENSORS
 from gustline.sources.delivery import Delivery
@@ -68,9 +69,10 @@ def ignored_changes(snapshots: ValidatedFiles) -> DataFrame:
         ).alias("comparisons"),
     )
     sides = (
-        lines_of(neighbours, snapshots.lines.where(F.isnotnull("ts")))
+        lines_of(neighbours, snapshots.lines.where(F.isnotnull("ts")), snapshots.kept.most)
         .select("row_no", *READING_KEY, *SENSORS, F.posexplode("comparisons").alias("side", "comparison"))
         .where(F.to_date("ts") < F.col("comparison.newer_date"))
+        .select(F.col("comparison.newer_path").alias("file_path"), "side", "row_no", *READING_KEY, *SENSORS)
     )
 
     def first_row(side: int) -> Column:
@@ -78,10 +80,13 @@ def ignored_changes(snapshots: ValidatedFiles) -> DataFrame:
         values = F.struct(*[F.min_by(sensor, place).alias(sensor) for sensor in SENSORS])
         return F.when(F.count(place) > 0, values)
 
+    def paired(rows: DataFrame, series: Series) -> DataFrame:
+        by_reading = series.gather(rows).groupBy("file_path", *READING_KEY)
+        return by_reading.agg(first_row(0).alias("old"), first_row(1).alias("new"))
+
     old, new = F.col("old"), F.col("new")
     return (
-        sides.groupBy(F.col("comparison.newer_path").alias("file_path"), *READING_KEY)
-        .agg(first_row(0).alias("old"), first_row(1).alias("new"))
+        per_series(sides, ["file_path"], paired, 2 * snapshots.kept.most, 2 * snapshots.kept.total)
         .where(~old.eqNullSafe(new))
         .select(
             "file_path",

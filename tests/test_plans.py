@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gustline.operators import series
+from gustline.operators import series, snapshots
 from gustline.operators.cleaning import drop_repeats, forward_fill
 from gustline.operators.outliers import QuartileTest, handle_outliers
 from gustline.operators.quality import reporting_gaps
@@ -22,7 +22,7 @@ from gustline.sources.dataset import read_table, restore_landing
 from gustline.sources.folders import Scratch, checkpointed
 from gustline.sources.keyed_table import Footprint
 from gustline.streaming.days import RunningSummaries
-from tests.support import at, feed, frame, plan_text, settings
+from tests.support import at, csv_text, day, feed, frame, plan_text, settings, write_files
 
 # The JVM never compiles a method of more bytes than this, and runs it several times slower.
 JIT_LIMIT = 8000
@@ -158,6 +158,16 @@ def test_an_archive_reaches_python_a_few_megabytes_at_a_time(spark, scratch, mon
     assert spark.conf.getAll == before
 
 
+def test_more_snapshots_are_compared_by_more_tasks(spark, scratch, groups, tmp_path, monkeypatch):
+    monkeypatch.setattr(series, "GATHERED_ROWS", 10)
+    texts = [csv_text((at(minute), 1, 10, 90, power) for minute in range(50)) for power in range(2)]
+    paths = write_files(tmp_path, {f"data_group_1/{day(n)}.csv": text for n, text in enumerate(texts)})
+    files = delivery.find_files(spark, paths, scratch, with_folder=True)
+    changes = snapshots.ignored_changes(snapshots.validate_snapshots(files, groups, scratch))
+    assert re.search(r"partial_min_by.*\n.*Exchange hashpartitioning\(file_path#\d+, 20\)", plan_text(changes))
+    assert [row.change for row in changes.collect()] == ["changed"] * 50
+
+
 def test_numbering_all_rows_needs_no_single_partition(plan_of):
     assert "SinglePartition" not in plan_of("sort_readings")
 
